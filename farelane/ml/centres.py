@@ -1,0 +1,49 @@
+"""Scale numeric columns, and group rows around k centres."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from farelane.functions.moments import varies
+
+# Fitting ends when no centre moves further than this, in the unit of the columns.
+SETTLED_MOVE = 2e-4
+MAX_ITERATIONS = 300
+
+
+def unit_spread(frame: DataFrame, columns: Sequence[str]) -> Column:
+    """The columns as an array, each divided by its sample deviation; 0 for one without spread."""
+    deviations = frame.agg(*(F.when(varies(name), F.stddev_samp(name)) for name in columns)).first()
+    return F.array(
+        *(
+            F.col(name).cast("double") / deviation if deviation else F.lit(0.0)
+            for name, deviation in zip(columns, deviations)
+        )
+    )
+
+
+def find_centres(frame: DataFrame, columns: Sequence[str], k: int, seed: int) -> list[list[float]]:
+    """``k`` centres by k-means. With fewer different points the last centre is repeated."""
+    if frame.isEmpty():
+        return []
+    points = frame.select(array_to_vector(F.array(*columns).cast("array<double>")).alias("features"))
+    model = KMeans(k=k, seed=seed, tol=SETTLED_MOVE, maxIter=MAX_ITERATIONS).fit(points)
+    centres = [centre.tolist() for centre in model.clusterCenters()]
+    return centres + centres[-1:] * (k - len(centres))
+
+
+def nearest_centre(
+    frame: DataFrame, columns: Sequence[str], centres: Sequence[Sequence[float]]
+) -> DataFrame:
+    """Add each row's ``cluster`` and ``cost``, its squared distance from there. Ties go low."""
+    values = [F.col(name).cast("double") for name in columns]
+    costs = [sum((value - at) * (value - at) for value, at in zip(values, centre)) for centre in centres]
+    measured = frame.withColumn("_costs", F.array(*costs).cast("array<double>"))
+    cluster = F.array_position("_costs", F.array_min("_costs")) - 1
+    added = {"cluster": cluster.cast("int"), "cost": F.array_min("_costs")}
+    return measured.withColumns(added).drop("_costs")

@@ -1,0 +1,67 @@
+"""Delimited text files that keep free text whole: separators, quotes, blanks and line breaks."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# A file whose fields may hold line breaks is read by one task, so written files are kept small.
+ROWS_PER_FILE = 2_000_000
+
+
+@dataclass(frozen=True)
+class Delimited:
+    """A layout of delimited files. An empty field is a null; a quote in a field is doubled.
+
+    Set ``line_breaks`` to false for files known to hold one row per line: Spark can then split a
+    large file between tasks.
+    """
+
+    separator: str = ","
+    header: bool = True
+    compression: str = "none"
+    line_ending: str = "\n"
+    line_breaks: bool = True
+
+    def read(self, spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+        """Bind fields to ``schema`` by position. A field that doesn't fit its type is null."""
+        return spark.read.schema(schema).options(**self._options()).csv(folder)
+
+    def read_undeclared(self, spark: SparkSession, folder: str, infer: bool = False) -> DataFrame:
+        """Take names from the header. Fields stay text unless ``infer`` pays for an extra pass."""
+        return spark.read.options(**self._options(), inferSchema=infer).csv(folder)
+
+    def read_stream(
+        self, spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int
+    ) -> DataFrame:
+        """Like ``read``, for files that keep arriving."""
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+        return reader.options(**self._options()).csv(folder)
+
+    def write(
+        self, frame: DataFrame, folder: str, mode: str = "error", rows_per_file: int = ROWS_PER_FILE
+    ) -> None:
+        """Write a folder of files; with ``rows_per_file`` 0, exactly one per filled partition."""
+        frame.write.options(
+            **self._options(),
+            compression=self.compression,
+            maxRecordsPerFile=rows_per_file,
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        ).csv(folder, mode=mode)
+
+    def _options(self) -> dict[str, object]:
+        return {
+            "sep": self.separator,
+            "header": self.header,
+            "escape": '"',
+            "lineSep": self.line_ending,
+            "multiLine": self.line_breaks,
+        }
+
+
+CSV_WITH_HEADER = Delimited()
+TSV_WITH_HEADER = Delimited(separator="\t")
+TSV = Delimited(separator="\t", header=False)

@@ -1,0 +1,85 @@
+"""Run a stream over the files that have arrived, and deliver a table as such files."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from farelane.operators.sizing import tasks_for
+from farelane.sources.files import is_complete
+from farelane.workspace import fresh_name, job_folder, subfolder
+
+REPLAY_BATCHES = 3
+
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@dataclass(frozen=True)
+class Feed:
+    """A stream's folders below ``root``, and the size of its batches and of its state.
+
+    Running a stream again on the same feed resumes it. ``state_partitions`` is fixed by the first
+    run; by default it is the session's number of shuffle partitions.
+    """
+
+    root: str
+    files_per_batch: int = 1000
+    state_partitions: int | None = None
+
+    @property
+    def inbox(self) -> str:
+        """Where new files arrive. Each must appear there whole, and not change afterwards."""
+        return subfolder(self.root, "inbox")
+
+    @property
+    def table(self) -> str:
+        """Where the stream keeps its result."""
+        return subfolder(self.root, "table")
+
+    @property
+    def checkpoint(self) -> str:
+        """Where the stream records its progress and its state."""
+        return subfolder(self.root, "checkpoint")
+
+    def stateful_session(self, spark: SparkSession) -> SparkSession:
+        """A copy of the session that keeps state on disk, where it can outgrow the heap."""
+        session = spark.newSession()
+        settings = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        for key, value in {**_STATE_ON_DISK, **settings}.items():
+            session.conf.set(key, value)
+        return session
+
+    def catch_up(self, writer: DataStreamWriter) -> None:
+        """Work through all files that have arrived since the last run, then stop."""
+        checkpointed = writer.option("checkpointLocation", self.checkpoint)
+        query = checkpointed.trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
+def replay_root(spark: SparkSession, job: str, data_dir: str) -> str:
+    """A new default folder, so that a stream starts afresh unless its caller names a folder."""
+    return subfolder(job_folder(spark, job, data_dir), fresh_name("replay"))
+
+
+def replay(table: DataFrame, root: str, write: Callable[[DataFrame, str], object]) -> Feed:
+    """Deliver a whole table to a feed, as files for several batches. A restart doesn't repeat it."""
+    tasks = tasks_for(table)
+    feed = Feed(root, math.ceil(tasks / REPLAY_BATCHES), state_partitions=max(tasks, 2))
+    if not is_complete(table.sparkSession, feed.inbox):
+        write(table.repartition(REPLAY_BATCHES) if tasks <= REPLAY_BATCHES else table, feed.inbox)
+    return feed
