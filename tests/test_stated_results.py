@@ -1,0 +1,14 @@
+"""Every job whose result can be stated in SQL gives exactly that result."""
+
+import pytest
+
+from farelane.jobs import all_jobs, stated_sql
+from tests.support.compare import assert_matches_sql
+
+STATED = {name: job for name, job in all_jobs().items() if stated_sql(job)}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_job_equals_its_sql(spark, name, any_dir):
+    job = STATED[name]
+    assert_matches_sql(job(spark, any_dir), any_dir, stated_sql(job))
