@@ -76,6 +76,12 @@ def any_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def filled_dir(request) -> str:
+    """Each set of tables that has rows, in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def reports(caplog):
     """A function that gives the facts reported so far, as a list per title."""
