@@ -12,6 +12,11 @@ EARTH_RADIUS_METRES = 6_372_800.0
 HIGH_RATING_ABOVE = 4.5
 
 
+def whole_quotient(top: Column, bottom: Column | int) -> Column:
+    """SQL's ``div``: the quotient of whole numbers without its fraction, exact at any size."""
+    return F.call_function("div", top, F.lit(bottom))
+
+
 def rounded_ratio(top: Column, bottom: Column, places: int) -> Column:
     """``top / bottom`` for whole numbers, exact halves rounded away from zero; null if by zero.
 
@@ -20,7 +25,7 @@ def rounded_ratio(top: Column, bottom: Column, places: int) -> Column:
     unit = 10**places
     top, bottom = top.cast("bigint"), bottom.cast("bigint")
     size = F.abs(bottom)
-    units = F.call_function("div", F.abs(top) * (2 * unit) + size, F.nullifzero(size * 2))
+    units = whole_quotient(F.abs(top) * (2 * unit) + size, F.nullifzero(size * 2))
     return F.when((top < 0) != (bottom < 0), -units).otherwise(units) / unit
 
 

@@ -24,27 +24,26 @@ def spread_summary(name: str) -> list[Column]:
     ]
 
 
-def mean_gap_days(time: Column) -> Column:
-    """The mean number of calendar days between consecutive times, as an aggregate.
+def mean_gap_days(first: Column, last: Column, count: Column) -> Column:
+    """The mean number of calendar days between ``count`` consecutive times; null for a single one.
 
     The gaps add up to the span from the first day to the last, so nothing has to be sorted.
     """
-    return F.try_divide(F.datediff(F.max(time), F.min(time)), F.count(time) - 1)
+    return F.try_divide(F.datediff(last, first), count - 1)
 
 
-def varies(name: str, beside: str | None = None) -> Column:
-    """Whether a column has two different values, among the rows with a value ``beside`` it.
+def varies(name: str) -> Column:
+    """Whether a column has two different values, as an aggregate.
 
     A computed variance can't tell: merging equal values may leave a trace of rounding in it.
     """
-    value = F.when(F.col(beside).isNotNull(), F.col(name)) if beside else F.col(name)
-    return F.min(value) < F.max(value)
+    return F.min(name) < F.max(name)
 
 
 def correlation(x: str, y: str) -> Column:
-    """Pearson's correlation; null without spread, where ``corr`` fails in ANSI mode."""
-    ratio = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    return F.when(varies(x, beside=y) & varies(y, beside=x), ratio)
+    """Pearson's correlation of complete pairs; null without spread, where ``corr`` would fail."""
+    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(varies(x) & varies(y), ratio)
 
 
 class StagedMoments:

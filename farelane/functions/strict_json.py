@@ -9,16 +9,20 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 
 def json_object(text: Column, fields: str) -> Column:
-    """The struct ``fields`` (such as ``"id: bigint"``), or null unless the text is one object.
+    """A struct with ``fields`` (such as ``"id: bigint"``), or null unless the text is one object.
 
     ``from_json`` alone overlooks whatever follows the first value and keeps the fields that came
-    before a cut. Reading the text as the content of a list makes the parser account for all of it.
+    before a cut. So the text is put in a list ahead of an end mark, which the parser reaches as the
+    second element only if the text is whole.
     """
-    bracketed = F.concat(F.lit("["), text, F.lit("]"))
-    values = F.from_json(bracketed, f"array<struct<{fields}>>", _STANDARD_JSON)
-    # The lambda binds the parsed list to a name, so the text is parsed only once.
-    only = F.transform(F.array(values), lambda found: F.when(F.size(found) == 1, F.get(found, 0)))
-    return F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), F.get(only, 0))
+
+    def first_if_whole(values: Column) -> Column:
+        return F.when((F.size(values) == 2) & F.get(values, 1)["_end"], F.get(values, 0))
+
+    listed = F.concat(F.lit("["), text, F.lit(',{"_end":true}]'))
+    parsed = F.from_json(listed, f"array<struct<_end: boolean, {fields}>>", _STANDARD_JSON)
+    # As the argument of a function the list is parsed only once, however often it is used.
+    return F.get(F.transform(F.array(parsed), first_if_whole), 0)
 
 
 def json_number(value: Column) -> Column:

@@ -6,6 +6,7 @@ import importlib
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,10 +19,11 @@ def jobs_by_subject() -> dict[str, dict[str, Job]]:
     """The jobs that each package of ``plans``, and ``streaming``, lists."""
     found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
     packages = [*(importlib.import_module(module.name) for module in found), streaming]
-    return {
-        package.__name__.rpartition(".")[2]: {name: getattr(package, name) for name in package.__all__}
-        for package in packages
-    }
+    return {package.__name__.rpartition(".")[2]: _listed_in(package) for package in packages}
+
+
+def _listed_in(package: ModuleType) -> dict[str, Job]:
+    return {name: getattr(package, name) for name in package.__all__}
 
 
 def all_jobs() -> dict[str, Job]:

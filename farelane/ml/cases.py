@@ -1,4 +1,4 @@
-"""Training data as counted cases."""
+"""Training data as counted cases: each different row once, with its frequency as weight."""
 
 from __future__ import annotations
 
@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.workspace import materialize, materialize_counting
+from farelane.workspace import materialize
 
 WEIGHT = "weight"
 
-_CASES_PER_TASK = 5_000
+_CASES_PER_TASK = 50_000
 _MOST_TASKS = 2_000
 
 
@@ -20,17 +20,23 @@ def counted(frame: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
     return frame.groupBy(*columns).agg(F.count("*").alias(WEIGHT))
 
 
-def settled(cases: DataFrame) -> DataFrame:
-    """Checkpoint cases in a layout that follows from their values alone.
+def in_fixed_layout(cases: DataFrame) -> DataFrame:
+    """Checkpoint cases in partitions and an order that follow from their values alone.
 
     Seeded estimators draw per partition and row, so only a fixed layout makes reruns agree.
     """
-    stored, count = materialize_counting(cases)
-    tasks = min(count // _CASES_PER_TASK + 1, _MOST_TASKS)
-    return materialize(stored.repartition(tasks, *stored.columns).sortWithinPartitions(stored.columns))
+    stored = materialize(cases)
+    tasks = min(stored.count() // _CASES_PER_TASK + 1, _MOST_TASKS)
+    dealt = stored.repartition(tasks, *stored.columns)
+    return materialize(dealt.sortWithinPartitions(stored.columns))
 
 
 def weighted_mean(value: Column) -> Column:
     """The mean of a value over the rows behind the cases that have it, as an aggregate."""
     weight = F.when(value.isNotNull(), F.col(WEIGHT))
     return F.try_divide(F.sum(value.cast("double") * weight), F.sum(weight))
+
+
+def weighted_variance(value: Column) -> Column:
+    """The population variance of a value over the rows behind the cases, as an aggregate."""
+    return F.abs(weighted_mean(F.pow(value, 2)) - F.pow(weighted_mean(value), 2))

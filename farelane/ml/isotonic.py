@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,28 +11,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.custom import numeric_rule
-from farelane.ml.cases import WEIGHT
+from farelane.ml.cases import WEIGHT, weighted_mean
+from farelane.workspace import materialize
 
 MAX_BROADCAST_POINTS = 4_000_000
 
 _INPUT = "_curve_input"
 
 
+def pooled(points: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
+    """The count, mean and variance of y at each x: all it takes to fit and to measure a curve."""
+    pools = points.groupBy(*by, F.col(x).cast("double").alias(_INPUT)).agg(
+        F.count("*").alias(WEIGHT), F.avg(y).alias("mean"), F.var_pop(y).alias("variance")
+    )
+    return materialize(pools)
+
+
 @dataclass(frozen=True)
-class RisingCurve:
-    """An isotonic regression that scores null as null, and everything as null if it saw no data."""
+class IsotonicCurve:
+    """An isotonic regression that scores null as null, and all as null if it saw no data."""
 
     model: IsotonicRegressionModel
 
     @classmethod
-    def fit(cls, points: DataFrame, x: str, y: str) -> RisingCurve:
-        """Fit by least squares. The mean y at each x, weighted by its rows, gives the same curve."""
-        means = points.groupBy(x).agg(F.avg(y).alias("label"), F.count("*").alias(WEIGHT))
-        means = means.withColumn(_INPUT, F.col(x).cast("double"))
-        return cls(IsotonicRegression(featuresCol=_INPUT, weightCol=WEIGHT).fit(means))
+    def fit(cls, pools: DataFrame) -> IsotonicCurve:
+        """Fit to ``pooled`` points by least squares, which gives the curve of the single points."""
+        estimator = IsotonicRegression(featuresCol=_INPUT, labelCol="mean", weightCol=WEIGHT)
+        return cls(estimator.fit(pools))
 
     @classmethod
-    def load(cls, folder: str) -> RisingCurve:
+    def load(cls, folder: str) -> IsotonicCurve:
         """Read a saved curve."""
         return cls(IsotonicRegressionModel.load(folder))
 
@@ -43,6 +52,12 @@ class RisingCurve:
         """The x where the curve bends, and its values there."""
         return self.model.boundaries.toArray(), self.model.predictions.toArray()
 
+    def errors(self, pools: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Per group, the ``rmse`` over the single points behind ``pooled`` ones."""
+        scored = self.score(pools, F.col(_INPUT), "predicted")
+        squared_error = F.pow(F.col("predicted") - F.col("mean"), 2) + F.col("variance")
+        return scored.groupBy(*by).agg(F.sqrt(weighted_mean(squared_error)).alias("rmse"))
+
     def score(self, frame: DataFrame, x: Column, name: str) -> DataFrame:
         """Add the curve's value at ``x`` to a table or a stream, inside the JVM."""
         if not len(self.model.boundaries):

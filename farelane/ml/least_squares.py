@@ -1,7 +1,8 @@
 """Straight and quadratic least-squares fits between two integer columns, in one pass and exactly.
 
-The cluster adds up powers of the values as whole numbers. The fit and its measures follow from those
-few sums as fractions, so a perfect fit or a lack of spread is recognised and not lost in rounding.
+The cluster adds up powers of the values as whole numbers. The fit and its measures on every split
+follow from those few sums; MLlib's ``LinearRegression`` would read the rows again for each summary.
+They are solved as fractions, so a perfect fit or a lack of spread is not lost in rounding.
 """
 
 from __future__ import annotations
@@ -68,8 +69,9 @@ class PowerSums:
             f"n * x * x * (x * x & {2**_LOW_BITS - 1})",
             *("y", "y * x", "y * x * x", "yy"),
         ]
+        totals = per_x.groupBy(by).agg(*(F.sum(F.expr(term)) for term in terms))
         groups = {}
-        for group, *sums in per_x.groupBy(by).agg(*(F.sum(F.expr(term)) for term in terms)).collect():
+        for group, *sums in totals.collect():
             *powers, high, low, y0, y1, y2, yy = map(int, sums)
             groups[group] = cls((*powers, (high << _LOW_BITS) + low), (y0, y1, y2), yy)
         return groups

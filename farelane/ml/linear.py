@@ -1,62 +1,55 @@
-"""Logistic regression, and penalised linear regression with the search for its penalty.
-
-Both take counted cases with an array column ``features``.
-"""
+"""Logistic and penalised linear regression on counted cases with an array column ``features``."""
 
 from __future__ import annotations
 
-import itertools
-import statistics
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.param import Param
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.concurrency import concurrently
 from farelane.functions.vectors import linear_score
-from farelane.ml.cases import WEIGHT, weighted_mean
+from farelane.ml.cases import WEIGHT, weighted_variance
+from farelane.ml.tuning import Search, search
+
+MAX_ITERATIONS = 300
 
-TEST_FOLD = -1
+
+def with_vectors(cases: DataFrame) -> DataFrame:
+    """Turn ``features`` into the vectors that MLlib's models take."""
+    return cases.withColumn("features", array_to_vector("features"))
 
 
 @dataclass(frozen=True)
-class LinearModel:
+class LogisticModel:
     """An intercept and a coefficient per feature, with the loss before and after each iteration."""
 
-    intercept: float
-    coefficients: list[float]
+    intercept: float = 0.0
+    coefficients: Sequence[float] = ()
     losses: Sequence[float] = ()
 
-    def score(self) -> Column:
-        """The linear prediction for a row."""
-        return linear_score("features", self.coefficients, self.intercept)
+    @classmethod
+    def fit(cls, cases: DataFrame, label: str) -> LogisticModel:
+        """Fit to a 0/1 label without a penalty. Without cases every chance is one half."""
+        if cases.isEmpty():
+            return cls()
+        estimator = LogisticRegression(
+            labelCol=label, weightCol=WEIGHT, family="binomial", maxIter=MAX_ITERATIONS
+        )
+        model = estimator.fit(with_vectors(cases))
+        coefficients = model.coefficients.toArray().tolist()
+        return cls(model.intercept, coefficients, model.summary.objectiveHistory)
 
     def probability(self) -> Column:
-        """The logistic function of the score."""
-        return 1 / (F.exp(-self.score()) + 1)
-
-    def error(self, label: str, rows: Column) -> Column:
-        """The root mean squared error on the cases that meet ``rows``, as an aggregate."""
-        return F.sqrt(weighted_mean(F.when(rows, F.pow(self.score() - F.col(label), 2))))
-
-
-def _with_vectors(cases: DataFrame) -> DataFrame:
-    return cases.withColumn("features", array_to_vector("features"))
-
-
-def fit_logistic(cases: DataFrame, label: str) -> LinearModel:
-    """Unpenalised logistic regression of a 0/1 label. Without cases every chance is one half."""
-    if cases.isEmpty():
-        return LinearModel(0.0, [])
-    estimator = LogisticRegression(labelCol=label, weightCol=WEIGHT, family="binomial", maxIter=300)
-    model = estimator.fit(_with_vectors(cases))
-    coefficients = model.coefficients.toArray().tolist()
-    return LinearModel(model.intercept, coefficients, model.summary.objectiveHistory)
+        """A row's chance of label 1, in generated code and without building a vector."""
+        return 1 / (F.exp(-linear_score("features", self.coefficients, self.intercept)) + 1)
 
 
 class Penalty(NamedTuple):
@@ -65,74 +58,19 @@ class Penalty(NamedTuple):
     mix: float
     strength: float
 
-
-def fit_elastic_net(cases: DataFrame, label: str, penalty: Penalty, deviation: float) -> LinearModel:
-    """Minimise half the mean squared error plus ``penalty``.
-
-    MLlib divides the L2 part by the label's standard ``deviation``, which is made up for here.
-    """
-    lasso = penalty.strength * penalty.mix
-    both = lasso + penalty.strength * (1 - penalty.mix) * deviation
-    estimator = LinearRegression(
-        labelCol=label, weightCol=WEIGHT, regParam=both, elasticNetParam=lasso / both if both else 0
-    )
-    model = estimator.fit(_with_vectors(cases))
-    return LinearModel(model.intercept, model.coefficients.toArray().tolist())
-
-
-@dataclass(frozen=True)
-class Search:
-    """The outcome of a search. Measures that lack rows to fit or to test on are None."""
-
-    fold_rows: dict[int, int]
-    errors: dict[Penalty, float | None]
-    best: Penalty
-    model: LinearModel | None = None
-    test_rmse: float | None = None
-    test_r2: float | None = None
+    def settings(self, estimator: LinearRegression, deviation: float) -> dict[Param, float]:
+        """The penalty in the terms of MLlib, which divides the L2 part by the label's deviation."""
+        lasso = self.strength * self.mix
+        both = lasso + self.strength * (1 - self.mix) * deviation
+        return {estimator.regParam: both, estimator.elasticNetParam: lasso / both if both else 0.0}
 
 
 def search_penalty(
     cases: DataFrame, label: str, penalties: Sequence[Penalty], validation_folds: Sequence[int]
 ) -> Search:
-    """Choose the penalty with the least mean validation error, refit with it, and test it.
-
-    The cases have a ``fold``. Each validation fold is predicted from all other folds but
-    ``TEST_FOLD``: one such fold makes this a holdout search, all of them a cross-validation.
-    """
-    value, fold = F.col(label), F.col("fold")
-    sums = [F.sum(F.col(WEIGHT) * term) for term in (F.lit(1), value, value * value)]
-    folds = {number: rest for number, *rest in cases.groupBy("fold").agg(*sums).collect()}
-    fold_rows = {number: rows for number, (rows, _, _) in folds.items()}
-    training = sorted(set(folds) - {TEST_FOLD})
-    held_out = [number for number in validation_folds if number in training and len(training) > 1]
-
-    def variance(numbers: Sequence[int]) -> float:
-        rows, first, second = map(sum, zip(*(folds[number] for number in numbers)))
-        return max(second / rows - (first / rows) ** 2, 0.0)
-
-    def fit(penalty: Penalty, without: int | None = None) -> LinearModel:
-        used = [number for number in training if number != without]
-        return fit_elastic_net(cases.where(fold.isin(used)), label, penalty, variance(used) ** 0.5)
-
-    def validate(trial: tuple[Penalty, int]) -> float:
-        penalty, number = trial
-        return cases.agg(fit(penalty, without=number).error(label, fold == number)).first()[0]
-
-    errors, best = dict.fromkeys(penalties), penalties[0]
-    if held_out:
-        trials = list(itertools.product(penalties, held_out))
-        measured = dict(zip(trials, concurrently(cases.sparkSession, validate, trials)))
-        # Rounding keeps the order of additions from deciding between equal models.
-        errors = {
-            penalty: round(statistics.fmean(measured[penalty, number] for number in held_out), 12)
-            for penalty in penalties
-        }
-        best = min(penalties, key=errors.get)
-    model = fit(best) if training else None
-    if model is None or TEST_FOLD not in folds:
-        return Search(fold_rows, errors, best, model)
-    test_rmse = cases.agg(model.error(label, fold == TEST_FOLD)).first()[0]
-    spread = variance([TEST_FOLD])
-    test_r2 = 1 - test_rmse**2 / spread if spread else None
-    return Search(fold_rows, errors, best, model, test_rmse, test_r2)
+    """Find the penalty whose linear model has the least root mean squared validation error."""
+    (variance,) = cases.agg(weighted_variance(F.col(label))).first()
+    estimator = LinearRegression(labelCol=label, weightCol=WEIGHT)
+    grid = [penalty.settings(estimator, math.sqrt(variance or 0)) for penalty in penalties]
+    evaluator = RegressionEvaluator(labelCol=label, weightCol=WEIGHT, metricName="rmse")
+    return search(estimator, grid, evaluator, with_vectors(cases), validation_folds)

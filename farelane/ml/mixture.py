@@ -11,14 +11,14 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.ml.clustering import GaussianMixture
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.sources.literal import from_rows
 
 # Fitting ends when an iteration adds less than this to the mean log density of a point.
 SETTLED_GAIN = 1e-4
-MAX_ITERATIONS = 500
+MAX_ITERATIONS = 200
 # Added to the variances when scoring, so that a component on a single point still has a density.
 VARIANCE_FLOOR = 1e-14
 
@@ -39,7 +39,7 @@ class Component(NamedTuple):
     covariance: float
 
     def log_weighted_density(self) -> Column:
-        """The log of weight times density at the row's ``x`` and ``y``, as x and then y given x."""
+        """The log of weight times density at the row's point: that of x, then of y given x."""
         var_x = max(self.var_x, 0) + VARIANCE_FLOOR
         slope = self.covariance / var_x
         var_rest = max(self.var_y - slope * self.covariance, 0) + VARIANCE_FLOOR
@@ -51,41 +51,44 @@ class Component(NamedTuple):
 
 @dataclass(frozen=True)
 class Mixture:
-    """A mixture over the double columns ``x`` and ``y``. Fitted to no points it has no components."""
+    """A mixture over the double columns ``x`` and ``y``. Fitted to nothing it has no components."""
 
     components: Sequence[Component]
 
     @classmethod
-    def fit(cls, points: DataFrame, k: int, seed: int) -> Mixture:
+    def fit(cls, points: DataFrame, k: int, seed: int, resolution: float) -> Mixture:
         """Maximise the likelihood of ``k`` components with full covariances, by MLlib's EM.
 
-        The points are centred for the fit: coordinates within a city differ only in late digits.
+        The points are centred for the fit, as coordinates within a city differ only in late digits.
+        They are also spread over the ``resolution`` that they were rounded to, so that a component
+        on a spot that many of them share keeps a variance.
         """
         moments = [F.avg("x"), F.avg("y"), F.var_pop("x"), F.var_pop("y"), F.covar_pop("x", "y")]
         count, *overall = points.agg(F.count("*"), *moments).first()
         if count == 0:
             return cls(())
-        whole = Component(1 / k, *overall)
-        centred = F.array(F.col("x") - whole.mean_x, F.col("y") - whole.mean_y)
-        estimator = GaussianMixture(k=k, seed=seed, tol=SETTLED_GAIN * count, maxIter=MAX_ITERATIONS)
+        centre = overall[:2]
+        offsets = [
+            F.col(name) - centre[axis] + (F.rand(seed * 2 + axis) - 0.5) * resolution
+            for axis, name in enumerate("xy")
+        ]
+        features = points.select(array_to_vector(F.array(offsets)).alias("features"))
+        least_gain = SETTLED_GAIN * count
+        estimator = GaussianMixture(k=k, seed=seed, tol=least_gain, maxIter=MAX_ITERATIONS)
         try:
-            model = estimator.fit(points.select(array_to_vector(centred).alias("features")))
+            model = estimator.fit(features)
         except IllegalArgumentException as error:
             if "singular values" not in str(error):
                 raise
-            # With next to no different points the likelihood has no maximum; equal parts remain.
-            return cls([whole] * k)
-        return cls(
-            [
-                Component(
-                    weight,
-                    float(mean[0] + whole.mean_x),
-                    float(mean[1] + whole.mean_y),
-                    *map(float, (cov[0, 0], cov[1, 1], cov[0, 1])),
-                )
-                for weight, (mean, cov) in zip(model.weights, model.gaussiansDF.collect())
-            ]
-        )
+            # With next to no points the likelihood has no maximum; equal components remain.
+            return cls([Component(1 / k, *overall)] * k)
+
+        def component(weight: float, gaussian: Row) -> Component:
+            (var_x, covariance), (_, var_y) = gaussian.cov.toArray().tolist()
+            mean = (gaussian.mean.toArray() + centre).tolist()
+            return Component(weight, *mean, var_x, var_y, covariance)
+
+        return cls(list(map(component, model.weights, model.gaussiansDF.collect())))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Mixture:
@@ -99,21 +102,22 @@ class Mixture:
         from_rows(spark, rows, _SCHEMA).write.parquet(folder, mode="overwrite")
 
     def assign(self, points: DataFrame) -> DataFrame:
-        """Add each point's ``log_density``, posterior ``probabilities`` and likeliest ``cluster``."""
+        """Add a point's ``log_density``, posterior ``probabilities`` and likeliest ``cluster``."""
         logs = F.array(*(component.log_weighted_density() for component in self.components))
         scored = points.withColumn("_logs", logs.cast("array<double>"))
         scored = scored.withColumn("_top", F.array_max("_logs"))
         shares = [F.exp(F.col("_logs")[at] - F.col("_top")) for at in range(len(self.components))]
         scored = scored.withColumn("_sum", sum(shares, F.lit(0.0)))
+        probabilities = F.array([share / F.col("_sum") for share in shares])
         return scored.select(
             *points.columns,
             (F.col("_top") + F.log("_sum")).alias("log_density"),
-            F.array(*(s / F.col("_sum") for s in shares)).cast("array<double>").alias("probabilities"),
+            probabilities.cast("array<double>").alias("probabilities"),
             (F.array_position("_logs", F.col("_top")) - 1).cast("int").alias("cluster"),
         )
 
 
 def silhouette(assigned: DataFrame) -> float:
-    """The mean silhouette by squared distance of points in two clusters or more, in linear time."""
+    """The mean silhouette by squared distance, in linear time. It takes two clusters or more."""
     vectors = assigned.select("cluster", array_to_vector(F.array("x", "y")).alias("features"))
     return ClusteringEvaluator(predictionCol="cluster").evaluate(vectors)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.text import is_stop_word, words
+from farelane.operators.columns import select_once
 
 COUNTS = "word_counts"
 
@@ -20,7 +21,8 @@ FEWEST_TEXTS_PER_ITERATION = 1_000
 
 def occurrences(frame: DataFrame, items: Column, name: str) -> DataFrame:
     """How often each item of a list column occurs over all rows."""
-    return frame.select(F.explode(items).alias(name)).groupBy(name).agg(F.count("*").alias("occurrences"))
+    single = frame.select(F.explode(items).alias(name))
+    return single.groupBy(name).agg(F.count("*").alias("occurrences"))
 
 
 @dataclass(frozen=True)
@@ -34,23 +36,28 @@ class Vocabulary:
     @classmethod
     def of(cls, texts: DataFrame, column: str, size: int) -> Vocabulary:
         """Count the words. Ties go by text order, which ``CountVectorizer`` leaves to chance."""
-        # Dropping stop words before counting takes the hottest keys out of the aggregation.
-        counts = occurrences(texts, words(F.col(column)), "word").where(~is_stop_word(F.col("word")))
-        top = counts.orderBy(F.desc("occurrences"), "word").take(size)
+        counts = occurrences(texts, words(F.col(column)), "word")
+        relevant = counts.where(~is_stop_word(F.col("word")))
+        top = relevant.orderBy(F.desc("occurrences"), "word").take(size)
         return cls(column, [row.word for row in top], sum(row.occurrences for row in top))
 
     def count(self, texts: DataFrame) -> DataFrame:
         """Add the sparse vector ``COUNTS``, and its parts ``term_indices`` and ``term_counts``."""
         # The vectorizer needs a term; no word is empty, so that one counts nothing.
         vectorizer = CountVectorizerModel.from_vocabulary(self.terms or [""], "_words", COUNTS)
-        found = words(F.coalesce(self.column, F.lit("")))
+        with_words = texts.withColumn("_words", words(F.coalesce(self.column, F.lit(""))))
         sparse = F.unwrap_udt(F.col(COUNTS))
-        parts = {"term_indices": sparse["indices"], "term_counts": sparse["values"].cast("array<int>")}
-        return vectorizer.transform(texts.withColumn("_words", found)).withColumns(parts).drop("_words")
+        return vectorizer.transform(with_words).select(
+            *texts.columns,
+            COUNTS,
+            sparse["indices"].alias("term_indices"),
+            sparse["values"].cast("array<int>").alias("term_counts"),
+        )
 
     def corpus(self, texts: DataFrame) -> DataFrame:
         """The count vectors of the texts that hold a word of the vocabulary."""
-        return self.count(texts).where(F.size("term_indices") > 0).select(COUNTS)
+        vectors = select_once(self.count(texts), COUNTS)
+        return vectors.where(F.size(F.unwrap_udt(F.col(COUNTS))["indices"]) > 0)
 
 
 @dataclass(frozen=True)

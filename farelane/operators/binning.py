@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelane.functions.measures import whole_quotient
+
 
 @dataclass(frozen=True)
 class Bins:
@@ -26,9 +28,9 @@ class Bins:
         return [cls(low or 0, high or 0, count) for low, high in spans]
 
     def index(self, value: Column) -> Column:
-        """The value's bin from 0, by integer division, so a value on an edge is never misplaced."""
+        """The value's bin from 0. Whole numbers are divided, so an edge is never misplaced."""
         scaled = (value.cast("bigint") - self.low) * self.count
-        index = F.call_function("div", scaled, F.lit(max(self.high - self.low, 1)))
+        index = whole_quotient(scaled, max(self.high - self.low, 1))
         return F.when(index >= self.count, self.count - 1).otherwise(index).cast("int")
 
     def start(self, index: Column) -> Column:

@@ -28,6 +28,19 @@ def subtotals(
     return result.where(F.col("_real") | is_grand_total).drop("_real")
 
 
+def headings_of(frame: DataFrame, column: str) -> dict[object, str]:
+    """Headings for ``pivot`` or ``crosstab`` from the values that occur, null included.
+
+    More than ``spark.sql.pivotMaxValues`` of them are an error: none is ever left out.
+    """
+    most = int(frame.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    heading = F.coalesce(F.col(column).cast("string"), F.lit("null"))
+    found = frame.select(column, heading).distinct().orderBy(column).take(most + 1)
+    if len(found) > most:
+        raise ValueError(f"{column} has more than {most} values to give a column each")
+    return dict(found)
+
+
 def pivot(
     frame: DataFrame,
     by: Sequence[str],
@@ -40,15 +53,15 @@ def pivot(
     Listing the values fixes the schema and saves the job that would find them. Rows with any other
     value are in no column, but still make their group exist.
     """
-    places = [F.when(F.col(column).eqNullSafe(value), place) for place, value in enumerate(headings)]
+    places = [F.when(F.col(column).eqNullSafe(value), at) for at, value in enumerate(headings)]
     cell = F.struct(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     grouped = frame.withColumn("_place", F.coalesce(*places)).groupBy(*by, "_place")
     cells = grouped.agg(cell.alias("_cell"))
     return cells.groupBy(*by).agg(
         *(
-            F.max(F.when(F.col("_place") == place, F.col("_cell")[name])).alias(f"{heading}_{name}")
+            F.max(F.when(F.col("_place") == at, F.col("_cell")[name])).alias(f"{heading}_{name}")
             for name in aggregates
-            for place, heading in enumerate(headings.values())
+            for at, heading in enumerate(headings.values())
         )
     )
 
@@ -107,7 +120,7 @@ def truth_counts(frame: DataFrame, conditions: Mapping[str, Column], name: str)
 
 
 def complete_grid(counts: DataFrame, axes: Mapping[str, Sequence]) -> DataFrame:
-    """Exactly one row per combination of the listed values, with zeros where ``counts`` has none."""
+    """One row per combination of the listed values, with zeros where ``counts`` has none."""
     grid = counts.sparkSession.range(0, 1, numPartitions=1).select()
     for name, values in axes.items():
         grid = grid.withColumn(name, F.explode(F.lit(list(dict.fromkeys(values)))))

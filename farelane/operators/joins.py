@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.operators.sizing import fits_broadcast, shuffle_width
+from farelane.workspace import materialize
 
 HOT_ROWS_SETTING = "spark.farelane.join.hotKeyRows"
 DEFAULT_HOT_ROWS = 20_000
@@ -33,18 +34,6 @@ class HotKeys:
     values: tuple = ()
     salts: int = 1
 
-    @classmethod
-    def find(cls, frame: DataFrame, key: str) -> HotKeys:
-        """Estimate the hot values from a sample of the key column."""
-        hot_rows = int(frame.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-        hits = min(hot_rows, _HITS_PER_HOT_KEY)
-        counts = frame.select(key).sample(hits / hot_rows, seed=1).groupBy(key).count()
-        hot = counts.where(F.col("count") >= hits).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        if not hot:
-            return cls(key)
-        salts = min(hot[0]["count"] // hits + 1, 4 * shuffle_width(frame))
-        return cls(key, tuple(row[key] for row in hot), salts)
-
     def matched(self) -> Column:
         """True for the rows with a hot key other than null."""
         known = [value for value in self.values if value is not None]
@@ -53,8 +42,8 @@ class HotKeys:
     def scatter(self, frame: DataFrame) -> DataFrame:
         """Salt the side that holds the hot rows.
 
-        The salt comes from the row's partition. Unlike a hash of the row it separates exact copies,
-        and unlike a random number it is the same when a task is retried.
+        The salt comes from the row's partition. Unlike a hash of the row it separates exact
+        copies, and unlike a random number it is the same when a task is retried.
         """
         is_hot = self.matched() | F.col(self.key).isNull()
         salt = F.when(is_hot, F.spark_partition_id() % self.salts).otherwise(0)
@@ -66,8 +55,22 @@ class HotKeys:
         return frame.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
-def _hot_keys(frame: DataFrame, key: str, right: DataFrame) -> HotKeys:
-    return HotKeys(key) if fits_broadcast(right) else HotKeys.find(frame, key)
+def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> dict[str, HotKeys]:
+    """Estimate from one sample which of the key columns have hot values, and which those are."""
+    if not keys:
+        return {}
+    hot_rows = int(frame.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    hits = min(hot_rows, _HITS_PER_HOT_KEY)
+    sample = frame.select(*keys).sample(hits / hot_rows, seed=1)
+    if len(keys) > 1:
+        sample = materialize(sample)
+    found = {}
+    for key in keys:
+        counts = sample.groupBy(key).count().where(F.col("count") >= hits)
+        if hottest := counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS):
+            salts = min(hottest[0]["count"] // hits + 1, 4 * shuffle_width(frame))
+            found[key] = HotKeys(key, tuple(row[key] for row in hottest), salts)
+    return found
 
 
 def _joined_names(left: DataFrame, right: DataFrame, key: str) -> list[str]:
@@ -82,11 +85,12 @@ def look_up(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
 
     ``dimensions`` maps the name of a key column to the table in which that key is unique.
     """
+    shuffled = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
+    hot_keys = find_hot_keys(facts, shuffled)
     result = facts
     for key, dimension in dimensions.items():
         names = _joined_names(result, dimension, key)
-        hot = _hot_keys(facts, key, dimension)
-        if hot.values:
+        if hot := hot_keys.get(key):
             result = hot.scatter(result).join(hot.repeat(dimension), [key, _SALT], "left")
         else:
             result = result.join(dimension, key, "left")
@@ -97,13 +101,13 @@ def look_up(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
 def attach_details(facts: DataFrame, details: DataFrame, key: str) -> DataFrame:
     """One row per fact and matching detail, or with nulls for a fact that has none.
 
-    ``key`` is unique among the facts. Adaptive execution can't help here: it never splits the right
-    side of a left outer join.
+    ``key`` is unique among the facts. Adaptive execution can't help here: it never splits the
+    right side of a left outer join.
     """
     names = _joined_names(facts, details, key)
     details = details.where(F.col(key).isNotNull())
-    hot = _hot_keys(details, key, details)
-    if not hot.values:
+    hot = None if fits_broadcast(details) else find_hot_keys(details, [key]).get(key)
+    if hot is None:
         return facts.join(details, key, "left").select(names)
     salted = hot.scatter(details).withColumn("_found", F.lit(True))
     joined = hot.repeat(facts).join(salted, [key, _SALT], "left")
@@ -114,15 +118,17 @@ def attach_details(facts: DataFrame, details: DataFrame, key: str) -> DataFrame:
 def attach_summary(frame: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Append to every row the ``summary`` row of its group; null is a group like any other.
 
-    This replaces an aggregate over a whole window partition, which would put the group in one task.
-    Without ``by`` the summary is a single row.
+    This replaces an aggregate over a whole window partition, which would put the group in one
+    task. Adaptive execution measures the summary and broadcasts it, or else splits the large
+    groups. Without ``by`` the summary is a single row.
     """
     if not by:
         packed = summary.select(F.struct("*")).scalar()
         return frame.withColumn("_summary", packed).select(*frame.columns, "_summary.*")
-    group = F.to_json(F.struct(*(F.col(name).cast("string").alias(name) for name in by)))
-    keyed_summary = summary.withColumn("_group", group).drop(*by)
-    return look_up(frame.withColumn("_group", group), {"_group": keyed_summary}).drop("_group")
+    aliases = {name: f"_summary_{name}" for name in by}
+    same_group = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    joined = frame.join(summary.withColumnsRenamed(aliases), same_group, "left")
+    return joined.drop(*aliases.values())
 
 
 def referenced(frame: DataFrame, by: DataFrame, key: str) -> DataFrame:
@@ -139,10 +145,10 @@ def reconcile(sides: Mapping[str, DataFrame], key: str) -> DataFrame:
     """Full outer join of two named tables; ``presence`` is "both" or the name plus "_only"."""
     (left_name, left), (right_name, right) = sides.items()
     names = _joined_names(left, right, key)
-    joined = left.withColumn("_left", F.lit(1)).join(right.withColumn("_right", F.lit(1)), key, "full")
+    left, right = left.withColumn("_left", F.lit(1)), right.withColumn("_right", F.lit(1))
     presence = (
         F.when(F.col("_right").isNull(), f"{left_name}_only")
         .when(F.col("_left").isNull(), f"{right_name}_only")
         .otherwise("both")
     )
-    return joined.select(*names, presence.alias("presence"))
+    return left.join(right, key, "full").select(*names, presence.alias("presence"))

@@ -12,6 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def is_filled(columns: Sequence[str]) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, as a filter it reaches the scan."""
+    return functools.reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
+
+
 @dataclass(frozen=True)
 class MissingPolicy:
     """What to do about nulls in some columns. The steps apply in the order of the fields.

@@ -1,37 +1,37 @@
-"""Describe a table's keys, columns and measures, each in a single pass over its rows."""
+"""Describe a table's keys, columns and measures, reading each value once."""
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from farelane.functions.moments import correlation, varies
-from farelane.operators.columns import with_null_row
+from farelane.operators.columns import names_of_type, with_null_row
+from farelane.operators.missing import is_filled
+from farelane.operators.quantiles import QUARTILES
 
 # The types that text can suggest, narrowest first. A set of them is a bit mask in this order.
 TEXT_TYPES = ("int", "bigint", "double", "date", "timestamp")
 
+_WHOLE_NUMBER = r"^[+-]?\d++\z"
 _DECIMAL_NUMBER = r"^[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
-_DATE = r"^\d{4}-\d\d-\d\d"
-
-
-def _unfold(frame: DataFrame, records: Sequence[Column]) -> DataFrame:
-    """Aggregate a table into structs of one shape, and give each of them a row."""
-    return frame.agg(F.array(*records).alias("records")).select(F.inline("records"))
+_DATE = r"^\d{4}-\d\d-\d\d\z"
+_DATE_AND_TIME = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d"
 
 
 def audit_key(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that tells whether ``key`` is always filled and never repeated."""
-    is_filled = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in key))
     counts = frame.groupBy(*key).agg(F.count("*").alias("_rows"))
     audit = counts.agg(
         F.lit(",".join(key)).alias("key_name"),
         F.zeroifnull(F.sum("_rows")).alias("row_count"),
-        F.zeroifnull(F.sum(F.when(is_filled, F.col("_rows")))).alias("filled_count"),
-        F.count_if(is_filled).alias("distinct_count"),
+        F.zeroifnull(F.sum(F.when(is_filled(key), F.col("_rows")))).alias("filled_count"),
+        F.count_if(is_filled(key)).alias("distinct_count"),
     )
     return audit.withColumn("is_primary_key", F.col("row_count") == F.col("distinct_count"))
 
@@ -39,44 +39,38 @@ def audit_key(frame: DataFrame, key: Sequence[str]) -> DataFrame:
 def column_profile(frame: DataFrame) -> DataFrame:
     """Per column, the exact numbers of nulls and of different values, null being one value.
 
-    ``count_distinct`` on n columns would shuffle rows that are n fields wide. Here each value
-    travels in a row with one field per data type, and is counted before the shuffle.
+    ``count_distinct`` on n columns would shuffle rows that are n fields wide. Here the columns of
+    each data type share one narrow table, in which values are counted before the shuffle.
     """
-    kinds = list(dict.fromkeys(kind for _, kind in frame.dtypes))
-
-    def cell(place: int, name: str, kind: str) -> str:
-        values = (f"`{name}`" if slot == kind else f"CAST(NULL AS {slot})" for slot in kinds)
-        slots = ", ".join(f"{value} AS slot_{number}" for number, value in enumerate(values))
-        return f"struct({place} AS place, `{name}` IS NULL AS is_null, {slots})"
-
-    cells = ", ".join(cell(place, *column) for place, column in enumerate(frame.dtypes))
-    marked = with_null_row(frame.withColumn("_real", F.lit(True)))
-    values = marked.selectExpr("_real", f"inline(array({cells}))")
-    counts = values.groupBy(values.columns[1:]).agg(F.count("_real").alias("rows"))
-    profile = counts.groupBy("place").agg(
+
+    def frequencies(kind: str) -> DataFrame:
+        names = [name for name, own_kind in frame.dtypes if own_kind == kind]
+        counts = _cells(frame, names).groupBy("place", "value").agg(F.count("_real").alias("rows"))
+        is_null = F.col("value").isNull().alias("is_null")
+        return counts.select(_name_at_place(names), is_null, "rows")
+
+    kinds = dict.fromkeys(kind for _, kind in frame.dtypes)
+    counts = functools.reduce(DataFrame.union, map(frequencies, kinds))
+    return counts.groupBy("column_name").agg(
         F.sum("rows").alias("row_count"),
         F.sum(F.when(F.col("is_null"), F.col("rows")).otherwise(0)).alias("null_count"),
         F.count_if(F.col("rows") > 0).alias("distinct_count"),
     )
-    name = F.get(F.lit(frame.columns), "place").alias("column_name")
-    return profile.select(name, "row_count", "null_count", "distinct_count")
 
 
 def filled_counts(frame: DataFrame) -> DataFrame:
     """Per column, the table's number of rows and the column's number of values."""
-    records = [
-        F.expr(f"struct({place} AS place, count(*) AS row_count, count(`{name}`) AS filled_count)")
-        for place, name in enumerate(frame.columns)
-    ]
-    name = F.get(F.lit(frame.columns), "place").alias("column_name")
-    return _unfold(frame, records).select(name, "row_count", "filled_count")
+    filled = F.array(*(F.count(name) for name in frame.columns))
+    counts = frame.agg(F.count("*").alias("row_count"), filled.alias("filled"))
+    places = counts.select("row_count", F.posexplode("filled").alias("place", "filled_count"))
+    return places.select(_name_at_place(frame.columns), "row_count", "filled_count")
 
 
 def describe_measures(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Counts, totals, extremes and the first four moments of numeric columns; undefined is null."""
-    values = with_null_row(frame.select(*measures, F.lit(True).alias("_real")))
-    values = values.unpivot("_real", list(measures), "measure", "value")
-    return values.groupBy("measure").agg(
+    described = _cells(frame, measures).groupBy("place")
+    return described.agg(
+        _name_at_place(measures).alias("measure"),
         F.count("_real").alias("row_count"),
         F.count("value").alias("value_count"),
         F.count_distinct("value").alias("distinct_count"),
@@ -91,25 +85,77 @@ def describe_measures(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
         F.stddev_pop("value").alias("stddev_population"),
         F.when(varies("value"), F.skewness("value")).alias("skewness"),
         F.when(varies("value"), F.kurtosis("value")).alias("kurtosis"),
-    )
+    ).drop("place")
+
+
+def summary_aggregates(value: Column) -> list[Column]:
+    """Count, mean, deviation, extremes and sketched quartiles of a value, as aggregates."""
+    quartiles = F.percentile_approx(value, list(QUARTILES.values()))
+    return [
+        F.count(value).alias("count"),
+        F.avg(value).alias("mean"),
+        F.stddev_samp(value).alias("deviation"),
+        F.min(value).alias("minimum"),
+        *(quartiles[place].alias(name) for place, name in enumerate(QUARTILES)),
+        F.max(value).alias("maximum"),
+    ]
+
+
+def numeric_summary(frame: DataFrame) -> DataFrame:
+    """Like ``DataFrame.summary``, with a row per numeric column and numbers rather than text."""
+    names = names_of_type(frame, NumericType)
+    cells = _cells(frame, [F.col(name).cast("double") for name in names]).groupBy("place")
+    return cells.agg(_name_at_place(names), *summary_aggregates(F.col("value"))).drop("place")
 
 
 def pairwise_statistics(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Correlation, covariance and trend line for each two columns, over the rows that have both."""
-    records = [
-        F.struct(
-            F.lit(x).alias("x_name"),
-            F.lit(y).alias("y_name"),
-            F.regr_count(y, x).alias("pairs"),
-            correlation(x, y).alias("correlation"),
-            F.covar_samp(x, y).alias("covariance_sample"),
-            F.covar_pop(x, y).alias("covariance_population"),
-            F.when(varies(x, beside=y), F.regr_slope(y, x)).alias("slope"),
-            F.when(varies(x, beside=y), F.regr_intercept(y, x)).alias("intercept"),
-        )
-        for x, y in itertools.combinations(measures, 2)
-    ]
-    return _unfold(frame, records)
+    pairs = list(itertools.combinations(measures, 2))
+    cells = _cells(frame, [F.when(is_filled(pair), F.array(*pair)) for pair in pairs])
+    points = cells.selectExpr("place", "value[0] AS x", "value[1] AS y").groupBy("place")
+    return points.agg(
+        _name_at_place([x for x, _ in pairs]).alias("x_name"),
+        _name_at_place([y for _, y in pairs]).alias("y_name"),
+        F.count("x").alias("pairs"),
+        correlation("x", "y").alias("correlation"),
+        F.covar_samp("x", "y").alias("covariance_sample"),
+        F.covar_pop("x", "y").alias("covariance_population"),
+        F.when(varies("x"), F.regr_slope("y", "x")).alias("slope"),
+        F.when(varies("x"), F.regr_intercept("y", "x")).alias("intercept"),
+    ).drop("place")
+
+
+def suggest_types(texts: DataFrame) -> DataFrame:
+    """For each text column, the narrowest type that all of its non-empty fields fit.
+
+    It takes one pass and counts the rows on the way. The reader's own inference needs a pass for
+    itself and accepts more, such as "1d" for a number.
+    """
+    mask = F.bit_and(_fitting_types(F.col("value")))
+    fitting = [F.when(mask.bitwiseAND(_mask(name)) > 0, name) for name in TEXT_TYPES]
+    columns = _cells(texts, texts.columns).groupBy("place")
+    return columns.agg(
+        _name_at_place(texts.columns),
+        (F.col("place") + 1).alias("position"),
+        F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
+        F.count("_real").alias("row_count"),
+    ).drop("place")
+
+
+def _cells(frame: DataFrame, values: Sequence[str | Column]) -> DataFrame:
+    """A row for each ``value`` of each row, with its ``place`` in the list.
+
+    One small aggregation then serves all columns. Every place also gets a row in which ``_real``
+    and the value are null, so that an empty table is reported too.
+    """
+    listed = frame.select(F.lit(True).alias("_real"), F.array(*values).alias("_values"))
+    padding = F.array_repeat(F.lit(None), len(values))
+    cells = F.posexplode(F.coalesce("_values", padding)).alias("place", "value")
+    return with_null_row(listed).select("_real", cells)
+
+
+def _name_at_place(names: Sequence[str]) -> Column:
+    return F.get(F.lit(list(names)), "place").alias("column_name")
 
 
 def _mask(*types: str) -> int:
@@ -117,37 +163,22 @@ def _mask(*types: str) -> int:
 
 
 def _fitting_types(text: Column) -> Column:
-    """The mask of the types that a field fits; null for a missing field."""
+    """The mask of the types that a field fits; null for a missing field.
+
+    A failing cast is slow, so a field is cast only to the type that it looks like.
+    """
     whole = text.try_cast("bigint")
-    number = (
-        F.when(text.contains(".") | whole.isNull(), _mask("double"))
-        .when(whole.between(-(2**31), 2**31 - 1), _mask("int", "bigint", "double"))
-        .otherwise(_mask("bigint", "double"))
+    whole_types = (
+        F.when(whole.between(-(2**31), 2**31 - 1), _mask("int", "bigint", "double"))
+        .when(whole.isNotNull(), _mask("bigint", "double"))
+        .otherwise(_mask("double"))
     )
-    is_date = text.rlike(_DATE + r"\z") & text.try_cast("date").isNotNull()
-    is_time = text.rlike(_DATE + r"[ T]\d\d:\d\d") & text.try_cast("timestamp").isNotNull()
+    is_date = text.rlike(_DATE) & text.try_cast("date").isNotNull()
+    is_time = text.rlike(_DATE_AND_TIME) & text.try_cast("timestamp").isNotNull()
     return (
-        F.when(text.rlike(_DECIMAL_NUMBER), number)
-        .when(is_date, _mask("date"))
+        F.when(text.rlike(_WHOLE_NUMBER), whole_types)
+        .when(text.rlike(_DECIMAL_NUMBER), _mask("double"))
         .when(is_time, _mask("timestamp"))
+        .when(is_date, _mask("date"))
         .when(text != "", 0)
     )
-
-
-def suggest_types(texts: DataFrame) -> DataFrame:
-    """For each text column, the narrowest type that all of its non-empty fields fit.
-
-    It takes one pass, in generated code, and counts the rows on the way. The reader's own inference
-    needs a pass for itself and accepts more, such as "1d" for a number.
-    """
-    masks = texts.agg(
-        F.array(*(F.bit_and(_fitting_types(F.col(name))) for name in texts.columns)).alias("masks"),
-        F.count("*").alias("row_count"),
-    )
-    fitting = [F.when(F.col("mask").bitwiseAND(_mask(name)) > 0, name) for name in TEXT_TYPES]
-    return masks.select(F.posexplode("masks").alias("place", "mask"), "row_count").select(
-        F.get(F.lit(texts.columns), "place").alias("column_name"),
-        (F.col("place") + 1).alias("position"),
-        F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
-        "row_count",
-    )

@@ -24,8 +24,9 @@ def exact_quantiles(
     Spark's ``percentile`` gathers all different values of a group in one task's memory. Here they
     stay distributed: a running count finds the rows that hold the wanted positions.
     """
-    sizes = counts.groupBy(*by).agg(F.sum(count).alias("_size"))
-    placed = running_totals(counts, {"_through": F.col(count)}, by=by, order=[value])
+    placed = running_totals(
+        counts, {"_through": F.col(count)}, by=by, order=[value], overall={"_size": F.sum(count)}
+    )
 
     def value_at(position: Column) -> Column:
         return F.min(F.when(F.col("_through") > position, F.col(value).cast("double")))
@@ -35,8 +36,7 @@ def exact_quantiles(
         low, high = value_at(F.floor(position)), value_at(F.ceil(position))
         return low + (high - low) * F.max(position - F.floor(position))
 
-    quantiles = [quantile(level).alias(name) for name, level in levels.items()]
-    return attach_summary(placed, sizes, by).groupBy(*by).agg(*quantiles)
+    return placed.groupBy(*by).agg(*(quantile(level).alias(name) for name, level in levels.items()))
 
 
 def box_plot(counts: DataFrame, value: str, count: str, by: Sequence[str]) -> DataFrame:

@@ -1,23 +1,25 @@
-"""Cut a sort order into numbered ranges of about equal size, so that windows run in parallel.
+"""Bucket the rows of a sort order into numbered ranges of about equal size.
 
-``repartitionByRange`` draws new bounds whenever a plan is run, so two readings of its result only
-agree after a checkpoint of all rows. Here the bounds are drawn once and become part of the plan. A
-row's range then depends on nothing but its values: on any branch of a plan and after any retry.
+This is what lets a window over a huge group run in parallel. ``repartitionByRange`` can't serve,
+because it draws new bounds whenever a plan is run, so that two readings of its result agree only
+after a checkpoint of all rows. Here the bounds are drawn once, from a sample of limited size. A
+row's range then follows from its values alone: on any branch of a plan and after any retry. The
+sample decides only how the work is divided, never what the result is.
 """
 
 from __future__ import annotations
 
 import itertools
-import json
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.sources.literal import from_rows
+from farelane.sources.literal import array_literal, from_rows
 
 RANGE = "_range"
 IS_COPY = "_is_copy"
@@ -27,7 +29,7 @@ DEFAULT_RANGE_ROWS = 4_000_000
 MAX_RANGES = 32_768
 MAX_SAMPLED_KEYS = 1_000_000
 
-_FEWEST_ROWS_WORTH_A_TASK = 5_000
+_FEWEST_ROWS_WORTH_A_TASK = 20_000
 _SAMPLED_KEYS_PER_RANGE = 100
 
 
@@ -60,8 +62,7 @@ def sort_orders(order: Order) -> list[Column]:
     return [key.sort_order() for key in sort_keys(order)]
 
 
-def _wanted_ranges(frame: DataFrame, rows: int) -> int:
-    spark = frame.sparkSession
+def _wanted_ranges(spark: SparkSession, rows: int) -> int:
     range_rows = int(spark.conf.get(RANGE_ROWS_SETTING, str(DEFAULT_RANGE_ROWS)))
     busy_cores = min(spark.sparkContext.defaultParallelism, rows // _FEWEST_ROWS_WORTH_A_TASK)
     return min(max(math.ceil(rows / range_rows), busy_cores, 1), MAX_RANGES)
@@ -69,8 +70,9 @@ def _wanted_ranges(frame: DataFrame, rows: int) -> int:
 
 def _sorted_sample(keys: DataFrame, order: Order, rows: int, size: int) -> list[tuple]:
     """About ``size`` different keys in order, as text, which Python carries without loss."""
-    first = keys.sample(min(size / rows, 1.0), seed=1).orderBy(sort_orders(order)).limit(2 * size)
-    as_text = first.select([F.col(name).cast("string") for name in keys.columns])
+    sample = keys.sample(min(size / rows, 1.0), seed=1)
+    in_order = sample.orderBy(sort_orders(order)).limit(2 * size)
+    as_text = in_order.select([F.col(name).cast("string") for name in keys.columns])
     return [tuple(key) for key, _ in itertools.groupby(as_text.collect())]
 
 
@@ -80,6 +82,7 @@ class Ranges:
 
     ``bounds[i]`` is the first key of range ``i + 1``. The rows from ``margin_starts[i]`` up to that
     bound, and from it up to ``margin_ends[i]``, are the ones that the other side may need to see.
+    Without bounds all rows are in range 0, and a window over them is an ordinary one.
     """
 
     order: tuple[SortKey, ...]
@@ -90,22 +93,25 @@ class Ranges:
     margin_ends: Sequence[tuple] = ()
 
     @classmethod
-    def of(cls, frame: DataFrame, order: Order, before: int = 0, after: int = 0) -> Ranges:
-        """Draw bounds, with margins for windows that reach ``before`` and ``after`` rows far.
+    def of(
+        cls, frame: DataFrame, by: Sequence[str], order: Order, before: int = 0, after: int = 0
+    ) -> Ranges:
+        """Draw bounds through the groups ``by``, unless each group is small enough for a task.
 
-        Sampled keys are real rows, so a margin of n sampled keys holds at least n rows.
+        The margins suit windows that reach ``before`` and ``after`` rows far: sampled keys are real
+        rows, so a margin of n sampled keys holds at least n rows.
         """
-        order = sort_keys(order)
+        order = sort_keys([*by, *order])
         keys = frame.select([key.name for key in order])
         types = tuple(kind for _, kind in keys.dtypes)
         rows = keys.count()
-        wanted = _wanted_ranges(frame, rows)
-        if wanted == 1:
-            return cls(order, types, rows)
+        wanted = _wanted_ranges(frame.sparkSession, rows)
         size = min(wanted * _SAMPLED_KEYS_PER_RANGE, MAX_SAMPLED_KEYS)
-        sample = _sorted_sample(keys, order, rows, size)
+        sample = _sorted_sample(keys, order, rows, size) if wanted > 1 else []
+
         stride = max(math.ceil(len(sample) / wanted), before, after, 1)
-        cuts = range(stride, len(sample) - after, stride)
+        largest_group = max(Counter(key[: len(by)] for key in sample).values(), default=0)
+        cuts = range(stride, len(sample) - after, stride) if largest_group > stride / 2 else ()
         return cls(
             order,
             types,
@@ -116,13 +122,13 @@ class Ranges:
         )
 
     def label(self, frame: DataFrame) -> DataFrame:
-        """Add the column ``RANGE``, by a binary search whose steps are plain projections."""
+        """Add the column ``RANGE``, by a binary search that finds one of its bits per step."""
         frame = frame.withColumn(RANGE, F.lit(0))
-        path = F.col(RANGE)
-        for level in reversed(range(len(self.bounds).bit_length())):
-            probes = self.bounds[2**level - 1 :: 2 ** (level + 1)]
-            turn = F.when(self._has_reached(probes, path), 1).otherwise(0)
-            frame = frame.withColumn(RANGE, path * 2 + turn)
+        leading_bits = F.col(RANGE)
+        for bit in reversed(range(len(self.bounds).bit_length())):
+            middles = self.bounds[2**bit - 1 :: 2 ** (bit + 1)]
+            in_upper_half = self._has_reached(middles, leading_bits)
+            frame = frame.withColumn(RANGE, leading_bits * 2 + in_upper_half.cast("int"))
         return frame
 
     def spread(self, labelled: DataFrame) -> DataFrame:
@@ -130,14 +136,14 @@ class Ranges:
         own = F.col(RANGE)
         first = last = own
         if self.margin_starts:
-            last = F.when(self._has_reached(self.margin_starts, own), own + 1).otherwise(own)
+            last = own + self._has_reached(self.margin_starts, own).cast("int")
         if self.margin_ends:
-            in_margin = (own > 0) & ~self._has_reached(self.margin_ends, own - 1)
-            first = F.when(in_margin, own - 1).otherwise(own)
+            first = own - ((own > 0) & ~self._has_reached(self.margin_ends, own - 1)).cast("int")
         has_margins = self.margin_starts or self.margin_ends
-        sent = labelled.withColumn("_to", F.explode(F.sequence(first, last)) if has_margins else own)
+        targets = F.explode(F.sequence(first, last)) if has_margins else own
+        sent = labelled.withColumn("_to", targets)
         sent = sent.withColumns({IS_COPY: F.col("_to") != own, RANGE: F.col("_to")}).drop("_to")
-        return sent.repartitionById(len(self.bounds) + 1, RANGE)
+        return sent.repartitionById(len(self.bounds) + 1, RANGE) if self.bounds else sent
 
     def divided_groups(self, frame: DataFrame, depth: int) -> DataFrame:
         """The rows of the groups that a bound runs through: at most one group per bound.
@@ -147,8 +153,8 @@ class Ranges:
         if depth == 0:
             return frame
         names = [f"_bound_{place}" for place in range(depth)]
-        values = dict.fromkeys(bound[:depth] for bound in self.bounds)
-        groups = from_rows(frame.sparkSession, values, ", ".join(f"{name} string" for name in names))
+        schema = ", ".join(f"{name} string" for name in names)
+        groups = from_rows(frame.sparkSession, {bound[:depth] for bound in self.bounds}, schema)
         same_group = [
             F.col(key.name).eqNullSafe(F.col(name).cast(kind))
             for name, key, kind in zip(names, self.order, self.types)
@@ -159,7 +165,7 @@ class Ranges:
         """Whether the row is at or past ``marks[index]``; false if there is no such mark."""
         low, high = [], []
         for key, kind, texts in zip(self.order, self.types, zip(*marks)):
-            values = F.from_json(F.lit(json.dumps(texts)), "array<string>").cast(f"array<{kind}>")
+            values = array_literal(texts, "string").cast(f"array<{kind}>")
             mark, own = F.get(values, index).alias(key.name), F.col(key.name)
             # Structs compare ascending field by field; swapping the sides reverses one field.
             low.append(own if key.descending else mark)

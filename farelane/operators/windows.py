@@ -1,8 +1,9 @@
-"""Window functions whose partitions may be of any size, up to the whole table.
+"""Running totals and moving windows over groups of any size, up to the whole table.
 
-Spark evaluates a window partition in a single task. These operators evaluate it range by range, with
-one shuffle of the rows, and correct the edges from tables of a few rows per range. Those tables are
-bounded by ``MAX_RANGES``, which is why they are broadcast. The results equal Spark's own.
+Spark evaluates a window partition in a single task. These operators evaluate a large one range by
+range, with one shuffle of the rows, and correct the edges from tables of a few rows per range.
+Those tables are bounded by ``MAX_RANGES``, which is why they are broadcast. The results equal
+Spark's own.
 """
 
 from __future__ import annotations
@@ -12,192 +13,120 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from farelane.operators.ranges import IS_COPY, RANGE, Order, Ranges, SortKey, sort_keys, sort_orders
+from farelane.operators.joins import attach_summary
+from farelane.operators.ranges import IS_COPY, RANGE, Order, Ranges, sort_keys, sort_orders
 
-
-def _join_edges(frame: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join a per-range table on ``keys``, with null matching null."""
-    renames = {key: f"_edge_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(renamed)) for key, renamed in renames.items()]
-    edges = F.broadcast(edges.withColumnsRenamed(renames))
-    return frame.join(edges, same, "left").drop(*renames.values())
-
-
-def _other_ranges(group: Sequence[str], later: bool = False) -> WindowSpec:
-    """A group's earlier or later ranges, in a table with one row per range and group."""
-    ordered = Window.partitionBy(*group).orderBy(F.desc(RANGE) if later else F.asc(RANGE))
-    return ordered.rowsBetween(Window.unboundedPreceding, -1)
+Named = Mapping[str, Column]
 
 
 def running_totals(
     frame: DataFrame,
-    sums: Mapping[str, Column],
+    sums: Named,
     *,
     order: Order,
     by: Sequence[str] = (),
+    overall: Named | None = None,
     divide_ties_by: Sequence[str] = (),
     bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``SUM(value) OVER (PARTITION BY by ORDER BY order)`` for each named value in ``sums``.
 
-    Rows that tie in ``order`` share their totals. If a tie can be large, name further columns in
-    ``divide_ties_by`` and it is spread over tasks too. ``bounds_from`` is a table with a similar
-    spread of keys that is cheaper to sample than ``frame``.
+    ``overall`` names plain aggregates over the whole group. Rows that tie in ``order`` share their
+    totals; if a tie can be large, name further columns in ``divide_ties_by`` and it is spread over
+    tasks too. ``bounds_from`` is a table with a similar spread of keys that is cheaper to sample.
     """
-    peers = [*by, *(key.name for key in sort_keys(order))]
-    sampled = frame if bounds_from is None else bounds_from
-    ranges = Ranges.of(sampled, [*by, *order, *divide_ties_by])
-    labelled = ranges.label(frame)
-    within = Window.partitionBy(RANGE, *by).orderBy(*sort_orders(order))
-    result = ranges.spread(labelled).withColumns(
-        {name: F.sum(value).over(within) for name, value in sums.items()}
-    )
+    ranges = Ranges.of(frame if bounds_from is None else bounds_from, by, [*order, *divide_ties_by])
+    so_far = Window.partitionBy(RANGE, *by).orderBy(*sort_orders(order))
+    result = ranges.spread(ranges.label(frame))
+    result = result.withColumns({name: F.sum(value).over(so_far) for name, value in sums.items()})
+    result = _with_overall(result, frame, ranges, by, overall)
 
     def add_other_ranges(result: DataFrame, group: Sequence[str], later: bool) -> DataFrame:
-        parts = ranges.divided_groups(labelled, len(group)).groupBy(RANGE, *group)
-        parts = parts.agg(*(F.sum(value).alias(f"_{name}") for name, value in sums.items()))
-        carried = parts.withColumns(
-            {f"_{name}": F.sum(f"_{name}").over(_other_ranges(group, later)) for name in sums}
+        parts = ranges.label(ranges.divided_groups(frame, len(group))).groupBy(RANGE, *group)
+        others = other_ranges(group, later)
+        carried = parts.agg(
+            *(F.sum(F.sum(value)).over(others).alias(f"_{name}") for name, value in sums.items())
         )
-        added = {name: F.coalesce(F.col(name) + F.col(f"_{name}"), name, f"_{name}") for name in sums}
-        joined = _join_edges(result, carried, [RANGE, *group])
-        return joined.withColumns(added).select(result.columns)
+        joined = attach_summary(result, F.broadcast(carried), [RANGE, *group])
+        totals = {name: _sum_of_present(F.col(name), F.col(f"_{name}")) for name in sums}
+        return joined.withColumns(totals).select(result.columns)
 
     if ranges.bounds:
         result = add_other_ranges(result, by, later=False)
-        if divide_ties_by:
-            result = add_other_ranges(result, peers, later=True)
+    if ranges.bounds and divide_ties_by:
+        ties = [*by, *(key.name for key in sort_keys(order))]
+        result = add_other_ranges(result, ties, later=True)
     return result.drop(RANGE, IS_COPY)
 
 
-def with_position(frame: DataFrame, order: Order, name: str = "position") -> DataFrame:
-    """Number all rows from 1, without gaps. ``order`` must have no ties."""
-    return running_totals(frame, {name: F.lit(1)}, order=order)
-
-
 def moving_windows(
     frame: DataFrame,
-    moving: Callable[[WindowSpec], Mapping[str, Column]],
+    moving: Callable[[WindowSpec], Named],
     *,
-    by: Sequence[str],
     order: Order,
+    by: Sequence[str] = (),
     before: int = 0,
     after: int = 0,
-    overall: Mapping[str, Column] | None = None,
+    overall: Named | None = None,
 ) -> DataFrame:
     """Add columns that look at most ``before`` rows back and ``after`` rows ahead in their group.
 
     ``moving`` gets the ordered window and names such columns: lags, leads, moving averages.
-    ``order`` must have no ties within a group. ``overall`` names aggregates over the whole group.
+    ``order`` must have no ties within a group. ``overall`` names plain aggregates over the group.
     """
-    if overall and not by:
-        raise ValueError("aggregates over the whole table are a job for attach_summary")
-    ranges = Ranges.of(frame, [*by, *order], before, after)
-    group = Window.partitionBy(RANGE, *by)
-    result = ranges.spread(ranges.label(frame))
-    result = result.withColumns(dict(moving(group.orderBy(*sort_orders(order)))))
-    result = result.where(~F.col(IS_COPY))
-    if overall:
-        result = result.withColumns({name: value.over(group) for name, value in overall.items()})
-    if overall and ranges.bounds:
-        whole = F.struct(*(value.alias(name) for name, value in overall.items()))
-        divided = ranges.divided_groups(frame, len(by)).groupBy(*by).agg(whole.alias("_whole"))
-        is_divided = F.col("_whole").isNotNull()
-        result = _join_edges(result, divided, by).withColumns(
-            {name: F.when(is_divided, F.col("_whole")[name]).otherwise(F.col(name)) for name in overall}
-        )
-    return result.drop(RANGE, IS_COPY, "_whole")
-
-
-def _ranking_edges(labelled: DataFrame, value: str) -> DataFrame:
-    """Per range: the rows and values before it, and how far its end ties reach into others."""
-    ties = labelled.groupBy(RANGE, value).count()
-    ties = ties.withColumns(
-        {
-            "_tied_before": F.sum("count").over(_other_ranges([value])),
-            "_tied_after": F.sum("count").over(_other_ranges([value], later=True)),
-        }
-    )
-    edges = ties.groupBy(RANGE).agg(
-        F.sum("count").alias("_rows"),
-        F.count("*").alias("_values"),
-        F.count_if(F.col("_tied_after").isNull()).alias("_values_ended"),
-        F.zeroifnull(F.sum("_tied_before")).alias("_tied_before"),
-        F.zeroifnull(F.sum("_tied_after")).alias("_tied_after"),
-    )
-    earlier = _other_ranges([])
-    return edges.withColumns(
-        {
-            "_rows_before": F.zeroifnull(F.sum("_rows").over(earlier)),
-            "_values_before": F.zeroifnull(F.sum("_values_ended").over(earlier)),
-        }
-    )
-
-
-def _tile(position: Column, rows: int, tiles: int) -> Column:
-    """``NTILE``: the first ``rows % tiles`` tiles hold one row more than the others."""
-    size, larger = divmod(rows, tiles)
-    in_larger = F.call_function("div", position - 1, F.lit(size + 1))
-    in_smaller = F.call_function("div", position - 1 - larger, F.lit(max(size, 1)))
-    return (F.when(position <= larger * (size + 1), in_larger).otherwise(in_smaller) + 1).cast("int")
-
-
-def rank_all(
-    frame: DataFrame,
-    key: str | SortKey,
-    tiebreak: Order,
-    *,
-    tiles: int = 2,
-    neighbours: Mapping[str, int] | None = None,
+    ranges = Ranges.of(frame, by, order, before, after)
+    in_order = Window.partitionBy(RANGE, *by).orderBy(*sort_orders(order))
+    result = ranges.spread(ranges.label(frame)).withColumns(dict(moving(in_order)))
+    result = _with_overall(result.where(~F.col(IS_COPY)), frame, ranges, by, overall)
+    return result.drop(RANGE, IS_COPY)
+
+
+def fold_in_order(
+    frame: DataFrame, merge: Callable[[Column], Named], *, by: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Rank a whole table by ``key``.
+    """Merge each group's rows into one, in the ascending ``order``, which must have no ties.
 
-    Adds ``row_number``, ``rank``, ``dense_rank``, ``percent_rank``, ``cume_dist`` and ``ntile``;
-    the first three are 64-bit. ``tiebreak`` must make the order total. ``neighbours`` names the
-    key's values at other positions, such as -1 for the row before.
-    """
-    (key,) = sort_keys([key])
-    neighbours = neighbours or {}
-    offsets = [0, *neighbours.values()]
-    ranges = Ranges.of(frame, [key, *tiebreak], before=-min(offsets), after=max(offsets))
-    labelled = ranges.label(frame)
-    by_row = Window.partitionBy(RANGE).orderBy(*sort_orders(ranges.order))
-    by_value = Window.partitionBy(RANGE).orderBy(key.sort_order())
-    local = (
-        ranges.spread(labelled)
-        .withColumns({name: F.lead(key.name, n).over(by_row) for name, n in neighbours.items()})
-        .where(~F.col(IS_COPY))
-        .withColumn("_place", F.row_number().over(by_row))
-        .withColumns(
-            {
-                "_rank": F.rank().over(by_value),
-                "_dense": F.dense_rank().over(by_value),
-                "_through": F.count("*").over(by_value),
-            }
-        )
-    )
-    before, dense = F.col("_rows_before"), F.col("_dense")
-    tied_before = F.when(dense == 1, F.col("_tied_before")).otherwise(0)
-    tied_after = F.when(dense == F.col("_values"), F.col("_tied_after")).otherwise(0)
-    position = before + F.col("_place")
-    rank = before + F.col("_rank") - tied_before
-    return _join_edges(local, _ranking_edges(labelled, key.name), [RANGE]).select(
-        *frame.columns,
-        position.alias("row_number"),
-        rank.alias("rank"),
-        (F.col("_values_before") + dense).alias("dense_rank"),
-        ((rank - 1) / max(ranges.rows - 1, 1)).alias("percent_rank"),
-        ((before + F.col("_through") + tied_after) / max(ranges.rows, 1)).alias("cume_dist"),
-        _tile(position, ranges.rows, tiles).alias("ntile"),
-        *neighbours,
-    )
-
-
-def top_ranked(frame: DataFrame, order: Order, size: int) -> DataFrame:
-    """The first ``size`` rows in ``order``, with their ``rank`` from 1 as the first column.
-
-    Each task keeps only its own first rows, so nothing is sorted in full.
+    ``merge`` gets a list of consecutive rows and names the merged row's values. It is applied again
+    to its own results where a large group has been merged range by range.
     """
-    orders = sort_orders(order)
-    rank = F.row_number().over(Window.orderBy(*orders))
-    return frame.orderBy(orders).limit(size).select(rank.alias("rank"), "*")
+    values = [name for name in frame.columns if name not in (*by, *order)]
+
+    def folded(rows: DataFrame, group: Sequence[str], sequence: Sequence[str]) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct(*sequence, *values)))
+        listed = rows.groupBy(*group).agg(in_order.alias("_rows"))
+        return listed.withColumns(dict(merge(F.col("_rows")))).drop("_rows")
+
+    ranges = Ranges.of(frame, by, order)
+    if not ranges.bounds:
+        # Collecting before the shuffle would make nothing smaller.
+        return folded(frame.repartition(*by), by, order)
+    pieces = folded(ranges.spread(ranges.label(frame)), [RANGE, *by], order)
+    return folded(pieces, by, [RANGE])
+
+
+def other_ranges(group: Sequence[str], later: bool = False) -> WindowSpec:
+    """A group's earlier or later ranges, in a table with one row per range and group."""
+    ordered = Window.partitionBy(*group).orderBy(F.desc(RANGE) if later else F.asc(RANGE))
+    return ordered.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _sum_of_present(first: Column, second: Column) -> Column:
+    return F.coalesce(first + second, first, second)
+
+
+def _with_overall(
+    spread: DataFrame, frame: DataFrame, ranges: Ranges, by: Sequence[str], overall: Named | None
+) -> DataFrame:
+    """Aggregate a group that lies within one range in place, and a divided one from ``frame``."""
+    if not overall:
+        return spread
+    group = Window.partitionBy(RANGE, *by)
+    result = spread.withColumns({name: value.over(group) for name, value in overall.items()})
+    if not ranges.bounds:
+        return result
+    aggregates = F.struct(*(value.alias(name) for name, value in overall.items()))
+    divided = ranges.divided_groups(frame, len(by)).groupBy(*by).agg(aggregates.alias("_whole"))
+    whole = F.col("_whole")
+    exact = {name: F.when(whole.isNull(), F.col(name)).otherwise(whole[name]) for name in overall}
+    joined = attach_summary(result, F.broadcast(divided) if by else divided, by)
+    return joined.withColumns(exact).drop("_whole")

@@ -15,6 +15,8 @@ from farelane.sources.tables import clean_table
 from farelane.workspace import job_folder, subfolder
 
 SEED = 12345
+# Coordinates are stored to six decimals of a degree.
+RESOLUTION = 1e-6
 
 
 def student_homes(riders: DataFrame) -> DataFrame:
@@ -31,7 +33,7 @@ def cluster_student_homes(
     homes = student_homes(clean_table(spark, data_dir, "riders"))
     root = output or job_folder(spark, "cluster_student_homes", data_dir)
     folder = subfolder(root, "home_mixture")
-    Mixture.fit(homes, k, SEED).save(spark, folder)
+    Mixture.fit(homes, k, SEED, RESOLUTION).save(spark, folder)
     assigned = Mixture.load(spark, folder).assign(homes)
     report_table("students_by_cluster", assigned.groupBy("cluster", "gender").count(), root)
     return assigned.select("rider_id", "gender", "cluster", "probabilities")
@@ -44,7 +46,7 @@ def student_mixture_components(
     homes = student_homes(clean_table(spark, data_dir, "riders"))
 
     def described(k: int) -> list[tuple]:
-        mixture = Mixture.fit(homes, k, SEED)
+        mixture = Mixture.fit(homes, k, SEED, RESOLUTION)
         assigned = mixture.assign(homes)
         clusters = assigned.groupBy("cluster").agg(F.count("*"), F.sum("log_density")).collect()
         sizes = {cluster: size for cluster, size, _ in clusters}

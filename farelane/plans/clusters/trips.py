@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.moments import StagedMoments, total
-from farelane.ml.centres import find_centres, nearest_centre, unit_spread
+from farelane.ml.kmeans import find_centres, nearest_centre, unit_spread
+from farelane.operators.missing import is_filled
 from farelane.reporting import report_table
 from farelane.sources.literal import from_rows
 from farelane.sources.schemas import TRIP_COORDINATES
@@ -17,8 +18,8 @@ SEED = 12345
 
 
 def _located_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    located = " AND ".join(f"{name} IS NOT NULL" for name in TRIP_COORDINATES)
-    return clean_table(spark, data_dir, "rides").where(f"NOT cancelled AND {located}")
+    rides = clean_table(spark, data_dir, "rides")
+    return rides.where(~F.col("cancelled") & is_filled(TRIP_COORDINATES))
 
 
 def standardize_trip_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,9 @@ def standardize_trip_coordinates(spark: SparkSession, data_dir: str) -> DataFram
     return trips.select(F.col("id").alias("ride_id"), scaled.alias("scaled"))
 
 
-def cluster_trips(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 3) -> DataFrame:
+def cluster_trips(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 3
+) -> DataFrame:
     """Group the completed rides into ``k`` typical trips by k-means, and profile each group.
 
     Also stores the number of rides for each cluster and service.
@@ -37,12 +40,13 @@ def cluster_trips(spark: SparkSession, data_dir: str, output: str | None = None,
     centres = find_centres(trips, TRIP_COORDINATES, k, SEED)
     distance = StagedMoments("distance")
     members = nearest_centre(trips, TRIP_COORDINATES, centres).groupBy("cluster", "service")
-    cells = materialize(members.agg(F.count("*").alias("rides"), total("cost"), *distance.partial()))
+    sums = [F.count("*").alias("rides"), total("cost"), *distance.partial()]
+    cells = materialize(members.agg(*sums))
     root = output or job_folder(spark, "cluster_trips", data_dir)
     report_table("services_by_cluster", cells.select("cluster", "service", "rides"), root)
 
     schema = ", ".join(["cluster int", *(f"{name} double" for name in TRIP_COORDINATES)])
-    places = from_rows(spark, [(number, *centre) for number, centre in enumerate(centres)], schema)
+    places = from_rows(spark, [(at, *centre) for at, centre in enumerate(centres)], schema)
     clusters = places.unionByName(cells, allowMissingColumns=True).groupBy("cluster")
     return clusters.agg(
         *(F.max(name).alias(name) for name in TRIP_COORDINATES),

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.ml.isotonic import RisingCurve
+from farelane.ml.isotonic import IsotonicCurve, pooled
 from farelane.ml.least_squares import PowerSums
-from farelane.ml.metrics import rmse
-from farelane.operators.sampling import TRAIN, hold_out, part
+from farelane.operators.sampling import TRAIN, part, train_or_test
 from farelane.reporting import report
 from farelane.sources.literal import from_rows
 from farelane.sources.tables import clean_table
@@ -29,9 +28,14 @@ def completed_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return rides.select("ride_id", "distance", "duration")
 
 
+def _split_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    split = train_or_test(["ride_id"], TEST_SHARE, SPLIT_SEED)
+    return completed_rides(spark, data_dir).select("*", split)
+
+
 def fit_duration_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a straight line on a training split, and predict all completed rides with it."""
-    rides = hold_out(completed_rides(spark, data_dir), ["ride_id"], TEST_SHARE, SPLIT_SEED)
+    rides = _split_rides(spark, data_dir)
     sums = PowerSums.per_group(rides, "distance", "duration", by="split")
     if TRAIN not in sums:
         return rides.withColumn("predicted_duration", F.lit(None).cast("double"))
@@ -43,7 +47,7 @@ def fit_duration_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_line_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the coefficients, their significance and the fit of the line over all completed rides."""
+    """Give coefficients, significance and fit of the line through all completed rides."""
     sums = PowerSums.of(completed_rides(spark, data_dir), "distance", "duration")
     quality = sums.quality(sums.polynomial(1))
     rows = [
@@ -68,11 +72,11 @@ def duration_quadratic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_duration_isotonic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a never-decreasing curve on a training split, and predict all completed rides with it."""
-    rides = hold_out(completed_rides(spark, data_dir), ["ride_id"], TEST_SHARE, SPLIT_SEED)
-    curve = RisingCurve.fit(part(rides, TRAIN), "distance", "duration")
-    scored = curve.score(rides, F.col("distance"), "predicted_duration")
-    errors = scored.groupBy("split").agg(rmse(F.col("predicted_duration"), F.col("duration")))
+    """Fit a never-decreasing curve on a training split, and predict all completed rides by it."""
+    rides = _split_rides(spark, data_dir)
+    pools = pooled(rides, "distance", "duration", by=["split"])
+    curve = IsotonicCurve.fit(part(pools, TRAIN))
+    errors = dict(curve.errors(pools, by=["split"]).collect())
     boundaries, values = (points.tolist() for points in curve.points())
-    report("duration_curve", rmse=dict(errors.collect()), boundaries=boundaries, values=values)
-    return scored
+    report("duration_curve", rmse=errors, boundaries=boundaries, values=values)
+    return curve.score(rides, F.col("distance"), "predicted_duration")

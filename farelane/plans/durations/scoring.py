@@ -6,25 +6,28 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.strict_json import json_number, json_object
-from farelane.ml.isotonic import RisingCurve
+from farelane.ml.isotonic import IsotonicCurve, pooled
 from farelane.ml.metrics import rmse
-from farelane.operators.quantiles import QUARTILES
+from farelane.operators.profiling import summary_aggregates
 from farelane.plans.durations.fitting import completed_rides
 from farelane.reporting import report
-from farelane.sources.delimited import TSV_WITH_HEADER
+from farelane.sources.files import TSV_WITH_HEADER
 from farelane.sources.tables import clean_table, raw_table
 from farelane.workspace import job_folder, subfolder
 
 
-def duration_model(spark: SparkSession, data_dir: str, root: str, model: str | None) -> RisingCurve:
+def duration_model(
+    spark: SparkSession, data_dir: str, root: str, model: str | None
+) -> IsotonicCurve:
     """Load the curve saved in ``model``. Without one, first fit and save one below ``root``."""
     if model is None:
         model = subfolder(root, "duration_model")
-        RisingCurve.fit(completed_rides(spark, data_dir), "distance", "duration").save(model)
-    return RisingCurve.load(model)
+        pools = pooled(completed_rides(spark, data_dir), "distance", "duration")
+        IsotonicCurve.fit(pools).save(model)
+    return IsotonicCurve.load(model)
 
 
-def answer(requests: DataFrame, curve: RisingCurve) -> DataFrame:
+def answer(requests: DataFrame, curve: IsotonicCurve) -> DataFrame:
     """The ``status`` and ``duration`` for each of a table or a stream of requests.
 
     A request is "ok" if its body is a JSON object whose "distance" is a number or null.
@@ -47,21 +50,11 @@ def score_durations(
     """
     root = output or job_folder(spark, "score_durations", data_dir)
     curve = duration_model(spark, data_dir, root, model)
-    scored = curve.score(clean_table(spark, data_dir, "rides"), F.col("distance"), "predicted_duration")
+    rides = clean_table(spark, data_dir, "rides")
+    scored = curve.score(rides, F.col("distance"), "predicted_duration")
     predicted, summary = F.col("predicted_duration"), Observation()
-    observed = scored.observe(
-        summary,
-        rmse(predicted, F.when(~F.col("cancelled"), F.col("duration"))).alias("rmse"),
-        F.count(predicted).alias("count"),
-        F.avg(predicted).alias("mean"),
-        F.stddev_samp(predicted).alias("deviation"),
-        F.min(predicted).alias("minimum"),
-        *(
-            F.percentile_approx(predicted, list(QUARTILES.values()))[place].alias(name)
-            for place, name in enumerate(QUARTILES)
-        ),
-        F.max(predicted).alias("maximum"),
-    )
+    error = rmse(predicted, F.when(~F.col("cancelled"), F.col("duration")))
+    observed = scored.observe(summary, error.alias("rmse"), *summary_aggregates(predicted))
     folder = subfolder(root, "predictions")
     TSV_WITH_HEADER.write(observed.select("distance", predicted), folder, mode="overwrite")
     report("predicted_durations", **summary.get)

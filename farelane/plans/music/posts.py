@@ -9,7 +9,7 @@ from farelane.functions.strict_json import json_object
 from farelane.operators.columns import select_once
 from farelane.operators.grouping import with_share
 from farelane.reporting import report
-from farelane.sources.files import store_lines
+from farelane.sources.files import TEXT_LINES, store
 from farelane.sources.tables import raw_table
 from farelane.workspace import job_folder, subfolder
 
@@ -43,7 +43,7 @@ def feed_schema(feed: DataFrame) -> str:
 def flatten_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pull each post's first link, link count and follower count out of the feed's files."""
     root = output or job_folder(spark, "flatten_posts", data_dir)
-    feed = store_lines(raw_table(spark, data_dir, "posts"), subfolder(root, "posts"))
+    feed = store(raw_table(spark, data_dir, "posts"), subfolder(root, "posts"), TEXT_LINES)
     report("post_feed", schema=feed_schema(feed))
     return flat_posts(feed)
 

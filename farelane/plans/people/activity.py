@@ -9,7 +9,7 @@ from farelane.functions.moments import mean_gap_days
 from farelane.operators.columns import stack
 from farelane.operators.joins import referenced, unreferenced
 from farelane.operators.ranges import descending
-from farelane.operators.windows import top_ranked
+from farelane.operators.ranking import top_ranked
 from farelane.sources.tables import clean_table, raw_table
 
 
@@ -41,22 +41,21 @@ def top_riders_and_drivers(spark: SparkSession, data_dir: str, size: int = 10) -
         "drivers": _per_person(measured, "driver", F.sum("distance").alias("total")),
     }
     order = [descending("total"), "person_id"]
-    return stack({name: top_ranked(people, order, size) for name, people in totals.items()}, "board")
+    boards = {name: top_ranked(people, order, size) for name, people in totals.items()}
+    return stack(boards, "board")
 
 
 def ride_gap_extremes(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """List the most and the least frequent riders and drivers, by mean days between rides."""
     rides = clean_table(spark, data_dir, "rides")
+    count = F.count("date_time")
+    gap = mean_gap_days(F.min("date_time"), F.max("date_time"), count)
+    orders = {"shortest": "mean_days", "longest": descending("mean_days")}
 
     def boards(role: str) -> DataFrame:
-        people = _per_person(
-            rides,
-            role,
-            F.count("date_time").alias("rides"),
-            mean_gap_days(F.col("date_time")).alias("mean_days"),
-        ).where("rides > 1")
-        orders = {"shortest": "mean_days", "longest": descending("mean_days")}
-        tops = {name: top_ranked(people, [key, "person_id"], size) for name, key in orders.items()}
+        people = _per_person(rides, role, count.alias("rides"), gap.alias("mean_days"))
+        regulars = people.where("rides > 1")
+        tops = {name: top_ranked(regulars, [by, "person_id"], size) for name, by in orders.items()}
         return stack(tops, "board")
 
     return stack({role: boards(role) for role in ("rider", "driver")}, "role")

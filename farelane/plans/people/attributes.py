@@ -24,11 +24,15 @@ MISSING_VALUE_POLICIES = {
     "fill_one": MissingPolicy(fill={"sex": UNKNOWN, "ethnicity": UNKNOWN}),
     "fill_each": MissingPolicy(fill=_EACH_ITS_OWN),
     "replace_one": MissingPolicy(fill=_EACH_ITS_OWN, replace={UNKNOWN: "NA", MISSING: "NA"}),
-    "replace_each": MissingPolicy(fill=_EACH_ITS_OWN, replace={UNKNOWN: "NA", MISSING: "NO RESPONSE"}),
+    "replace_each": MissingPolicy(
+        fill=_EACH_ITS_OWN, replace={UNKNOWN: "NA", MISSING: "NO RESPONSE"}
+    ),
 }
 
 
-def derive_rider_columns(spark: SparkSession, data_dir: str, as_of: str = "2018-07-01") -> DataFrame:
+def derive_rider_columns(
+    spark: SparkSession, data_dir: str, as_of: str = "2018-07-01"
+) -> DataFrame:
     """Give each rider's age on the day ``as_of``, tidied gender, student mark and block group."""
     return raw_table(spark, data_dir, "riders").select(
         F.col("id").alias("rider_id"),

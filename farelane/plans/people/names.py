@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelane.operators.ranking import top_ranked
 from farelane.operators.sets import compare_sets
-from farelane.operators.windows import top_ranked
 from farelane.sources.tables import raw_table
 
 

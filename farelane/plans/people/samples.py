@@ -15,7 +15,10 @@ RATES_BY_SEX = {"male": 0.2, "female": 0.8}
 
 
 def split_riders(
-    spark: SparkSession, data_dir: str, weights: Mapping[str, float] = SPLIT_WEIGHTS, seed: int = 12345
+    spark: SparkSession,
+    data_dir: str,
+    weights: Mapping[str, float] = SPLIT_WEIGHTS,
+    seed: int = 12345,
 ) -> DataFrame:
     """Deal the riders at random into sets whose sizes follow the given weights."""
     riders = raw_table(spark, data_dir, "riders").select(F.col("id").alias("rider_id"))

@@ -5,7 +5,12 @@ from farelane.plans.quality.plausibility import (
     rating_cancellation_crosstab,
     reconcile_driver_totals,
 )
-from farelane.plans.quality.structure import audit_keys, infer_raw_schemas, profile_columns
+from farelane.plans.quality.structure import (
+    audit_keys,
+    infer_raw_schemas,
+    profile_columns,
+    summarize_numeric_columns,
+)
 
 __all__ = [
     "audit_keys",
@@ -14,4 +19,5 @@ __all__ = [
     "profile_columns",
     "rating_cancellation_crosstab",
     "reconcile_driver_totals",
+    "summarize_numeric_columns",
 ]

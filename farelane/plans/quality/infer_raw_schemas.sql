@@ -11,20 +11,28 @@ sizes (table_name, row_count) AS (
     UNION ALL SELECT 'drivers', count(*) FROM drivers
     UNION ALL SELECT 'riders', count(*) FROM riders
 ),
+shapes AS (
+    SELECT
+        *,
+        regexp_full_match(text, '[+-]?\d+') AS is_whole,
+        regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AS is_number,
+        regexp_full_match(text, '\d{4}-\d\d-\d\d') AS is_day,
+        regexp_full_match(text, '\d{4}-\d\d-\d\d[ T].+') AS is_time
+    FROM cells
+    WHERE text <> ''
+),
 fitting AS (
     SELECT
         table_name,
         column_name,
         CASE
-            WHEN bool_and(text SIMILAR TO '[+-]?\d+' AND try_cast(text AS INT) NOTNULL) THEN 'int'
-            WHEN bool_and(text SIMILAR TO '[+-]?\d+' AND try_cast(text AS BIGINT) NOTNULL) THEN 'bigint'
-            WHEN bool_and(text SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN 'double'
-            WHEN bool_and(text SIMILAR TO '\d{4}-\d\d-\d\d' AND try_cast(text AS DATE) NOTNULL) THEN 'date'
-            WHEN bool_and(text SIMILAR TO '\d{4}-\d\d-\d\d[ T].+' AND try_cast(text AS TIMESTAMP) NOTNULL)
-                THEN 'timestamp'
+            WHEN bool_and(is_whole AND try_cast(text AS INT) IS NOT NULL) THEN 'int'
+            WHEN bool_and(is_whole AND try_cast(text AS BIGINT) IS NOT NULL) THEN 'bigint'
+            WHEN bool_and(is_number) THEN 'double'
+            WHEN bool_and(is_day AND try_cast(text AS DATE) IS NOT NULL) THEN 'date'
+            WHEN bool_and(is_time AND try_cast(text AS TIMESTAMP) IS NOT NULL) THEN 'timestamp'
         END AS narrowest
-    FROM cells
-    WHERE text <> ''
+    FROM shapes
     GROUP BY table_name, column_name
 )
 SELECT

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelane.concurrency import concurrently
 from farelane.operators.columns import stack
-from farelane.operators.profiling import audit_key, column_profile, suggest_types
+from farelane.operators.profiling import audit_key, column_profile, numeric_summary, suggest_types
 from farelane.sources.catalog import register_views
-from farelane.sources.delimited import CSV_WITH_HEADER
+from farelane.sources.files import CSV_WITH_HEADER
 from farelane.sources.tables import raw_table
 from farelane.workspace import job_folder, subfolder
 
@@ -40,6 +40,16 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(profiles, "table_name")
 
 
+def summarize_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the range, quartiles and spread of every numeric column of the main raw tables.
+
+    This is the first look at a new export: it shows flags beyond 1 and places far from the city.
+    The quartiles are sketched, within a ten-thousandth in rank; all else is exact.
+    """
+    summaries = {name: numeric_summary(raw_table(spark, data_dir, name)) for name in MAIN_TABLES}
+    return stack(summaries, "table_name")
+
+
 def infer_raw_schemas(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report the column types that the main tables' text suggests when no schema is declared.
 
@@ -50,6 +60,6 @@ def infer_raw_schemas(spark: SparkSession, data_dir: str, output: str | None = N
     def suggested(name: str) -> DataFrame:
         folder = subfolder(root, "raw", name)
         CSV_WITH_HEADER.write(raw_table(spark, data_dir, name), folder, mode="overwrite")
-        return suggest_types(CSV_WITH_HEADER.read_undeclared(spark, folder))
+        return suggest_types(CSV_WITH_HEADER.read(spark, folder))
 
     return stack(dict(zip(MAIN_TABLES, concurrently(spark, suggested, MAIN_TABLES))), "table_name")

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.measures import is_high_rating
 from farelane.functions.moments import StagedMoments
-from farelane.ml.encoding import Categories, fit_formula, formula_terms, slot_names
+from farelane.ml.cases import WEIGHT, counted, in_fixed_layout
+from farelane.ml.encoding import Categories, Formula, slot_names
 from farelane.operators.grouping import as_categories
 from farelane.operators.joins import look_up
 from farelane.reporting import report
@@ -21,19 +22,17 @@ from farelane.sources.tables import clean_table
 from farelane.workspace import job_folder, subfolder
 
 VEHICLE_FEATURES = ("vehicle_year", "vehicle_color")
-RATED = "NOT cancelled AND star_rating IS NOT NULL"
 
-TEST_SHARE = 0.3
-TEST_SEED = 12345
 
+def rated_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The completed rides that have a rating."""
+    rides = clean_table(spark, data_dir, "rides").withColumnRenamed("id", "ride_id")
+    return rides.where("NOT cancelled AND star_rating IS NOT NULL")
 
-def rides_with_drivers(
-    spark: SparkSession, data_dir: str, columns: Sequence[str], condition: str = "true"
-) -> DataFrame:
-    """The clean rides that meet ``condition``, with some ``columns`` of their driver or nulls."""
-    rides = clean_table(spark, data_dir, "rides").where(condition).withColumnRenamed("id", "ride_id")
-    drivers = clean_table(spark, data_dir, "drivers").select(F.col("id").alias("driver_id"), *columns)
-    return look_up(rides, {"driver_id": drivers})
+
+def driver_columns(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Some clean columns of the drivers, by ``driver_id``."""
+    return clean_table(spark, data_dir, "drivers").select(F.col("id").alias("driver_id"), *columns)
 
 
 def with_reviewed(rides: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -43,36 +42,70 @@ def with_reviewed(rides: DataFrame, reviews: DataFrame) -> DataFrame:
     return marked.fillna({"reviewed": False})
 
 
-class ModellingTable(NamedTuple):
-    """The stored rows that the rating models learn from, and the names of their features."""
+@dataclass(frozen=True)
+class FeatureLayout:
+    """What the ``features`` of a ride are: some numbers, then a slot per colour but the last."""
 
-    rows: DataFrame
-    feature_names: list[str]
-
-
-def modelling_table(spark: SparkSession, data_dir: str, root: str) -> ModellingTable:
-    """Store label and features of the rated rides whose vehicle is known, below ``root``."""
-    usable = rides_with_drivers(spark, data_dir, VEHICLE_FEATURES, RATED).dropna(subset=VEHICLE_FEATURES)
-    colors = Categories.of(usable, "vehicle_color")
-    report("vehicle_colors", in_index_order=colors.labels)
-    table = with_reviewed(usable, clean_table(spark, data_dir, "ride_reviews")).select(
-        "ride_id",
-        F.col("star_rating").cast("double"),
-        is_high_rating(F.col("star_rating")).cast("double").alias("high_rating"),
-        F.col("reviewed").cast("int"),
-        *VEHICLE_FEATURES,
-        colors.index().alias("color_index"),
-    )
-    numeric = ["reviewed", "vehicle_year"]
-    table = table.withColumn("color_encoded", colors.one_hot("color_index"))
-    table = table.withColumn("features", F.concat(F.array(*numeric), "color_encoded"))
-    return ModellingTable(store(table, subfolder(root, "modelling")), numeric + colors.slot_names())
+    numbers: tuple[str, ...]
+    colors: Categories
+
+    def names(self) -> list[str]:
+        """What each feature stands for."""
+        return [*self.numbers, *self.colors.slot_names()]
+
+    def assemble(self, frame: DataFrame) -> DataFrame:
+        """Add ``color_encoded`` and ``features``, from the numbers and ``color_index``."""
+        encoded = frame.withColumn("color_encoded", self.colors.one_hot(F.col("color_index")))
+        numbers = F.array(*(F.col(name).cast("double") for name in self.numbers))
+        return encoded.withColumn("features", F.concat(numbers, "color_encoded"))
 
 
-def build_rating_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the modelling table for ratings: labels, review flag, vehicle year and encoded colour."""
+@dataclass(frozen=True)
+class ModellingTable:
+    """The stored rows that the rating models learn from."""
+
+    rows: DataFrame
+    layout: FeatureLayout
+
+    @classmethod
+    def build(
+        cls, spark: SparkSession, data_dir: str, root: str, extra_features: Sequence[str] = ()
+    ) -> ModellingTable:
+        """Store labels and features of the rated rides whose vehicle is known, below ``root``.
+
+        ``extra_features`` names further numeric or boolean columns of the drivers.
+        """
+        of_driver = [*VEHICLE_FEATURES, *extra_features]
+        drivers = driver_columns(spark, data_dir, of_driver).dropna()
+        rides = rated_rides(spark, data_dir)
+        rides_per_driver = counted(rides, ["driver_id"]).join(drivers, "driver_id")
+        colors = Categories.of(rides_per_driver, "vehicle_color", WEIGHT)
+        report("vehicle_colors", in_index_order=colors.labels)
+
+        usable = look_up(rides, {"driver_id": drivers}).dropna(subset=of_driver)
+        table = with_reviewed(usable, clean_table(spark, data_dir, "ride_reviews")).select(
+            "ride_id",
+            F.col("star_rating").cast("double"),
+            is_high_rating(F.col("star_rating")).cast("double").alias("high_rating"),
+            F.col("reviewed").cast("int"),
+            *of_driver,
+            colors.index().alias("color_index"),
+        )
+        layout = FeatureLayout(("reviewed", "vehicle_year", *extra_features), colors)
+        return cls(store(layout.assemble(table), subfolder(root, "modelling")), layout)
+
+    def cases(self, *columns: str | Column) -> DataFrame:
+        """The rides counted by their features and ``columns``, such as a label and a split."""
+        cases = counted(self.rows, [*columns, *self.layout.numbers, "color_index"])
+        return in_fixed_layout(self.layout.assemble(cases))
+
+
+def build_rating_features(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the modelling table for ratings: labels, review flag, vehicle year, encoded colour."""
     root = output or job_folder(spark, "build_rating_features", data_dir)
-    return modelling_table(spark, data_dir, root).rows
+    return ModellingTable.build(spark, data_dir, root).rows
 
 
 def rating_formula_features(
@@ -81,31 +114,41 @@ def rating_formula_features(
     output: str | None = None,
     formula: str = "star_rating ~ vehicle_year + vehicle_color",
 ) -> DataFrame:
-    """Encode the rides by an R formula over ride and driver columns, through a saved encoding.
+    """Give each ride the label and features of an R formula, through a saved encoding.
 
-    Rides that lack the value of a term are left out; a missing label stays null.
+    The formula may name ``reviewed`` and any clean column of the ride or its driver. Rides that
+    lack the value of a term are left out; a missing label stays null.
     """
-    of_driver = formula_terms(clean_table(spark, data_dir, "drivers").drop("id"), formula)
-    rides = rides_with_drivers(spark, data_dir, of_driver)
-    terms = formula_terms(rides, formula)
-    rides = rides.select("ride_id", formula.partition("~")[0].strip(), *terms).dropna(subset=terms)
+    parsed = Formula(formula)
+    rides = clean_table(spark, data_dir, "rides").withColumnRenamed("id", "ride_id")
+    if of_driver := parsed.terms_among(clean_table(spark, data_dir, "drivers").columns):
+        rides = look_up(rides, {"driver_id": driver_columns(spark, data_dir, of_driver)})
+    if parsed.terms_among(["reviewed"]):
+        rides = with_reviewed(rides, clean_table(spark, data_dir, "ride_reviews"))
+    terms = parsed.terms_among(rides.columns)
+    rides = rides.select("ride_id", parsed.label, *terms).dropna(subset=terms)
 
     root = output or job_folder(spark, "rating_formula_features", data_dir)
     folder = subfolder(root, "encoding")
-    fit_formula(rides, formula).write().overwrite().save(folder)
+    parsed.fit(rides).write().overwrite().save(folder)
     encoded = PipelineModel.load(folder).transform(rides)
     report("formula_slots", formula=formula, slots=slot_names(encoded))
     return encoded.select("ride_id", "label", vector_to_array("features").alias("features"))
 
 
 def rating_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen candidate features by how the rating varies over their values."""
+    """Screen candidate features by how the rating varies over their values.
+
+    The rides are grouped once by all features together, and each feature's table is added up from
+    those groups.
+    """
     of_driver = [*VEHICLE_FEATURES, "vehicle_noir", "vehicle_elite"]
     features = ["reviewed", "service", *of_driver]
-    rated = rides_with_drivers(spark, data_dir, of_driver, RATED)
+    drivers = driver_columns(spark, data_dir, of_driver)
+    rides = look_up(rated_rides(spark, data_dir), {"driver_id": drivers})
     stars = StagedMoments("star_rating")
     cells = (
-        with_reviewed(rated, clean_table(spark, data_dir, "ride_reviews"))
+        with_reviewed(rides, clean_table(spark, data_dir, "ride_reviews"))
         .groupBy(features)
         .agg(F.count_if(is_high_rating(F.col("star_rating"))).alias("high"), *stars.partial())
     )

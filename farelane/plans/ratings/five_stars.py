@@ -2,53 +2,75 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.measures import is_high_rating
-from farelane.ml.cases import WEIGHT, counted, settled
-from farelane.ml.linear import fit_logistic
+from farelane.ml.cases import WEIGHT
+from farelane.ml.linear import LogisticModel
 from farelane.ml.metrics import threshold_curves
-from farelane.operators.sampling import TRAIN, hold_out, part
-from farelane.plans.ratings.features import RATED, TEST_SEED, TEST_SHARE, modelling_table
+from farelane.operators.sampling import TRAIN, part
+from farelane.plans.ratings.features import ModellingTable, rated_rides
+from farelane.plans.ratings.splits import ride_split
 from farelane.reporting import report, report_table
 from farelane.sources.tables import clean_table
 from farelane.workspace import job_folder
 
 
-def classify_high_rating(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def classify_high_rating(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    extra_features: Sequence[str] = (),
+) -> DataFrame:
     """Train a logistic model of five-star rides, and score training and held-out rides with it.
 
-    Also stores each split's ROC and precision-recall curves.
+    Also stores each split's ROC and precision-recall curves. Their areas tell whether
+    ``extra_features``, driver columns such as ``vehicle_noir``, are worth adding.
     """
     root = output or job_folder(spark, "classify_high_rating", data_dir)
-    table = modelling_table(spark, data_dir, root)
-    rides = hold_out(table.rows, ["ride_id"], TEST_SHARE, TEST_SEED)
-    rides = rides.withColumn("high_rating", F.col("high_rating").cast("int"))
-    cases = settled(counted(rides, ["split", "features", "high_rating"]))
-    model = fit_logistic(part(cases, TRAIN), "high_rating")
-    coefficients = dict(zip(table.feature_names, model.coefficients))
-    report("logistic_model", intercept=model.intercept, coefficients=coefficients, losses=model.losses)
-
-    positives = F.col("high_rating") * F.col(WEIGHT)
-    scored_cases = cases.withColumn("probability", model.probability())
-    curves = threshold_curves(scored_cases, "probability", positives, F.col(WEIGHT) - positives, ["split"])
-    for first_point in report_table("curves", curves, root).where("point = 1").collect():
-        report("curve_areas", **{name: first_point[name] for name in ("split", "area_roc", "area_pr")})
-
-    scored = rides.select("ride_id", "high_rating", "split", model.probability().alias("probability"))
+    table = ModellingTable.build(spark, data_dir, root, extra_features)
+    cases = table.cases("high_rating", ride_split())
+    model = LogisticModel.fit(part(cases, TRAIN), "high_rating")
+    report(
+        "logistic_model",
+        intercept=model.intercept,
+        coefficients=dict(zip(table.layout.names(), model.coefficients)),
+        losses=model.losses,
+    )
+    _report_curves(cases.withColumn("probability", model.probability()), root)
+
+    scored = table.rows.select(
+        "ride_id",
+        F.col("high_rating").cast("int"),
+        ride_split(),
+        model.probability().alias("probability"),
+    )
     return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
 
+def _report_curves(cases: DataFrame, root: str) -> None:
+    high = F.col("high_rating").cast("int") * F.col(WEIGHT)
+    curves = threshold_curves(cases, "probability", high, F.col(WEIGHT) - high, by=["split"])
+    first_points = report_table("curves", curves, root).where("point = 1")
+    for areas in first_points.select("split", "area_roc", "area_pr").collect():
+        report("curve_areas", **areas.asDict())
+
+
 def rating_score_roc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well a driver's own star average picks out five-star rides, at every threshold."""
+    """Measure how well a driver's own star average picks out five-star rides, at each threshold."""
     is_high = is_high_rating(F.col("star_rating"))
     outcomes = (
-        clean_table(spark, data_dir, "rides")
-        .where(RATED)
+        rated_rides(spark, data_dir)
         .groupBy("driver_id")
         .agg(F.count_if(is_high).alias("high"), F.count_if(~is_high).alias("other"))
     )
-    drivers = clean_table(spark, data_dir, "drivers").where("stars IS NOT NULL AND rides > 0")
-    scored = outcomes.join(drivers.selectExpr("id AS driver_id", "stars / rides AS score"), "driver_id")
+    scores = (
+        clean_table(spark, data_dir, "drivers")
+        .where("stars IS NOT NULL AND rides > 0")
+        .selectExpr("id AS driver_id", "stars / rides AS score")
+    )
+    scored = outcomes.join(scores, "driver_id")
     return threshold_curves(scored, "score", F.col("high"), F.col("other"))

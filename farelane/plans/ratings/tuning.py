@@ -5,52 +5,26 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from farelane.functions.draws import choice
-from farelane.ml.cases import counted, settled
-from farelane.ml.linear import TEST_FOLD, Penalty, search_penalty
-from farelane.operators.sampling import TEST, hold_out
-from farelane.plans.ratings.features import TEST_SEED, TEST_SHARE, ModellingTable, modelling_table
+from farelane.ml.linear import Penalty, search_penalty, with_vectors
+from farelane.ml.metrics import regression_quality
+from farelane.plans.ratings.features import ModellingTable
+from farelane.plans.ratings.splits import (
+    HOLDOUT_FOLDS,
+    VALIDATION_FOLD,
+    learning_and_test,
+    ride_fold,
+)
 from farelane.reporting import report
 from farelane.sources.literal import from_rows
 from farelane.workspace import job_folder
 
 FOLD_SEED = 54321
-VALIDATION_SHARE = 0.25
 
-
-def _tune(
-    table: ModellingTable,
-    penalties: Sequence[Penalty],
-    fold_weights: Mapping[int, float],
-    validation_folds: Sequence[int],
-) -> DataFrame:
-    """Set test rides aside, deal the others into folds, and give a row per penalty tried."""
-    rides = hold_out(table.rows, ["ride_id"], TEST_SHARE, TEST_SEED)
-    drawn = choice(["ride_id"], fold_weights, FOLD_SEED)
-    fold = F.when(F.col("split") == TEST, TEST_FOLD).otherwise(drawn).alias("fold")
-    cases = settled(counted(rides, [fold, "features", "star_rating"]))
-    found = search_penalty(cases, "star_rating", penalties, validation_folds)
-    if found.model:
-        report(
-            "best_linear_model",
-            **found.best._asdict(),
-            intercept=found.model.intercept,
-            coefficients=dict(zip(table.feature_names, found.model.coefficients)),
-            test_r2=found.test_r2,
-        )
-    validated = sum(found.fold_rows.get(number, 0) for number in validation_folds)
-    tested = {found.best: found.test_rmse}
-    rows = [
-        (*penalty, validated, error, penalty in tested, tested.get(penalty))
-        for penalty, error in found.errors.items()
-    ]
-    schema = """
-        mix double, penalty double, validation_rows bigint, validation_rmse double,
-        is_best boolean, test_rmse double
-    """
-    return from_rows(rides.sparkSession, rows, schema)
+_TRIALS = """
+    mix double, penalty double, validation_rows bigint, validation_rmse double,
+    is_best boolean, test_rmse double
+"""
 
 
 def tune_rating_holdout(
@@ -62,9 +36,9 @@ def tune_rating_holdout(
 ) -> DataFrame:
     """Choose the penalty and its mix of L1 and L2 on one validation split, then test the winner."""
     root = output or job_folder(spark, "tune_rating_holdout", data_dir)
+    table = ModellingTable.build(spark, data_dir, root)
     grid = [Penalty(mix, strength) for mix in mixes for strength in penalties]
-    folds = {0: 1 - VALIDATION_SHARE, 1: VALIDATION_SHARE}
-    return _tune(modelling_table(spark, data_dir, root), grid, folds, validation_folds=[1])
+    return _tune(table, grid, HOLDOUT_FOLDS, validation_folds=[VALIDATION_FOLD])
 
 
 def tune_rating_cross_validation(
@@ -76,8 +50,37 @@ def tune_rating_cross_validation(
 ) -> DataFrame:
     """Choose the lasso penalty by cross-validation, then test the winner."""
     root = output or job_folder(spark, "tune_rating_cross_validation", data_dir)
+    table = ModellingTable.build(spark, data_dir, root)
     grid = [Penalty(1.0, strength) for strength in penalties]
-    table = modelling_table(spark, data_dir, root)
     tuned = _tune(table, grid, dict.fromkeys(range(folds), 1), validation_folds=range(folds))
     names = {"validation_rows": "train_rows", "validation_rmse": "mean_rmse"}
     return tuned.drop("mix").withColumnsRenamed(names)
+
+
+def _tune(
+    table: ModellingTable,
+    penalties: Sequence[Penalty],
+    fold_weights: Mapping[int, float],
+    validation_folds: Sequence[int],
+) -> DataFrame:
+    """Set test rides aside, deal the others into folds, and give a row per penalty tried."""
+    cases = table.cases("star_rating", ride_fold(fold_weights, FOLD_SEED))
+    learning, test = learning_and_test(cases)
+    found = search_penalty(learning, "star_rating", penalties, validation_folds)
+    test_errors = {}
+    if found.model:
+        predicted = found.model.transform(with_vectors(test))
+        quality = regression_quality(predicted, "prediction", "star_rating").first()
+        test_errors[found.best] = quality.rmse
+        report(
+            "best_linear_model",
+            **penalties[found.best]._asdict(),
+            intercept=found.model.intercept,
+            coefficients=dict(zip(table.layout.names(), found.model.coefficients.toArray())),
+            test_r2=quality.r2,
+        )
+    rows = [
+        (*penalty, found.validation_rows, error, place == found.best, test_errors.get(place))
+        for place, (penalty, error) in enumerate(zip(penalties, found.scores))
+    ]
+    return from_rows(cases.sparkSession, rows, _TRIALS)

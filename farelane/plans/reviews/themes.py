@@ -19,7 +19,10 @@ LEADING_TERMS = 5
 
 
 def review_topics(
-    spark: SparkSession, data_dir: str, topic_counts: Sequence[int] = (2, 3), vocabulary_size: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    topic_counts: Sequence[int] = (2, 3),
+    vocabulary_size: int = 100,
 ) -> DataFrame:
     """Fit a topic model for each number of topics, and list every topic's words by weight."""
     reviews = raw_table(spark, data_dir, "ride_reviews")

@@ -9,6 +9,7 @@ from farelane.functions.text import bigrams, is_stop_word, tokens, without_stop_
 from farelane.ml.topics import Vocabulary, occurrences
 from farelane.operators.joins import look_up
 from farelane.reporting import report
+from farelane.sources.literal import array_literal
 from farelane.sources.tables import clean_table, raw_table
 
 
@@ -53,12 +54,14 @@ def review_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return occurrences(_with_words(spark, data_dir), bigrams(F.col("words")), "bigram")
 
 
-def review_term_vectors(spark: SparkSession, data_dir: str, vocabulary_size: int = 100) -> DataFrame:
+def review_term_vectors(
+    spark: SparkSession, data_dir: str, vocabulary_size: int = 100
+) -> DataFrame:
     """Build the vocabulary of the commonest words, and count them in each review."""
     reviews = raw_table(spark, data_dir, "ride_reviews")
     vocabulary = Vocabulary.of(reviews, "review", vocabulary_size)
     report("vocabulary", terms=vocabulary.terms)
-    terms = F.lit(vocabulary.terms).cast("array<string>")
+    terms = array_literal(vocabulary.terms, "string")
     return vocabulary.count(reviews).select(
         "ride_id",
         "term_indices",

@@ -65,7 +65,8 @@ def distance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def distance_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise distance and its link to duration by student status and gender, on all levels."""
     distance, pair = StagedMoments("distance"), StagedMoments("distance", "duration")
-    parts = _per_rider(*_rides_and_riders(spark, data_dir), [], *distance.partial(), *pair.partial())
+    sums = [*distance.partial(), *pair.partial()]
+    parts = _per_rider(*_rides_and_riders(spark, data_dir), [], *sums)
     summary = [
         total("rides"),
         *distance.spread_summary("distance"),
@@ -111,7 +112,7 @@ def service_mix_by_rider_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distance_letter_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare students' and others' distances: mean, standard error and quantiles into the tails."""
+    """Compare students' and others' distances: mean, standard error and quantiles far out."""
     rides, riders = _rides_and_riders(spark, data_dir)
     measured = rides.where("distance IS NOT NULL").select("rider_id", "distance")
     by = ["rider_student"]
@@ -123,7 +124,8 @@ def distance_letter_values(spark: SparkSession, data_dir: str) -> DataFrame:
         distance.mean("distance").alias("mean_distance"),
         distance.standard_error("distance").alias("std_error"),
     )
-    return attach_summary(means, exact_quantiles(counts, "distance", "rides", by, LETTER_VALUES), by)
+    quantiles = exact_quantiles(counts, "distance", "rides", by, LETTER_VALUES)
+    return attach_summary(means, quantiles, by)
 
 
 def sample_ride_scatter(

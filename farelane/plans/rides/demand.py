@@ -52,7 +52,7 @@ def quarterly_service_grid(
     quarters: Sequence[str] = ("Q1", "Q2", "Q3", "Q4"),
     services: Sequence[str] = SERVICES,
 ) -> DataFrame:
-    """Count the rides for every listed year, quarter and service, with zeros where there are none."""
+    """Count the rides of every listed year, quarter and service, with 0 where there are none."""
     periods = clean_table(spark, data_dir, "rides").groupBy(
         F.year("date_time").alias("year"), F.quarter("date_time").alias("quarter"), "service"
     )

@@ -39,7 +39,7 @@ def attach_random_draws(
     uniform_seed: int = 12345,
     normal_seed: int = 54321,
 ) -> DataFrame:
-    """Give every ride a repeatable uniform, yes-or-no and normal draw, for experiments and noise."""
+    """Give every ride a repeatable uniform, yes-or-no and normal draw, for experiments or noise."""
     draw = uniform(["id"], uniform_seed)
     return raw_table(spark, data_dir, "rides").select(
         F.col("id").alias("ride_id"),

@@ -55,7 +55,7 @@ def approximate_distinct_counts(
 ) -> DataFrame:
     """Estimate the different riders, drivers and distances per service and over all services."""
     counted = {"riders": "rider_id", "drivers": "driver_id", "distances": "distance"}
-    sketches = [distinct_sketch(column, relative_error).alias(name) for name, column in counted.items()]
+    sketches = [distinct_sketch(counted[name], relative_error).alias(name) for name in counted]
     rides = clean_table(spark, data_dir, "rides")
     services = rides.groupBy("service").agg(F.count("*").alias("rides"), *sketches)
     estimates = [distinct_estimate(name).alias(name) for name in counted]

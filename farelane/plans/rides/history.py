@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from farelane.functions.moments import mean_gap_days
 from farelane.operators.ranges import descending
-from farelane.operators.windows import moving_windows, rank_all, running_totals
+from farelane.operators.ranking import rank_all
+from farelane.operators.windows import fold_in_order, moving_windows, running_totals
 from farelane.reporting import report_table
 from farelane.sources.files import store
 from farelane.sources.tables import clean_table
@@ -23,22 +24,24 @@ def _rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rider_ride_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each ride the days since the rider's previous one, and the rider's mean gap."""
-    rides = _rides(spark, data_dir).where("rider_id IS NOT NULL AND ride_time IS NOT NULL")
+    rides = _rides(spark, data_dir).where("rider_id IS NOT NULL")
+    span = {"first": F.min("ride_time"), "last": F.max("ride_time"), "timed": F.count("ride_time")}
     gaps = moving_windows(
         rides.select("ride_id", "rider_id", "ride_time"),
         lambda history: {"previous_time": F.lag("ride_time").over(history)},
         by=["rider_id"],
         order=IN_TIME,
         before=1,
-        overall={"rider_mean_days": mean_gap_days(F.col("ride_time"))},
+        overall=span,
     )
-    return gaps.select(
+    # Rides without a time sort first and change nothing. Dropped late, no time is parsed twice.
+    return gaps.where("ride_time IS NOT NULL").select(
         "ride_id",
         "rider_id",
         "ride_time",
         "previous_time",
         F.datediff("ride_time", "previous_time").alias("days_since_previous"),
-        "rider_mean_days",
+        mean_gap_days(*map(F.col, span)).alias("rider_mean_days"),
     )
 
 
@@ -98,39 +101,35 @@ def rank_rides_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _merge_stretches(stretches: DataFrame, period: Column) -> DataFrame:
-    """Merge each rider's consecutive stretches of rides into one per ``period``."""
-    fields = ["start", "services", "first_distance", "last_distance", "last_known_distance"]
-    parts = F.sort_array(F.collect_list(F.struct(*fields))).alias("parts")
-    known = F.array_compact("parts.last_known_distance")
-    merged = stretches.groupBy("rider_id", period.alias("period")).agg(parts)
-    return merged.select(
-        "rider_id",
-        F.col("period").alias("start"),
-        F.flatten("parts.services").alias("services"),
-        F.element_at("parts", 1)["first_distance"].alias("first_distance"),
-        F.element_at("parts", -1)["last_distance"].alias("last_distance"),
-        F.try_element_at(known, F.lit(-1)).alias("last_known_distance"),
-    )
+def _merged(stretches: Column) -> dict[str, Column]:
+    """One stretch of rides from a list of consecutive ones."""
+    known = F.array_compact(stretches["last_known_distance"])
+    return {
+        "services": F.flatten(stretches["services"]),
+        "first_distance": F.element_at(stretches, 1)["first_distance"],
+        "last_distance": F.element_at(stretches, -1)["last_distance"],
+        "last_known_distance": F.try_element_at(known, F.lit(-1)),
+    }
 
 
 def rider_service_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the services that each rider used in each month, with the first and last distances.
 
-    The rides are put in order day by day, in parallel. Of a very busy account's month, one task
-    then gets only the bare list of services, which is the least that the result's row holds.
+    A very busy account's month is put in order piece by piece, in parallel. One task then gets only
+    the bare list of services, which is the least that the result's row holds.
     """
-    rides = _rides(spark, data_dir).where("rider_id IS NOT NULL AND ride_time IS NOT NULL")
-    single = rides.select(
+    rides = _rides(spark, data_dir).where("rider_id IS NOT NULL")
+    stretches = rides.select(
         "rider_id",
-        F.struct(*IN_TIME).alias("start"),
+        F.trunc("ride_time", "month").alias("month"),
+        *IN_TIME,
         F.array("service").alias("services"),
         *(F.col("distance").alias(f"{end}_distance") for end in ("first", "last", "last_known")),
     )
-    days = _merge_stretches(single, F.to_date("start.ride_time"))
-    return _merge_stretches(days, F.trunc("start", "month")).select(
+    months = fold_in_order(stretches, _merged, by=["rider_id", "month"], order=IN_TIME)
+    return months.where("month IS NOT NULL").select(
         "rider_id",
-        F.col("start").alias("month"),
+        "month",
         "services",
         F.sort_array(F.array_distinct("services")).alias("distinct_services"),
         "first_distance",

@@ -23,7 +23,8 @@ def amplified_rider_statistics(
     Every copy really passes through the aggregation, since the load is the point of the job.
     """
     rides = amplify(raw_table(spark, data_dir, "rides").select("rider_id", "distance"), copies)
-    summary = rides.groupBy("rider_id").agg(F.count("*").alias("rides"), *spread_summary("distance"))
+    aggregates = [F.count("*").alias("rides"), *spread_summary("distance")]
+    summary = rides.groupBy("rider_id").agg(*aggregates)
     root = output or job_folder(spark, "amplified_rider_statistics", data_dir)
     with cached(summary):
         started = time.perf_counter()
@@ -31,7 +32,6 @@ def amplified_rider_statistics(
         computed = time.perf_counter()
         stored = store(summary, subfolder(root, "rider_statistics"))
         reread = time.perf_counter()
-    report(
-        "load_test", riders=riders, compute_seconds=computed - started, store_seconds=reread - computed
-    )
+    seconds = {"compute_seconds": computed - started, "store_seconds": reread - computed}
+    report("load_test", riders=riders, **seconds)
     return stored

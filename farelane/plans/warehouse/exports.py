@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType
 
@@ -11,11 +9,11 @@ from farelane.concurrency import concurrently
 from farelane.operators.columns import cast_by_type, empty_as_null, for_desktop, prefixed, stack
 from farelane.operators.joins import look_up
 from farelane.operators.ranges import descending, sort_orders
+from farelane.operators.ranking import with_position
 from farelane.operators.sampling import sample
-from farelane.operators.windows import with_position
 from farelane.sources.catalog import Database
-from farelane.sources.files import FILE_FORMS
-from farelane.sources.schemas import RAW_LAYOUTS, TRIP_COORDINATES
+from farelane.sources.files import CSV, EXPORT_FORMS
+from farelane.sources.schemas import TRIP_COORDINATES
 from farelane.sources.tables import raw_table
 from farelane.workspace import job_folder, subfolder
 
@@ -32,10 +30,10 @@ def export_forms(
             database.save(name, frame, mode)
             return database.read(name)
         folder = subfolder(root, f"{name}_{form}")
-        FILE_FORMS[form].write(frame, folder, mode)
-        return FILE_FORMS[form].read(frame.sparkSession, folder, frame.schema)
+        EXPORT_FORMS[form].write(frame, folder, mode)
+        return EXPORT_FORMS[form].read(frame.sparkSession, folder, frame.schema)
 
-    forms = [*FILE_FORMS, "table"]
+    forms = [*EXPORT_FORMS, "table"]
     return stack(dict(zip(forms, concurrently(frame.sparkSession, round_trip, forms))), "form")
 
 
@@ -71,7 +69,7 @@ def sort_rides(
     orders = sort_orders(order)
     in_order = rides.repartitionByRange(files, *orders).sortWithinPartitions(orders)
     folder = subfolder(output or job_folder(spark, "sort_rides", data_dir), "sorted_rides")
-    replace(RAW_LAYOUTS["rides"], header=False).write(in_order, folder, "overwrite", rows_per_file=0)
+    CSV.write(in_order, folder, "overwrite", rows_per_file=0)
     placed = with_position(rides.select("ride_id", "driver_id", "date_time"), order)
     return placed.select("ride_id", "position", "driver_id", "date_time")
 
@@ -85,4 +83,5 @@ def export_analysis_extract(
     drivers = raw_table(spark, data_dir, "drivers")
     drivers = drivers.select("id", "birth_date", "start_date", "home_lat", "home_lon")
     taken = sample(rides, ["ride_id"], rate, seed)
-    return for_desktop(look_up(taken, {"driver_id": prefixed(drivers, "driver_")}).drop("driver_id"))
+    extract = look_up(taken, {"driver_id": prefixed(drivers, "driver_")})
+    return for_desktop(extract.drop("driver_id"))

@@ -21,19 +21,21 @@ JOINED_FROM = ("rides", "drivers", "riders", "ride_reviews")
 def wide_rides(
     rides: DataFrame, drivers: DataFrame, riders: DataFrame, ride_reviews: DataFrame
 ) -> DataFrame:
-    """Every ride with its driver and rider, once per review; no ride is lost for want of a match."""
-    people = {
-        "driver_id": prefixed(drivers, "driver_", keep=lambda name: name.startswith("vehicle_")),
-        "rider_id": prefixed(riders, "rider_"),
-    }
-    with_people = look_up(rides.withColumnRenamed("id", "ride_id"), people)
-    joined = attach_details(with_people, ride_reviews, "ride_id")
-    ids = ["ride_id", "rider_id", "driver_id"]
-    return joined.select(*ids, *(name for name in joined.columns if name not in ids))
+    """Every ride with its driver and rider, once per review; none is lost for want of a match.
+
+    The narrowest table is joined first and the widest last, so that the shuffles carry the least.
+    """
+    rides = rides.withColumnRenamed("id", "ride_id")
+    drivers = prefixed(drivers, "driver_", keep=lambda name: name.startswith("vehicle_"))
+    riders = prefixed(riders, "rider_")
+    reviewed = attach_details(rides, ride_reviews, "ride_id")
+    joined = look_up(reviewed, {"rider_id": riders, "driver_id": drivers})
+    names = ["ride_id", "rider_id", *rides.columns, *drivers.columns, *riders.columns, "review"]
+    return joined.select(*dict.fromkeys(names))
 
 
 def with_context(joined: DataFrame, demographics: DataFrame, weather: DataFrame) -> DataFrame:
-    """Add the median income where driver and rider live, and the weather on the day of the ride."""
+    """Add the median income where driver and rider live, and the weather on the ride's day."""
     incomes = demographics.select("block_group", "median_income")
     keys = {
         "driver_block_group": block_prefix(F.col("driver_home_block")),

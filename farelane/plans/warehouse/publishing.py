@@ -21,7 +21,8 @@ def publish(database: Database, tables: Mapping[str, DataFrame], root: str) -> N
     """Recreate a database so that it holds exactly ``tables``, with dates as timestamps."""
     database.drop()
     database.create(subfolder(root, "catalog"))
-    concurrently(database.spark, lambda name: database.save(name, widen_dates(tables[name])), tables)
+    widened = {name: widen_dates(table) for name, table in tables.items()}
+    concurrently(database.spark, lambda name: database.save(name, widened[name]), widened)
 
 
 def inventory(database: Database) -> DataFrame:
@@ -54,7 +55,8 @@ def load(warehouse: Warehouse, database: Database) -> DataFrame:
     sizes = concurrently(
         spark, lambda key: (*key, stored[key].count(), len(stored[key].columns)), stored
     )
-    return from_rows(spark, sizes, "layer string, dataset string, row_count bigint, column_count int")
+    schema = "layer string, dataset string, row_count bigint, column_count int"
+    return from_rows(spark, sizes, schema)
 
 
 def publish_catalog(

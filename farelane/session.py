@@ -14,6 +14,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which hides skew from itself.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Where the measured partitions of a join's smaller side fit in memory, nothing is sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression dominates the time to build a plan.
@@ -28,7 +31,7 @@ def build_session(
 ) -> SparkSession:
     """Start a session with ``SETTINGS``, overridden by ``settings``.
 
-    Without ``master`` the choice is left to ``spark-submit``. The jobs also run in any other session.
+    Without ``master`` the choice is left to ``spark-submit``. The jobs run in other sessions too.
     """
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

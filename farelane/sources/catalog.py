@@ -20,10 +20,14 @@ def _text(value: str) -> str:
 
 @dataclass(frozen=True)
 class Database:
-    """A catalog database. Tables are addressed in full; the session's current database stays."""
+    """A catalog database. Tables are addressed in full; the session's current database stays.
+
+    The ``table_format`` "hive" needs a session with Hive support.
+    """
 
     spark: SparkSession
     name: str
+    table_format: str = "parquet"
 
     def create(self, root: str | None = None) -> None:
         """Create the database unless it exists, below ``root`` or else in Spark's warehouse.
@@ -38,9 +42,9 @@ class Database:
         """Drop the database with its tables, if it exists."""
         self.spark.sql(f"DROP DATABASE IF EXISTS {_identifier(self.name)} CASCADE")
 
-    def save(self, table: str, frame: DataFrame, mode: str = "error", form: str = "parquet") -> None:
-        """Save a managed table. The ``form`` "hive" needs a session with Hive support."""
-        frame.write.saveAsTable(self._full_name(table), format=form, mode=mode)
+    def save(self, table: str, frame: DataFrame, mode: str = "error") -> None:
+        """Save a managed table, by default refusing one that exists."""
+        frame.write.saveAsTable(self._full_name(table), format=self.table_format, mode=mode)
 
     def read(self, table: str) -> DataFrame:
         """Read a table by its name."""

@@ -1,60 +1,107 @@
-"""Parquet folders, plain text, and the forms in which tables are handed to other tools."""
+"""The forms in which tables lie in folders: Parquet, ORC, JSON, delimited and plain text."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from farelane.sources.delimited import TSV
 from farelane.workspace import subfolder
 
+Schema = StructType | str
+
+# A text file whose fields may hold line breaks is read by one task, so files are kept small.
+ROWS_PER_FILE = 2_000_000
+
+_SUCCESS_MARKER = "_SUCCESS"
+
 
 @dataclass(frozen=True)
-class SelfDescribing:
-    """A file format that names its own fields. It is read and written like ``Delimited``."""
+class FileForm:
+    """One of Spark's file formats, with the options that writing and reading it must share."""
 
     name: str
+    options: Mapping[str, object] = field(default_factory=dict)
 
-    def read(
-        self, spark: SparkSession, folder: str, schema: StructType | str | None = None
-    ) -> DataFrame:
-        """Read a folder; without ``schema`` it is taken from the files."""
-        return spark.read.load(folder, format=self.name, schema=schema)
-
-    def write(self, frame: DataFrame, folder: str, mode: str = "error") -> None:
-        """Write a folder, by default refusing one that exists."""
-        frame.write.save(folder, format=self.name, mode=mode)
+    def with_options(self, **options: object) -> FileForm:
+        """The same form with further or other options of Spark's."""
+        return FileForm(self.name, {**self.options, **options})
 
+    def read(self, spark: SparkSession, folder: str, schema: Schema | None = None) -> DataFrame:
+        """Read a folder. Without ``schema`` it is taken from the files."""
+        return spark.read.load(folder, self.name, schema, **self.options)
 
-FILE_FORMS = {
+    def read_stream(
+        self, spark: SparkSession, folder: str, schema: Schema, files_per_batch: int
+    ) -> DataFrame:
+        """Like ``read``, for files that keep arriving."""
+        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader.load(folder, self.name, schema, **self.options)
+
+    def write(
+        self, frame: DataFrame, folder: str, mode: str = "error", rows_per_file: int = ROWS_PER_FILE
+    ) -> None:
+        """Write a folder, by default refusing one that exists.
+
+        With ``rows_per_file`` 0 there is one file per filled partition, however large.
+        """
+        writer = frame.write.option("maxRecordsPerFile", rows_per_file)
+        writer.save(folder, self.name, mode, **self.options)
+
+
+PARQUET = FileForm("parquet")
+ORC = FileForm("orc")
+JSON_LINES = FileForm("json")
+TEXT_LINES = FileForm("text", {"lineSep": "\n"})
+
+# Delimited text that keeps free text whole: separators, quotes, outer blanks and line breaks.
+# Fields bind to a schema by position; one that is empty or doesn't fit its type is null. For files
+# known to hold one row per line, ``multiLine=False`` lets Spark split a large file between tasks.
+CSV_WITH_HEADER = FileForm(
+    "csv",
+    {
+        "header": True,
+        "escape": '"',
+        "lineSep": "\n",
+        "multiLine": True,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    },
+)
+CSV = CSV_WITH_HEADER.with_options(header=False)
+TSV_WITH_HEADER = CSV_WITH_HEADER.with_options(sep="\t")
+TSV = CSV.with_options(sep="\t")
+
+EXPORT_FORMS = {
     "tsv": TSV,
-    "tsv_bzip2": replace(TSV, compression="bzip2"),
-    "json": SelfDescribing("json"),
-    "parquet": SelfDescribing("parquet"),
-    "orc": SelfDescribing("orc"),
+    "tsv_bzip2": TSV.with_options(compression="bzip2"),
+    "json": JSON_LINES,
+    "parquet": PARQUET,
+    "orc": ORC,
 }
 
 
-def store(frame: DataFrame, folder: str) -> DataFrame:
-    """Overwrite a Parquet folder with ``frame`` and return what is now stored there."""
-    frame.write.parquet(folder, mode="overwrite")
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+def store(frame: DataFrame, folder: str, form: FileForm = PARQUET) -> DataFrame:
+    """Overwrite a folder with ``frame`` and return what is now stored there."""
+    form.write(frame, folder, "overwrite")
+    return form.read(frame.sparkSession, folder, frame.schema)
 
 
-def read_lines(spark: SparkSession, folder: str, column: str = "line") -> DataFrame:
-    """One row for every line of the text files in a folder, the empty ones too."""
-    return spark.read.text(folder, lineSep="\n").toDF(column)
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` has run to its end."""
+    return bool(_matching_paths(spark, subfolder(folder, _SUCCESS_MARKER)))
 
 
-def store_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Overwrite a folder of text files with one text column and return the lines read back."""
-    lines.write.mode("overwrite").text(folder)
-    return read_lines(lines.sparkSession, folder, *lines.columns)
+def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders in ``folder`` whose writes have run to their end."""
+    markers = _matching_paths(spark, subfolder(folder, "*", _SUCCESS_MARKER))
+    return [marker.getParent().getName() for marker in markers]
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a write to ``folder`` has run to its end."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(subfolder(folder, "_SUCCESS"))
-    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+def _matching_paths(spark: SparkSession, pattern: str) -> list:
+    """Ask Hadoop, which knows every scheme that the cluster can read; PySpark has no such call."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath() for status in found or ()]

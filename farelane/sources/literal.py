@@ -1,12 +1,14 @@
-"""Small tables from values that the application already holds."""
+"""Small tables and arrays from values that the application already holds."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,3 +23,8 @@ def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType
 def from_pandas(spark: SparkSession, frame: pd.DataFrame) -> DataFrame:
     """A table of a pandas frame, with its missing values as nulls rather than NaN."""
     return spark.createDataFrame(pa.Table.from_pandas(frame, preserve_index=False))
+
+
+def array_literal(values: Sequence[str | float | None], element_type: str) -> Column:
+    """A constant array of any length. ``lit`` would make a call to the JVM for each element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

@@ -1,6 +1,6 @@
 """The fields of the raw tables, in the order of their exports, and the layouts of their files."""
 
-from farelane.sources.delimited import CSV_WITH_HEADER, TSV, TSV_WITH_HEADER
+from farelane.sources.files import CSV_WITH_HEADER, TSV, TSV_WITH_HEADER
 
 _PERSON = """
     id string, birth_date date, start_date date, first_name string, last_name string, sex string,

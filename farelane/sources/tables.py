@@ -25,7 +25,8 @@ CLEAN_NAMES = {"sex": "gender"}
 
 def clean(raw: DataFrame) -> DataFrame:
     """Type the flags, times and rainfall of a raw table or stream. Every row stays."""
-    fixes = {name: rule(F.col(name)) for name, rule in CLEANING_RULES.items() if name in raw.columns}
+    names = [name for name in raw.columns if name in CLEANING_RULES]
+    fixes = {name: CLEANING_RULES[name](F.col(name)) for name in names}
     return raw.withColumns(fixes).withColumnsRenamed(CLEAN_NAMES)
 
 

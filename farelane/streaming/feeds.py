@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from farelane.operators.sizing import tasks_for
-from farelane.sources.files import is_complete
+from farelane.sources.files import FileForm, is_complete
+from farelane.sources.tables import raw_table
 from farelane.workspace import fresh_name, job_folder, subfolder
 
 REPLAY_BATCHES = 3
 
+_INPUT_BYTES_PER_STATE_PARTITION = 4 << 20
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": (
@@ -26,13 +27,14 @@ _STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class Feed:
-    """A stream's folders below ``root``, and the size of its batches and of its state.
+    """A stream's folders below ``root``, the form of its files, and the size of batches and state.
 
     Running a stream again on the same feed resumes it. ``state_partitions`` is fixed by the first
     run; by default it is the session's number of shuffle partitions.
     """
 
     root: str
+    form: FileForm
     files_per_batch: int = 1000
     state_partitions: int | None = None
 
@@ -51,15 +53,9 @@ class Feed:
         """Where the stream records its progress and its state."""
         return subfolder(self.root, "checkpoint")
 
-    def stateful_session(self, spark: SparkSession) -> SparkSession:
-        """A copy of the session that keeps state on disk, where it can outgrow the heap."""
-        session = spark.newSession()
-        settings = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        for key, value in {**_STATE_ON_DISK, **settings}.items():
-            session.conf.set(key, value)
-        return session
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The stream of the arriving rows. Its state is kept on disk, and can outgrow the heap."""
+        return self.form.read_stream(self._session(spark), self.inbox, schema, self.files_per_batch)
 
     def catch_up(self, writer: DataStreamWriter) -> None:
         """Work through all files that have arrived since the last run, then stop."""
@@ -70,16 +66,42 @@ class Feed:
         finally:
             query.stop()
 
+    def append(self, spark: SparkSession, rows: DataFrame) -> DataFrame:
+        """Catch up by appending a stream's rows to the table, and return the whole table.
+
+        The sink lists the files of each finished batch and readers go by that list, so a batch that
+        is run again adds no row twice.
+        """
+        self.catch_up(rows.writeStream.format("parquet").option("path", self.table))
+        return spark.read.schema(rows.schema).parquet(self.table)
+
+    def _session(self, spark: SparkSession) -> SparkSession:
+        """A copy of the session, so that the stream's settings don't reach the caller's queries."""
+        own = {key: text for key, text in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+        if self.state_partitions:
+            own["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        session = spark.newSession()
+        for key, value in {**_STATE_ON_DISK, **own}.items():
+            session.conf.set(key, value)
+        return session
+
 
 def replay_root(spark: SparkSession, job: str, data_dir: str) -> str:
     """A new default folder, so that a stream starts afresh unless its caller names a folder."""
     return subfolder(job_folder(spark, job, data_dir), fresh_name("replay"))
 
 
-def replay(table: DataFrame, root: str, write: Callable[[DataFrame, str], object]) -> Feed:
-    """Deliver a whole table to a feed, as files for several batches. A restart doesn't repeat it."""
-    tasks = tasks_for(table)
-    feed = Feed(root, math.ceil(tasks / REPLAY_BATCHES), state_partitions=max(tasks, 2))
-    if not is_complete(table.sparkSession, feed.inbox):
-        write(table.repartition(REPLAY_BATCHES) if tasks <= REPLAY_BATCHES else table, feed.inbox)
-    return feed
+def replay(spark: SparkSession, data_dir: str, name: str, root: str, form: FileForm) -> Feed:
+    """Deliver a whole table to a feed, as files for several batches. A restart finds them there."""
+    table, inbox = raw_table(spark, data_dir, name), Feed(root, form).inbox
+    if not is_complete(spark, inbox):
+        # Every task cuts its rows into a file per batch, so each batch is as wide as the table.
+        files = REPLAY_BATCHES * tasks_for(table, _INPUT_BYTES_PER_STATE_PARTITION)
+        form.write(table, inbox, "overwrite", rows_per_file=math.ceil(table.count() / files))
+    delivered = len(form.read(spark, inbox, table.schema).inputFiles())
+    return Feed(
+        root,
+        form,
+        files_per_batch=max(math.ceil(delivered / REPLAY_BATCHES), 1),
+        state_partitions=tasks_for(table, _INPUT_BYTES_PER_STATE_PARTITION),
+    )

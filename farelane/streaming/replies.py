@@ -4,32 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelane.ml.isotonic import RisingCurve
+from farelane.ml.isotonic import IsotonicCurve
 from farelane.plans.durations.scoring import answer, duration_model
-from farelane.sources.files import store
+from farelane.sources.files import PARQUET
 from farelane.sources.schemas import RAW_SCHEMAS
-from farelane.sources.tables import raw_table
-from farelane.streaming.runner import Feed, replay, replay_root
+from farelane.streaming.feeds import Feed, replay, replay_root
 
 
-def update_replies(spark: SparkSession, feed: Feed, curve: RisingCurve) -> DataFrame:
-    """Answer the requests in the Parquet files that have arrived, and return all replies so far.
+def update_replies(spark: SparkSession, feed: Feed, curve: IsotonicCurve) -> DataFrame:
+    """Answer the requests that have arrived, and return all replies so far.
 
     A retry can come after any time, so no watermark may expire an id. The state is one small key
     per request, on disk.
     """
-    reader = feed.stateful_session(spark).readStream.schema(RAW_SCHEMAS["score_requests"])
-    requests = reader.option("maxFilesPerTrigger", feed.files_per_batch).parquet(feed.inbox)
-    replies = answer(requests, curve).dropDuplicates(["request_id"])
-    feed.catch_up(replies.writeStream.format("parquet").option("path", feed.table))
-    return spark.read.schema(replies.schema).parquet(feed.table)
+    answers = answer(feed.read(spark, RAW_SCHEMAS["score_requests"]), curve)
+    return feed.append(spark, answers.dropDuplicates(["request_id"]))
 
 
 def stream_duration_replies(
     spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
 ) -> DataFrame:
-    """Replay the requests as a stream and answer each from the saved model, once despite retries."""
+    """Replay the requests as a stream and answer each from a saved model, once despite retries."""
     root = output or replay_root(spark, "stream_duration_replies", data_dir)
     curve = duration_model(spark, data_dir, root, model)
-    feed = replay(raw_table(spark, data_dir, "score_requests"), root, store)
-    return update_replies(spark, feed, curve)
+    return update_replies(spark, replay(spark, data_dir, "score_requests", root, PARQUET), curve)

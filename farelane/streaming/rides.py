@@ -4,27 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelane.sources.schemas import RAW_LAYOUTS, RAW_SCHEMAS
-from farelane.sources.tables import clean, raw_table
-from farelane.streaming.runner import Feed, replay, replay_root
-
-_LAYOUT = RAW_LAYOUTS["rides"]
+from farelane.sources.files import PARQUET
+from farelane.sources.schemas import RAW_SCHEMAS
+from farelane.sources.tables import clean
+from farelane.streaming.feeds import Feed, replay, replay_root
 
 
 def update_clean_rides(spark: SparkSession, feed: Feed) -> DataFrame:
     """Clean the raw ride files that have arrived, append them, and return the whole table.
 
-    The stream holds no state. Its sink lists the files of each finished batch and readers go by
-    that list, so a batch that is run again adds no row twice.
+    The stream holds no state, so a ride is never too late.
     """
-    rides = clean(_LAYOUT.read_stream(spark, feed.inbox, RAW_SCHEMAS["rides"], feed.files_per_batch))
-    feed.catch_up(rides.writeStream.format("parquet").option("path", feed.table))
-    return spark.read.schema(rides.schema).parquet(feed.table)
+    return feed.append(spark, clean(feed.read(spark, RAW_SCHEMAS["rides"])))
 
 
 def stream_clean_rides(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the raw rides as arriving files and build the clean table, each ride exactly once."""
     root = output or replay_root(spark, "stream_clean_rides", data_dir)
-    raw = raw_table(spark, data_dir, "rides")
-    feed = replay(raw, root, lambda rides, inbox: _LAYOUT.write(rides, inbox, mode="overwrite"))
-    return update_clean_rides(spark, feed)
+    return update_clean_rides(spark, replay(spark, data_dir, "rides", root, PARQUET))

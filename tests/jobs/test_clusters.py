@@ -59,7 +59,8 @@ def test_mixture_figures_follow_from_the_components(spark, sample_dir):
         densities = np.column_stack([density(part) for part in parts.itertuples()])
         likeliest, likelihood = densities.argmax(axis=1), np.log(densities.sum(axis=1)).sum()
         assert list(parts.component) == list(range(k))
-        assert np.allclose(parts.weight @ parts[["mean_lat", "mean_lon"]], points.mean(axis=0), 1e-9)
+        overall_mean = parts.weight @ parts[["mean_lat", "mean_lon"]]
+        assert np.allclose(overall_mean, points.mean(axis=0), rtol=1e-9)
         assert list(parts.students) == list(np.bincount(likeliest, minlength=k))
         assert np.allclose(parts.log_likelihood, likelihood)
         assert likelihood > single_gaussian_log_density(points).sum()
@@ -76,7 +77,8 @@ def test_students_on_one_spot_or_one_line_still_get_a_cluster(spark, tmp_path, h
     folder = write_tables(tmp_path, riders=riders)
     students = clusters.cluster_student_homes(spark, folder).collect()
     assert [sum(row.probabilities) for row in students] == pytest.approx([1] * len(homes))
-    sizes = clusters.student_mixture_components(spark, folder).groupBy("k").sum("students", "weight")
+    components = clusters.student_mixture_components(spark, folder)
+    sizes = components.groupBy("k").sum("students", "weight")
     assert_rows(sizes, [(2, len(homes), 1.0), (3, len(homes), 1.0)])
 
 
@@ -92,13 +94,16 @@ def test_trip_clusters_have_settled_and_are_profiled(spark, filled_dir, reports)
         members = costs.argmin(axis=1) == row.cluster
         profile = trips.distance[members].agg(["count", "mean", "std"])
         assert np.linalg.norm(points[members].mean(axis=0) - centres[row.cluster]) < 0.002
-        assert row[5:] == pytest.approx((members.sum(), costs[members, row.cluster].sum(), *profile))
+        cost = costs[members, row.cluster].sum()
+        assert row[5:] == pytest.approx((members.sum(), cost, *profile))
     services = spark.read.parquet(reports()["services_by_cluster"][0]["folder"])
     assert_rows(services.groupBy("cluster").sum("rides"), [(row[0], row.rides) for row in result])
     assert_rows(clusters.cluster_trips(spark, filled_dir), result)
 
 
-@pytest.mark.parametrize(("places", "sizes"), [([1] * 50 + [2, 9], [1, 1, 50]), ([1, 1], [0, 0, 2])])
+@pytest.mark.parametrize(
+    ("places", "sizes"), [([1] * 50 + [2, 9], [1, 1, 50]), ([1, 1], [0, 0, 2])]
+)
 def test_a_cluster_is_empty_only_for_want_of_different_trips(spark, tmp_path, places, sizes):
     rides = [
         {"id": str(number), "cancelled": 0, **dict.fromkeys(TRIP_COORDINATES, degrees(at))}

@@ -71,7 +71,7 @@ def test_approximate_quantiles_keep_to_their_rank_error(spark, filled_dir):
     estimates = rides.approximate_distance_quantiles(spark, filled_dir).collect()
     assert len(estimates) == 14
     for error, probability, count, distance in estimates:
-        first, last = np.searchsorted(values, distance) + 1, np.searchsorted(values, distance, "right")
+        first, last = (values < distance).sum() + 1, (values <= distance).sum()
         slack = error * count + 1
         assert count == len(values)
         assert first <= last

@@ -16,6 +16,8 @@ RIDES = 900
 LARGEST_INT = 2**31 - 1
 
 FLAGS = [0, 0, 0, 1, 1, 2, -1, None]
+SEXES = ["male", "female"] * 4 + ["MALE", " male ", "\tmale", "MISSING", "", None]
+SERVICES = [None] * 5 + ["Car", "Noir", "Grand", "Elite", "noir", "Grand ", ""]
 NAMES = [
     *("Brian", "Bryan", "brian", " Brian ", "Ríán", "Br😀an", "ｂ", "𝐁", "Zoë", "NULL", "#7"),
     *("a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"', "tab\there", "two\nlines", "cr\r\nlf"),
@@ -127,7 +129,7 @@ def _with_repeats(draw: random.Random, rows: list[dict]) -> list[dict]:
 
 
 def _key(draw: random.Random, table: list[dict]) -> str | None:
-    """A foreign key: the first id a third of the time, and now and then a missing or unknown one."""
+    """A foreign key: the first id a third of the time, now and then a missing or unknown one."""
     options = [table[0]["id"], draw.choice(table)["id"], None, "unknown", ""]
     return draw.choices(options, [33, 55, 7, 3, 2])[0]
 
@@ -146,7 +148,7 @@ def _person(draw: random.Random, person_id: str) -> dict:
         "start_date": datetime.date(2016, 1, 1) + datetime.timedelta(draw.randrange(500)),
         "first_name": draw.choice(NAMES),
         "last_name": draw.choice(NAMES + [None] * 5),
-        "sex": draw.choice(["male", "female"] * 4 + ["MALE", " male ", "\tmale", "MISSING", "", None]),
+        "sex": draw.choice(SEXES),
         "ethnicity": draw.choice(["White", "white", "Asian", "OTHER/UNKNOWN", "", None, None]),
         "student": draw.choice(FLAGS),
         "home_block": draw.choice([*BLOCKS, None]),
@@ -181,7 +183,7 @@ def _ride(draw: random.Random, ride_id: str, drivers: list[dict], riders: list[d
         "rider_id": _key(draw, riders),
         "date_time": draw.choices(times, [6, 3, 1])[0],
         "utc_offset": draw.choice([-5, -6, None]),
-        "service": draw.choice([None] * 5 + ["Car", "Noir", "Grand", "Elite", "noir", "Grand ", ""]),
+        "service": draw.choice(SERVICES),
         **_place(draw, "origin"),
         **_place(draw, "dest"),
         "distance": draw.choices(distances, [33, 52, 5, 10])[0],

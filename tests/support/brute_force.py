@@ -21,7 +21,7 @@ COMPLETED_RIDES = """
 
 
 def isotonic(points: pd.DataFrame) -> Callable:
-    """The non-decreasing fit of duration on distance, by pooling neighbours that are out of order."""
+    """The non-decreasing fit of duration on distance, by pooling neighbours out of order."""
     groups = points.groupby("distance")["duration"].agg(["mean", "size"])
     pools = []
     for mean, weight in groups.itertuples(index=False):
