@@ -12,16 +12,18 @@ from farelane.operators.ranges import descending, sort_orders
 from farelane.operators.ranking import with_position
 from farelane.operators.sampling import sample
 from farelane.sources.catalog import Database
-from farelane.sources.files import CSV, EXPORT_FORMS
+from farelane.sources.files import CSV, NAMED_FORMS
 from farelane.sources.schemas import TRIP_COORDINATES
 from farelane.sources.tables import raw_table
 from farelane.workspace import job_folder, subfolder
 
+EXPORT_FORMS = ("tsv", "tsv_bzip2", "json", "parquet", "orc", "table")
+
 
 def export_forms(
     frame: DataFrame, name: str, root: str, database: Database, overwrite: bool = False
 ) -> DataFrame:
-    """Write a table in every file form and as a managed table, and read each back as ``form``."""
+    """Write a table in five file forms and as a managed table, and read each back as ``form``."""
     mode = "overwrite" if overwrite else "error"
 
     def round_trip(form: str) -> DataFrame:
@@ -30,11 +32,11 @@ def export_forms(
             database.save(name, frame, mode)
             return database.read(name)
         folder = subfolder(root, f"{name}_{form}")
-        EXPORT_FORMS[form].write(frame, folder, mode)
-        return EXPORT_FORMS[form].read(frame.sparkSession, folder, frame.schema)
+        NAMED_FORMS[form].write(frame, folder, mode)
+        return NAMED_FORMS[form].read(frame.sparkSession, folder, frame.schema)
 
-    forms = [*EXPORT_FORMS, "table"]
-    return stack(dict(zip(forms, concurrently(frame.sparkSession, round_trip, forms))), "form")
+    read_back = concurrently(frame.sparkSession, round_trip, EXPORT_FORMS)
+    return stack(dict(zip(EXPORT_FORMS, read_back)), "form")
 
 
 def export_riders(

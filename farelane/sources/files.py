@@ -74,12 +74,14 @@ CSV = CSV_WITH_HEADER.with_options(header=False)
 TSV_WITH_HEADER = CSV_WITH_HEADER.with_options(sep="\t")
 TSV = CSV.with_options(sep="\t")
 
-EXPORT_FORMS = {
+NAMED_FORMS = {
+    "csv": CSV_WITH_HEADER,
     "tsv": TSV,
     "tsv_bzip2": TSV.with_options(compression="bzip2"),
     "json": JSON_LINES,
     "parquet": PARQUET,
     "orc": ORC,
+    "text": TEXT_LINES,
 }
 
 
