@@ -15,14 +15,6 @@ from farelane.operators.columns import names_of_type, with_null_row
 from farelane.operators.missing import is_filled
 from farelane.operators.quantiles import QUARTILES
 
-# The types that text can suggest, narrowest first. A set of them is a bit mask in this order.
-TEXT_TYPES = ("int", "bigint", "double", "date", "timestamp")
-
-_WHOLE_NUMBER = r"^[+-]?\d++\z"
-_DECIMAL_NUMBER = r"^[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
-_DATE = r"^\d{4}-\d\d-\d\d\z"
-_DATE_AND_TIME = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d"
-
 
 def audit_key(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that tells whether ``key`` is always filled and never repeated."""
@@ -125,23 +117,6 @@ def pairwise_statistics(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
     ).drop("place")
 
 
-def suggest_types(texts: DataFrame) -> DataFrame:
-    """For each text column, the narrowest type that all of its non-empty fields fit.
-
-    It takes one pass and counts the rows on the way. The reader's own inference needs a pass for
-    itself and accepts more, such as "1d" for a number.
-    """
-    mask = F.bit_and(_fitting_types(F.col("value")))
-    fitting = [F.when(mask.bitwiseAND(_mask(name)) > 0, name) for name in TEXT_TYPES]
-    columns = _cells(texts, texts.columns).groupBy("place")
-    return columns.agg(
-        _name_at_place(texts.columns),
-        (F.col("place") + 1).alias("position"),
-        F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
-        F.count("_real").alias("row_count"),
-    ).drop("place")
-
-
 def _cells(frame: DataFrame, values: Sequence[str | Column]) -> DataFrame:
     """A row for each ``value`` of each row, with its ``place`` in the list.
 
@@ -156,29 +131,3 @@ def _cells(frame: DataFrame, values: Sequence[str | Column]) -> DataFrame:
 
 def _name_at_place(names: Sequence[str]) -> Column:
     return F.get(F.lit(list(names)), "place").alias("column_name")
-
-
-def _mask(*types: str) -> int:
-    return sum(1 << TEXT_TYPES.index(name) for name in types)
-
-
-def _fitting_types(text: Column) -> Column:
-    """The mask of the types that a field fits; null for a missing field.
-
-    A failing cast is slow, so a field is cast only to the type that it looks like.
-    """
-    whole = text.try_cast("bigint")
-    whole_types = (
-        F.when(whole.between(-(2**31), 2**31 - 1), _mask("int", "bigint", "double"))
-        .when(whole.isNotNull(), _mask("bigint", "double"))
-        .otherwise(_mask("double"))
-    )
-    is_date = text.rlike(_DATE) & text.try_cast("date").isNotNull()
-    is_time = text.rlike(_DATE_AND_TIME) & text.try_cast("timestamp").isNotNull()
-    return (
-        F.when(text.rlike(_WHOLE_NUMBER), whole_types)
-        .when(text.rlike(_DECIMAL_NUMBER), _mask("double"))
-        .when(is_time, _mask("timestamp"))
-        .when(is_date, _mask("date"))
-        .when(text != "", 0)
-    )

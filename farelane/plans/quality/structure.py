@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelane.concurrency import concurrently
-from farelane.operators.columns import stack
-from farelane.operators.profiling import audit_key, column_profile, numeric_summary, suggest_types
+from farelane.operators.columns import schema_table, stack
+from farelane.operators.profiling import audit_key, column_profile, numeric_summary
 from farelane.sources.catalog import register_views
 from farelane.sources.files import CSV_WITH_HEADER
 from farelane.sources.tables import raw_table
@@ -23,6 +24,13 @@ SUPPOSED_KEYS = {
     "ride_routes": ["ride_id", "step_id"],
 }
 
+# How a field must look for the types that Spark infers leniently: it takes "1d" for a number.
+_SHAPES = {
+    "double": r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z",
+    "date": r"^\d{4}-\d\d-\d\d\z",
+    "timestamp": r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d",
+}
+
 
 def audit_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure whether each table's supposed key is really filled and unique.
@@ -57,9 +65,31 @@ def infer_raw_schemas(spark: SparkSession, data_dir: str, output: str | None = N
     """
     root = output or job_folder(spark, "infer_raw_schemas", data_dir)
 
-    def suggested(name: str) -> DataFrame:
+    def inferred(name: str) -> DataFrame:
         folder = subfolder(root, "raw", name)
         CSV_WITH_HEADER.write(raw_table(spark, data_dir, name), folder, mode="overwrite")
-        return suggest_types(CSV_WITH_HEADER.read(spark, folder))
+        return inferred_columns(spark, folder)
+
+    return stack(dict(zip(MAIN_TABLES, concurrently(spark, inferred, MAIN_TABLES))), "table_name")
 
-    return stack(dict(zip(MAIN_TABLES, concurrently(spark, suggested, MAIN_TABLES))), "table_name")
+
+def inferred_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns of a folder of CSV files, with the narrowest type that all their fields fit.
+
+    The reader infers the types in one pass. A second one counts the rows and confirms the shapes.
+    """
+    typed = CSV_WITH_HEADER.with_options(inferSchema=True).read(spark, folder)
+
+    def confirmed(name: str, kind: str) -> Column:
+        if kind not in _SHAPES:
+            return F.lit(kind)
+        return F.when(F.bool_and(F.col(name).rlike(_SHAPES[kind])), kind).otherwise("string")
+
+    checks = [confirmed(name, kind) for name, kind in typed.dtypes]
+    rows, *kinds = CSV_WITH_HEADER.read(spark, folder).agg(F.count("*"), *checks).first()
+    return schema_table(typed).select(
+        "column_name",
+        "position",
+        F.element_at(F.lit(kinds), F.col("position")).alias("inferred_type"),
+        F.lit(rows).cast("bigint").alias("row_count"),
+    )

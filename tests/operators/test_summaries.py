@@ -69,25 +69,6 @@ def test_values_on_an_edge_go_to_the_upper_bin(spark, values, bins):
     assert_rows(table.select("value", scale.index(F.col("value"))), zip(values, bins))
 
 
-def test_the_narrowest_type_that_fits_all_fields_is_suggested(spark):
-    columns = [
-        ("int", "007", "-2147483648"),
-        ("int", "", "+1"),
-        ("bigint", "1", "2147483648"),
-        ("double", "1", "2.50"),
-        ("date", "2016-02-29", None),
-        ("timestamp", "2017-01-01 10:00", "2017-01-01 10:00:30"),
-        ("string", "2017-01-01 10:00", "2017-02-30 10:00"),
-        ("string", "1", "1d"),
-        ("string", "1", "2016-02-29"),
-        ("string", None, ""),
-    ]
-    kinds, *rows = zip(*columns)
-    texts = from_rows(spark, rows, ", ".join(f"c{at} string" for at in range(len(columns))))
-    suggested = profiling.suggest_types(texts).select("position", "inferred_type")
-    assert_rows(suggested, enumerate(kinds, 1))
-
-
 def test_numeric_summary_equals_that_of_spark(spark):
     table = spark.range(101).selectExpr("id", "nullif(id % 7, 0) / 3 AS third", "'x' AS text")
     own = table.summary().toPandas()
