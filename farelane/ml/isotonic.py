@@ -19,9 +19,9 @@ MAX_BROADCAST_POINTS = 4_000_000
 _INPUT = "_curve_input"
 
 
-def pooled(points: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
-    """The count, mean and variance of y at each x: all it takes to fit and to measure a curve."""
-    pools = points.groupBy(*by, F.col(x).cast("double").alias(_INPUT)).agg(
+def pooled(points: DataFrame, x: str, y: str, by: Sequence[str | Column] = ()) -> DataFrame:
+    """The count, mean and variance of y at each ``x``: all it takes to fit and measure a curve."""
+    pools = points.groupBy(*by, F.col(x).cast("double").alias("x")).agg(
         F.count("*").alias(WEIGHT), F.avg(y).alias("mean"), F.var_pop(y).alias("variance")
     )
     return materialize(pools)
@@ -37,7 +37,7 @@ class IsotonicCurve:
     def fit(cls, pools: DataFrame) -> IsotonicCurve:
         """Fit to ``pooled`` points by least squares, which gives the curve of the single points."""
         estimator = IsotonicRegression(featuresCol=_INPUT, labelCol="mean", weightCol=WEIGHT)
-        return cls(estimator.fit(pools))
+        return cls(estimator.fit(pools.withColumnRenamed("x", _INPUT)))
 
     @classmethod
     def load(cls, folder: str) -> IsotonicCurve:
@@ -52,9 +52,9 @@ class IsotonicCurve:
         """The x where the curve bends, and its values there."""
         return self.model.boundaries.toArray(), self.model.predictions.toArray()
 
-    def errors(self, pools: DataFrame, by: Sequence[str]) -> DataFrame:
+    def errors(self, pools: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Per group, the ``rmse`` over the single points behind ``pooled`` ones."""
-        scored = self.score(pools, F.col(_INPUT), "predicted")
+        scored = self.score(pools, F.col("x"), "predicted")
         squared_error = F.pow(F.col("predicted") - F.col("mean"), 2) + F.col("variance")
         return scored.groupBy(*by).agg(F.sqrt(weighted_mean(squared_error)).alias("rmse"))
 

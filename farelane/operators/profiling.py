@@ -13,7 +13,6 @@ from pyspark.sql.types import NumericType
 from farelane.functions.moments import correlation, varies
 from farelane.operators.columns import names_of_type, with_null_row
 from farelane.operators.missing import is_filled
-from farelane.operators.quantiles import QUARTILES
 
 
 def audit_key(frame: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -37,9 +36,8 @@ def column_profile(frame: DataFrame) -> DataFrame:
 
     def frequencies(kind: str) -> DataFrame:
         names = [name for name, own_kind in frame.dtypes if own_kind == kind]
-        counts = _cells(frame, names).groupBy("place", "value").agg(F.count("_real").alias("rows"))
         is_null = F.col("value").isNull().alias("is_null")
-        return counts.select(_name_at_place(names), is_null, "rows")
+        return _value_counts(frame, names).select("column_name", is_null, "rows")
 
     kinds = dict.fromkeys(kind for _, kind in frame.dtypes)
     counts = functools.reduce(DataFrame.union, map(frequencies, kinds))
@@ -80,24 +78,10 @@ def describe_measures(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
     ).drop("place")
 
 
-def summary_aggregates(value: Column) -> list[Column]:
-    """Count, mean, deviation, extremes and sketched quartiles of a value, as aggregates."""
-    quartiles = F.percentile_approx(value, list(QUARTILES.values()))
-    return [
-        F.count(value).alias("count"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("deviation"),
-        F.min(value).alias("minimum"),
-        *(quartiles[place].alias(name) for place, name in enumerate(QUARTILES)),
-        F.max(value).alias("maximum"),
-    ]
-
-
-def numeric_summary(frame: DataFrame) -> DataFrame:
-    """Like ``DataFrame.summary``, with a row per numeric column and numbers rather than text."""
+def numeric_value_counts(frame: DataFrame) -> DataFrame:
+    """Per numeric column and ``value``, as a double, the number of ``rows`` that have it."""
     names = names_of_type(frame, NumericType)
-    cells = _cells(frame, [F.col(name).cast("double") for name in names]).groupBy("place")
-    return cells.agg(_name_at_place(names), *summary_aggregates(F.col("value"))).drop("place")
+    return _value_counts(frame.select([F.col(name).cast("double") for name in names]), names)
 
 
 def pairwise_statistics(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -129,5 +113,10 @@ def _cells(frame: DataFrame, values: Sequence[str | Column]) -> DataFrame:
     return with_null_row(listed).select("_real", cells)
 
 
+def _value_counts(frame: DataFrame, names: Sequence[str]) -> DataFrame:
+    counts = _cells(frame, names).groupBy("place", "value").agg(F.count("_real").alias("rows"))
+    return counts.select(_name_at_place(names), "value", "rows")
+
+
 def _name_at_place(names: Sequence[str]) -> Column:
     return F.get(F.lit(list(names)), "place").alias("column_name")

@@ -1,4 +1,8 @@
-"""Exact and approximate quantiles, and the numbers of a box plot."""
+"""Exact and approximate quantiles, summary tables and the numbers of a box plot.
+
+The exact ones start from value counts: a table with a row per group and different value, and how
+often that occurs. Counting shrinks the rows before the shuffle, whatever their skew.
+"""
 
 from __future__ import annotations
 
@@ -8,45 +12,63 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelane.operators.columns import stack
 from farelane.operators.joins import attach_summary
+from farelane.operators.sizing import shuffle_width
 from farelane.operators.windows import running_totals
 from farelane.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_REACH = 1.5
+# One task merges the sketches of all others. For a tighter error they are too large for that.
+TIGHTEST_SKETCH_ERROR = 0.001
 
 
 def exact_quantiles(
-    counts: DataFrame, value: str, count: str, by: Sequence[str], levels: Mapping[str, float]
+    counts: DataFrame,
+    value: str,
+    count: str,
+    by: Sequence[str],
+    levels: Mapping[str, float],
+    also: Sequence[Column] = (),
 ) -> DataFrame:
-    """The named quantiles per group, linear between neighbours, from each value's ``count``.
+    """Per group, the aggregates ``also`` and the named quantiles, linear between neighbours.
 
     Spark's ``percentile`` gathers all different values of a group in one task's memory. Here they
     stay distributed: a running count finds the rows that hold the wanted positions.
     """
-    placed = running_totals(
-        counts, {"_through": F.col(count)}, by=by, order=[value], overall={"_size": F.sum(count)}
+    quantiles = [_interpolated(value, level).alias(name) for name, level in levels.items()]
+    return _placed(materialize(counts), value, count, by).groupBy(*by).agg(*also, *quantiles)
+
+
+def summarize(counts: DataFrame, value: str, count: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per group, the count, mean, sample deviation, extremes and quartiles; nulls are skipped."""
+    number, weight = F.col(value).cast("double"), F.col(count)
+    mean = F.try_divide(F.sum(number * weight), F.sum(weight))
+    # Squares are taken around one of the group's own values, so they don't swamp a small spread.
+    offset = number - F.col("_least")
+    scatter = F.sum(offset**2 * weight) - F.try_divide(F.sum(offset * weight) ** 2, F.sum(weight))
+    counts = materialize(counts.withColumn(count, F.when(number.isNotNull(), weight)))
+    groups = _placed(counts, value, count, by).groupBy(*by)
+    return groups.agg(
+        F.zeroifnull(F.sum(weight)).alias("count"),
+        mean.alias("mean"),
+        F.sqrt(F.try_divide(F.abs(scatter), F.sum(weight) - 1)).alias("deviation"),
+        F.min(value).alias("minimum"),
+        *(_interpolated(value, level).alias(name) for name, level in QUARTILES.items()),
+        F.max(value).alias("maximum"),
     )
 
-    def value_at(position: Column) -> Column:
-        return F.min(F.when(F.col("_through") > position, F.col(value).cast("double")))
-
-    def quantile(level: float) -> Column:
-        position = (F.col("_size") - 1) * level
-        low, high = value_at(F.floor(position)), value_at(F.ceil(position))
-        return low + (high - low) * F.max(position - F.floor(position))
-
-    return placed.groupBy(*by).agg(*(quantile(level).alias(name) for name, level in levels.items()))
-
 
 def box_plot(counts: DataFrame, value: str, count: str, by: Sequence[str]) -> DataFrame:
-    """Per group, the extremes, quartiles, whiskers and outliers, from each value's ``count``."""
+    """Per group, the extremes, the quartiles, the whiskers and the number of outliers."""
     counts = materialize(counts)
-    quartiles = exact_quantiles(counts, value, count, by, QUARTILES)
+    groups = _placed(counts, value, count, by).groupBy(*by)
+    boxes = groups.agg(*(_interpolated(value, at).alias(name) for name, at in QUARTILES.items()))
     reach = (F.col("q3") - F.col("q1")) * FENCE_REACH
     is_inside = F.col(value).between(F.col("q1") - reach, F.col("q3") + reach)
-    grouped = attach_summary(counts, quartiles, by).groupBy(*by)
-    return grouped.agg(
+    fenced = attach_summary(counts, boxes, by).groupBy(*by)
+    return fenced.agg(
         F.sum(count).alias(count),
         F.min(value).alias("minimum"),
         *(F.max(name).alias(name) for name in QUARTILES),
@@ -60,29 +82,49 @@ def box_plot(counts: DataFrame, value: str, count: str, by: Sequence[str]) -> Da
 def approximate_quantiles(
     frame: DataFrame, value: str, probabilities: Sequence[float], errors: Sequence[float]
 ) -> DataFrame:
-    """Quantiles whose rank is off by at most each relative error, from sketches of bounded size.
+    """Per relative error and probability, a value of the column whose rank is off by at most that.
 
-    Probabilities 0 and 1 give the exact extremes. ``count`` is the number of values.
+    Probabilities 0 and 1 give the exact extremes, and ``count`` is the number of values. A loose
+    error is met by sketches, without a shuffle of values; a tight one is cheaper from value counts.
     """
-    # Half the allowed error leaves room for what merging the tasks' sketches adds to it.
-    sketches = [
-        F.percentile_approx(value, list(probabilities), math.ceil(2 / error)) for error in errors
-    ]
-    summary = frame.agg(
-        F.count(value).alias("count"),
-        F.min(value).alias("_least"),
-        F.max(value).alias("_greatest"),
-        F.array(*sketches).alias("_estimates"),
-    )
-    extremes = {0: F.col("_least"), 1: F.col("_greatest")}
-    rows = [
-        F.struct(
-            F.lit(float(error)).alias("relative_error"),
-            F.lit(float(probability)).alias("probability"),
-            F.col("count"),
-            extremes.get(probability, F.col("_estimates")[sketch][place]).alias(value),
-        )
-        for sketch, error in enumerate(errors)
-        for place, probability in enumerate(probabilities)
-    ]
-    return summary.select(F.inline(F.array(*rows)))
+    values = frame.select(value).where(F.col(value).isNotNull())
+
+    def estimated(error: float) -> DataFrame:
+        if error < TIGHTEST_SKETCH_ERROR:
+            rows = _placed(materialize(values.groupBy(value).count()), value, "count", [])
+            size = F.zeroifnull(F.sum("count"))
+            found = [_value_at(value, F.ceil(F.col("_size") * p) - 1) for p in probabilities]
+        else:
+            rows, size = values.coalesce(shuffle_width(frame)), F.count("*")
+            # Half the allowed error leaves room for what merging the sketches adds to it.
+            sketch = F.percentile_approx(value, list(probabilities), math.ceil(2 / error))
+            found = [sketch[place] for place in range(len(probabilities))]
+        extremes = {0: F.min(value), 1: F.max(value)}
+        estimates = [
+            F.struct(
+                F.lit(float(probability)).alias("probability"),
+                size.alias("count"),
+                extremes.get(probability, estimate).alias(value),
+            )
+            for probability, estimate in zip(probabilities, found)
+        ]
+        return rows.agg(F.array(estimates).alias("_estimates")).select(F.inline("_estimates"))
+
+    return stack({float(error): estimated(error) for error in errors}, "relative_error")
+
+
+def _placed(counts: DataFrame, value: str, count: str, by: Sequence[str]) -> DataFrame:
+    """Add the group's ``_size`` and ``_least`` value, and its rows ``_through`` each value."""
+    overall = {"_size": F.sum(count), "_least": F.min(value)}
+    return running_totals(counts, {"_through": F.col(count)}, by=by, order=[value], overall=overall)
+
+
+def _value_at(value: str, position: Column) -> Column:
+    """The value at a position from 0, as an aggregate over placed counts."""
+    return F.min(F.when(F.col("_through") > position, F.col(value)))
+
+
+def _interpolated(value: str, level: float) -> Column:
+    position = (F.col("_size") - 1) * level
+    low, high = (_value_at(value, side(position)).cast("double") for side in (F.floor, F.ceil))
+    return low + (high - low) * F.max(position - F.floor(position))

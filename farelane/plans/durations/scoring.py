@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.strict_json import json_number, json_object
+from farelane.ml.cases import WEIGHT
 from farelane.ml.isotonic import IsotonicCurve, pooled
-from farelane.ml.metrics import rmse
-from farelane.operators.profiling import summary_aggregates
+from farelane.operators.quantiles import summarize
 from farelane.plans.durations.fitting import completed_rides
 from farelane.reporting import report
 from farelane.sources.files import TSV_WITH_HEADER
@@ -21,12 +21,16 @@ def duration_model(
 ) -> IsotonicCurve:
     """Load the curve saved in ``model``. Without one, first fit and save one below ``root``."""
     if model is None:
-        model = subfolder(root, "duration_model")
-        pools = pooled(completed_rides(spark, data_dir), "distance", "duration")
-        IsotonicCurve.fit(pools).save(model)
+        model = _save_model(pooled(completed_rides(spark, data_dir), "distance", "duration"), root)
     return IsotonicCurve.load(model)
 
 
+def _save_model(pools: DataFrame, root: str) -> str:
+    folder = subfolder(root, "duration_model")
+    IsotonicCurve.fit(pools).save(folder)
+    return folder
+
+
 def answer(requests: DataFrame, curve: IsotonicCurve) -> DataFrame:
     """The ``status`` and ``duration`` for each of a table or a stream of requests.
 
@@ -46,19 +50,22 @@ def score_durations(
 ) -> DataFrame:
     """Predict every ride's duration from the saved model and write the predictions as text.
 
-    Their summary and the error on completed rides are gathered while the files are written.
+    A prediction depends on the distance alone. One pass that pools the rides by distance therefore
+    serves the fit, the error on completed rides and the summary of the predictions.
     """
     root = output or job_folder(spark, "score_durations", data_dir)
-    curve = duration_model(spark, data_dir, root, model)
     rides = clean_table(spark, data_dir, "rides")
-    scored = curve.score(rides, F.col("distance"), "predicted_duration")
-    predicted, summary = F.col("predicted_duration"), Observation()
-    error = rmse(predicted, F.when(~F.col("cancelled"), F.col("duration")))
-    observed = scored.observe(summary, error.alias("rmse"), *summary_aggregates(predicted))
-    folder = subfolder(root, "predictions")
-    TSV_WITH_HEADER.write(observed.select("distance", predicted), folder, mode="overwrite")
-    report("predicted_durations", **summary.get)
-    return scored.select(F.col("id").alias("ride_id"), "distance", predicted)
+    is_completed = F.expr("NOT cancelled AND duration IS NOT NULL").alias("is_completed")
+    pools = pooled(rides.where("distance IS NOT NULL"), "distance", "duration", by=[is_completed])
+    completed = pools.where("is_completed")
+    curve = IsotonicCurve.load(model or _save_model(completed, root))
+    summary = summarize(curve.score(pools, F.col("x"), "predicted"), "predicted", WEIGHT).first()
+    report("predicted_durations", rmse=curve.errors(completed).first().rmse, **summary.asDict())
+
+    distances = rides.select(F.col("id").alias("ride_id"), "distance")
+    scored = curve.score(distances, F.col("distance"), "predicted_duration")
+    TSV_WITH_HEADER.write(scored.drop("ride_id"), subfolder(root, "predictions"), "overwrite")
+    return scored
 
 
 def score_durations_in_python(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from farelane.concurrency import concurrently
 from farelane.operators.columns import schema_table, stack
-from farelane.operators.profiling import audit_key, column_profile, numeric_summary
+from farelane.operators.profiling import audit_key, column_profile, numeric_value_counts
+from farelane.operators.quantiles import summarize
 from farelane.sources.catalog import register_views
 from farelane.sources.files import CSV_WITH_HEADER
 from farelane.sources.tables import raw_table
@@ -52,10 +53,9 @@ def summarize_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the range, quartiles and spread of every numeric column of the main raw tables.
 
     This is the first look at a new export: it shows flags beyond 1 and places far from the city.
-    The quartiles are sketched, within a ten-thousandth in rank; all else is exact.
     """
-    summaries = {name: numeric_summary(raw_table(spark, data_dir, name)) for name in MAIN_TABLES}
-    return stack(summaries, "table_name")
+    counts = {name: numeric_value_counts(raw_table(spark, data_dir, name)) for name in MAIN_TABLES}
+    return summarize(stack(counts, "table_name"), "value", "rows", by=["table_name", "column_name"])
 
 
 def infer_raw_schemas(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

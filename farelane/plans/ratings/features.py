@@ -17,7 +17,7 @@ from farelane.ml.encoding import Categories, Formula, slot_names
 from farelane.operators.grouping import as_categories
 from farelane.operators.joins import look_up
 from farelane.reporting import report
-from farelane.sources.files import store
+from farelane.sources.files import PARQUET, store
 from farelane.sources.tables import clean_table
 from farelane.workspace import job_folder, subfolder
 
@@ -71,10 +71,7 @@ class ModellingTable:
     def build(
         cls, spark: SparkSession, data_dir: str, root: str, extra_features: Sequence[str] = ()
     ) -> ModellingTable:
-        """Store labels and features of the rated rides whose vehicle is known, below ``root``.
-
-        ``extra_features`` names further numeric or boolean columns of the drivers.
-        """
+        """Store labels and features of the rated rides whose vehicle is known, below ``root``."""
         of_driver = [*VEHICLE_FEATURES, *extra_features]
         drivers = driver_columns(spark, data_dir, of_driver).dropna()
         rides = rated_rides(spark, data_dir)
@@ -94,18 +91,42 @@ class ModellingTable:
         layout = FeatureLayout(("reviewed", "vehicle_year", *extra_features), colors)
         return cls(store(layout.assemble(table), subfolder(root, "modelling")), layout)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ModellingTable:
+        """Read a table that was stored earlier. Its columns and rows tell its layout."""
+        rows = PARQUET.read(spark, folder)
+        inputs = rows.columns[rows.columns.index("reviewed") : rows.columns.index("color_index")]
+        numbers = tuple(name for name in inputs if name != "vehicle_color")
+        return cls(rows, FeatureLayout(numbers, Categories.of(rows, "vehicle_color")))
+
     def cases(self, *columns: str | Column) -> DataFrame:
         """The rides counted by their features and ``columns``, such as a label and a split."""
         cases = counted(self.rows, [*columns, *self.layout.numbers, "color_index"])
         return in_fixed_layout(self.layout.assemble(cases))
 
 
+def modelling_table(
+    spark: SparkSession, data_dir: str, root: str, table: str | None
+) -> ModellingTable:
+    """Read the modelling table stored in ``table``. Without one, first store one below ``root``."""
+    if table is None:
+        return ModellingTable.build(spark, data_dir, root)
+    return ModellingTable.load(spark, table)
+
+
 def build_rating_features(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    extra_features: Sequence[str] = (),
 ) -> DataFrame:
-    """Store the modelling table for ratings: labels, review flag, vehicle year, encoded colour."""
+    """Store the modelling table for ratings: labels, review flag, vehicle year, encoded colour.
+
+    The training jobs take its folder, ``output/modelling``, as their ``table``. ``extra_features``
+    names further numeric or boolean driver columns to try, such as ``vehicle_noir``.
+    """
     root = output or job_folder(spark, "build_rating_features", data_dir)
-    return ModellingTable.build(spark, data_dir, root).rows
+    return ModellingTable.build(spark, data_dir, root, extra_features).rows
 
 
 def rating_formula_features(

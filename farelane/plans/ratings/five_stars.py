@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from farelane.ml.cases import WEIGHT
 from farelane.ml.linear import LogisticModel
 from farelane.ml.metrics import threshold_curves
 from farelane.operators.sampling import TRAIN, part
-from farelane.plans.ratings.features import ModellingTable, rated_rides
+from farelane.plans.ratings.features import modelling_table, rated_rides
 from farelane.plans.ratings.splits import ride_split
 from farelane.reporting import report, report_table
 from farelane.sources.tables import clean_table
@@ -20,29 +18,26 @@ from farelane.workspace import job_folder
 
 
 def classify_high_rating(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    extra_features: Sequence[str] = (),
+    spark: SparkSession, data_dir: str, output: str | None = None, table: str | None = None
 ) -> DataFrame:
     """Train a logistic model of five-star rides, and score training and held-out rides with it.
 
-    Also stores each split's ROC and precision-recall curves. Their areas tell whether
-    ``extra_features``, driver columns such as ``vehicle_noir``, are worth adding.
+    Also stores each split's ROC and precision-recall curves, and reports their areas. Without the
+    folder of a modelling ``table``, one is built first.
     """
     root = output or job_folder(spark, "classify_high_rating", data_dir)
-    table = ModellingTable.build(spark, data_dir, root, extra_features)
-    cases = table.cases("high_rating", ride_split())
+    rides = modelling_table(spark, data_dir, root, table)
+    cases = rides.cases("high_rating", ride_split())
     model = LogisticModel.fit(part(cases, TRAIN), "high_rating")
     report(
         "logistic_model",
         intercept=model.intercept,
-        coefficients=dict(zip(table.layout.names(), model.coefficients)),
+        coefficients=dict(zip(rides.layout.names(), model.coefficients)),
         losses=model.losses,
     )
     _report_curves(cases.withColumn("probability", model.probability()), root)
 
-    scored = table.rows.select(
+    scored = rides.rows.select(
         "ride_id",
         F.col("high_rating").cast("int"),
         ride_split(),

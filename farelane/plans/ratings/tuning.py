@@ -1,4 +1,7 @@
-"""Choose the penalty of a linear model of the star rating."""
+"""Choose the penalty of a linear model of the star rating.
+
+The jobs read the stored modelling table in the folder ``table``; without one they first build it.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelane.ml.linear import Penalty, search_penalty, with_vectors
 from farelane.ml.metrics import regression_quality
-from farelane.plans.ratings.features import ModellingTable
+from farelane.plans.ratings.features import ModellingTable, modelling_table
 from farelane.plans.ratings.splits import (
     HOLDOUT_FOLDS,
     VALIDATION_FOLD,
@@ -31,28 +34,30 @@ def tune_rating_holdout(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
+    table: str | None = None,
     mixes: Sequence[float] = (0.0, 0.5, 1.0),
     penalties: Sequence[float] = (0.0, 0.002, 0.004, 0.006, 0.008, 0.01),
 ) -> DataFrame:
     """Choose the penalty and its mix of L1 and L2 on one validation split, then test the winner."""
     root = output or job_folder(spark, "tune_rating_holdout", data_dir)
-    table = ModellingTable.build(spark, data_dir, root)
+    rides = modelling_table(spark, data_dir, root, table)
     grid = [Penalty(mix, strength) for mix in mixes for strength in penalties]
-    return _tune(table, grid, HOLDOUT_FOLDS, validation_folds=[VALIDATION_FOLD])
+    return _tune(rides, grid, HOLDOUT_FOLDS, validation_folds=[VALIDATION_FOLD])
 
 
 def tune_rating_cross_validation(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
+    table: str | None = None,
     penalties: Sequence[float] = (0.0, 0.1, 0.2, 0.3, 0.4, 0.5),
     folds: int = 3,
 ) -> DataFrame:
     """Choose the lasso penalty by cross-validation, then test the winner."""
     root = output or job_folder(spark, "tune_rating_cross_validation", data_dir)
-    table = ModellingTable.build(spark, data_dir, root)
+    rides = modelling_table(spark, data_dir, root, table)
     grid = [Penalty(1.0, strength) for strength in penalties]
-    tuned = _tune(table, grid, dict.fromkeys(range(folds), 1), validation_folds=range(folds))
+    tuned = _tune(rides, grid, dict.fromkeys(range(folds), 1), validation_folds=range(folds))
     names = {"validation_rows": "train_rows", "validation_rmse": "mean_rmse"}
     return tuned.drop("mix").withColumnsRenamed(names)
 

@@ -13,12 +13,11 @@ from farelane.functions.moments import StagedMoments, total
 from farelane.operators.binning import Bins
 from farelane.operators.columns import prefixed
 from farelane.operators.grouping import pivot, subtotals, with_share
-from farelane.operators.joins import attach_summary, look_up
+from farelane.operators.joins import look_up
 from farelane.operators.quantiles import exact_quantiles
 from farelane.operators.sampling import sample
 from farelane.sources.schemas import SERVICES
 from farelane.sources.tables import clean_table
-from farelane.workspace import materialize
 
 FACETS = ("rider_student", "rider_gender")
 LETTER_VALUES = {
@@ -118,14 +117,13 @@ def distance_letter_values(spark: SparkSession, data_dir: str) -> DataFrame:
     by = ["rider_student"]
     distance = StagedMoments("distance")
     grouped = look_up(measured, {"rider_id": riders}).groupBy(*by, "distance")
-    counts = materialize(grouped.agg(F.count("*").alias("rides"), *distance.partial()))
-    means = counts.groupBy(*by).agg(
+    counts = grouped.agg(F.count("*").alias("rides"), *distance.partial())
+    means = [
         total("rides"),
         distance.mean("distance").alias("mean_distance"),
         distance.standard_error("distance").alias("std_error"),
-    )
-    quantiles = exact_quantiles(counts, "distance", "rides", by, LETTER_VALUES)
-    return attach_summary(means, quantiles, by)
+    ]
+    return exact_quantiles(counts, "distance", "rides", by, LETTER_VALUES, also=means)
 
 
 def sample_ride_scatter(

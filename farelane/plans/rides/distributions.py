@@ -44,7 +44,7 @@ def approximate_distance_quantiles(
     probabilities: Sequence[float] = (0, 0.05, 0.25, 0.5, 0.75, 0.95, 1),
     errors: Sequence[float] = (0.00001, 0.1),
 ) -> DataFrame:
-    """Estimate quantiles of distance in one pass, at a tight and at a loose error."""
+    """Estimate quantiles of distance without sorting the rides, at a tight and a loose error."""
     rides = raw_table(spark, data_dir, "rides")
     estimates = approximate_quantiles(rides, "distance", probabilities, errors)
     return estimates.withColumnRenamed("count", "rides")

@@ -20,16 +20,17 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def longest_ride_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the tracker points of the longest ride; ``step`` gives the order to draw them in."""
-    longest = (
-        raw_table(spark, data_dir, "rides")
-        .where("distance IS NOT NULL")
-        .select(F.col("id").alias("ride_id"), F.col("distance").alias("ride_distance"))
-        .orderBy(F.desc("ride_distance"), "ride_id")
-        .limit(1)
+    """Fetch the tracker points of the longest ride; ``step`` gives the order to draw them in.
+
+    The ride is looked up first. As a constant, its id lets the scan of the routes skip row groups.
+    """
+    measured = raw_table(spark, data_dir, "rides").where("distance IS NOT NULL")
+    longest = measured.select("id", "distance").orderBy(F.desc("distance"), "id").first()
+    ride_id, distance = longest or (None, None)
+    route = _points(spark, data_dir).where(F.col("ride_id") == ride_id)
+    return route.select(
+        "ride_id", F.lit(distance).cast("int").alias("ride_distance"), "step", "lat", "lon"
     )
-    route = _points(spark, data_dir).join(F.broadcast(longest), "ride_id")
-    return route.select("ride_id", "ride_distance", "step", "lat", "lon")
 
 
 def route_progress(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ Schema = StructType | str
 ROWS_PER_FILE = 2_000_000
 
 _SUCCESS_MARKER = "_SUCCESS"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ class FileForm:
 
         With ``rows_per_file`` 0 there is one file per filled partition, however large.
         """
-        writer = frame.write.option("maxRecordsPerFile", rows_per_file)
+        writer = frame.write.option("maxRecordsPerFile", rows_per_file).option(_MARK_SUCCESS, True)
         writer.save(folder, self.name, mode, **self.options)
 
 

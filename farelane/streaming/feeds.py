@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from farelane.operators.sizing import tasks_for
-from farelane.sources.files import FileForm, is_complete
+from farelane.sources.files import ROWS_PER_FILE, FileForm, is_complete
 from farelane.sources.tables import raw_table
 from farelane.workspace import fresh_name, job_folder, subfolder
 
 REPLAY_BATCHES = 3
 
-_INPUT_BYTES_PER_STATE_PARTITION = 4 << 20
+_REPLAYED_BYTES_PER_TASK = 1 << 20
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": (
@@ -93,15 +93,11 @@ def replay_root(spark: SparkSession, job: str, data_dir: str) -> str:
 
 def replay(spark: SparkSession, data_dir: str, name: str, root: str, form: FileForm) -> Feed:
     """Deliver a whole table to a feed, as files for several batches. A restart finds them there."""
-    table, inbox = raw_table(spark, data_dir, name), Feed(root, form).inbox
-    if not is_complete(spark, inbox):
-        # Every task cuts its rows into a file per batch, so each batch is as wide as the table.
-        files = REPLAY_BATCHES * tasks_for(table, _INPUT_BYTES_PER_STATE_PARTITION)
-        form.write(table, inbox, "overwrite", rows_per_file=math.ceil(table.count() / files))
-    delivered = len(form.read(spark, inbox, table.schema).inputFiles())
-    return Feed(
-        root,
-        form,
-        files_per_batch=max(math.ceil(delivered / REPLAY_BATCHES), 1),
-        state_partitions=tasks_for(table, _INPUT_BYTES_PER_STATE_PARTITION),
-    )
+    table = raw_table(spark, data_dir, name)
+    tasks = tasks_for(table, _REPLAYED_BYTES_PER_TASK)
+    feed = Feed(root, form, state_partitions=tasks)
+    if not is_complete(spark, feed.inbox):
+        rows_per_file = min(math.ceil(table.count() / (REPLAY_BATCHES * tasks)), ROWS_PER_FILE)
+        form.write(table, feed.inbox, "overwrite", rows_per_file)
+    files = len(form.read(spark, feed.inbox, table.schema).inputFiles())
+    return replace(feed, files_per_batch=max(math.ceil(files / REPLAY_BATCHES), 1))

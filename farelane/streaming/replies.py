@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.ml.isotonic import IsotonicCurve
+from farelane.operators.repeating import drop_nearby_repeats
 from farelane.plans.durations.scoring import answer, duration_model
 from farelane.sources.files import PARQUET
 from farelane.sources.schemas import RAW_SCHEMAS
@@ -18,7 +19,8 @@ def update_replies(spark: SparkSession, feed: Feed, curve: IsotonicCurve) -> Dat
     per request, on disk.
     """
     answers = answer(feed.read(spark, RAW_SCHEMAS["score_requests"]), curve)
-    return feed.append(spark, answers.dropDuplicates(["request_id"]))
+    replies = drop_nearby_repeats(answers, "request_id").dropDuplicates(["request_id"])
+    return feed.append(spark, replies)
 
 
 def stream_duration_replies(

@@ -31,6 +31,9 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(root / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # On small tables the time goes into compiling code, so that is done cheaply and once.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("FATAL")

@@ -116,7 +116,10 @@ def test_scores_are_written_and_summarised(spark, sample_dir, tmp_path, reports)
     (summary,) = reports()["predicted_durations"]
     names = ["count", "mean", "deviation", "minimum", "q1", "median", "q3", "maximum"]
     described = scored.toPandas().predicted_duration.describe()
-    assert [summary[name] for name in names] == pytest.approx(list(described), rel=0.01)
+    assert [summary[name] for name in names] == pytest.approx(list(described))
+    rides = query(sample_dir, COMPLETED_RIDES)
+    predicted = rides.distance.map(brute_force.isotonic(rides))
+    assert summary["rmse"] == pytest.approx(brute_force.rmse(predicted, rides.duration))
 
 
 def test_a_saved_model_is_used_without_fitting(spark, tmp_path):

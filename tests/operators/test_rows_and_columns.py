@@ -72,6 +72,11 @@ def test_null_can_be_a_stratum(spark):
     assert_rows(taken.select("id"), zip([0, 3, 6]))
 
 
+def test_each_task_lets_one_copy_of_a_key_through(spark):
+    table = spark.range(300, numPartitions=3).selectExpr("id % 2 AS key")
+    assert_rows(repeating.drop_nearby_repeats(table, "key"), zip([0, 1] * 3))
+
+
 def test_a_large_count_is_unfolded_in_slices(spark, monkeypatch):
     monkeypatch.setattr(repeating, "COPIES_PER_SLICE", 4)
     counts = {"none": 0, "one": 1, "full": 8, "more": 9}

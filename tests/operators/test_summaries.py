@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from farelane.operators import grouping, profiling
 from farelane.operators.binning import Bins
-from farelane.operators.quantiles import box_plot, exact_quantiles
+from farelane.operators.quantiles import box_plot, exact_quantiles, summarize
 from farelane.sources.literal import from_rows
 from tests.support.compare import assert_rows
 
@@ -69,12 +69,11 @@ def test_values_on_an_edge_go_to_the_upper_bin(spark, values, bins):
     assert_rows(table.select("value", scale.index(F.col("value"))), zip(values, bins))
 
 
-def test_numeric_summary_equals_that_of_spark(spark):
-    table = spark.range(101).selectExpr("id", "nullif(id % 7, 0) / 3 AS third", "'x' AS text")
-    own = table.summary().toPandas()
-    for name, *figures in profiling.numeric_summary(table).collect():
-        assert figures == pytest.approx(list(own.pop(name).astype(float)))
-    assert list(own) == ["summary", "text"]
+def test_summary_equals_that_of_pandas_also_far_from_zero(spark, as_if_large):
+    table = spark.range(102).selectExpr("id + 1e12 AS far", "nullif(id % 7, 0) / 3 AS few", "'x'")
+    summary = summarize(profiling.numeric_value_counts(table), "value", "rows", ["column_name"])
+    described = table.toPandas().describe()
+    assert_rows(summary, [(name, int(n), *rest) for name, (n, *rest) in described.items()])
 
 
 def test_statistics_without_spread_are_null_and_not_nan(spark):

@@ -140,7 +140,7 @@ def _place(draw: random.Random, prefix: str) -> dict:
 
 
 def _person(draw: random.Random, person_id: str) -> dict:
-    birthdays = ["1901-01-01", "1990-07-01", "1990-07-02", "2000-02-29", "2030-12-31", None]
+    birthdays = ["0001-01-01", "1990-07-01", "1990-07-02", "2000-02-29", "9999-12-31", None]
     birthday = draw.choice(birthdays)
     return _place(draw, "home") | {
         "id": person_id,
