@@ -40,10 +40,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     LOGGER.setLevel(logging.INFO)
-    result = options.action(build_session(), options)
+    result = options.action(build_session(settings=dict(options.conf)), options)
     if options.save:
-        mode = "overwrite" if options.overwrite else "error"
-        NAMED_FORMS[options.save_as].write(result, options.save, mode)
+        NAMED_FORMS[options.save_as].write(result, options.save)
     else:
         result.show(options.rows, truncate=40)
 
@@ -89,10 +88,15 @@ def _problem_with(options: argparse.Namespace) -> str | None:
     return None
 
 
-def _parameter(text: str) -> tuple[str, object]:
+def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
         raise argparse.ArgumentTypeError(f"{text} is not of the form NAME=VALUE")
+    return name, value
+
+
+def _parameter(text: str) -> tuple[str, object]:
+    name, value = _assignment(text)
     try:
         return name, json.loads(value)
     except json.JSONDecodeError:
@@ -100,18 +104,20 @@ def _parameter(text: str) -> tuple[str, object]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    result.add_argument("--save", metavar="FOLDER", help="write the whole result there instead")
-    result.add_argument("--save-as", choices=NAMED_FORMS, default="parquet")
-    result.add_argument("--overwrite", action="store_true", help="replace an earlier saved result")
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
+    common.add_argument("--save", metavar="FOLDER", help="write all of it to a new folder instead")
+    common.add_argument("--save-as", choices=NAMED_FORMS, default="parquet")
+    common.add_argument(
+        "--conf", action="append", type=_assignment, default=[], help="a Spark setting, KEY=VALUE"
+    )
 
     parser = argparse.ArgumentParser(prog="farelane", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name the jobs and what they do")
 
     def command(name: str, action, summary: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=[result], help=summary, description=summary)
+        added = commands.add_parser(name, parents=[common], help=summary, description=summary)
         added.set_defaults(action=action)
         return added
 

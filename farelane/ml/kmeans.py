@@ -37,7 +37,8 @@ def find_centres(frame: DataFrame, columns: Sequence[str], k: int, seed: int) ->
     points = _as_doubles(frame, columns)
     centres = _some_different(points, k + 1)
     if len(centres) > k:
-        estimator = KMeans(k=k, seed=seed, tol=SETTLED_MOVE, maxIter=MAX_ITERATIONS)
+        # Cached in blocks, the points take a fraction of the memory that single vectors do.
+        estimator = KMeans(k=k, seed=seed, tol=SETTLED_MOVE, maxIter=MAX_ITERATIONS, solver="block")
         model = estimator.fit(points.select(array_to_vector(F.array(*columns)).alias("features")))
         centres = [tuple(centre.tolist()) for centre in model.clusterCenters()]
     return centres + centres[-1:] * (k - len(centres))

@@ -15,7 +15,7 @@ from farelane.operators.columns import select_once
 
 COUNTS = "word_counts"
 
-ITERATIONS = 30
+ITERATIONS = 20
 FEWEST_TEXTS_PER_ITERATION = 1_000
 
 

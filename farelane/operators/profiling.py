@@ -12,6 +12,7 @@ from pyspark.sql.types import NumericType
 
 from farelane.functions.moments import correlation, varies
 from farelane.operators.columns import names_of_type, with_null_row
+from farelane.operators.joins import attach_summary
 from farelane.operators.missing import is_filled
 
 
@@ -57,25 +58,36 @@ def filled_counts(frame: DataFrame) -> DataFrame:
 
 
 def describe_measures(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Counts, totals, extremes and the first four moments of numeric columns; undefined is null."""
-    described = _cells(frame, measures).groupBy("place")
+    """Counts, totals, extremes and the first four moments of numeric columns; undefined is null.
+
+    The distinct counts need a count per value anyway, and all other figures follow from that.
+    """
+    value = F.col("value")
+    weight = F.when(value.isNotNull(), F.col("rows"))
+    size, total = F.sum(weight), F.sum(value * weight)
+    counts = _value_counts(frame, measures).withColumnRenamed("column_name", "measure")
+    means = counts.groupBy("measure").agg((total / size).alias("_mean"))
+    second, third, fourth = (
+        F.sum((value - F.col("_mean")) ** power * weight) / size for power in (2, 3, 4)
+    )
+    sample_variance = F.try_divide(second * size, size - 1)
+    described = attach_summary(counts, means, ["measure"]).groupBy("measure")
     return described.agg(
-        _name_at_place(measures).alias("measure"),
-        F.count("_real").alias("row_count"),
-        F.count("value").alias("value_count"),
-        F.count_distinct("value").alias("distinct_count"),
-        F.sum("value").alias("total"),
-        F.sum_distinct("value").alias("distinct_total"),
-        F.min("value").alias("minimum"),
-        F.max("value").alias("maximum"),
-        F.avg("value").alias("mean"),
-        F.var_samp("value").alias("variance_sample"),
-        F.var_pop("value").alias("variance_population"),
-        F.stddev_samp("value").alias("stddev_sample"),
-        F.stddev_pop("value").alias("stddev_population"),
-        F.when(varies("value"), F.skewness("value")).alias("skewness"),
-        F.when(varies("value"), F.kurtosis("value")).alias("kurtosis"),
-    ).drop("place")
+        F.sum("rows").alias("row_count"),
+        F.zeroifnull(size).alias("value_count"),
+        F.count(value).alias("distinct_count"),
+        total.alias("total"),
+        F.sum(value).alias("distinct_total"),
+        F.min(value).alias("minimum"),
+        F.max(value).alias("maximum"),
+        F.max("_mean").alias("mean"),
+        sample_variance.alias("variance_sample"),
+        second.alias("variance_population"),
+        F.sqrt(sample_variance).alias("stddev_sample"),
+        F.sqrt(second).alias("stddev_population"),
+        F.when(varies("value"), third / second**1.5).alias("skewness"),
+        F.when(varies("value"), fourth / second**2 - 3).alias("kurtosis"),
+    )
 
 
 def numeric_value_counts(frame: DataFrame) -> DataFrame:

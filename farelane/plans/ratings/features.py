@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.measures import is_high_rating
-from farelane.functions.moments import StagedMoments
+from farelane.functions.moments import StagedMoments, total
 from farelane.ml.cases import WEIGHT, counted, in_fixed_layout
 from farelane.ml.encoding import Categories, Formula, slot_names
 from farelane.operators.grouping import as_categories
@@ -160,20 +160,24 @@ def rating_formula_features(
 def rating_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen candidate features by how the rating varies over their values.
 
-    The rides are grouped once by all features together, and each feature's table is added up from
-    those groups.
+    The rides are summed per driver before they meet the drivers, then by all features together,
+    and each feature's table is added up from those few groups.
     """
+    of_ride = ["reviewed", "service"]
     of_driver = [*VEHICLE_FEATURES, "vehicle_noir", "vehicle_elite"]
-    features = ["reviewed", "service", *of_driver]
-    drivers = driver_columns(spark, data_dir, of_driver)
-    rides = look_up(rated_rides(spark, data_dir), {"driver_id": drivers})
+    features = of_ride + of_driver
     stars = StagedMoments("star_rating")
+    per_driver = (
+        with_reviewed(rated_rides(spark, data_dir), clean_table(spark, data_dir, "ride_reviews"))
+        .groupBy("driver_id", *of_ride)
+        .agg(F.count_if(is_high_rating(F.col("star_rating"))).alias("high"), *stars.partial())
+    )
+    sums = per_driver.drop("driver_id", *of_ride).columns
     cells = (
-        with_reviewed(rides, clean_table(spark, data_dir, "ride_reviews"))
+        per_driver.join(driver_columns(spark, data_dir, of_driver), "driver_id", "left")
         .groupBy(features)
-        .agg(F.count_if(is_high_rating(F.col("star_rating"))).alias("high"), *stars.partial())
+        .agg(*map(total, sums))
     )
-    sums = cells.drop(*features).columns
     values = as_categories(cells, features, sums, "feature", "feature_value")
     return values.groupBy("feature", "feature_value").agg(
         stars.count().alias("rides"),

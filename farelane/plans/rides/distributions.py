@@ -32,8 +32,10 @@ def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def distance_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact box plot numbers of distance, per service and over all services."""
     rides = clean_table(spark, data_dir, "rides").where("distance IS NOT NULL")
-    counts = rides.groupingSets([["service", "distance"], ["distance"]], "service", "distance").agg(
-        (F.grouping("service") == 1).alias("is_total"), F.count("*").alias("rides")
+    keys = ["service", "distance"]
+    per_service = rides.groupBy(keys).agg(F.count("*").alias("rides"))
+    counts = per_service.groupingSets([keys, ["distance"]], *keys).agg(
+        (F.grouping("service") == 1).alias("is_total"), total("rides")
     )
     return box_plot(counts, "distance", "rides", by=["is_total", "service"])
 

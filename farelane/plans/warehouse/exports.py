@@ -71,7 +71,8 @@ def sort_rides(
     orders = sort_orders(order)
     in_order = rides.repartitionByRange(files, *orders).sortWithinPartitions(orders)
     folder = subfolder(output or job_folder(spark, "sort_rides", data_dir), "sorted_rides")
-    CSV.write(in_order, folder, "overwrite", rows_per_file=0)
+    one_file_per_task = CSV.with_options(maxRecordsPerFile=0)
+    one_file_per_task.write(in_order, folder, "overwrite")
     placed = with_position(rides.select("ride_id", "driver_id", "date_time"), order)
     return placed.select("ride_id", "position", "driver_id", "date_time")
 

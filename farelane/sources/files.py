@@ -12,7 +12,7 @@ from farelane.workspace import subfolder
 
 Schema = StructType | str
 
-# A text file whose fields may hold line breaks is read by one task, so files are kept small.
+# A file whose fields may hold line breaks is read by one task, so such files are kept small.
 ROWS_PER_FILE = 2_000_000
 
 _SUCCESS_MARKER = "_SUCCESS"
@@ -41,15 +41,9 @@ class FileForm:
         reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         return reader.load(folder, self.name, schema, **self.options)
 
-    def write(
-        self, frame: DataFrame, folder: str, mode: str = "error", rows_per_file: int = ROWS_PER_FILE
-    ) -> None:
-        """Write a folder, by default refusing one that exists.
-
-        With ``rows_per_file`` 0 there is one file per filled partition, however large.
-        """
-        writer = frame.write.option("maxRecordsPerFile", rows_per_file).option(_MARK_SUCCESS, True)
-        writer.save(folder, self.name, mode, **self.options)
+    def write(self, frame: DataFrame, folder: str, mode: str = "error") -> None:
+        """Write a folder, by default refusing one that exists."""
+        frame.write.option(_MARK_SUCCESS, True).save(folder, self.name, mode, **self.options)
 
 
 PARQUET = FileForm("parquet")
@@ -69,6 +63,7 @@ CSV_WITH_HEADER = FileForm(
         "multiLine": True,
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
+        "maxRecordsPerFile": ROWS_PER_FILE,
     },
 )
 CSV = CSV_WITH_HEADER.with_options(header=False)

@@ -98,6 +98,6 @@ def replay(spark: SparkSession, data_dir: str, name: str, root: str, form: FileF
     feed = Feed(root, form, state_partitions=tasks)
     if not is_complete(spark, feed.inbox):
         rows_per_file = min(math.ceil(table.count() / (REPLAY_BATCHES * tasks)), ROWS_PER_FILE)
-        form.write(table, feed.inbox, "overwrite", rows_per_file)
+        form.with_options(maxRecordsPerFile=rows_per_file).write(table, feed.inbox, "overwrite")
     files = len(form.read(spark, feed.inbox, table.schema).inputFiles())
     return replace(feed, files_per_batch=max(math.ceil(files / REPLAY_BATCHES), 1))
