@@ -7,7 +7,9 @@ from farelane.jobs import stated_sql
 from farelane.plans import music
 from farelane.sources.literal import from_rows
 from tests.support import brute_force
+from tests.support.awkward import log_line
 from tests.support.compare import assert_rows, assert_share, query
+from tests.support.tables import write_tables
 
 
 def plays(data_dir):
@@ -64,6 +66,13 @@ def test_a_subset_is_served_from_the_saved_model(spark, awkward_dir, empty_dir,
     assert_rows(listeners.select("artist_id", "rank"), [(7, 1), (7, 2)])
 
 
+def test_those_with_only_counts_of_zero_are_served_and_offered(spark, tmp_path):
+    log = [{"line": log_line(*play)} for play in [(1, 10, 4), (1, 20, 0), (2, 10, 0)]]
+    best = music.recommend_artists(spark, write_tables(tmp_path, access_logs=log))
+    liked = best.selectExpr("user_id", "artist_id", "score > 0")
+    assert_rows(liked, [(1, 10, True), (1, 20, False), (2, 10, False), (2, 20, False)])
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "skewed_dir"])
 def test_every_play_is_scored_if_the_model_knows_both_sides(spark, tables, request, reports):
     data_dir = request.getfixturevalue(tables)

@@ -5,13 +5,14 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.feature import OneHotEncoder
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from farelane.ml import encoding
 from farelane.ml.cases import WEIGHT, counted
-from farelane.ml.forest import MAX_BUNDLES, bundled
+from farelane.ml.forest import MAX_BUNDLES, ForestShape, bundled, search_shape
 from farelane.ml.least_squares import PowerSums, two_sided_p_value
 from farelane.ml.linear import Penalty, search_penalty, with_vectors
 from farelane.ml.metrics import threshold_curves
@@ -67,6 +68,14 @@ def test_bundles_keep_the_weight_of_every_case(spark):
     assert max(size for _, size in bundles.count().collect()) == MAX_BUNDLES
 
 
+def test_a_forest_grows_on_a_single_case(spark):
+    case = from_rows(spark, [(2, 4, 0, 50)], "color int, label int, fold int, weight bigint")
+    case = OneHotEncoder(inputCol="color", outputCol="features").fit(case).transform(case)
+    found = search_shape(case, "label", [ForestShape(5, 10, 1.0)], [1], seed=1)
+    assert found.scores == [None]
+    assert found.model.transform(case).first().prediction == 4
+
+
 def test_curve_areas_equal_the_unbinned_ones_of_mllib(spark, as_if_large):
     scored = spark.range(900).selectExpr(
         "double(pmod(hash(id), 200)) AS score", "int(score > pmod(hash(-id), 300)) AS label"
