@@ -5,24 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 
 
 def json_object(text: Column, fields: str) -> Column:
     """A struct with ``fields`` (such as ``"id: bigint"``), or null unless the text is one object.
 
-    ``from_json`` alone overlooks whatever follows the first value and keeps the fields that came
-    before a cut. So the text is put in a list ahead of an end mark, which the parser reaches as the
-    second element only if the text is whole.
+    ``from_json`` alone overlooks whatever follows the first value, and keeps what it can of a
+    broken one. So the text is put in a list ahead of an end mark, which the parser must reach as
+    the second element and without an error. A field of the wrong type is such an error.
     """
 
-    def first_if_whole(values: Column) -> Column:
-        return F.when((F.size(values) == 2) & F.get(values, 1)["_end"], F.get(values, 0))
+    def if_whole(parsed: Column) -> Column:
+        items = parsed["items"]
+        is_whole = parsed["broken"].isNull() & (F.size(items) == 2) & F.get(items, 1)["_end"]
+        return F.when(is_whole, F.get(items, 0))
 
-    listed = F.concat(F.lit("["), text, F.lit(',{"_end":true}]'))
-    parsed = F.from_json(listed, f"array<struct<_end: boolean, {fields}>>", _STANDARD_JSON)
-    # As the argument of a function the list is parsed only once, however often it is used.
-    return F.get(F.transform(F.array(parsed), first_if_whole), 0)
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":true}]}'))
+    schema = f"items array<struct<_end: boolean, {fields}>>, broken string"
+    # As the argument of a function the text is parsed only once, however often it is used.
+    return F.get(F.transform(F.array(F.from_json(wrapped, schema, _OPTIONS)), if_whole), 0)
 
 
 def json_number(value: Column) -> Column:

@@ -81,6 +81,7 @@ def inferred_columns(spark: SparkSession, folder: str) -> DataFrame:
     typed = CSV_WITH_HEADER.with_options(inferSchema=True).read(spark, folder)
 
     def confirmed(name: str, kind: str) -> Column:
+        kind = "double" if kind.startswith("decimal") else kind
         if kind not in _SHAPES:
             return F.lit(kind)
         return F.when(F.bool_and(F.col(name).rlike(_SHAPES[kind])), kind).otherwise("string")

@@ -59,6 +59,7 @@ CSV_WITH_HEADER = FileForm(
     {
         "header": True,
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "multiLine": True,
         "ignoreLeadingWhiteSpace": False,

@@ -12,11 +12,13 @@ def test_the_narrowest_type_that_fits_all_fields_is_inferred(spark, tmp_path):
         ("int", "", "+1"),
         ("bigint", "1", "2147483648"),
         ("double", "1", "2.50"),
+        ("double", "1", "5."),
         ("date", "2016-02-29", None),
         ("timestamp", "2017-01-01 10:00", "2017-01-01 10:00:30"),
         ("string", "2017-01-01 10:00", "2017-02-30 10:00"),
         ("string", "2017-01-01 10:00", "2017-03"),
         ("string", "1", "1d"),
+        ("string", "1", "1,000"),
         ("string", "1", "2016-02-29"),
         ("string", None, ""),
     ]

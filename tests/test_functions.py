@@ -2,6 +2,7 @@
 
 import datetime
 import decimal
+import json
 import math
 import re
 
@@ -15,6 +16,7 @@ from farelane.functions import measures, parsing
 from farelane.functions.custom import numeric_rule, row_rule
 from farelane.functions.moments import StagedMoments
 from farelane.plans.music.logs import listening_events
+from farelane.plans.music.posts import flat_posts
 from farelane.sources.literal import from_rows
 from tests.support.awkward import BAD_TIMES
 from tests.support.compare import assert_rows, rows_of
@@ -87,6 +89,22 @@ def test_log_fields_are_those_of_a_greedy_pattern(spark, noises):
     assert_rows(listening_events(from_rows(spark, zip(lines), "line string")), map(fields, lines))
 
 
+def test_a_damaged_post_is_valid_only_if_it_is_still_json(spark):
+    def is_object(line):
+        try:
+            return isinstance(json.loads(line), dict)
+        except ValueError:
+            return False
+
+    # A made-up post, cut at every place, and with a character removed or inserted there.
+    post = '{"id":12,"x":[1.5,"a\\n",{"y":null}],"entities":{"urls":[{"url":"u"}]},"user":{}}'
+    halves = [(post[:at], post[at:]) for at in range(len(post) + 1)]
+    lines = [head + end for head, tail in halves for end in ("", tail[1:])]
+    lines += [head + extra + tail for head, tail in halves for extra in '",}]{[:0\\ \x01']
+    flat = flat_posts(from_rows(spark, zip(lines), "line string"))
+    assert [row.is_valid for row in flat.collect()] == list(map(is_object, lines))
+
+
 def test_staged_moments_lose_no_digits_near_the_largest_integer(spark):
     table = spark.range(30).selectExpr("id % 7 AS part", "int(2147483647 - id % 3) AS x")
     moments = StagedMoments("x")

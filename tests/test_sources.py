@@ -1,6 +1,7 @@
 """Files, the catalog and relational databases give back what was put in."""
 
 import datetime
+import itertools
 from decimal import Decimal
 
 import pandas as pd
@@ -30,6 +31,14 @@ def test_free_text_survives_every_form(texts, tmp_path, name):
         form.write(texts, folder)
 
 
+@pytest.mark.parametrize("form", [files.CSV_WITH_HEADER, files.TSV], ids=["csv", "tsv"])
+def test_every_short_run_of_special_characters_survives(spark, tmp_path, form):
+    special = ["", *'"\\,\t\n\r\0 #a']
+    runs = sorted({"".join(run) for run in itertools.product(special, repeat=4)} - {""})
+    table = from_rows(spark, zip(runs, reversed(runs)), "opening string, closing string")
+    assert_rows(files.store(table, str(tmp_path / "table"), form), table)
+
+
 def test_raw_fields_bind_by_position_and_junk_becomes_null(spark, tmp_path):
     (tmp_path / "a.tsv").write_text("other\theader\tnames\n007\t41000\t30.5\n")
     (tmp_path / "b.tsv").write_text("other\theader\tnames\n008\tn/a\t\n009\t5\n")
