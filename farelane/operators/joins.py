@@ -8,6 +8,7 @@ the work is divided, never what the result is.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ DEFAULT_HOT_ROWS = 20_000
 MAX_HOT_KEYS = 1_000
 
 _HITS_PER_HOT_KEY = 40
+# Salts are hashed to tasks, so several per task are needed for an even load.
+_SALTS_PER_TASK = 4
 _SALT = "_salt"
 
 
@@ -39,15 +42,16 @@ class HotKeys:
         known = [value for value in self.values if value is not None]
         return F.col(self.key).isNotNull() & F.col(self.key).isin(known)
 
-    def scatter(self, frame: DataFrame) -> DataFrame:
+    def scatter(self, frame: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
         """Salt the side that holds the hot rows.
 
-        The salt comes from the row's partition. Unlike a hash of the row it separates exact
-        copies, and unlike a random number it is the same when a task is retried.
+        The salt is a hash of the columns ``spread_by`` plus the row's partition, which separates
+        even exact copies. Unlike a random number it is the same when a task is retried.
         """
         is_hot = self.matched() | F.col(self.key).isNull()
-        salt = F.when(is_hot, F.spark_partition_id() % self.salts).otherwise(0)
-        return frame.withColumn(_SALT, salt)
+        mixed = F.hash(self.key, *spread_by).cast("bigint") + F.spark_partition_id()
+        salt = F.pmod(mixed, self.salts).cast("int")
+        return frame.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
 
     def repeat(self, frame: DataFrame) -> DataFrame:
         """Give the side with unique keys one copy of each hot key's row per salt."""
@@ -68,7 +72,8 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> dict[str, HotKeys]:
     for key in keys:
         counts = sample.groupBy(key).count().where(F.col("count") >= hits)
         if hottest := counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS):
-            salts = min(hottest[0]["count"] // hits + 1, 4 * shuffle_width(frame))
+            tasks = min(math.ceil(hottest[0]["count"] / hits), shuffle_width(frame))
+            salts = tasks * _SALTS_PER_TASK
             found[key] = HotKeys(key, tuple(row[key] for row in hottest), salts)
     return found
 
@@ -80,10 +85,13 @@ def _joined_names(left: DataFrame, right: DataFrame, key: str) -> list[str]:
     return left.columns + added
 
 
-def look_up(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def look_up(
+    facts: DataFrame, dimensions: Mapping[str, DataFrame], spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Append to every fact the columns of its row in each dimension, null where it has none.
 
-    ``dimensions`` maps the name of a key column to the table in which that key is unique.
+    ``dimensions`` maps the name of a key column to the table in which that key is unique. A hot key
+    is spread more evenly if ``spread_by`` names columns that vary among its facts.
     """
     shuffled = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
     hot_keys = find_hot_keys(facts, shuffled)
@@ -91,14 +99,17 @@ def look_up(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     for key, dimension in dimensions.items():
         names = _joined_names(result, dimension, key)
         if hot := hot_keys.get(key):
-            result = hot.scatter(result).join(hot.repeat(dimension), [key, _SALT], "left")
+            salted = hot.scatter(result, spread_by)
+            result = salted.join(hot.repeat(dimension), [key, _SALT], "left")
         else:
             result = result.join(dimension, key, "left")
         result = result.select(names)
     return result
 
 
-def attach_details(facts: DataFrame, details: DataFrame, key: str) -> DataFrame:
+def attach_details(
+    facts: DataFrame, details: DataFrame, key: str, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """One row per fact and matching detail, or with nulls for a fact that has none.
 
     ``key`` is unique among the facts. Adaptive execution can't help here: it never splits the
@@ -109,7 +120,7 @@ def attach_details(facts: DataFrame, details: DataFrame, key: str) -> DataFrame:
     hot = None if fits_broadcast(details) else find_hot_keys(details, [key]).get(key)
     if hot is None:
         return facts.join(details, key, "left").select(names)
-    salted = hot.scatter(details).withColumn("_found", F.lit(True))
+    salted = hot.scatter(details, spread_by).withColumn("_found", F.lit(True))
     joined = hot.repeat(facts).join(salted, [key, _SALT], "left")
     # A hot key is known to have details, so a copy of its fact that met none is surplus.
     return joined.where(F.col("_found").isNotNull() | ~hot.matched()).select(names)

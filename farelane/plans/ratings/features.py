@@ -79,7 +79,8 @@ class ModellingTable:
         colors = Categories.of(rides_per_driver, "vehicle_color", WEIGHT)
         report("vehicle_colors", in_index_order=colors.labels)
 
-        usable = look_up(rides, {"driver_id": drivers}).dropna(subset=of_driver)
+        rides = look_up(rides, {"driver_id": drivers}, spread_by=["ride_id"])
+        usable = rides.dropna(subset=of_driver)
         table = with_reviewed(usable, clean_table(spark, data_dir, "ride_reviews")).select(
             "ride_id",
             F.col("star_rating").cast("double"),
@@ -143,7 +144,8 @@ def rating_formula_features(
     parsed = Formula(formula)
     rides = clean_table(spark, data_dir, "rides").withColumnRenamed("id", "ride_id")
     if of_driver := parsed.terms_among(clean_table(spark, data_dir, "drivers").columns):
-        rides = look_up(rides, {"driver_id": driver_columns(spark, data_dir, of_driver)})
+        drivers = driver_columns(spark, data_dir, of_driver)
+        rides = look_up(rides, {"driver_id": drivers}, spread_by=["ride_id"])
     if parsed.terms_among(["reviewed"]):
         rides = with_reviewed(rides, clean_table(spark, data_dir, "ride_reviews"))
     terms = parsed.terms_among(rides.columns)

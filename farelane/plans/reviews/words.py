@@ -25,7 +25,7 @@ def reviewed_rides(spark: SparkSession, data_dir: str) -> DataFrame:
         "star_rating",
     )
     reviews = raw_table(spark, data_dir, "ride_reviews")
-    return look_up(reviews, {"ride_id": rides}).fillna({"ride_found": False})
+    return look_up(reviews, {"ride_id": rides}, spread_by=["review"]).fillna({"ride_found": False})
 
 
 def _with_words(spark: SparkSession, data_dir: str) -> DataFrame:

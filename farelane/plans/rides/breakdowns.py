@@ -113,11 +113,10 @@ def service_mix_by_rider_group(spark: SparkSession, data_dir: str) -> DataFrame:
 def distance_letter_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare students' and others' distances: mean, standard error and quantiles far out."""
     rides, riders = _rides_and_riders(spark, data_dir)
-    measured = rides.where("distance IS NOT NULL").select("rider_id", "distance")
+    measured = look_up(rides.where("distance IS NOT NULL"), {"rider_id": riders}, spread_by=["id"])
     by = ["rider_student"]
     distance = StagedMoments("distance")
-    grouped = look_up(measured, {"rider_id": riders}).groupBy(*by, "distance")
-    counts = grouped.agg(F.count("*").alias("rides"), *distance.partial())
+    counts = measured.groupBy(*by, "distance").agg(F.count("*").alias("rides"), *distance.partial())
     means = [
         total("rides"),
         distance.mean("distance").alias("mean_distance"),
@@ -139,4 +138,4 @@ def sample_ride_scatter(
         F.hour("date_time").alias("hour_of_day"),
     )
     complete = points.dropna(subset=["distance", "duration", "hour_of_day"])
-    return look_up(complete, {"rider_id": riders}).drop("rider_id")
+    return look_up(complete, {"rider_id": riders}, spread_by=["ride_id"]).drop("rider_id")

@@ -86,5 +86,5 @@ def export_analysis_extract(
     drivers = raw_table(spark, data_dir, "drivers")
     drivers = drivers.select("id", "birth_date", "start_date", "home_lat", "home_lon")
     taken = sample(rides, ["ride_id"], rate, seed)
-    extract = look_up(taken, {"driver_id": prefixed(drivers, "driver_")})
+    extract = look_up(taken, {"driver_id": prefixed(drivers, "driver_")}, spread_by=["ride_id"])
     return for_desktop(extract.drop("driver_id"))

@@ -28,8 +28,8 @@ def wide_rides(
     rides = rides.withColumnRenamed("id", "ride_id")
     drivers = prefixed(drivers, "driver_", keep=lambda name: name.startswith("vehicle_"))
     riders = prefixed(riders, "rider_")
-    reviewed = attach_details(rides, ride_reviews, "ride_id")
-    joined = look_up(reviewed, {"rider_id": riders, "driver_id": drivers})
+    reviewed = attach_details(rides, ride_reviews, "ride_id", spread_by=["review"])
+    joined = look_up(reviewed, {"rider_id": riders, "driver_id": drivers}, spread_by=["ride_id"])
     names = ["ride_id", "rider_id", *rides.columns, *drivers.columns, *riders.columns, "review"]
     return joined.select(*dict.fromkeys(names))
 
@@ -47,7 +47,7 @@ def with_context(joined: DataFrame, demographics: DataFrame, weather: DataFrame)
         "rider_block_group": prefixed(incomes, "rider_"),
         "obs_date": weather.drop("station_id"),
     }
-    return look_up(joined.withColumns(keys), context).drop(*keys)
+    return look_up(joined.withColumns(keys), context, spread_by=["ride_id"]).drop(*keys)
 
 
 @dataclass(frozen=True)

@@ -46,8 +46,9 @@ def load(warehouse: Warehouse, database: Database) -> DataFrame:
     spark = warehouse.spark
     clean = dict(zip(RAW_LAYOUTS, concurrently(spark, warehouse.clean, RAW_LAYOUTS)))
     joined = {"joined": warehouse.join()}
-    publish(database, {name: clean[name] for name in JOINED_FROM} | joined, warehouse.root)
-    joined["joined_all"] = warehouse.join_all()
+    published = {name: clean[name] for name in JOINED_FROM} | joined
+    last_steps = [warehouse.join_all, lambda: publish(database, published, warehouse.root)]
+    joined["joined_all"], _ = concurrently(spark, lambda step: step(), last_steps)
     catalog = {name: database.read(name) for name in database.tables()}
 
     layers = {"clean": clean, "joined": joined, "catalog": catalog}

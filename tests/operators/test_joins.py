@@ -52,6 +52,13 @@ def test_salt_divides_even_exact_copies(many):
     assert groups.groupBy(groups.columns).count().agg(F.max("count")).first()[0] == ROWS / 3 / 10
 
 
+def test_a_varying_column_divides_a_hot_key_within_one_partition(spark):
+    table = spark.range(ROWS, numPartitions=1).withColumn("key", F.lit(7))
+    hot = joins.find_hot_keys(table, ["key"])["key"]
+    groups = hot.scatter(table, spread_by=["id"]).drop("id")
+    assert groups.groupBy(groups.columns).count().agg(F.max("count")).first()[0] < ROWS / 10
+
+
 def test_clashing_column_names_are_refused(many):
     with pytest.raises(ValueError, match="amount"):
         joins.look_up(many, {"key": many})
