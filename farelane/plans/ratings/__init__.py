@@ -1,11 +1,8 @@
 """Features, classifiers and tuning for the star rating of a ride."""
 
-from farelane.plans.ratings.features import (
-    build_rating_features,
-    rating_by_feature,
-    rating_formula_features,
-)
+from farelane.plans.ratings.features import rating_by_feature, rating_formula_features
 from farelane.plans.ratings.five_stars import classify_high_rating, rating_score_roc
+from farelane.plans.ratings.modelling import build_rating_features
 from farelane.plans.ratings.star_forest import apply_rating_forest, train_rating_forest
 from farelane.plans.ratings.tuning import tune_rating_cross_validation, tune_rating_holdout
 

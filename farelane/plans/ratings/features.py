@@ -1,133 +1,57 @@
-"""What a ride's rating may depend on: candidate features and the modelling table."""
+"""Try out what a ride's rating may depend on."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.measures import is_high_rating
 from farelane.functions.moments import StagedMoments, total
-from farelane.ml.cases import WEIGHT, counted, in_fixed_layout
-from farelane.ml.encoding import Categories, Formula, slot_names
+from farelane.ml.encoding import Formula, slot_names
 from farelane.operators.grouping import as_categories
 from farelane.operators.joins import look_up
+from farelane.plans.ratings.inputs import (
+    VEHICLE_FEATURES,
+    all_rides,
+    driver_columns,
+    rated_rides,
+    with_reviewed,
+)
 from farelane.reporting import report
-from farelane.sources.files import PARQUET, store
 from farelane.sources.tables import clean_table
 from farelane.workspace import job_folder, subfolder
 
-VEHICLE_FEATURES = ("vehicle_year", "vehicle_color")
-
-
-def rated_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The completed rides that have a rating."""
-    rides = clean_table(spark, data_dir, "rides").withColumnRenamed("id", "ride_id")
-    return rides.where("NOT cancelled AND star_rating IS NOT NULL")
-
-
-def driver_columns(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    """Some clean columns of the drivers, by ``driver_id``."""
-    return clean_table(spark, data_dir, "drivers").select(F.col("id").alias("driver_id"), *columns)
-
-
-def with_reviewed(rides: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Add ``reviewed``: whether the ride has a review with a text. No ride is multiplied."""
-    written = reviews.where("review IS NOT NULL").select("ride_id").distinct()
-    marked = rides.join(written.withColumn("reviewed", F.lit(True)), "ride_id", "left")
-    return marked.fillna({"reviewed": False})
-
-
-@dataclass(frozen=True)
-class FeatureLayout:
-    """What the ``features`` of a ride are: some numbers, then a slot per colour but the last."""
-
-    numbers: tuple[str, ...]
-    colors: Categories
-
-    def names(self) -> list[str]:
-        """What each feature stands for."""
-        return [*self.numbers, *self.colors.slot_names()]
-
-    def assemble(self, frame: DataFrame) -> DataFrame:
-        """Add ``color_encoded`` and ``features``, from the numbers and ``color_index``."""
-        encoded = frame.withColumn("color_encoded", self.colors.one_hot(F.col("color_index")))
-        numbers = F.array(*(F.col(name).cast("double") for name in self.numbers))
-        return encoded.withColumn("features", F.concat(numbers, "color_encoded"))
-
-
-@dataclass(frozen=True)
-class ModellingTable:
-    """The stored rows that the rating models learn from."""
-
-    rows: DataFrame
-    layout: FeatureLayout
-
-    @classmethod
-    def build(
-        cls, spark: SparkSession, data_dir: str, root: str, extra_features: Sequence[str] = ()
-    ) -> ModellingTable:
-        """Store labels and features of the rated rides whose vehicle is known, below ``root``."""
-        of_driver = [*VEHICLE_FEATURES, *extra_features]
-        drivers = driver_columns(spark, data_dir, of_driver).dropna()
-        rides = rated_rides(spark, data_dir)
-        rides_per_driver = counted(rides, ["driver_id"]).join(drivers, "driver_id")
-        colors = Categories.of(rides_per_driver, "vehicle_color", WEIGHT)
-        report("vehicle_colors", in_index_order=colors.labels)
-
-        rides = look_up(rides, {"driver_id": drivers}, spread_by=["ride_id"])
-        usable = rides.dropna(subset=of_driver)
-        table = with_reviewed(usable, clean_table(spark, data_dir, "ride_reviews")).select(
-            "ride_id",
-            F.col("star_rating").cast("double"),
-            is_high_rating(F.col("star_rating")).cast("double").alias("high_rating"),
-            F.col("reviewed").cast("int"),
-            *of_driver,
-            colors.index().alias("color_index"),
-        )
-        layout = FeatureLayout(("reviewed", "vehicle_year", *extra_features), colors)
-        return cls(store(layout.assemble(table), subfolder(root, "modelling")), layout)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> ModellingTable:
-        """Read a table that was stored earlier. Its columns and rows tell its layout."""
-        rows = PARQUET.read(spark, folder)
-        inputs = rows.columns[rows.columns.index("reviewed") : rows.columns.index("color_index")]
-        numbers = tuple(name for name in inputs if name != "vehicle_color")
-        return cls(rows, FeatureLayout(numbers, Categories.of(rows, "vehicle_color")))
-
-    def cases(self, *columns: str | Column) -> DataFrame:
-        """The rides counted by their features and ``columns``, such as a label and a split."""
-        cases = counted(self.rows, [*columns, *self.layout.numbers, "color_index"])
-        return in_fixed_layout(self.layout.assemble(cases))
-
 
-def modelling_table(
-    spark: SparkSession, data_dir: str, root: str, table: str | None
-) -> ModellingTable:
-    """Read the modelling table stored in ``table``. Without one, first store one below ``root``."""
-    if table is None:
-        return ModellingTable.build(spark, data_dir, root)
-    return ModellingTable.load(spark, table)
-
-
-def build_rating_features(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    extra_features: Sequence[str] = (),
-) -> DataFrame:
-    """Store the modelling table for ratings: labels, review flag, vehicle year, encoded colour.
+def rating_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen candidate features by how the rating varies over their values.
 
-    The training jobs take its folder, ``output/modelling``, as their ``table``. ``extra_features``
-    names further numeric or boolean driver columns to try, such as ``vehicle_noir``.
+    The rides are summed per driver before they meet the drivers, then by all features together,
+    and each feature's table is added up from those few groups.
     """
-    root = output or job_folder(spark, "build_rating_features", data_dir)
-    return ModellingTable.build(spark, data_dir, root, extra_features).rows
+    of_ride = ["reviewed", "service"]
+    of_driver = [*VEHICLE_FEATURES, "vehicle_noir", "vehicle_elite"]
+    features = of_ride + of_driver
+    stars = StagedMoments("star_rating")
+    per_driver = (
+        with_reviewed(rated_rides(spark, data_dir), data_dir)
+        .groupBy("driver_id", *of_ride)
+        .agg(F.count_if(is_high_rating(F.col("star_rating"))).alias("high"), *stars.partial())
+    )
+    sums = per_driver.drop("driver_id", *of_ride).columns
+    cells = (
+        per_driver.join(driver_columns(spark, data_dir, of_driver), "driver_id", "left")
+        .groupBy(features)
+        .agg(*map(total, sums))
+    )
+    values = as_categories(cells, features, sums, "feature", "feature_value")
+    return values.groupBy("feature", "feature_value").agg(
+        stars.count().alias("rides"),
+        (F.sum("high") / stars.count()).alias("high_share"),
+        stars.mean("star_rating").alias("mean_rating"),
+        stars.standard_error("star_rating").alias("std_error"),
+    )
 
 
 def rating_formula_features(
@@ -142,12 +66,12 @@ def rating_formula_features(
     lack the value of a term are left out; a missing label stays null.
     """
     parsed = Formula(formula)
-    rides = clean_table(spark, data_dir, "rides").withColumnRenamed("id", "ride_id")
+    rides = all_rides(spark, data_dir)
     if of_driver := parsed.terms_among(clean_table(spark, data_dir, "drivers").columns):
         drivers = driver_columns(spark, data_dir, of_driver)
         rides = look_up(rides, {"driver_id": drivers}, spread_by=["ride_id"])
     if parsed.terms_among(["reviewed"]):
-        rides = with_reviewed(rides, clean_table(spark, data_dir, "ride_reviews"))
+        rides = with_reviewed(rides, data_dir)
     terms = parsed.terms_among(rides.columns)
     rides = rides.select("ride_id", parsed.label, *terms).dropna(subset=terms)
 
@@ -157,33 +81,3 @@ def rating_formula_features(
     encoded = PipelineModel.load(folder).transform(rides)
     report("formula_slots", formula=formula, slots=slot_names(encoded))
     return encoded.select("ride_id", "label", vector_to_array("features").alias("features"))
-
-
-def rating_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen candidate features by how the rating varies over their values.
-
-    The rides are summed per driver before they meet the drivers, then by all features together,
-    and each feature's table is added up from those few groups.
-    """
-    of_ride = ["reviewed", "service"]
-    of_driver = [*VEHICLE_FEATURES, "vehicle_noir", "vehicle_elite"]
-    features = of_ride + of_driver
-    stars = StagedMoments("star_rating")
-    per_driver = (
-        with_reviewed(rated_rides(spark, data_dir), clean_table(spark, data_dir, "ride_reviews"))
-        .groupBy("driver_id", *of_ride)
-        .agg(F.count_if(is_high_rating(F.col("star_rating"))).alias("high"), *stars.partial())
-    )
-    sums = per_driver.drop("driver_id", *of_ride).columns
-    cells = (
-        per_driver.join(driver_columns(spark, data_dir, of_driver), "driver_id", "left")
-        .groupBy(features)
-        .agg(*map(total, sums))
-    )
-    values = as_categories(cells, features, sums, "feature", "feature_value")
-    return values.groupBy("feature", "feature_value").agg(
-        stars.count().alias("rides"),
-        (F.sum("high") / stars.count()).alias("high_share"),
-        stars.mean("star_rating").alias("mean_rating"),
-        stars.standard_error("star_rating").alias("std_error"),
-    )

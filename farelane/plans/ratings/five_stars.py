@@ -10,7 +10,8 @@ from farelane.ml.cases import WEIGHT
 from farelane.ml.linear import LogisticModel
 from farelane.ml.metrics import threshold_curves
 from farelane.operators.sampling import TRAIN, part
-from farelane.plans.ratings.features import modelling_table, rated_rides
+from farelane.plans.ratings.inputs import rated_rides
+from farelane.plans.ratings.modelling import modelling_table
 from farelane.plans.ratings.splits import ride_split
 from farelane.reporting import report, report_table
 from farelane.sources.tables import clean_table
@@ -32,12 +33,12 @@ def classify_high_rating(
     report(
         "logistic_model",
         intercept=model.intercept,
-        coefficients=dict(zip(rides.layout.names(), model.coefficients)),
+        coefficients=dict(zip(rides.feature_names(), model.coefficients)),
         losses=model.losses,
     )
     _report_curves(cases.withColumn("probability", model.probability()), root)
 
-    scored = rides.rows.select(
+    scored = rides.with_features(rides.rows).select(
         "ride_id",
         F.col("high_rating").cast("int"),
         ride_split(),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelane.ml.linear import Penalty, search_penalty, with_vectors
 from farelane.ml.metrics import regression_quality
-from farelane.plans.ratings.features import ModellingTable, modelling_table
+from farelane.plans.ratings.modelling import ModellingTable, modelling_table
 from farelane.plans.ratings.splits import (
     HOLDOUT_FOLDS,
     VALIDATION_FOLD,
@@ -81,7 +81,7 @@ def _tune(
             "best_linear_model",
             **penalties[found.best]._asdict(),
             intercept=found.model.intercept,
-            coefficients=dict(zip(table.layout.names(), found.model.coefficients.toArray())),
+            coefficients=dict(zip(table.feature_names(), found.model.coefficients.toArray())),
             test_r2=quality.r2,
         )
     rows = [

@@ -7,8 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelane.sources.files import full_path
 from farelane.workspace import fresh_name, subfolder
 
+# Hive's default is plain text, in which a line break inside a value would start a new row.
+_FORMAT_OPTIONS = {"hive": {"fileFormat": "parquet"}}
+
 
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -29,14 +33,14 @@ class Database:
     name: str
     table_format: str = "parquet"
 
-    def create(self, root: str | None = None) -> None:
-        """Create the database unless it exists, below ``root`` or else in Spark's warehouse.
+    def create(self, root: str) -> None:
+        """Create the database unless it exists, in a new folder of its own below ``root``.
 
-        Below ``root`` it gets a new folder of its own. Files that the catalog no longer knows
-        therefore can't block a table, and dropping the database touches nothing else.
+        Files that the catalog no longer knows therefore can't block a table, and dropping the
+        database touches nothing else.
         """
-        location = f"LOCATION {_text(subfolder(root, fresh_name(self.name)))}" if root else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.name)} {location}")
+        folder = _text(full_path(self.spark, subfolder(root, fresh_name(self.name))))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.name)} LOCATION {folder}")
 
     def drop(self) -> None:
         """Drop the database with its tables, if it exists."""
@@ -44,7 +48,8 @@ class Database:
 
     def save(self, table: str, frame: DataFrame, mode: str = "error") -> None:
         """Save a managed table, by default refusing one that exists."""
-        frame.write.saveAsTable(self._full_name(table), format=self.table_format, mode=mode)
+        options = _FORMAT_OPTIONS.get(self.table_format, {})
+        frame.write.saveAsTable(self._full_name(table), self.table_format, mode, **options)
 
     def read(self, table: str) -> DataFrame:
         """Read a table by its name."""

@@ -99,8 +99,18 @@ def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return [marker.getParent().getName() for marker in markers]
 
 
+def full_path(spark: SparkSession, folder: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    file_system, path = _in_hadoop(spark, folder)
+    return file_system.makeQualified(path).toString()
+
+
 def _matching_paths(spark: SparkSession, pattern: str) -> list:
-    """Ask Hadoop, which knows every scheme that the cluster can read; PySpark has no such call."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath() for status in found or ()]
+    file_system, path = _in_hadoop(spark, pattern)
+    return [status.getPath() for status in file_system.globStatus(path) or ()]
+
+
+def _in_hadoop(spark: SparkSession, text: str) -> tuple:
+    """Hadoop's file system and path, which work for any scheme; PySpark has none of its own."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(text)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
