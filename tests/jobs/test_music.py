@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from farelane.jobs import stated_sql
+from farelane.ml.factorization import DEFAULT_TASK_PAIRS, REGULARIZATION, TASK_PAIRS_SETTING
+from farelane.ml.recommender import TasteModel
 from farelane.plans import music
 from farelane.sources.literal import from_rows
 from tests.support import brute_force
@@ -40,12 +42,26 @@ def test_recommendations_have_the_highest_scores(spark, filled_dir, tmp_path, jo
     assert np.allclose(best.score, np.take_along_axis(scores, chosen, axis=1).ravel())
 
 
-def test_recommended_artists_beat_the_most_popular_ones(spark, sample_dir):
+@pytest.mark.parametrize("task_pairs", [DEFAULT_TASK_PAIRS, 50], ids=["in blocks", "by joins"])
+def test_factors_are_optimal_and_beat_popularity(spark, sample_dir, tmp_path, request, task_pairs):
+    spark.conf.set(TASK_PAIRS_SETTING, task_pairs)
+    request.addfinalizer(lambda: spark.conf.unset(TASK_PAIRS_SETTING))
     played = plays(sample_dir)
-    best = music.recommend_artists(spark, sample_dir).toPandas()
+    best = music.recommend_artists(spark, sample_dir, str(tmp_path)).toPandas()
     audiences = played.groupby("artist_id").user_id.nunique().nlargest(5)
     assert share_played(best, played) > audiences.sum() / len(best)
 
+    model = TasteModel.load(spark, str(tmp_path / "tastes"))
+    users, artists = (
+        np.stack(side.orderBy("id").toPandas().features) for side in (model.users, model.artists)
+    )
+    counts = played.pivot_table("playcount", "user_id", "artist_id", "sum", fill_value=0).to_numpy()
+    for factors, row in zip(users, counts):
+        weighted = artists.T * (1 + row)
+        ridge = REGULARIZATION * max((row > 0).sum(), 1) * np.eye(len(factors))
+        optimum = np.linalg.solve(weighted @ artists + ridge, weighted @ (row > 0))
+        assert np.allclose(factors, optimum, atol=1e-5)
+
 
 def test_recommended_listeners_beat_chance(spark, sample_dir):
     played = plays(sample_dir).drop_duplicates(["user_id", "artist_id"])
