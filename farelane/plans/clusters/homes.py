@@ -29,7 +29,11 @@ def student_homes(riders: DataFrame) -> DataFrame:
 def cluster_student_homes(
     spark: SparkSession, data_dir: str, output: str | None = None, k: int = 2
 ) -> DataFrame:
-    """Fit and save a Gaussian mixture of students' homes, and assign each from the saved model."""
+    """Fit and save a Gaussian mixture of students' homes, and assign each from the saved model.
+
+    The components show where students gather, such as around a campus. Also stores the number of
+    students by cluster and gender.
+    """
     homes = student_homes(clean_table(spark, data_dir, "riders"))
     root = output or job_folder(spark, "cluster_student_homes", data_dir)
     folder = subfolder(root, "home_mixture")
@@ -42,7 +46,11 @@ def cluster_student_homes(
 def student_mixture_components(
     spark: SparkSession, data_dir: str, component_counts: Sequence[int] = (2, 3)
 ) -> DataFrame:
-    """Compare mixtures of different sizes by their components, likelihood and silhouette."""
+    """Compare mixtures of different sizes by their components, likelihood and silhouette.
+
+    ``students`` counts those for whom a component is the likeliest. The silhouette is null if they
+    all share one.
+    """
     homes = student_homes(clean_table(spark, data_dir, "riders"))
 
     def described(k: int) -> list[tuple]:

@@ -34,7 +34,10 @@ def _split_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_duration_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a straight line on a training split, and predict all completed rides with it."""
+    """Fit a straight line on a training split, and predict all completed rides with it.
+
+    Test rides never affect the line. Also reports the line and its fit on each split.
+    """
     rides = _split_rides(spark, data_dir)
     sums = PowerSums.per_group(rides, "distance", "duration", by="split")
     if TRAIN not in sums:
@@ -72,7 +75,11 @@ def duration_quadratic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_duration_isotonic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a never-decreasing curve on a training split, and predict all completed rides by it."""
+    """Fit a never-decreasing curve on a training split, and predict all completed rides by it.
+
+    Unlike a line it follows the higher speed of longer trips. Also reports the curve's points and
+    its error on each split.
+    """
     rides = _split_rides(spark, data_dir)
     pools = pooled(rides, "distance", "duration", by=["split"])
     curve = IsotonicCurve.fit(part(pools, TRAIN))

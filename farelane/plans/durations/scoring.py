@@ -81,7 +81,11 @@ def score_durations_in_python(
 def score_duration_requests(
     spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
 ) -> DataFrame:
-    """Turn JSON requests with a distance into JSON replies with the predicted duration."""
+    """Turn JSON requests with a distance into JSON replies with the predicted duration.
+
+    A request that isn't a JSON object with a number or null as "distance" is marked "invalid" and
+    gets no reply; it never stops the job.
+    """
     root = output or job_folder(spark, "score_duration_requests", data_dir)
     curve = duration_model(spark, data_dir, root, model)
     reply = F.to_json(F.struct("duration"), {"ignoreNullFields": "false"})

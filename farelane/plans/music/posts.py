@@ -41,7 +41,11 @@ def feed_schema(feed: DataFrame) -> str:
 
 
 def flatten_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Pull each post's first link, link count and follower count out of the feed's files."""
+    """Pull each post's first link, link count and follower count out of the feed's files.
+
+    A broken line gives a row of nulls with ``is_valid`` false. Also reports the feed's nested
+    schema.
+    """
     root = output or job_folder(spark, "flatten_posts", data_dir)
     feed = store(raw_table(spark, data_dir, "posts"), subfolder(root, "posts"), TEXT_LINES)
     report("post_feed", schema=feed_schema(feed))

@@ -33,7 +33,10 @@ def _per_person(rides: DataFrame, role: str, *aggregates: Column) -> DataFrame:
 
 
 def top_riders_and_drivers(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
-    """List the riders with the most completed rides and the drivers with the most distance."""
+    """List the riders with the most completed rides and the drivers with the most distance.
+
+    Each ``board`` has ``size`` rows, and ties go to the lesser id.
+    """
     rides = clean_table(spark, data_dir, "rides")
     completed, measured = rides.where("NOT cancelled"), rides.where("distance IS NOT NULL")
     totals = {
@@ -46,7 +49,11 @@ def top_riders_and_drivers(spark: SparkSession, data_dir: str, size: int = 10) -
 
 
 def ride_gap_extremes(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
-    """List the most and the least frequent riders and drivers, by mean days between rides."""
+    """List the most and the least frequent riders and drivers, by mean days between rides.
+
+    Cancelled rides count, rides without a time don't, and it takes two rides to have a gap. Ties go
+    to the lesser id.
+    """
     rides = clean_table(spark, data_dir, "rides")
     count = F.count("date_time")
     gap = mean_gap_days(F.min("date_time"), F.max("date_time"), count)

@@ -33,7 +33,11 @@ MISSING_VALUE_POLICIES = {
 def derive_rider_columns(
     spark: SparkSession, data_dir: str, as_of: str = "2018-07-01"
 ) -> DataFrame:
-    """Give each rider's age on the day ``as_of``, tidied gender, student mark and block group."""
+    """Give each rider's age on the day ``as_of``, tidied gender, student mark and block group.
+
+    Implausible birth dates are not corrected. ``block_group`` is empty where the home block is too
+    damaged to name one.
+    """
     return raw_table(spark, data_dir, "riders").select(
         F.col("id").alias("rider_id"),
         age(F.col("birth_date"), datetime.date.fromisoformat(as_of)).alias("age"),
@@ -45,7 +49,10 @@ def derive_rider_columns(
 
 
 def driver_rating_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each driver's full name and average stars, by the driver's own counters."""
+    """Give each driver's full name and average stars, by the driver's own counters.
+
+    The average has two places, and is null for a driver without rides.
+    """
     return raw_table(spark, data_dir, "drivers").select(
         F.col("id").alias("driver_id"),
         F.concat_ws(" ", "first_name", "last_name").alias("full_name"),
@@ -56,7 +63,11 @@ def driver_rating_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def handle_missing_rider_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show riders' sex and ethnicity under six policies for missing values, side by side."""
+    """Show riders' sex and ethnicity under six policies for missing values, side by side.
+
+    It lets an analyst see what each policy drops or invents before choosing one. Empty text is not
+    missing.
+    """
     riders = raw_table(spark, data_dir, "riders")
     riders = riders.select(F.col("id").alias("rider_id"), "sex", "ethnicity")
     return compare_policies(riders, ["sex", "ethnicity"], MISSING_VALUE_POLICIES)
@@ -78,7 +89,10 @@ def segments() -> dict[str, Column]:
 
 
 def count_people_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the people that each segment includes, excludes, or can't decide on for a null."""
+    """Count the people that each segment includes, excludes, or can't decide on for a null.
+
+    A filter silently drops the undecided, so a large ``unknown_count`` warns against using it.
+    """
     conditions = segments()
     counts = {
         name: truth_counts(raw_table(spark, data_dir, name), conditions, "segment")

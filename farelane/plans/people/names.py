@@ -11,7 +11,11 @@ from farelane.sources.tables import raw_table
 
 
 def first_name_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare drivers' and riders' first names by union, intersection and difference."""
+    """Compare drivers' and riders' first names by union, intersection and difference.
+
+    Names compare exactly, and null is a name like any other. ``occurrences`` is above 1 only in the
+    union with repeats.
+    """
     drivers = raw_table(spark, data_dir, "drivers").select("first_name")
     riders = raw_table(spark, data_dir, "riders").select("first_name")
     return compare_sets(drivers, riders, difference="drivers_only")
@@ -20,7 +24,11 @@ def first_name_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_first_names(
     spark: SparkSession, data_dir: str, target: str = "Brian", size: int = 20
 ) -> DataFrame:
-    """Find the rider first names that are the fewest edits away from ``target``."""
+    """Find the rider first names that are the fewest edits away from ``target``.
+
+    This finds variant and mistyped spellings. Each name is measured once, and ties go by text
+    order.
+    """
     riders = raw_table(spark, data_dir, "riders")
     names = riders.select("first_name").where("first_name IS NOT NULL").distinct()
     measured = names.withColumn("edit_distance", F.levenshtein("first_name", F.lit(target)))

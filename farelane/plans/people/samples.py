@@ -20,7 +20,10 @@ def split_riders(
     weights: Mapping[str, float] = SPLIT_WEIGHTS,
     seed: int = 12345,
 ) -> DataFrame:
-    """Deal the riders at random into sets whose sizes follow the given weights."""
+    """Deal the riders at random into sets whose sizes follow the given weights.
+
+    A rider's set depends only on the id and the seed, so it stays the same as the table grows.
+    """
     riders = raw_table(spark, data_dir, "riders").select(F.col("id").alias("rider_id"))
     return with_split(riders, ["rider_id"], weights, seed)
 
@@ -28,7 +31,10 @@ def split_riders(
 def sample_riders_by_sex(
     spark: SparkSession, data_dir: str, rates: Mapping[str, float] = RATES_BY_SEX, seed: int = 54321
 ) -> DataFrame:
-    """Sample riders at a different rate for each sex."""
+    """Sample riders at a different rate for each sex.
+
+    A rider whose sex isn't spelled exactly as in ``rates`` is never taken.
+    """
     riders = raw_table(spark, data_dir, "riders")
     riders = riders.select(F.col("id").alias("rider_id"), "sex", "student")
     return stratified_sample(riders, ["rider_id"], "sex", rates, seed)

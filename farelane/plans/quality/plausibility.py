@@ -33,7 +33,11 @@ def check_ride_distances(
 
 
 def reconcile_driver_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each driver's own ride and star counters against the completed rides on record."""
+    """Set each driver's own ride and star counters against the completed rides on record.
+
+    An id that only one of the two tables knows stays, and ``presence`` says which.
+    ``ride_difference`` is how many more rides the driver's app claims.
+    """
     listed = raw_table(spark, data_dir, "drivers").select(
         F.col("id").alias("driver_id"),
         F.col("rides").alias("listed_rides"),
@@ -62,6 +66,9 @@ def reconcile_driver_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_cancellation_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count rides by rating and cancellation, to show when a rating is missing."""
+    """Count rides by rating and cancellation, to show when a rating is missing.
+
+    There is a row for every rating that occurs, null and impossible ones included.
+    """
     headings = {False: "cancelled_false", True: "cancelled_true", None: "cancelled_null"}
     return crosstab(clean_table(spark, data_dir, "rides"), ["star_rating"], "cancelled", headings)

@@ -44,7 +44,10 @@ def audit_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the missing and the different values in every column of the main raw tables."""
+    """Count the missing and the different values in every column of the main raw tables.
+
+    The counts are exact and of the raw values: case and blanks matter, and null is one value.
+    """
     profiles = {name: column_profile(raw_table(spark, data_dir, name)) for name in MAIN_TABLES}
     return stack(profiles, "table_name")
 

@@ -56,7 +56,11 @@ def _report_curves(cases: DataFrame, root: str) -> None:
 
 
 def rating_score_roc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well a driver's own star average picks out five-star rides, at each threshold."""
+    """Measure how well a driver's own star average picks out five-star rides, at each threshold.
+
+    The result is the full ROC and precision-recall curves, each row carrying both areas. They are
+    the bar that a trained model has to clear.
+    """
     is_high = is_high_rating(F.col("star_rating"))
     outcomes = (
         rated_rides(spark, data_dir)

@@ -24,7 +24,11 @@ def review_topics(
     topic_counts: Sequence[int] = (2, 3),
     vocabulary_size: int = 100,
 ) -> DataFrame:
-    """Fit a topic model for each number of topics, and list every topic's words by weight."""
+    """Fit a topic model for each number of topics, and list every topic's words by weight.
+
+    A word's weight is its probability in the topic. Also reports each model's likelihood and
+    leading words, which help to choose the number of topics.
+    """
     reviews = raw_table(spark, data_dir, "ride_reviews")
     vocabulary = Vocabulary.of(reviews, "review", vocabulary_size)
     corpus = vocabulary.corpus(reviews)

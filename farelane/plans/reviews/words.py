@@ -14,7 +14,10 @@ from farelane.sources.tables import clean_table, raw_table
 
 
 def reviewed_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every review with the ride it is about; reviews of unknown rides stay."""
+    """List every review with the ride it is about; reviews of unknown rides stay.
+
+    ``ride_found`` is false for those, so the result also shows how many reviews are orphans.
+    """
     rides = clean_table(spark, data_dir, "rides").select(
         F.col("id").alias("ride_id"),
         F.lit(True).alias("ride_found"),
@@ -33,7 +36,10 @@ def _with_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each review into tokens, words, words without stop words, and word pairs."""
+    """Split each review into tokens, words, words without stop words, and word pairs.
+
+    All lists are lower-case and keep the text's order and repeats. A null review gives null lists.
+    """
     return _with_words(spark, data_dir).select(
         "ride_id",
         tokens(F.col("review")).alias("tokens"),
@@ -57,7 +63,11 @@ def review_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_term_vectors(
     spark: SparkSession, data_dir: str, vocabulary_size: int = 100
 ) -> DataFrame:
-    """Build the vocabulary of the commonest words, and count them in each review."""
+    """Build the vocabulary of the commonest words, and count them in each review.
+
+    Stop words are left out. Terms are numbered from the commonest, and a review lists only those
+    that it has.
+    """
     reviews = raw_table(spark, data_dir, "ride_reviews")
     vocabulary = Vocabulary.of(reviews, "review", vocabulary_size)
     report("vocabulary", terms=vocabulary.terms)

@@ -45,7 +45,11 @@ def _per_rider(
 
 
 def distance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise distance by student status and service, with subtotals and a grand total."""
+    """Summarise distance by student status and service, with subtotals and a grand total.
+
+    The two ``rolled_up`` flags tell a total over a column from the group where it is really null,
+    such as the rides of unknown riders.
+    """
     distance = StagedMoments("distance")
     parts = _per_rider(*_rides_and_riders(spark, data_dir), ["service"], *distance.partial())
     summary = [total("rides"), *distance.spread_summary("distance")]
@@ -62,7 +66,11 @@ def distance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distance_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise distance and its link to duration by student status and gender, on all levels."""
+    """Summarise distance and its link to duration by student status and gender, on all levels.
+
+    ``grouping_level`` is 0 by both, 1 by student status alone, 2 by gender alone, and 3 for all
+    rides.
+    """
     distance, pair = StagedMoments("distance"), StagedMoments("distance", "duration")
     sums = [*distance.partial(), *pair.partial()]
     parts = _per_rider(*_rides_and_riders(spark, data_dir), [], *sums)
@@ -76,7 +84,10 @@ def distance_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def student_service_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give ride counts and mean distances with a column per service, by student status."""
+    """Give ride counts and mean distances with a column per service, by student status.
+
+    The columns are those of the four known services; a ride with another spelling is in none.
+    """
     sums = [F.count("distance").alias("measured"), F.sum("distance").alias("metres")]
     parts = _per_rider(*_rides_and_riders(spark, data_dir), ["service"], *sums)
     headings = {service: service.lower() for service in SERVICES}
@@ -89,7 +100,11 @@ def student_service_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distance_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
-    """Bin the distances for each student status and gender, all on the same scale."""
+    """Bin the distances for each student status and gender, all on the same scale.
+
+    The bins have equal widths from the least to the greatest distance overall. Empty ones give no
+    row.
+    """
     rides, riders = _rides_and_riders(spark, data_dir)
     rides = rides.where("distance IS NOT NULL")
     (scale,) = Bins.spanning(rides, ["distance"], bins)

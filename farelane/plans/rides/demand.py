@@ -15,12 +15,14 @@ from farelane.sources.tables import clean_table
 
 
 def _of_time(rule: Rule, time: Column) -> Column:
-    """Apply a rule that need not cope with null.
+    """Apply a rule that need not cope with null or with time zones.
 
     Spark runs a Python function on every row, whatever condition surrounds it, so a missing time is
-    replaced by a real one for the call and its result is thrown away.
+    replaced by a real one for the call and its result is thrown away. The time is passed without a
+    zone, as Python would otherwise shift it to that of the executor's machine.
     """
-    return F.when(time.isNotNull(), rule(F.coalesce(time, F.timestamp_seconds(F.lit(0)))))
+    wall_clock = F.coalesce(time, F.timestamp_seconds(F.lit(0))).cast("timestamp_ntz")
+    return F.when(time.isNotNull(), rule(wall_clock))
 
 
 def rides_by_hour_and_weekday(
@@ -52,7 +54,10 @@ def quarterly_service_grid(
     quarters: Sequence[str] = ("Q1", "Q2", "Q3", "Q4"),
     services: Sequence[str] = SERVICES,
 ) -> DataFrame:
-    """Count the rides of every listed year, quarter and service, with 0 where there are none."""
+    """Count the rides of every listed year, quarter and service, with 0 where there are none.
+
+    The zeros keep a report's shape the same from run to run. Rides outside the lists are in no row.
+    """
     periods = clean_table(spark, data_dir, "rides").groupBy(
         F.year("date_time").alias("year"), F.quarter("date_time").alias("quarter"), "service"
     )
@@ -70,7 +75,10 @@ def quarterly_service_grid(
 
 
 def rides_by_weather_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each day's rides, cancellations, durations and ratings next to its weather."""
+    """Put each day's rides, cancellations, durations and ratings next to its weather.
+
+    Every day with a ride has a row, with null weather where the station reported nothing.
+    """
     rides = select_once(
         clean_table(spark, data_dir, "rides"),
         F.to_date("date_time").alias("ride_date"),

@@ -14,7 +14,10 @@ ID_DIGITS = 10
 
 
 def derive_ride_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each ride's number, miles, minutes, calendar fields and five-star mark."""
+    """Give each ride's number, miles, minutes, calendar fields and five-star mark.
+
+    Miles have two places and minutes one, with exact halves rounded away from zero.
+    """
     rides = clean_table(spark, data_dir, "rides")
     digits = F.col("ride_number").cast("string")
     return rides.withColumn("ride_number", serial_number(F.col("id"))).select(

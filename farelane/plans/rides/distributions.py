@@ -17,20 +17,31 @@ from farelane.sources.tables import clean_table, raw_table
 
 
 def describe_ride_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the full summary statistics of distance, duration and rating."""
+    """Give the full summary statistics of distance, duration and rating.
+
+    Each measure skips its own nulls. Skewness and kurtosis are those of the population, the latter
+    less 3.
+    """
     rides = raw_table(spark, data_dir, "rides")
     return describe_measures(rides, ["distance", "duration", "star_rating"])
 
 
 def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate the raw values of the categorical ride and driver columns, with their shares."""
+    """Tabulate the raw values of the categorical ride and driver columns, with their shares.
+
+    Nothing is cleaned first, so nulls and stray spellings show up as categories of their own.
+    """
     rides, drivers = raw_table(spark, data_dir, "rides"), raw_table(spark, data_dir, "drivers")
     of_rides = frequencies(rides, ["service", "cancelled", "star_rating"])
     return of_rides.union(frequencies(drivers, ["vehicle_make", "student"]))
 
 
 def distance_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact box plot numbers of distance, per service and over all services."""
+    """Give the exact box plot numbers of distance, per service and over all services.
+
+    The whiskers are the outermost distances within one and a half box lengths of the box, and
+    ``outliers`` counts the rides beyond.
+    """
     rides = clean_table(spark, data_dir, "rides").where("distance IS NOT NULL")
     keys = ["service", "distance"]
     per_service = rides.groupBy(keys).agg(F.count("*").alias("rides"))
@@ -55,7 +66,11 @@ def approximate_distance_quantiles(
 def approximate_distinct_counts(
     spark: SparkSession, data_dir: str, relative_error: float = 0.05
 ) -> DataFrame:
-    """Estimate the different riders, drivers and distances per service and over all services."""
+    """Estimate the different riders, drivers and distances per service and over all services.
+
+    Only sketches are shuffled, and the total is merged from those of the services. ``rides`` is
+    exact.
+    """
     counted = {"riders": "rider_id", "drivers": "driver_id", "distances": "distance"}
     sketches = [distinct_sketch(counted[name], relative_error).alias(name) for name in counted]
     rides = clean_table(spark, data_dir, "rides")
@@ -67,7 +82,10 @@ def approximate_distinct_counts(
 
 
 def distance_duration_grid(spark: SparkSession, data_dir: str, bins: int = 100) -> DataFrame:
-    """Count the rides in a grid of distance against duration, for a density chart."""
+    """Count the rides in a grid of distance against duration, for a density chart.
+
+    Each axis has ``bins`` equal bins from its least to its greatest value. Empty cells give no row.
+    """
     rides = raw_table(spark, data_dir, "rides")
     rides = rides.where("distance IS NOT NULL AND duration IS NOT NULL")
     distance, duration = Bins.spanning(rides, ["distance", "duration"], bins)
@@ -85,6 +103,9 @@ def distance_duration_grid(spark: SparkSession, data_dir: str, bins: int = 100)
 
 
 def ride_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relate distance, duration and hour of day pair by pair: correlation and trend line."""
+    """Relate distance, duration and hour of day pair by pair: correlation and trend line.
+
+    Each pair uses the rides that have both of its values. What is undefined is null, never NaN.
+    """
     rides = clean_table(spark, data_dir, "rides").withColumn("hour", F.hour("date_time"))
     return pairwise_statistics(rides, ["distance", "duration", "hour"])

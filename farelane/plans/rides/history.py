@@ -23,7 +23,11 @@ def _rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rider_ride_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each ride the days since the rider's previous one, and the rider's mean gap."""
+    """Give each ride the days since the rider's previous one, and the rider's mean gap.
+
+    Days are counted between calendar dates, so 23:59 to 00:01 is one. Only rides with a rider and a
+    time take part.
+    """
     rides = _rides(spark, data_dir).where("rider_id IS NOT NULL")
     span = {"first": F.min("ride_time"), "last": F.max("ride_time"), "timed": F.count("ride_time")}
     gaps = moving_windows(
@@ -74,7 +78,10 @@ def driver_recent_ratings(
 
 
 def running_ride_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a running count of rides and a running sum of distance over the whole history."""
+    """Keep a running count of rides and a running sum of distance over the whole history.
+
+    The rides stand in order of time and then id, those without a time first.
+    """
     sums = {
         "running_rides": F.lit(1),
         "running_measured": F.col("distance").isNotNull().cast("int"),
@@ -85,7 +92,10 @@ def running_ride_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_rides_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all rides from the longest down, in every usual way and with their neighbours."""
+    """Rank all rides from the longest down, in every usual way and with their neighbours.
+
+    Equal distances share their ranks and shares; ``position`` and the neighbours order them by id.
+    """
     rides = _rides(spark, data_dir).select("ride_id", "distance").where("distance IS NOT NULL")
     neighbours = {"previous_distance": -1, "second_next_distance": 2}
     ranked = rank_all(rides, descending("distance"), ["ride_id"], tiles=2, neighbours=neighbours)

@@ -34,7 +34,11 @@ def longest_ride_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add up distance and time along each ride. A point that was sent twice counts once."""
+    """Add up distance and time along each ride. A point that was sent twice counts once.
+
+    Steps are in numeric order, and different points with the same step share their sums. An unknown
+    reading adds nothing.
+    """
     points = _points(spark, data_dir).where("ride_id IS NOT NULL AND step IS NOT NULL")
     readings = {"step_distance": F.col("distance"), "step_duration": F.col("duration")}
     steps = points.distinct().withColumns(readings)

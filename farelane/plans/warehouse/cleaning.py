@@ -30,7 +30,11 @@ def clean_riders(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def clean_rides(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the rides with parsed local times, a boolean cancelled flag and the default service."""
+    """Store the rides with parsed local times, a boolean cancelled flag and the default service.
+
+    A time that isn't exactly a valid ``yyyy-MM-dd HH:mm`` becomes null and its ride stays. The UTC
+    offset is not applied, since demand follows the local clock.
+    """
     return _land_and_clean(spark, data_dir, "rides", output)
 
 

@@ -80,7 +80,10 @@ def sort_rides(
 def export_analysis_extract(
     spark: SparkSession, data_dir: str, rate: float = 0.01, seed: int = 12345
 ) -> DataFrame:
-    """Sample rides with their drivers' details, without names and in types that pandas handles."""
+    """Sample rides with their drivers' details, without names and in types that pandas handles.
+
+    Whether a ride is taken depends only on its id and the seed, so an extract can be drawn again.
+    """
     rides = raw_table(spark, data_dir, "rides").withColumnRenamed("id", "ride_id")
     rides = rides.select("ride_id", "driver_id", "distance", "duration", *TRIP_COORDINATES)
     drivers = raw_table(spark, data_dir, "drivers")

@@ -19,7 +19,11 @@ def _cleaned(spark: SparkSession, data_dir: str, root: str, names: Iterable[str]
 
 
 def join_rides(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store every ride with its driver, its rider and each of its reviews."""
+    """Store every ride with its driver, its rider and each of its reviews.
+
+    A ride with several reviews gives several rows. One without a review, or with an unknown driver
+    or rider, stays with nulls in those columns.
+    """
     root = output or job_folder(spark, "join_rides", data_dir)
     return _cleaned(spark, data_dir, root, JOINED_FROM).join()
 
@@ -27,7 +31,11 @@ def join_rides(spark: SparkSession, data_dir: str, output: str | None = None) ->
 def join_rides_with_context(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store the wide ride table with neighbourhood incomes and the day's weather added."""
+    """Store the wide ride table with neighbourhood incomes and the day's weather added.
+
+    The incomes are the medians of the block groups where driver and rider live. No row is added or
+    lost.
+    """
     root = output or job_folder(spark, "join_rides_with_context", data_dir)
     warehouse = _cleaned(spark, data_dir, root, [*JOINED_FROM, "demographics", "weather"])
     warehouse.join()

@@ -63,7 +63,11 @@ def load(warehouse: Warehouse, database: Database) -> DataFrame:
 def publish_catalog(
     spark: SparkSession, data_dir: str, output: str | None = None, database: str = "ride_analytics"
 ) -> DataFrame:
-    """Recreate the analysts' database of clean and joined tables, and list what it holds."""
+    """Recreate the analysts' database of clean and joined tables, and list what it holds.
+
+    Whatever ``database`` held before is dropped. The result has a row per table and column, with
+    its type and how many of the rows have a value.
+    """
     tables = {name: clean_table(spark, data_dir, name) for name in JOINED_FROM}
     target = Database(spark, database)
     root = output or job_folder(spark, "publish_catalog", data_dir)
@@ -74,7 +78,11 @@ def publish_catalog(
 def rebuild_warehouse(
     spark: SparkSession, data_dir: str, output: str | None = None, database: str = "ride_warehouse"
 ) -> DataFrame:
-    """Run the whole batch load below the storage root ``output``, and list every dataset's size."""
+    """Run the whole batch load below the storage root ``output``, and list every dataset's size.
+
+    The tables are first laid out as the raw files that their sources export. Where those files
+    already exist, ``load`` alone does the work. Whatever ``database`` held before is dropped.
+    """
     warehouse = Warehouse(spark, output or job_folder(spark, "rebuild_warehouse", data_dir))
     concurrently(
         spark, lambda name: warehouse.land(name, raw_table(spark, data_dir, name)), RAW_LAYOUTS

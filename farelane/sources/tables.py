@@ -31,7 +31,10 @@ def clean(raw: DataFrame) -> DataFrame:
 
 
 def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``data_dir/name.parquet`` with its declared schema, which saves a job to find it."""
+    """Read ``data_dir/name.parquet`` with its declared schema, which saves a job to find it.
+
+    A declared column that the files lack is read as null; ``profile_columns`` shows such gaps.
+    """
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(subfolder(data_dir, f"{name}.parquet"))
 
 

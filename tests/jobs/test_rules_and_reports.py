@@ -1,7 +1,5 @@
 """Jobs take a caller's own rules, and report what they find besides their result."""
 
-import datetime
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -15,8 +13,8 @@ from tests.support.compare import assert_matches_sql, assert_rows, query_rows
 
 @pytest.mark.parametrize("as_rule", [row_rule, F.udf])
 def test_python_rules_for_hour_and_weekday_need_no_null_check(spark, awkward_dir, as_rule):
-    hour = as_rule(lambda time: time.astimezone(datetime.timezone.utc).hour, "int")
-    weekday = as_rule(lambda time: time.astimezone(datetime.timezone.utc).weekday(), "int")
+    hour = as_rule(lambda time: time.hour, "int")
+    weekday = as_rule(lambda time: time.weekday(), "int")
     result = rides.rides_by_hour_and_weekday(spark, awkward_dir, hour, weekday)
     assert_matches_sql(result, awkward_dir, stated_sql(rides.rides_by_hour_and_weekday))
 
