@@ -8,7 +8,7 @@ import re
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -24,7 +24,10 @@ from tests.support.compare import assert_rows, rows_of
 INTEGERS = st.integers(-(2**31), 2**31 - 1)
 LOG_PIECES = ["artist=", "&playcount=", " HTTP", "USER=", '"', "1", "0", "7", "-", "é"]
 
-few_large_examples = settings(max_examples=4, deadline=None, derandomize=True, database=None)
+# Each example costs a Spark job, so an example is a whole table of values.
+few_large_examples = settings(
+    max_examples=4, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
 
 
 def applied(spark, function, rows, schema):
