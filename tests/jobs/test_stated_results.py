@@ -2,13 +2,26 @@
 
 import pytest
 
-from farelane.jobs import all_jobs, stated_sql
+from farelane.concurrency import concurrently
+from farelane.jobs import jobs_by_subject, stated_sql
 from tests.support.compare import assert_matches_sql
 
-STATED = {name: job for name, job in all_jobs().items() if stated_sql(job)}
+STATED = {
+    subject: stated
+    for subject, jobs in jobs_by_subject().items()
+    if (stated := list(filter(stated_sql, jobs.values())))
+}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_equals_its_sql(spark, name, any_dir):
-    job = STATED[name]
-    assert_matches_sql(job(spark, any_dir), any_dir, stated_sql(job))
+@pytest.mark.parametrize("subject", STATED)
+def test_jobs_equal_their_sql(spark, subject, any_dir):
+    def mismatch(job) -> str | None:
+        try:
+            assert_matches_sql(job(spark, any_dir), any_dir, stated_sql(job))
+        except AssertionError as error:
+            return f"{job.__name__}: {error}"
+        return None
+
+    # On small tables a job mostly waits, so a subject's jobs run side by side.
+    mismatches = list(filter(None, concurrently(spark, mismatch, STATED[subject])))
+    assert not mismatches, "\n".join(mismatches)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from farelane.operators.ranges import RANGE, Ranges, descending
+from farelane.operators.ranges import RANGE, RANGE_ROWS_SETTING, Ranges, descending
 from farelane.operators.ranking import rank_all, top_ranked, with_position
 from farelane.operators.windows import fold_in_order, moving_windows, running_totals
 from farelane.sources.literal import from_rows
@@ -115,7 +115,7 @@ def test_small_groups_need_no_ranges(table):
 
 
 def test_margins_suffice_when_bounds_come_from_a_thin_sample(spark):
-    spark.conf.set("spark.farelane.window.rangeRows", "4000")
+    spark.conf.set(RANGE_ROWS_SETTING, "4000")
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, -1, id % 50) AS grp")
 
     def moving(window):
