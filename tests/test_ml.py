@@ -121,6 +121,12 @@ def test_categories_go_by_frequency_and_an_unseen_one_has_no_slot(spark):
     assert encoded == [(0, [1, 0]), (1, [0, 1]), (2, [0, 0]), (None, [0, 0])]
 
 
+@pytest.mark.parametrize("text", ["y ~ .", "y ~ . - x", "a + b"])
+def test_a_formula_must_name_its_label_and_terms(text):
+    with pytest.raises(ValueError, match="must name"):
+        encoding.Formula(text)
+
+
 def test_too_many_categories_are_refused(spark, monkeypatch):
     monkeypatch.setattr(encoding, "MAX_CATEGORIES", 2)
     with pytest.raises(ValueError, match="more than 2"):
