@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -101,16 +102,23 @@ def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
 
 def full_path(spark: SparkSession, folder: str) -> str:
     """The absolute form of a path, with its scheme."""
-    file_system, path = _in_hadoop(spark, folder)
+    file_system, path = in_hadoop(spark, folder)
     return file_system.makeQualified(path).toString()
 
 
+def write_bytes(spark: SparkSession, file: str, content: bytes) -> None:
+    """Write a small file, or replace it."""
+    file_system, path = in_hadoop(spark, file)
+    with contextlib.closing(file_system.create(path, True)) as stream:
+        stream.write(content)
+
+
 def _matching_paths(spark: SparkSession, pattern: str) -> list:
-    file_system, path = _in_hadoop(spark, pattern)
+    file_system, path = in_hadoop(spark, pattern)
     return [status.getPath() for status in file_system.globStatus(path) or ()]
 
 
-def _in_hadoop(spark: SparkSession, text: str) -> tuple:
+def in_hadoop(spark: SparkSession, text: str) -> tuple:
     """Hadoop's file system and path, which work for any scheme; PySpark has none of its own."""
     path = spark._jvm.org.apache.hadoop.fs.Path(text)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -39,11 +39,15 @@ def shared_folder(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
+def application_folder(spark: SparkSession) -> str:
+    """The part of the shared folder that belongs to the running application."""
+    return subfolder(shared_folder(spark), "farelane", spark.sparkContext.applicationId)
+
+
 def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     """The default output folder of ``job`` for one input; a rerun in this application reuses it."""
     digest = hashlib.sha256(str(data_dir).encode()).hexdigest()[:12]
-    application = spark.sparkContext.applicationId
-    return subfolder(shared_folder(spark), "farelane", application, f"{job}-{digest}")
+    return subfolder(application_folder(spark), f"{job}-{digest}")
 
 
 def fresh_name(stem: str) -> str:
