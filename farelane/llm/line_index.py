@@ -83,19 +83,22 @@ class LineIndex:
     def _write(self, counts: DataFrame, level: int, first: int, last: int) -> None:
         name = fresh_name(f"level{level}-batches{first}to{last}-buckets{self.buckets}")
         table, path = _table_name(), full_path(self.spark, subfolder(self.folder, name))
-        counts.write.bucketBy(self.buckets, "hash").sortBy("hash").saveAsTable(table, "parquet", path=path)
+        writer = counts.repartition(self.buckets, "hash").write.bucketBy(self.buckets, "hash")
+        writer.sortBy("hash").saveAsTable(table, "parquet", path=path)
         self.spark.sql(f"DROP TABLE {table}")
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        tables = [self._read(run) for run in runs] or [from_rows(self.spark, [], _SCHEMA)]
-        together = functools.reduce(DataFrame.union, tables)
-        return together.groupBy("hash").agg(F.sum("documents").alias("documents"))
+        def merge(first: DataFrame, second: DataFrame) -> DataFrame:
+            both = first.join(second.toDF("hash", "more").hint("merge"), "hash", "full")
+            return both.selectExpr("hash", "zeroifnull(documents) + zeroifnull(more) AS documents")
+
+        tables = [self._read(run) for run in reversed(runs)]
+        return functools.reduce(merge, tables) if tables else from_rows(self.spark, [], _SCHEMA)
 
     def add(self, hashes: DataFrame) -> None:
         """Add a batch, given as one row of ``hash`` for each different line of each document."""
         runs = self.runs()
         counts = hashes.groupBy("hash").agg(F.count("*").alias("documents"))
-        counts = counts.repartition(self.buckets, "hash")
         for run in runs:
             settled = self._read(run).where(F.col("documents") >= self.min_documents)
             counts = counts.join(settled.hint("merge"), "hash", "left_anti")
