@@ -1,4 +1,4 @@
-"""Logistic and penalised linear regression on counted cases with an array column ``features``."""
+"""Logistic and penalised linear regression on counted cases with a vector column ``features``."""
 
 from __future__ import annotations
 
@@ -9,24 +9,18 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.vectors import linear_score
 from farelane.ml.cases import WEIGHT, weighted_variance
 from farelane.ml.tuning import Search, search
+from farelane.sources.literal import array_literal
 
 MAX_ITERATIONS = 300
 
 
-def with_vectors(cases: DataFrame) -> DataFrame:
-    """Turn ``features`` into the vectors that MLlib's models take."""
-    return cases.withColumn("features", array_to_vector("features"))
-
-
 @dataclass(frozen=True)
 class LogisticModel:
     """An intercept and a coefficient per feature, with the loss before and after each iteration."""
@@ -43,13 +37,23 @@ class LogisticModel:
         estimator = LogisticRegression(
             labelCol=label, weightCol=WEIGHT, family="binomial", maxIter=MAX_ITERATIONS
         )
-        model = estimator.fit(with_vectors(cases))
+        model = estimator.fit(cases)
         coefficients = model.coefficients.toArray().tolist()
         return cls(model.intercept, coefficients, model.summary.objectiveHistory)
 
-    def probability(self) -> Column:
-        """A row's chance of label 1, in generated code and without building a vector."""
-        return 1 / (F.exp(-linear_score("features", self.coefficients, self.intercept)) + 1)
+    @property
+    def has_settled(self) -> bool:
+        """Whether the fit ended because the loss stopped falling, and not for want of iterations."""
+        return len(self.losses) <= MAX_ITERATIONS
+
+    def probability(self, numbers: Sequence[str], slot: str) -> Column:
+        """A row's chance of label 1, in generated code and without building its vector.
+
+        The features are the columns ``numbers``, then indicators of which number ``slot`` is set.
+        """
+        terms = (F.col(name).cast("double") * by for name, by in zip(numbers, self.coefficients))
+        indicated = F.get(array_literal(list(self.coefficients[len(numbers) :]), "double"), slot)
+        return 1 / (F.exp(-sum(terms, F.zeroifnull(indicated) + self.intercept)) + 1)
 
 
 class Penalty(NamedTuple):
@@ -73,4 +77,4 @@ def search_penalty(
     estimator = LinearRegression(labelCol=label, weightCol=WEIGHT)
     grid = [penalty.settings(estimator, math.sqrt(variance or 0)) for penalty in penalties]
     evaluator = RegressionEvaluator(labelCol=label, weightCol=WEIGHT, metricName="rmse")
-    return search(estimator, grid, evaluator, with_vectors(cases), validation_folds)
+    return search(estimator, grid, evaluator, cases, validation_folds)

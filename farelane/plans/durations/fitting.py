@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from farelane.ml.isotonic import IsotonicCurve, pooled
 from farelane.ml.least_squares import PowerSums
 from farelane.operators.sampling import TRAIN, part, train_or_test
-from farelane.reporting import report
+from farelane.reporting import report, report_table
 from farelane.sources.literal import from_rows
 from farelane.sources.tables import clean_table
+from farelane.workspace import job_folder
 
 TEST_SHARE = 0.3
 SPLIT_SEED = 23451
@@ -33,7 +34,7 @@ def _split_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return completed_rides(spark, data_dir).select("*", split)
 
 
-def fit_duration_line(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_duration_line(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit a straight line on a training split, and predict all completed rides with it.
 
     Test rides never affect the line. Also reports the line and its fit on each split.
@@ -45,7 +46,8 @@ def fit_duration_line(spark: SparkSession, data_dir: str) -> DataFrame:
     line = sums[TRAIN].polynomial(1) or [*sums[TRAIN].polynomial(0), 0]
     intercept, slope = map(float, line)
     qualities = {split: points.quality(line) for split, points in sums.items()}
-    report("duration_line", intercept=intercept, slope=slope, **qualities)
+    root = output or job_folder(spark, "fit_duration_line", data_dir)
+    report(spark, root, "duration_line", intercept=intercept, slope=slope, **qualities)
     return rides.withColumn("predicted_duration", F.col("distance") * slope + intercept)
 
 
@@ -74,7 +76,9 @@ def duration_quadratic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_rows(spark, [(sums.count, *per_km, quality["r2"], quality["rmse"])], schema)
 
 
-def fit_duration_isotonic(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_duration_isotonic(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Fit a never-decreasing curve on a training split, and predict all completed rides by it.
 
     Unlike a line it follows the higher speed of longer trips. Also reports the curve's points and
@@ -84,6 +88,8 @@ def fit_duration_isotonic(spark: SparkSession, data_dir: str) -> DataFrame:
     pools = pooled(rides, "distance", "duration", by=["split"])
     curve = IsotonicCurve.fit(part(pools, TRAIN))
     errors = dict(curve.errors(pools, by=["split"]).collect())
-    boundaries, values = (points.tolist() for points in curve.points())
-    report("duration_curve", rmse=errors, boundaries=boundaries, values=values)
+    root = output or job_folder(spark, "fit_duration_isotonic", data_dir)
+    report(spark, root, "duration_curve_errors", **errors)
+    bends = zip(*(points.tolist() for points in curve.points()))
+    report_table("duration_curve", from_rows(spark, bends, "distance double, duration double"), root)
     return curve.score(rides, F.col("distance"), "predicted_duration")

@@ -60,7 +60,8 @@ def score_durations(
     completed = pools.where("is_completed")
     curve = IsotonicCurve.load(model or _save_model(completed, root))
     summary = summarize(curve.score(pools, F.col("x"), "predicted"), "predicted", WEIGHT).first()
-    report("predicted_durations", rmse=curve.errors(completed).first().rmse, **summary.asDict())
+    error = curve.errors(completed).first().rmse
+    report(spark, root, "predicted_durations", rmse=error, **summary.asDict())
 
     distances = rides.select(F.col("id").alias("ride_id"), "distance")
     scored = curve.score(distances, F.col("distance"), "predicted_duration")

@@ -48,7 +48,7 @@ def flatten_posts(spark: SparkSession, data_dir: str, output: str | None = None)
     """
     root = output or job_folder(spark, "flatten_posts", data_dir)
     feed = store(raw_table(spark, data_dir, "posts"), subfolder(root, "posts"), TEXT_LINES)
-    report("post_feed", schema=feed_schema(feed))
+    report(spark, root, "post_feed", schema=feed_schema(feed))
     return flat_posts(feed)
 
 

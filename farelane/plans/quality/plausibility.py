@@ -12,10 +12,14 @@ from farelane.operators.joins import reconcile
 from farelane.reporting import report
 from farelane.sources.schemas import TRIP_COORDINATES
 from farelane.sources.tables import clean_table, raw_table
+from farelane.workspace import job_folder
 
 
 def check_ride_distances(
-    spark: SparkSession, data_dir: str, formula: Rule = great_circle_metres
+    spark: SparkSession,
+    data_dir: str,
+    formula: Rule = great_circle_metres,
+    output: str | None = None,
 ) -> DataFrame:
     """Mark the rides whose metered distance is shorter than the direct way from start to end.
 
@@ -28,7 +32,8 @@ def check_ride_distances(
         .withColumn("is_too_short", F.col("great_circle_m") > F.col("distance"))
     )
     outcomes = truth_counts(checked, {"is_too_short": F.col("is_too_short")}, "check")
-    report("distance_check", **outcomes.first().asDict())
+    root = output or job_folder(spark, "check_ride_distances", data_dir)
+    report(spark, root, "distance_check", **outcomes.first().asDict())
     return checked
 
 

@@ -79,5 +79,5 @@ def rating_formula_features(
     folder = subfolder(root, "encoding")
     parsed.fit(rides).write().overwrite().save(folder)
     encoded = PipelineModel.load(folder).transform(rides)
-    report("formula_slots", formula=formula, slots=slot_names(encoded))
+    report(spark, root, "formula_slots", formula=formula, slots=slot_names(encoded))
     return encoded.select("ride_id", "label", vector_to_array("features").alias("features"))

@@ -13,7 +13,7 @@ from farelane.operators.sampling import TRAIN, part
 from farelane.plans.ratings.inputs import rated_rides
 from farelane.plans.ratings.modelling import modelling_table
 from farelane.plans.ratings.splits import ride_split
-from farelane.reporting import report, report_table
+from farelane.reporting import report, report_each, report_table
 from farelane.sources.tables import clean_table
 from farelane.workspace import job_folder
 
@@ -31,18 +31,22 @@ def classify_high_rating(
     cases = rides.cases("high_rating", ride_split())
     model = LogisticModel.fit(part(cases, TRAIN), "high_rating")
     report(
+        spark,
+        root,
         "logistic_model",
         intercept=model.intercept,
         coefficients=dict(zip(rides.feature_names(), model.coefficients)),
         losses=model.losses,
+        has_settled=model.has_settled,
     )
-    _report_curves(cases.withColumn("probability", model.probability()), root)
+    probability = model.probability(rides.numbers, "color_index")
+    _report_curves(cases.withColumn("probability", probability), root)
 
-    scored = rides.with_features(rides.rows).select(
+    scored = rides.rows.select(
         "ride_id",
         F.col("high_rating").cast("int"),
         ride_split(),
-        model.probability().alias("probability"),
+        probability.alias("probability"),
     )
     return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
@@ -51,8 +55,8 @@ def _report_curves(cases: DataFrame, root: str) -> None:
     high = F.col("high_rating").cast("int") * F.col(WEIGHT)
     curves = threshold_curves(cases, "probability", high, F.col(WEIGHT) - high, by=["split"])
     first_points = report_table("curves", curves, root).where("point = 1")
-    for areas in first_points.select("split", "area_roc", "area_pr").collect():
-        report("curve_areas", **areas.asDict())
+    areas = first_points.select("split", "area_roc", "area_pr").collect()
+    report_each(cases.sparkSession, root, "curve_areas", [row.asDict() for row in areas])
 
 
 def rating_score_roc(spark: SparkSession, data_dir: str) -> DataFrame:

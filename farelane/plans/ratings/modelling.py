@@ -18,7 +18,8 @@ from farelane.plans.ratings.inputs import (
     rated_rides,
     with_reviewed,
 )
-from farelane.reporting import report
+from farelane.reporting import report_table
+from farelane.scratch import keep
 from farelane.sources.files import PARQUET, store
 from farelane.workspace import job_folder, subfolder
 
@@ -44,16 +45,16 @@ class ModellingTable:
         rides = rated_rides(spark, data_dir)
         rides_per_driver = counted(rides, ["driver_id"]).join(drivers, "driver_id")
         colors = Categories.of(rides_per_driver, "vehicle_color", WEIGHT)
-        report("vehicle_colors", in_index_order=colors.labels)
 
-        rides = look_up(rides, {"driver_id": drivers}, spread_by=["ride_id"])
+        painted = colors.with_index(drivers, "color_index", spread_by=["driver_id"])
+        rides = look_up(rides, {"driver_id": keep(painted)}, spread_by=["ride_id"])
         rows = with_reviewed(rides.dropna(subset=of_driver), data_dir).select(
             "ride_id",
             F.col("star_rating").cast("double"),
             is_high_rating(F.col("star_rating")).cast("double").alias("high_rating"),
             F.col("reviewed").cast("int"),
             *of_driver,
-            colors.index().alias("color_index"),
+            "color_index",
         )
         return cls(rows, ("reviewed", "vehicle_year", *extra_features), colors)
 
@@ -76,9 +77,9 @@ class ModellingTable:
         return encoded.withColumn("features", F.concat(numbers, "color_encoded"))
 
     def cases(self, *columns: str | Column) -> DataFrame:
-        """The rides counted by their features and ``columns``, such as a label and a split."""
+        """The rides counted by ``columns``, such as a label and a split, and by ``features``."""
         cases = counted(self.rows, [*columns, *self.numbers, "color_index"])
-        return in_fixed_layout(self.with_features(cases))
+        return self.colors.with_vectors(in_fixed_layout(cases), self.numbers, "color_index")
 
 
 def build_rating_features(
@@ -94,6 +95,7 @@ def build_rating_features(
     """
     root = output or job_folder(spark, "build_rating_features", data_dir)
     table = ModellingTable.of_inputs(spark, data_dir, extra_features)
+    report_table("vehicle_colors", table.colors.table.orderBy("index"), root)
     return store(table.with_features(table.rows), subfolder(root, "modelling"))
 
 

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelane.ml.linear import Penalty, search_penalty, with_vectors
+from farelane.ml.linear import Penalty, search_penalty
 from farelane.ml.metrics import regression_quality
 from farelane.plans.ratings.modelling import ModellingTable, modelling_table
 from farelane.plans.ratings.splits import (
@@ -42,7 +42,7 @@ def tune_rating_holdout(
     root = output or job_folder(spark, "tune_rating_holdout", data_dir)
     rides = modelling_table(spark, data_dir, root, table)
     grid = [Penalty(mix, strength) for mix in mixes for strength in penalties]
-    return _tune(rides, grid, HOLDOUT_FOLDS, validation_folds=[VALIDATION_FOLD])
+    return _tune(rides, grid, HOLDOUT_FOLDS, [VALIDATION_FOLD], root)
 
 
 def tune_rating_cross_validation(
@@ -57,7 +57,7 @@ def tune_rating_cross_validation(
     root = output or job_folder(spark, "tune_rating_cross_validation", data_dir)
     rides = modelling_table(spark, data_dir, root, table)
     grid = [Penalty(1.0, strength) for strength in penalties]
-    tuned = _tune(rides, grid, dict.fromkeys(range(folds), 1), validation_folds=range(folds))
+    tuned = _tune(rides, grid, dict.fromkeys(range(folds), 1), range(folds), root)
     names = {"validation_rows": "train_rows", "validation_rmse": "mean_rmse"}
     return tuned.drop("mix").withColumnsRenamed(names)
 
@@ -67,6 +67,7 @@ def _tune(
     penalties: Sequence[Penalty],
     fold_weights: Mapping[int, float],
     validation_folds: Sequence[int],
+    root: str,
 ) -> DataFrame:
     """Set test rides aside, deal the others into folds, and give a row per penalty tried."""
     cases = table.cases("star_rating", ride_fold(fold_weights, FOLD_SEED))
@@ -74,10 +75,12 @@ def _tune(
     found = search_penalty(learning, "star_rating", penalties, validation_folds)
     test_errors = {}
     if found.model:
-        predicted = found.model.transform(with_vectors(test))
+        predicted = found.model.transform(test)
         quality = regression_quality(predicted, "prediction", "star_rating").first()
         test_errors[found.best] = quality.rmse
         report(
+            cases.sparkSession,
+            root,
             "best_linear_model",
             **penalties[found.best]._asdict(),
             intercept=found.model.intercept,

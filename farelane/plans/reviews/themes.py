@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from farelane.concurrency import concurrently
 from farelane.ml.topics import Topics, Vocabulary
-from farelane.reporting import report
+from farelane.reporting import report_each
 from farelane.sources.literal import from_rows
 from farelane.sources.tables import raw_table
-from farelane.workspace import cached
+from farelane.workspace import cached, job_folder
 
 SEED = 23456
 LEADING_TERMS = 5
@@ -23,6 +23,7 @@ def review_topics(
     data_dir: str,
     topic_counts: Sequence[int] = (2, 3),
     vocabulary_size: int = 100,
+    output: str | None = None,
 ) -> DataFrame:
     """Fit a topic model for each number of topics, and list every topic's words by weight.
 
@@ -33,20 +34,22 @@ def review_topics(
     vocabulary = Vocabulary.of(reviews, "review", vocabulary_size)
     corpus = vocabulary.corpus(reviews)
 
-    def described(k: int) -> list[tuple]:
+    def described(k: int) -> tuple[list[tuple], dict]:
         topics = Topics.fit(corpus, vocabulary, k, SEED)
         weights = topics.term_weights()
         leading = [[term for term, _ in topic[:LEADING_TERMS]] for topic in weights]
-        report("topics", k=k, leading_terms=leading, **topics.quality(corpus))
-        return [
+        rows = [
             (k, number, term, weight, rank)
             for number, topic in enumerate(weights)
             for rank, (term, weight) in enumerate(topic, 1)
         ]
+        return rows, {"k": k, "leading_terms": leading, **topics.quality(corpus)}
 
     with cached(corpus):
         models = concurrently(spark, described, topic_counts if vocabulary.terms else ())
-    rows = [row for model in models for row in model]
+    root = output or job_folder(spark, "review_topics", data_dir)
+    report_each(spark, root, "topics", [facts for _, facts in models])
+    rows = [row for own, _ in models for row in own]
     return from_rows(spark, rows, "k int, topic int, term string, weight double, rank int")
 
 

@@ -11,6 +11,7 @@ from farelane.operators.joins import look_up
 from farelane.reporting import report
 from farelane.sources.literal import array_literal
 from farelane.sources.tables import clean_table, raw_table
+from farelane.workspace import job_folder
 
 
 def reviewed_rides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def review_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_term_vectors(
-    spark: SparkSession, data_dir: str, vocabulary_size: int = 100
+    spark: SparkSession, data_dir: str, vocabulary_size: int = 100, output: str | None = None
 ) -> DataFrame:
     """Build the vocabulary of the commonest words, and count them in each review.
 
@@ -70,7 +71,8 @@ def review_term_vectors(
     """
     reviews = raw_table(spark, data_dir, "ride_reviews")
     vocabulary = Vocabulary.of(reviews, "review", vocabulary_size)
-    report("vocabulary", terms=vocabulary.terms)
+    root = output or job_folder(spark, "review_term_vectors", data_dir)
+    report(spark, root, "vocabulary", terms=vocabulary.terms)
     terms = array_literal(vocabulary.terms, "string")
     return vocabulary.count(reviews).select(
         "ride_id",

@@ -33,5 +33,5 @@ def amplified_rider_statistics(
         stored = store(summary, subfolder(root, "rider_statistics"))
         reread = time.perf_counter()
     seconds = {"compute_seconds": computed - started, "store_seconds": reread - computed}
-    report("load_test", riders=riders, **seconds)
+    report(spark, root, "load_test", riders=riders, **seconds)
     return stored

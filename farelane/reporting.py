@@ -1,27 +1,38 @@
-"""Findings that a job gives besides its result. They go to the ``farelane`` logger."""
+"""Findings that a job gives besides its result.
+
+They are stored under ``reports`` in the job's output folder, and logged by the ``farelane`` logger.
+"""
 
 from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from farelane.sources.files import store
+from farelane.sources.files import store, write_bytes
 from farelane.workspace import subfolder
 
 LOGGER = logging.getLogger("farelane")
 
 
-def report(title: str, **facts: object) -> None:
-    """Log a few figures as one JSON line; handlers also find them in the record's ``facts``."""
-    text = json.dumps(facts, default=str, ensure_ascii=False)
-    LOGGER.info("%s: %s", title, text, extra={"title": title, "facts": facts})
+def report_each(spark: SparkSession, output: str, title: str, records: Sequence[Mapping]) -> None:
+    """Store a few records of figures as the JSON lines of ``output/reports/TITLE.json``."""
+    file = subfolder(output, "reports", f"{title}.json")
+    lines = [json.dumps(record, default=str, ensure_ascii=False) for record in records]
+    write_bytes(spark, file, "".join(f"{line}\n" for line in lines).encode())
+    LOGGER.info("%s: %s", title, " ".join(lines), extra={"title": title, "stored_at": file})
+
+
+def report(spark: SparkSession, output: str, title: str, **facts: object) -> None:
+    """Like ``report_each``, for a single record."""
+    report_each(spark, output, title, [facts])
 
 
 def report_table(title: str, table: DataFrame, output: str) -> DataFrame:
-    """Store a finding that grows with the data under ``output/reports`` and log where it is."""
+    """Store a finding that grows with the data as the table ``output/reports/TITLE``."""
     folder = subfolder(output, "reports", title)
     stored = store(table, folder)
-    report(title, folder=folder)
+    report(table.sparkSession, output, title, folder=folder)
     return stored

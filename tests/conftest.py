@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import os
-from collections import defaultdict
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -89,14 +90,16 @@ def filled_dir(request) -> str:
 
 @pytest.fixture
 def reports(caplog):
-    """A function that gives the facts reported so far, as a list per title."""
+    """A function that reads the stored reports of the jobs run so far, as a list per title."""
     caplog.set_level(logging.INFO, "farelane")
 
     def reported() -> dict[str, list[dict]]:
-        found = defaultdict(list)
+        found = {}
         for record in caplog.records:
-            if record.name == "farelane":
-                found[record.title].append(record.facts)
+            if hasattr(record, "stored_at"):
+                file = Path(urlparse(record.stored_at).path)
+                assert file.parent.name == "reports"
+                found[record.title] = list(map(json.loads, file.read_bytes().splitlines()))
         return found
 
     return reported

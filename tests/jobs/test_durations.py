@@ -95,11 +95,12 @@ def test_isotonic_curve_follows_from_the_training_rides(spark, filled_dir, repor
 
     assert len(rides) == len(query(filled_dir, COMPLETED_RIDES))
     assert np.allclose(rides.predicted_duration, rides.distance.map(curve), rtol=1e-9)
-    (facts,) = reports()["duration_curve"]
-    assert facts["values"] == pytest.approx([curve(at) for at in facts["boundaries"]])
+    bends = spark.read.parquet(reports()["duration_curve"][0]["folder"]).toPandas()
+    assert list(bends.duration) == pytest.approx([curve(at) for at in bends.distance])
+    (errors,) = reports()["duration_curve_errors"]
     for split, part in rides.groupby("split"):
         error = brute_force.rmse(part.predicted_duration, part.duration)
-        assert facts["rmse"][split] == pytest.approx(error)
+        assert errors[split] == pytest.approx(error)
 
 
 @pytest.mark.parametrize("job", [durations.score_durations, durations.score_durations_in_python])

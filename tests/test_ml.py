@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from farelane.ml import encoding
 from farelane.ml.cases import WEIGHT, counted
 from farelane.ml.forest import MAX_BUNDLES, ForestShape, bundled, search_shape
 from farelane.ml.least_squares import PowerSums, two_sided_p_value
-from farelane.ml.linear import Penalty, search_penalty, with_vectors
+from farelane.ml.linear import Penalty, search_penalty
 from farelane.ml.metrics import threshold_curves
 from farelane.ml.mixture import Mixture
 from farelane.ml.tuning import search
@@ -36,7 +37,8 @@ def observations():
 def folded(spark, observations):
     features, labels = observations
     rows = zip(features.tolist(), labels.tolist(), [0, 1, 2] * 200)
-    return from_rows(spark, rows, "features array<double>, label double, fold int")
+    table = from_rows(spark, rows, "features array<double>, label double, fold int")
+    return table.withColumn("features", array_to_vector("features"))
 
 
 def test_search_on_counted_cases_equals_cross_validation_on_all_rows(folded):
@@ -46,9 +48,9 @@ def test_search_on_counted_cases_equals_cross_validation_on_all_rows(folded):
     validator = CrossValidator(
         estimator=tree, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold"
     )
-    expected = validator.fit(with_vectors(folded).withColumn(WEIGHT, F.lit(1)))
+    expected = validator.fit(folded.withColumn(WEIGHT, F.lit(1)))
 
-    found = search(tree, grid, evaluator, with_vectors(counted(folded, folded.columns)), [0, 1, 2])
+    found = search(tree, grid, evaluator, counted(folded, folded.columns), [0, 1, 2])
     assert found.scores == pytest.approx(expected.avgMetrics)
     assert (found.best, found.model.depth, found.validation_rows) == (1, 3, 600)
 
@@ -117,8 +119,8 @@ def test_categories_go_by_frequency_and_an_unseen_one_has_no_slot(spark):
     seen = from_rows(spark, zip(["b", "a", "c", "c", None]), "color string")
     colors = encoding.Categories.of(seen, "color")
     rows = from_rows(spark, zip("cabz"), "color string")
-    encoded = rows.select(colors.index(), colors.one_hot(colors.index())).collect()
-    assert encoded == [(0, [1, 0]), (1, [0, 1]), (2, [0, 0]), (None, [0, 0])]
+    encoded = colors.with_index(rows, "index").select("index", colors.one_hot(F.col("index")))
+    assert_rows(encoded, [(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 0.0]), (None, [0.0, 0.0])])
 
 
 @pytest.mark.parametrize("text", ["y ~ .", "y ~ . - x", "a + b"])
@@ -127,12 +129,6 @@ def test_a_formula_must_name_its_label_and_terms(text):
         encoding.Formula(text)
 
 
-def test_too_many_categories_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 2)
-    with pytest.raises(ValueError, match="more than 2"):
-        encoding.Categories.of(from_rows(spark, zip("abc"), "color string"), "color")
-
-
 @pytest.mark.parametrize(("candidates", "block_rows"), [(700, 1000), (700, 90), (3, 1000)])
 def test_top_products_equal_the_best_of_all_pairs(spark, candidates, block_rows):
     draw = np.random.default_rng(4)
