@@ -14,8 +14,6 @@ from farelane.functions.custom import numeric_rule
 from farelane.ml.cases import WEIGHT, weighted_mean
 from farelane.workspace import materialize
 
-MAX_BROADCAST_POINTS = 4_000_000
-
 _INPUT = "_curve_input"
 
 
@@ -68,10 +66,12 @@ class IsotonicCurve:
     def score_in_python(self, frame: DataFrame, x: Column, name: str) -> DataFrame:
         """Like ``score``, the way a model from a Python library is applied: on batches, by NumPy.
 
-        The points are broadcast. A curve too large for that is scored in the JVM instead.
+        The points are broadcast; they are the arrays that ``score`` ships with its tasks too.
         """
-        points = self.points()
-        if not 0 < len(points[0]) <= MAX_BROADCAST_POINTS:
-            return self.score(frame, x, name)
-        shared = frame.sparkSession.sparkContext.broadcast(points)
-        return frame.withColumn(name, numeric_rule(lambda at: np.interp(at, *shared.value))(x))
+        shared = frame.sparkSession.sparkContext.broadcast(self.points())
+
+        def interpolated(at: np.ndarray) -> np.ndarray:
+            bends, values = shared.value
+            return np.interp(at, bends, values) if len(bends) else np.full(len(at), np.nan)
+
+        return frame.withColumn(name, numeric_rule(interpolated)(x))
