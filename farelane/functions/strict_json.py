@@ -16,17 +16,20 @@ def json_object(text: Column, fields: str) -> Column:
     """A struct with ``fields`` (such as ``"id: bigint"``), or null unless the text is one object.
 
     ``from_json`` alone overlooks whatever follows the first value, and keeps what it can of a
-    broken one. So the text is put in a list ahead of an end mark, which the parser must reach as
-    the second element and without an error. A field of the wrong type is such an error.
+    broken one. So the text is put in a list between two marks, which the parser must find as the
+    first and third element and without an error. A field of the wrong type is such an error. The
+    marks hold a hash of the text, so no text can forge them.
     """
+    seal = F.md5(text)
 
     def if_whole(parsed: Column) -> Column:
         items = parsed["items"]
-        is_whole = parsed["broken"].isNull() & (F.size(items) == 2) & F.get(items, 1)["_end"]
-        return F.when(is_whole, F.get(items, 0))
+        is_sealed = (F.get(items, 0)["_seal"] == seal) & (F.get(items, 2)["_seal"] == seal)
+        return F.when(parsed["broken"].isNull() & (F.size(items) == 3) & is_sealed, F.get(items, 1))
 
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":true}]}'))
-    schema = f"items array<struct<_end: boolean, {fields}>>, broken string"
+    wrapped = F.format_string('{"items":[{"_seal":"%1$s"},%2$s,{"_seal":"%1$s"}]}', seal, text)
+    # Any JSON value can be read as a string, so a text's own key of that name does no harm.
+    schema = f"items array<struct<_seal: string, {fields}>>, broken string"
     # As the argument of a function the text is parsed only once, however often it is used.
     return F.get(F.transform(F.array(F.from_json(wrapped, schema, _OPTIONS)), if_whole), 0)
 

@@ -47,7 +47,10 @@ def flatten_posts(spark: SparkSession, data_dir: str, output: str | None = None)
     schema.
     """
     root = output or job_folder(spark, "flatten_posts", data_dir)
-    feed = store(raw_table(spark, data_dir, "posts"), subfolder(root, "posts"), TEXT_LINES)
+    # A line feed would start a new row in the file. To JSON a tab means the same, wherever it is.
+    one_line = F.replace("line", F.lit("\n"), F.lit("\t")).alias("line")
+    posts = raw_table(spark, data_dir, "posts").select(one_line)
+    feed = store(posts, subfolder(root, "posts"), TEXT_LINES)
     report(spark, root, "post_feed", schema=feed_schema(feed))
     return flat_posts(feed)
 

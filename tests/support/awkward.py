@@ -46,6 +46,9 @@ BODIES = [
     *('{"distance": true}', '{"distance": [1]}', '{"Distance": 1}', '{"a": {"distance": 1}}', "{}"),
     *('{"distance": ', '{"distance": 5', '{"distance": 5} x', '{"distance": 5}{"distance": 6}'),
     *('{"distance": 5},{"distance": 6}', '{"distance": 5}]}', '[{"distance": 5}]'),
+    *('{"distance": 5, "_end": "x"}', '{"distance": 5},{"_end":true}]} junk'),
+    *('{"distance": 5, "_seal": [{}]}', '{"distance": 5},{"_seal":""}]} junk'),
+    *('{"distance": 5}],"more":[1', '{}],"items":[{},{"distance": 5}', '{"distance":\n5}'),
     *("{'distance': 5}", '{"distance": NaN}', "null", "5", "", None),
 ]
 POSTS = [
@@ -56,11 +59,13 @@ POSTS = [
     {"id": 5, "entities": {"urls": None}, "user": {"follower_count": None}},
     {"id": 6, "entities": None, "text": "long " * 5000},
     {"ID": 7, "Entities": {"urls": [{"url": "other case"}]}},
+    {"id": 11, "_end": "x", "_seal": {"own": [1]}},
     {},
 ]
 BROKEN_POSTS = [
     *('{"id": 8, "entities": {"urls": [{"url": "cut"}]}', '{"id": 9} trailing', '{"id": 9}]}'),
     *('{"id": 1}{"id": 2}', '{"id": 1},{"id": 2}', '[{"id": 1}]', "{'id': 1}"),
+    *('{"id": 1},{"_end":true}]} junk', '{"id": 1}],"more":[1', '{"id": 1, "text": "a\nb"}'),
     *("null", "17", "", " "),
 ]
 ODD_LOG_LINES = [
@@ -227,4 +232,4 @@ def _log_lines(draw: random.Random) -> list[str]:
 
 def _post_lines() -> list[str]:
     spellings = [json.dumps(post, ensure_ascii=plain) for post in POSTS for plain in (True, False)]
-    return [*spellings, ' {"id": 10} ', *BROKEN_POSTS]
+    return [*spellings, ' {"id": 10} ', '{"id":\n12}', *BROKEN_POSTS]
