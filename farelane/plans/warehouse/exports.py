@@ -12,10 +12,10 @@ from farelane.operators.ranges import descending, sort_orders
 from farelane.operators.ranking import with_position
 from farelane.operators.sampling import sample
 from farelane.sources.catalog import Database
-from farelane.sources.files import CSV, NAMED_FORMS
+from farelane.sources.files import CSV, NAMED_FORMS, exists
 from farelane.sources.schemas import TRIP_COORDINATES
 from farelane.sources.tables import raw_table
-from farelane.workspace import job_folder, subfolder
+from farelane.workspace import fresh_name, job_folder, subfolder
 
 EXPORT_FORMS = ("tsv", "tsv_bzip2", "json", "parquet", "orc", "table")
 
@@ -23,7 +23,15 @@ EXPORT_FORMS = ("tsv", "tsv_bzip2", "json", "parquet", "orc", "table")
 def export_forms(
     frame: DataFrame, name: str, root: str, database: Database, overwrite: bool = False
 ) -> DataFrame:
-    """Write a table in five file forms and as a managed table, and read each back as ``form``."""
+    """Write a table in five file forms and as a managed table, and read each back as ``form``.
+
+    Without ``overwrite``, nothing at all is written if any of the six exists.
+    """
+    folders = {form: subfolder(root, f"{name}_{form}") for form in EXPORT_FORMS if form != "table"}
+    taken = [folder for folder in folders.values() if exists(frame.sparkSession, folder)]
+    taken += [f"{database.name}.{name}"] if database.has(name) else []
+    if taken and not overwrite:
+        raise FileExistsError(f"{taken[0]} already exists; ask to overwrite it")
     mode = "overwrite" if overwrite else "error"
 
     def round_trip(form: str) -> DataFrame:
@@ -31,9 +39,8 @@ def export_forms(
             database.create(subfolder(root, "catalog"))
             database.save(name, frame, mode)
             return database.read(name)
-        folder = subfolder(root, f"{name}_{form}")
-        NAMED_FORMS[form].write(frame, folder, mode)
-        return NAMED_FORMS[form].read(frame.sparkSession, folder, frame.schema)
+        NAMED_FORMS[form].write(frame, folders[form], mode)
+        return NAMED_FORMS[form].read(frame.sparkSession, folders[form], frame.schema)
 
     read_back = concurrently(frame.sparkSession, round_trip, EXPORT_FORMS)
     return stack(dict(zip(EXPORT_FORMS, read_back)), "form")
@@ -48,14 +55,15 @@ def export_riders(
 ) -> DataFrame:
     """Export the riders in six storage forms and return what each of them reads back as.
 
-    Targets under a caller's ``output`` are replaced only if ``overwrite`` asks for it. The job's
-    own default folder is always replaced.
+    The targets are the folders ``output/riders_FORM`` and the table ``riders`` in ``database``. They
+    are replaced only if ``overwrite`` asks for it. Without ``output`` all six get new names.
     """
     riders = raw_table(spark, data_dir, "riders")
     riders = riders.withColumnsRenamed({"start_date": "join_date", "sex": "gender"})
     riders = empty_as_null(cast_by_type(riders, {DecimalType: "double"}))
     root = output or job_folder(spark, "export_riders", data_dir)
-    return export_forms(riders, "riders", root, Database(spark, database), overwrite or not output)
+    name = "riders" if output else fresh_name("riders").replace("-", "_")
+    return export_forms(riders, name, root, Database(spark, database), overwrite)
 
 
 def sort_rides(

@@ -25,6 +25,9 @@ def enrich_staff_database(spark: SparkSession, data_dir: str, url: str | None =
 
     The address is ``url`` or else the setting ``spark.farelane.staff.url``. Without either, a local
     session uses a database inside its own process.
+
+    This replaces the tables ``data_scientists`` and ``offices`` in that database. Where they are
+    already kept there, call ``enrich_staff``, which only reads them.
     """
     url = url or spark.conf.get(URL_SETTING, None) or in_process_url(spark, "staff")
     database = RelationalDatabase(spark, url)

@@ -55,6 +55,10 @@ class Database:
         """Read a table by its name."""
         return self.spark.read.table(self._full_name(table))
 
+    def has(self, table: str) -> bool:
+        """Whether the database exists and holds the table."""
+        return self.spark.catalog.tableExists(self._full_name(table))
+
     def drop_table(self, table: str) -> None:
         """Drop a table, if it exists."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self._full_name(table)}")

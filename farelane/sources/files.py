@@ -89,6 +89,18 @@ def store(frame: DataFrame, folder: str, form: FileForm = PARQUET) -> DataFrame:
     return form.read(frame.sparkSession, folder, frame.schema)
 
 
+def exists(spark: SparkSession, folder: str) -> bool:
+    """Whether there is anything at a path."""
+    file_system, path = in_hadoop(spark, folder)
+    return file_system.exists(path)
+
+
+def count_parts(spark: SparkSession, folder: str) -> int:
+    """The number of data files that Spark has written to a folder."""
+    file_system, path = in_hadoop(spark, subfolder(folder, "part-*"))
+    return len(file_system.globStatus(path))
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to ``folder`` has run to its end."""
     return bool(_matching_paths(spark, subfolder(folder, _SUCCESS_MARKER)))

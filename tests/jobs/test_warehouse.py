@@ -4,7 +4,6 @@ import csv
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from farelane.jobs import stated_sql
 from farelane.plans import warehouse
@@ -31,6 +30,17 @@ def test_context_comes_from_home_block_groups_and_the_day(spark, any_dir):
     assert_matches_sql(warehouse.join_rides_with_context(spark, any_dir), any_dir, expected)
 
 
+def published_types(data_dir: str) -> list[tuple]:
+    """Table, column and Spark's name of the type that the SQL of the clean and joined tables gives."""
+    names = {"VARCHAR": "string", "INTEGER": "int", "DATE": "timestamp"}
+    jobs = {name: getattr(warehouse, f"clean_{name}", warehouse.join_rides) for name in PUBLISHED}
+    return [
+        (name, column, names.get(kind, kind.lower()))
+        for name, job in jobs.items()
+        for column, kind, *_ in query_rows(data_dir, f"DESCRIBE {stated_sql(job)}")
+    ]
+
+
 def test_the_catalog_lists_every_column_with_its_counts(spark, filled_dir):
     listed = warehouse.publish_catalog(spark, filled_dir)
     sources = {name: f"FROM {name}" for name in PUBLISHED}
@@ -43,8 +53,7 @@ def test_the_catalog_lists_every_column_with_its_counts(spark, filled_dir):
         expected += [(name, column, len(table), filled) for column, filled in table.count().items()]
 
     assert_rows(listed.drop("data_type"), expected)
-    types = {row.data_type for row in listed.collect()}
-    assert types == {"string", "int", "boolean", "timestamp", "decimal(9,6)"}
+    assert_rows(listed.select("table_name", "column_name", "data_type"), published_types(filled_dir))
 
 
 def test_a_rebuild_after_a_stop_leaves_nothing_stale(spark, sample_dir, awkward_dir, tmp_path):
@@ -67,11 +76,22 @@ def test_an_export_replaces_its_targets_only_if_asked(spark, awkward_dir, tmp_pa
 
     rows = export().count()
     assert list(tmp_path.glob("riders_tsv_bzip2/*.bz2"))
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         export()
     assert export(overwrite=True).count() == rows
 
 
+def test_a_refused_or_default_export_changes_no_table(spark, awkward_dir, empty_dir, tmp_path):
+    first, second = tmp_path / "first", tmp_path / "second"
+    riders = warehouse.export_riders(spark, awkward_dir, str(first), database="shared").count() // 6
+    with pytest.raises(FileExistsError, match="shared.riders"):
+        warehouse.export_riders(spark, empty_dir, str(second), database="shared")
+    assert not second.exists()
+    for _ in range(2):
+        assert warehouse.export_riders(spark, empty_dir, database="shared").isEmpty()
+    assert Database(spark, "shared").read("riders").count() == riders
+
+
 @pytest.mark.parametrize("files", [1, 4])
 def test_sorted_files_follow_the_order_by_name_and_line(spark, awkward_dir, tmp_path, files):
     def ids_in(path: Path) -> list[tuple]:
