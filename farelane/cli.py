@@ -53,7 +53,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     database = Database(spark, options.database, options.table_format)
-    return load(Warehouse(spark, options.root), database)
+    return load(Warehouse(spark, options.root, options.one_row_per_line), database)
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -132,6 +132,9 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("root")
     warehouse.add_argument("--database", default="ride_warehouse", help="is dropped and made anew")
     warehouse.add_argument("--table-format", default="parquet")
+    warehouse.add_argument(
+        "--one-row-per-line", action="store_true", help="lets several tasks read one raw file"
+    )
 
     update = command("update", _update, "bring ROOT/table up to date with the files in ROOT/inbox")
     update.add_argument("stream", choices=STREAM_FORMS)

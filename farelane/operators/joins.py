@@ -42,6 +42,10 @@ class HotKeys:
         known = [value for value in self.values if value is not None]
         return F.col(self.key).isNotNull() & F.col(self.key).isin(known)
 
+    def including(self, values: Sequence, salts: int) -> HotKeys:
+        """These keys and further ones, spread over at least ``salts`` salts."""
+        return HotKeys(self.key, tuple(dict.fromkeys([*self.values, *values])), max(self.salts, salts))
+
     def scatter(self, frame: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
         """Salt the side that holds the hot rows.
 
@@ -85,16 +89,25 @@ def _joined_names(left: DataFrame, right: DataFrame, key: str) -> list[str]:
     return left.columns + added
 
 
+def shuffled_keys(dimensions: Mapping[str, DataFrame]) -> list[str]:
+    """The keys of those dimensions that are too large to broadcast."""
+    return [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
+
+
 def look_up(
-    facts: DataFrame, dimensions: Mapping[str, DataFrame], spread_by: Sequence[str] = ()
+    facts: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    spread_by: Sequence[str] = (),
+    hot_keys: Mapping[str, HotKeys] | None = None,
 ) -> DataFrame:
     """Append to every fact the columns of its row in each dimension, null where it has none.
 
     ``dimensions`` maps the name of a key column to the table in which that key is unique. A hot key
-    is spread more evenly if ``spread_by`` names columns that vary among its facts.
+    is spread more evenly if ``spread_by`` names columns that vary among its facts. A caller who
+    knows the ``hot_keys`` saves the pass over ``facts`` that would find them.
     """
-    shuffled = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
-    hot_keys = find_hot_keys(facts, shuffled)
+    if hot_keys is None:
+        hot_keys = find_hot_keys(facts, shuffled_keys(dimensions))
     result = facts
     for key, dimension in dimensions.items():
         names = _joined_names(result, dimension, key)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.parsing import block_prefix
 from farelane.operators.columns import prefixed
-from farelane.operators.joins import attach_details, look_up
+from farelane.operators.joins import HotKeys, attach_details, find_hot_keys, look_up, shuffled_keys
 from farelane.sources.files import store
 from farelane.sources.schemas import RAW_LAYOUTS, RAW_SCHEMAS
 from farelane.sources.tables import clean
@@ -18,6 +18,17 @@ from farelane.workspace import subfolder
 JOINED_FROM = ("rides", "drivers", "riders", "ride_reviews")
 
 
+def _hot_people(rides: DataFrame, reviews: DataFrame, keys: list[str]) -> dict[str, HotKeys]:
+    """Those with very many rides, or with a ride that has very many reviews; found without a join."""
+    hot = find_hot_keys(rides, keys)
+    if keys and (much_reviewed := find_hot_keys(reviews, ["ride_id"]).get("ride_id")):
+        their_rides = rides.where(much_reviewed.matched()).select(keys).collect()
+        for key in keys:
+            known = hot.get(key, HotKeys(key))
+            hot[key] = known.including([ride[key] for ride in their_rides], much_reviewed.salts)
+    return hot
+
+
 def wide_rides(
     rides: DataFrame, drivers: DataFrame, riders: DataFrame, ride_reviews: DataFrame
 ) -> DataFrame:
@@ -29,7 +40,9 @@ def wide_rides(
     drivers = prefixed(drivers, "driver_", keep=lambda name: name.startswith("vehicle_"))
     riders = prefixed(riders, "rider_")
     reviewed = attach_details(rides, ride_reviews, "ride_id", spread_by=["review"])
-    joined = look_up(reviewed, {"rider_id": riders, "driver_id": drivers}, spread_by=["ride_id"])
+    people = {"rider_id": riders, "driver_id": drivers}
+    hot_keys = _hot_people(rides, ride_reviews, shuffled_keys(people))
+    joined = look_up(reviewed, people, ["ride_id", "review"], hot_keys)
     names = ["ride_id", "rider_id", *rides.columns, *drivers.columns, *riders.columns, "review"]
     return joined.select(*dict.fromkeys(names))
 
@@ -55,11 +68,13 @@ class Warehouse:
     """The folders below a storage root.
 
     Every step reads the layer before it and overwrites only its own folder, so a load that was
-    stopped can simply be run again.
+    stopped can simply be run again. If the raw files hold ``one_row_per_line``, with no line break
+    inside a field, a large one is read by several tasks.
     """
 
     spark: SparkSession
     root: str
+    one_row_per_line: bool = False
 
     def folder(self, layer: str, name: str) -> str:
         """Where a dataset of the layer "raw", "clean" or "joined" lies."""
@@ -76,7 +91,8 @@ class Warehouse:
     def clean(self, name: str, raw: DataFrame | None = None) -> DataFrame:
         """Write a clean table from its raw files, or from ``raw`` if that is given."""
         if raw is None:
-            raw = RAW_LAYOUTS[name].read(self.spark, self.folder("raw", name), RAW_SCHEMAS[name])
+            form = RAW_LAYOUTS[name].with_options(multiLine=not self.one_row_per_line)
+            raw = form.read(self.spark, self.folder("raw", name), RAW_SCHEMAS[name])
         return store(clean(raw), self.folder("clean", name))
 
     def join(self) -> DataFrame:

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from farelane.operators.sizing import tasks_for
-from farelane.sources.files import ROWS_PER_FILE, FileForm, is_complete
+from farelane.sources.files import ROWS_PER_FILE, FileForm, count_parts, is_complete
 from farelane.sources.tables import raw_table
 from farelane.workspace import fresh_name, job_folder, subfolder
 
+FILES_PER_BATCH = 1000
+# A replayed table takes at least this many batches.
 REPLAY_BATCHES = 3
 
 _REPLAYED_BYTES_PER_TASK = 1 << 20
@@ -35,7 +37,7 @@ class Feed:
 
     root: str
     form: FileForm
-    files_per_batch: int = 1000
+    files_per_batch: int = FILES_PER_BATCH
     state_partitions: int | None = None
 
     @property
@@ -99,5 +101,5 @@ def replay(spark: SparkSession, data_dir: str, name: str, root: str, form: FileF
     if not is_complete(spark, feed.inbox):
         rows_per_file = min(math.ceil(table.count() / (REPLAY_BATCHES * tasks)), ROWS_PER_FILE)
         form.with_options(maxRecordsPerFile=rows_per_file).write(table, feed.inbox, "overwrite")
-    files = len(form.read(spark, feed.inbox, table.schema).inputFiles())
-    return replace(feed, files_per_batch=max(math.ceil(files / REPLAY_BATCHES), 1))
+    share = math.ceil(count_parts(spark, feed.inbox) / REPLAY_BATCHES)
+    return replace(feed, files_per_batch=min(max(share, 1), FILES_PER_BATCH))

@@ -7,6 +7,8 @@ import re
 import pytest
 
 from farelane.jobs import all_jobs
+from farelane.operators import joins
+from farelane.plans.warehouse import layers
 from farelane.plans.warehouse.views import view
 
 JOBS = all_jobs()
@@ -79,3 +81,16 @@ def test_growing_tables_are_broadcast_only_while_they_are_small(spark, awkward_d
     plan = plan_of(view(spark, awkward_dir, "joined_all"))
     assert "Broadcast" not in plan
     assert "_salt" in plan
+
+
+def test_hot_keys_of_the_wide_table_are_found_without_joining(spark, skewed_dir, monkeypatch):
+    sampled, find = [], joins.find_hot_keys
+
+    def recording(frame, keys):
+        sampled.append(plan_of(frame))
+        return find(frame, keys)
+
+    for module in (joins, layers):
+        monkeypatch.setattr(module, "find_hot_keys", recording)
+    assert steps(plan_of(view(spark, skewed_dir, "joined")), r"\w+Join") == 3
+    assert sampled and not any(steps(plan, r"\w+Join") for plan in sampled)

@@ -7,8 +7,11 @@ import pytest
 
 from farelane.jobs import stated_sql
 from farelane.plans import warehouse
+from farelane.plans.warehouse.layers import Warehouse
+from farelane.session import overridden
 from farelane.sources.catalog import Database
 from farelane.sources.jdbc import in_process_url
+from farelane.sources.tables import raw_table
 from tests.support.compare import assert_matches_sql, assert_rows, query, query_rows
 
 PUBLISHED = ["drivers", "joined", "ride_reviews", "riders", "rides"]
@@ -110,3 +113,13 @@ def test_a_second_enrichment_replaces_the_first(spark, sample_dir, awkward_dir):
     warehouse.enrich_staff_database(spark, sample_dir, url)
     staff = warehouse.enrich_staff_database(spark, awkward_dir, url)
     assert_matches_sql(staff, awkward_dir, stated_sql(warehouse.enrich_staff_database))
+
+
+@pytest.mark.parametrize("one_row_per_line", [False, True])
+def test_a_raw_file_with_a_row_per_line_is_split(spark, sample_dir, tmp_path, one_row_per_line):
+    target = Warehouse(spark, str(tmp_path), one_row_per_line)
+    target.land("riders", raw_table(spark, sample_dir, "riders").coalesce(1))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        cleaned = target.clean("riders")
+    assert (len(cleaned.inputFiles()) > 1) == one_row_per_line
+    assert_matches_sql(cleaned, sample_dir, stated_sql(warehouse.clean_riders))

@@ -13,6 +13,7 @@ from farelane.plans.durations.scoring import duration_model
 from farelane.sources.files import CSV_WITH_HEADER, PARQUET, TEXT_LINES
 from farelane.sources.literal import from_rows
 from farelane.sources.tables import raw_table
+from farelane.streaming import feeds
 from farelane.streaming.feeds import Feed
 from farelane.streaming.playcounts import update_totals
 from farelane.streaming.replies import update_replies
@@ -74,7 +75,7 @@ def test_a_replay_takes_several_batches_and_a_rerun_adds_none(spark, sample_dir,
     assert commits(tmp_path) == batches
 
 
-@pytest.mark.parametrize("batches", [3, 4, 5])
+@pytest.mark.parametrize("batches", [3, 4, 5, 7])
 def test_upserts_keep_the_latest_version_and_read_few_folders(spark, tmp_path, batches):
     schema = StructType.fromDDL("name string, n int")
     table = UpsertTable(str(tmp_path), ["name"], schema, snapshot_interval=3)
@@ -88,3 +89,12 @@ def test_upserts_keep_the_latest_version_and_read_few_folders(spark, tmp_path, b
     stored = table.read(spark)
     assert_rows(stored, expected.items())
     assert len({Path(file).parent for file in stored.inputFiles()}) == (batches - 1) % 3 + 1
+    assert (tmp_path / "batch=0").exists() == (batches < 7)
+
+
+def test_batches_stop_growing_with_the_table(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "ROWS_PER_FILE", 1_000)
+    monkeypatch.setattr(feeds, "FILES_PER_BATCH", 2)
+    feed = feeds.replay(spark, sample_dir, "rides", str(tmp_path), PARQUET)
+    assert len(list(tmp_path.glob("inbox/part-*"))) > 2 * feeds.REPLAY_BATCHES
+    assert feed.files_per_batch == 2
