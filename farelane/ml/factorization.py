@@ -1,88 +1,68 @@
 """Factorise implicit feedback by alternating least squares (Hu, Koren and Volinsky, ICDM 2008).
 
-MLlib does this with the least traffic, but it holds all pairs of one user or artist in one task.
-If somebody has too many for that, the same equations are set up by salted joins and partial sums.
+MLlib's solver holds all pairs of one user or artist in one task. Here the same equations are set up
+by salted joins and partial sums, so that nobody can have too many pairs.
 """
 
 from __future__ import annotations
 
 import itertools
-import math
+from collections.abc import Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.draws import normal
-from farelane.operators.joins import look_up
+from farelane.operators.joins import HotKeys, find_hot_keys, look_up, shuffled_keys
+from farelane.scratch import Scratch, keep
 from farelane.sources.literal import from_rows
-from farelane.workspace import materialize
 
 FACTORS = 10
 ITERATIONS = 10
 REGULARIZATION = 0.1
 FACTOR_SCHEMA = "id int, features array<float>"
 
-TASK_PAIRS_SETTING = "spark.farelane.recommender.taskPairs"
-DEFAULT_TASK_PAIRS = 20_000_000
+_FACTORS = [f"double(features[{at}])" for at in range(FACTORS)]
+_PRODUCTS = [f"{x} * {y}" for x, y in itertools.combinations_with_replacement(_FACTORS, 2)]
 
-# MLlib lays the pairs out in a square grid of blocks, here with about this many in a cell.
-_PAIRS_PER_CELL = 10_000
-_SIDES = ["user_id", "artist_id"]
 
+def factorize(pairs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The factors of users and artists, from their pairs with a ``playcount`` above 0.
 
-def factorize(pairs: DataFrame, count: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    """The factors of users and artists, from their ``count`` pairs with a ``playcount`` above 0."""
-    spark = pairs.sparkSession
-    if count == 0:
-        nobody = from_rows(spark, [], FACTOR_SCHEMA)
+    The start is a hash of each user's id, so the result doesn't depend on how the work is divided.
+    """
+    if pairs.isEmpty():
+        nobody = from_rows(pairs.sparkSession, [], FACTOR_SCHEMA)
         return nobody, nobody
-    most = int(spark.conf.get(TASK_PAIRS_SETTING, str(DEFAULT_TASK_PAIRS)))
-    if count > most and _most_pairs_of_anybody(pairs) > most:
-        return _by_joins(pairs, seed)
-    blocks = math.ceil(math.sqrt(count / _PAIRS_PER_CELL))
-    model = ALS(
-        userCol="user_id",
-        itemCol="artist_id",
-        ratingCol="playcount",
-        implicitPrefs=True,
-        rank=FACTORS,
-        maxIter=ITERATIONS,
-        regParam=REGULARIZATION,
-        seed=seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-    ).fit(pairs)
-    return model.userFactors, model.itemFactors
-
-
-def _most_pairs_of_anybody(pairs: DataFrame) -> int:
-    counts = pairs.unpivot([], _SIDES, "side", "id").groupBy("side", "id").count()
-    return counts.agg(F.max("count")).first()[0]
-
-
-def _by_joins(pairs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    hot_keys = find_hot_keys(pairs, ["user_id", "artist_id"])
     start = [normal(["id", F.lit(at)], seed, deviation=FACTORS**-0.5) for at in range(FACTORS)]
-    users = pairs.selectExpr("user_id AS id").distinct().withColumn("features", F.array(start))
-    for _ in range(ITERATIONS):
-        artists = _best_factors(pairs, "artist_id", users, "user_id")
-        users = _best_factors(pairs, "user_id", artists, "artist_id")
+    ids = pairs.selectExpr("user_id AS id").distinct()
+    with Scratch(pairs.sparkSession) as scratch:
+        users = scratch.store(ids.withColumn("features", F.array(start).cast("array<float>")))
+        for remaining in reversed(range(ITERATIONS)):
+            store = scratch.store if remaining else keep
+            artists = store(_best_factors(pairs, "artist_id", users, "user_id", hot_keys))
+            users = store(_best_factors(pairs, "user_id", artists, "artist_id", hot_keys))
     return users, artists
 
 
-def _best_factors(pairs: DataFrame, key: str, others: DataFrame, other_key: str) -> DataFrame:
+def _sums(weight: str, terms: list[str]) -> Column:
+    return F.expr(f"array({', '.join(f'sum({weight} * ({term}))' for term in terms)})")
+
+
+def _best_factors(
+    pairs: DataFrame, key: str, others: DataFrame, other_key: str, hot_keys: Mapping[str, HotKeys]
+) -> DataFrame:
     """For every ``key``, the factors with the least loss while those of the ``others`` stay put."""
-    factors = [F.col("features")[at].cast("double") for at in range(FACTORS)]
-    products = [x * y for x, y in itertools.combinations_with_replacement(factors, 2)]
     # Every pair counts once as unheard, which gives everybody the same sums; plays add to those.
-    background = np.array(others.agg(*map(F.sum, products)).first())
-    plays = F.col("playcount")
-    heard = look_up(pairs, {other_key: others.toDF(other_key, "features")}, spread_by=[key])
+    background = np.array(others.agg(_sums("1", _PRODUCTS)).first()[0])
+    factors = {other_key: others.toDF(other_key, "features")}
+    heard = look_up(pairs, factors, [key], hot_keys if shuffled_keys(factors) else {})
     equations = heard.groupBy(F.col(key).alias("id")).agg(
-        F.array([F.sum(plays * product) for product in products]).alias("triangle"),
-        F.array([F.sum((plays + 1) * factor) for factor in factors]).alias("target"),
+        _sums("playcount", _PRODUCTS).alias("triangle"),
+        _sums("(playcount + 1)", _FACTORS).alias("target"),
         (F.count("*") * REGULARIZATION).alias("ridge"),
     )
 
@@ -95,5 +75,4 @@ def _best_factors(pairs: DataFrame, key: str, others: DataFrame, other_key: str)
         solutions = np.linalg.solve(matrices, np.stack(target)[..., None])
         return pd.Series(list(solutions[..., 0].astype(np.float32)))
 
-    features = solved("triangle", "target", "ridge").alias("features")
-    return materialize(equations.select("id", features))
+    return equations.select("id", solved("triangle", "target", "ridge").alias("features"))

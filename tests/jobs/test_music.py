@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from farelane.jobs import stated_sql
-from farelane.ml.factorization import DEFAULT_TASK_PAIRS, REGULARIZATION, TASK_PAIRS_SETTING
+from farelane.ml.factorization import REGULARIZATION
 from farelane.ml.recommender import TasteModel
 from farelane.plans import music
 from farelane.sources.literal import from_rows
@@ -42,10 +42,18 @@ def test_recommendations_have_the_highest_scores(spark, filled_dir, tmp_path, jo
     assert np.allclose(best.score, np.take_along_axis(scores, chosen, axis=1).ravel())
 
 
-@pytest.mark.parametrize("task_pairs", [DEFAULT_TASK_PAIRS, 50], ids=["in blocks", "by joins"])
-def test_factors_are_optimal_and_beat_popularity(spark, sample_dir, tmp_path, request, task_pairs):
-    spark.conf.set(TASK_PAIRS_SETTING, task_pairs)
-    request.addfinalizer(lambda: spark.conf.unset(TASK_PAIRS_SETTING))
+def test_factors_do_not_depend_on_how_the_joins_ran(spark, awkward_dir, request):
+    def factors() -> np.ndarray:
+        model = TasteModel.fit(spark.createDataFrame(plays(awkward_dir)), seed=1)
+        sides = (side.orderBy("id").toPandas().features for side in (model.users, model.artists))
+        return np.concatenate([np.stack(side) for side in sides])
+
+    broadcast = factors()
+    request.getfixturevalue("as_if_large")
+    assert np.allclose(factors(), broadcast, atol=1e-5)
+
+
+def test_factors_are_optimal_and_beat_popularity(spark, sample_dir, tmp_path):
     played = plays(sample_dir)
     best = music.recommend_artists(spark, sample_dir, str(tmp_path)).toPandas()
     audiences = played.groupby("artist_id").user_id.nunique().nlargest(5)
@@ -104,6 +112,7 @@ def test_every_play_is_scored_if_the_model_knows_both_sides(spark, tables, reque
         assert np.allclose(part.split_rmse, brute_force.rmse(part.score, part.playcount))
     sizes = {"users": train.user_id.nunique(), "artists": train.artist_id.nunique()}
     assert reports()["taste_factors"] == [sizes]
+    assert all("scored_plays" in file for file in result.inputFiles())
 
 
 def test_unseen_pairs_score_above_zero_and_below_seen_ones(spark, sample_dir):
