@@ -1,5 +1,6 @@
 """The building blocks of the models against exact results from one machine."""
 
+import logging
 import math
 
 import numpy as np
@@ -19,6 +20,7 @@ from farelane.ml.linear import Penalty, search_penalty
 from farelane.ml.metrics import threshold_curves
 from farelane.ml.mixture import Mixture
 from farelane.ml.tuning import search
+from farelane.operators.cones import unit
 from farelane.operators.top_products import top_products
 from farelane.sources.literal import from_rows
 from tests.support import brute_force
@@ -129,16 +131,36 @@ def test_a_formula_must_name_its_label_and_terms(text):
         encoding.Formula(text)
 
 
-@pytest.mark.parametrize(("candidates", "block_rows"), [(700, 1000), (700, 90), (3, 1000)])
-def test_top_products_equal_the_best_of_all_pairs(spark, candidates, block_rows):
-    draw = np.random.default_rng(4)
-    asked = np.vstack([np.zeros(4), draw.normal(size=(199, 4))])
-    offered = draw.normal(size=(candidates, 4))
+def assert_best_of_all_pairs(spark, asked: np.ndarray, offered: np.ndarray, block_rows: int) -> None:
     schema = "id int, features array<double>"
     tables = [from_rows(spark, enumerate(side.tolist()), schema) for side in (asked, offered)]
-
-    best = top_products(*tables, size=5, width=4, block_rows=block_rows)
+    best = top_products(*tables, size=5, width=asked.shape[1], block_rows=block_rows)
     best, products = best.orderBy("id", "rank").toPandas(), asked @ offered.T
     assert np.allclose(best.score, -np.sort(-products)[:, :5].ravel())
     assert np.allclose(best.score, products[best.id, best.match])
     assert not best.duplicated(["id", "match"]).any()
+
+
+@pytest.mark.parametrize(("candidates", "block_rows"), [(700, 1000), (700, 30), (3, 1000)])
+def test_top_products_equal_the_best_of_all_pairs(spark, candidates, block_rows):
+    draw = np.random.default_rng(4)
+    asked = np.vstack([np.zeros(4), draw.normal(size=(199, 4))])
+    assert_best_of_all_pairs(spark, asked, draw.normal(size=(candidates, 4)), block_rows)
+
+
+def test_top_products_cope_with_ties_zeros_and_negative_scores(spark):
+    draw = np.random.default_rng(5)
+    offered = np.vstack([np.zeros((3, 3)), np.ones((80, 3)), draw.random((100, 3))])
+    assert_best_of_all_pairs(spark, draw.normal(size=(60, 3)), offered, block_rows=10)
+
+
+def test_the_share_of_pairs_visited_falls_as_both_sides_grow(spark, caplog):
+    caplog.set_level(logging.INFO, "farelane")
+    draw, shares = np.random.default_rng(6), []
+    for rows in (400, 3200):
+        # With equal lengths, only their directions can rule candidates out.
+        asked, offered = (unit(draw.normal(size=(rows, 4))) for _ in range(2))
+        caplog.clear()
+        assert_best_of_all_pairs(spark, asked, offered, block_rows=100)
+        shares.append(sum(getattr(record, "pairs", 0) for record in caplog.records) / rows**2)
+    assert 0 < shares[1] < shares[0] / 3
