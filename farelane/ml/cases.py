@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelane.operators.repeating import uncount
 from farelane.workspace import materialize
 
 WEIGHT = "weight"
 
-_CASES_PER_TASK = 50_000
-_MOST_TASKS = 2_000
+# Small tables get small tasks, up to this many; beyond that, tasks grow to the largest size.
+_SMALL_TASK, _SMALL_TASKS, _LARGEST_TASK = 50_000, 2_000, 2_000_000
 
 
 def counted(frame: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
@@ -26,11 +27,20 @@ def in_fixed_layout(cases: DataFrame) -> DataFrame:
     Seeded estimators draw per partition and row, so only a fixed layout makes reruns agree.
     """
     stored = materialize(cases)
-    tasks = min(stored.count() // _CASES_PER_TASK + 1, _MOST_TASKS)
+    rows = stored.count()
+    tasks = max(min(rows // _SMALL_TASK + 1, _SMALL_TASKS), rows // _LARGEST_TASK)
     dealt = stored.repartition(tasks, *stored.columns)
     return materialize(dealt.sortWithinPartitions(stored.columns))
 
 
+def singly_in_fixed_layout(frame: DataFrame) -> DataFrame:
+    """Like ``in_fixed_layout``, for estimators that take no weights and rows that may repeat.
+
+    The copies of a row are numbered as ``copy``, which spreads them over the tasks.
+    """
+    return in_fixed_layout(uncount(counted(frame, frame.columns), WEIGHT))
+
+
 def weighted_mean(value: Column) -> Column:
     """The mean of a value over the rows behind the cases that have it, as an aggregate."""
     weight = F.when(value.isNotNull(), F.col(WEIGHT))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,16 +11,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.moments import varies
+from farelane.ml.cases import WEIGHT, counted, in_fixed_layout
 
 # Fitting ends when no centre moves further than this, in the unit of the columns.
 SETTLED_MOVE = 2e-4
 MAX_ITERATIONS = 300
 
-_ROWS_AT_A_GLANCE = 1_000
-
 Point = tuple[float, ...]
 
 
+class Centres(NamedTuple):
+    """Centres in ascending order, and whether they stopped moving before the iterations ran out."""
+
+    points: list[Point]
+    have_settled: bool
+
+
 def unit_spread(frame: DataFrame, columns: Sequence[str]) -> Column:
     """The columns as an array, each divided by its sample deviation; 0 for one without spread."""
     spreads = [F.when(varies(name), F.stddev_samp(name)) for name in columns]
@@ -32,16 +39,22 @@ def unit_spread(frame: DataFrame, columns: Sequence[str]) -> Column:
     )
 
 
-def find_centres(frame: DataFrame, columns: Sequence[str], k: int, seed: int) -> list[Point]:
-    """``k`` centres by k-means, none without rows. With too few points the last one is repeated."""
-    points = _as_doubles(frame, columns)
-    centres = _some_different(points, k + 1)
+def find_centres(frame: DataFrame, columns: Sequence[str], k: int, seed: int) -> Centres:
+    """``k`` centres by k-means, none without rows. With too few points the last one is repeated.
+
+    They follow from the rows' values alone, however the table is cut into files.
+    """
+    cases = in_fixed_layout(counted(_as_doubles(frame, columns), columns))
+    centres, iterations = sorted(map(tuple, cases.drop(WEIGHT).take(k + 1))), 0
     if len(centres) > k:
         # Cached in blocks, the points take a fraction of the memory that single vectors do.
-        estimator = KMeans(k=k, seed=seed, tol=SETTLED_MOVE, maxIter=MAX_ITERATIONS, solver="block")
-        model = estimator.fit(points.select(array_to_vector(F.array(*columns)).alias("features")))
-        centres = [tuple(centre.tolist()) for centre in model.clusterCenters()]
-    return centres + centres[-1:] * (k - len(centres))
+        estimator = KMeans(
+            k=k, seed=seed, tol=SETTLED_MOVE, maxIter=MAX_ITERATIONS, weightCol=WEIGHT, solver="block"
+        )
+        model = estimator.fit(cases.withColumn("features", array_to_vector(F.array(*columns))))
+        centres = sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
+        iterations = model.summary.numIter
+    return Centres(centres + centres[-1:] * (k - len(centres)), iterations < MAX_ITERATIONS)
 
 
 def nearest_centre(frame: DataFrame, columns: Sequence[str], centres: Sequence[Point]) -> DataFrame:
@@ -59,11 +72,3 @@ def nearest_centre(frame: DataFrame, columns: Sequence[str], centres: Sequence[P
 
 def _as_doubles(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.select([F.col(name).cast("double") for name in columns])
-
-
-def _some_different(points: DataFrame, wanted: int) -> list[Point]:
-    """At least ``wanted`` different points, or all there are. The first rows mostly have them."""
-    found = set(points.take(_ROWS_AT_A_GLANCE))
-    if len(found) < wanted:
-        found = points.distinct().take(wanted)
-    return sorted(map(tuple, found))

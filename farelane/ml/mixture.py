@@ -14,6 +14,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from farelane.functions.draws import uniform
+from farelane.ml.cases import singly_in_fixed_layout
 from farelane.sources.literal import from_rows
 
 # Fitting ends when an iteration adds less than this to the mean log density of a point.
@@ -51,9 +53,14 @@ class Component(NamedTuple):
 
 @dataclass(frozen=True)
 class Mixture:
-    """A mixture over the double columns ``x`` and ``y``. Fitted to nothing it has no components."""
+    """A mixture over the double columns ``x`` and ``y``. Fitted to nothing it has no components.
+
+    The ``outcome`` of a fit is "settled", "unsettled" if the iterations ran out, or "singular" if the
+    points are too few for the likelihood to have a maximum; the components are then all equal.
+    """
 
     components: Sequence[Component]
+    outcome: str = "settled"
 
     @classmethod
     def fit(cls, points: DataFrame, k: int, seed: int, resolution: float) -> Mixture:
@@ -61,15 +68,17 @@ class Mixture:
 
         The points are centred for the fit, as coordinates within a city differ only in late digits.
         They are also spread over the ``resolution`` that they were rounded to, so that a component
-        on a spot that many of them share keeps a variance.
+        on a spot that many of them share keeps a variance. The components are ordered by their
+        means, and don't depend on how the table is cut into files.
         """
+        points = singly_in_fixed_layout(points.select("x", "y"))
         moments = [F.avg("x"), F.avg("y"), F.var_pop("x"), F.var_pop("y"), F.covar_pop("x", "y")]
         count, *overall = points.agg(F.count("*"), *moments).first()
         if count == 0:
             return cls(())
         centre = overall[:2]
         offsets = [
-            F.col(name) - centre[axis] + (F.rand(seed * 2 + axis) - 0.5) * resolution
+            F.col(name) - centre[axis] + (uniform(points.columns, seed * 2 + axis) - 0.5) * resolution
             for axis, name in enumerate("xy")
         ]
         features = points.select(array_to_vector(F.array(offsets)).alias("features"))
@@ -80,15 +89,16 @@ class Mixture:
         except IllegalArgumentException as error:
             if "singular values" not in str(error):
                 raise
-            # With next to no points the likelihood has no maximum; equal components remain.
-            return cls([Component(1 / k, *overall)] * k)
+            return cls([Component(1 / k, *overall)] * k, "singular")
 
         def component(weight: float, gaussian: Row) -> Component:
             (var_x, covariance), (_, var_y) = gaussian.cov.toArray().tolist()
             mean = (gaussian.mean.toArray() + centre).tolist()
             return Component(weight, *mean, var_x, var_y, covariance)
 
-        return cls(list(map(component, model.weights, model.gaussiansDF.collect())))
+        components = map(component, model.weights, model.gaussiansDF.collect())
+        outcome = "settled" if model.summary.numIter < MAX_ITERATIONS else "unsettled"
+        return cls(sorted(components, key=lambda one: (one.mean_x, one.mean_y)), outcome)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Mixture:

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.text import is_stop_word, words
+from farelane.ml.cases import singly_in_fixed_layout
 from farelane.operators.columns import select_once
 
 COUNTS = "word_counts"
 
 ITERATIONS = 20
-FEWEST_TEXTS_PER_ITERATION = 1_000
 
 
 def occurrences(frame: DataFrame, items: Column, name: str) -> DataFrame:
@@ -55,9 +55,10 @@ class Vocabulary:
         )
 
     def corpus(self, texts: DataFrame) -> DataFrame:
-        """The count vectors of the texts that hold a word of the vocabulary."""
+        """The count vectors of the texts that hold a word of the vocabulary, in a fixed layout."""
         vectors = select_once(self.count(texts), COUNTS)
-        return vectors.where(F.size(F.unwrap_udt(F.col(COUNTS))["indices"]) > 0)
+        has_words = F.size(F.unwrap_udt(F.col(COUNTS))["indices"]) > 0
+        return singly_in_fixed_layout(vectors.where(has_words))
 
 
 @dataclass(frozen=True)
@@ -69,15 +70,14 @@ class Topics:
 
     @classmethod
     def fit(cls, corpus: DataFrame, vocabulary: Vocabulary, k: int, seed: int) -> Topics:
-        """Fit by online variational Bayes, whose batches add up to at least the whole corpus."""
-        share = min(max(FEWEST_TEXTS_PER_ITERATION / corpus.count(), 1 / ITERATIONS), 1.0)
+        """Fit by variational Bayes, with the whole corpus as the batch of every iteration."""
         estimator = LDA(
             featuresCol=COUNTS,
             topicDistributionCol="_shares",
             k=k,
             seed=seed,
             maxIter=ITERATIONS,
-            subsamplingRate=share,
+            subsamplingRate=1.0,
             # The default of 1024 makes steps so short that the topics barely leave their start.
             learningOffset=1.0,
         )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelane.concurrency import concurrently
 from farelane.ml.mixture import Mixture, silhouette
-from farelane.reporting import report_table
+from farelane.reporting import report, report_each, report_table
 from farelane.sources.literal import from_rows
 from farelane.sources.tables import clean_table
 from farelane.workspace import job_folder, subfolder
@@ -37,14 +37,19 @@ def cluster_student_homes(
     homes = student_homes(clean_table(spark, data_dir, "riders"))
     root = output or job_folder(spark, "cluster_student_homes", data_dir)
     folder = subfolder(root, "home_mixture")
-    Mixture.fit(homes, k, SEED, RESOLUTION).save(spark, folder)
+    mixture = Mixture.fit(homes, k, SEED, RESOLUTION)
+    mixture.save(spark, folder)
+    report(spark, root, "mixture_fit", k=k, outcome=mixture.outcome)
     assigned = Mixture.load(spark, folder).assign(homes)
     report_table("students_by_cluster", assigned.groupBy("cluster", "gender").count(), root)
     return assigned.select("rider_id", "gender", "cluster", "probabilities")
 
 
 def student_mixture_components(
-    spark: SparkSession, data_dir: str, component_counts: Sequence[int] = (2, 3)
+    spark: SparkSession,
+    data_dir: str,
+    component_counts: Sequence[int] = (2, 3),
+    output: str | None = None,
 ) -> DataFrame:
     """Compare mixtures of different sizes by their components, likelihood and silhouette.
 
@@ -52,9 +57,14 @@ def student_mixture_components(
     all share one.
     """
     homes = student_homes(clean_table(spark, data_dir, "riders"))
+    fits = concurrently(spark, lambda k: Mixture.fit(homes, k, SEED, RESOLUTION), component_counts)
+    mixtures = dict(zip(component_counts, fits))
+    outcomes = [{"k": k, "outcome": mixture.outcome} for k, mixture in mixtures.items()]
+    root = output or job_folder(spark, "student_mixture_components", data_dir)
+    report_each(spark, root, "mixture_fit", outcomes)
 
     def described(k: int) -> list[tuple]:
-        mixture = Mixture.fit(homes, k, SEED, RESOLUTION)
+        mixture = mixtures[k]
         assigned = mixture.assign(homes)
         clusters = assigned.groupBy("cluster").agg(F.count("*"), F.sum("log_density")).collect()
         sizes = {cluster: size for cluster, size, _ in clusters}

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.moments import StagedMoments, total
-from farelane.ml.kmeans import find_centres, nearest_centre, unit_spread
+from farelane.ml.kmeans import Point, find_centres, nearest_centre, unit_spread
 from farelane.operators.missing import is_filled
-from farelane.reporting import report_table
+from farelane.reporting import report, report_table
 from farelane.sources.literal import from_rows
 from farelane.sources.schemas import TRIP_COORDINATES
 from farelane.sources.tables import clean_table
@@ -29,6 +29,12 @@ def standardize_trip_coordinates(spark: SparkSession, data_dir: str) -> DataFram
     return trips.select(F.col("id").alias("ride_id"), scaled.alias("scaled"))
 
 
+def _typical_trips(trips: DataFrame, k: int, root: str) -> list[Point]:
+    centres = find_centres(trips, TRIP_COORDINATES, k, SEED)
+    report(trips.sparkSession, root, "trip_centres", **centres._asdict())
+    return centres.points
+
+
 def cluster_trips(
     spark: SparkSession, data_dir: str, output: str | None = None, k: int = 3
 ) -> DataFrame:
@@ -37,12 +43,12 @@ def cluster_trips(
     Also stores the number of rides for each cluster and service.
     """
     trips = _located_trips(spark, data_dir)
-    centres = find_centres(trips, TRIP_COORDINATES, k, SEED)
+    root = output or job_folder(spark, "cluster_trips", data_dir)
+    centres = _typical_trips(trips, k, root)
     distance = StagedMoments("distance")
     members = nearest_centre(trips, TRIP_COORDINATES, centres).groupBy("cluster", "service")
     sums = [F.count("*").alias("rides"), total("cost"), *distance.partial()]
     cells = materialize(members.agg(*sums))
-    root = output or job_folder(spark, "cluster_trips", data_dir)
     report_table("services_by_cluster", cells.select("cluster", "service", "rides"), root)
 
     schema = ", ".join(["cluster int", *(f"{name} double" for name in TRIP_COORDINATES)])

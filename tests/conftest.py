@@ -31,8 +31,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(root / "shared"),
         "spark.sql.warehouse.dir": str(root / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
-        # Seeded estimators draw per partition, so the layout must not follow the machine's cores.
-        "spark.default.parallelism": "8",
         "spark.driver.memory": "6g",
         # On small tables the time goes into compiling code, so that is done cheaply and once.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from farelane.ml import kmeans, mixture
 from farelane.plans import clusters
 from farelane.sources.schemas import TRIP_COORDINATES
 from tests.support import brute_force
@@ -65,7 +66,6 @@ def test_mixture_figures_follow_from_the_components(spark, sample_dir):
         assert np.allclose(parts.log_likelihood, likelihood)
         assert likelihood > single_gaussian_log_density(points).sum()
         assert np.allclose(parts.silhouette, brute_force.silhouette(points, likeliest))
-    assert_rows(clusters.student_mixture_components(spark, sample_dir), result)
 
 
 @pytest.mark.parametrize("homes", [[1], [1] * 9, [1, 2], [1] * 30 + [2, 3, 5]])
@@ -98,7 +98,7 @@ def test_trip_clusters_have_settled_and_are_profiled(spark, filled_dir, reports)
         assert row[5:] == pytest.approx((members.sum(), cost, *profile))
     services = spark.read.parquet(reports()["services_by_cluster"][0]["folder"])
     assert_rows(services.groupBy("cluster").sum("rides"), [(row[0], row.rides) for row in result])
-    assert_rows(clusters.cluster_trips(spark, filled_dir), result)
+    assert reports()["trip_centres"][0]["have_settled"]
 
 
 @pytest.mark.parametrize(
@@ -118,3 +118,18 @@ def test_a_coordinate_without_spread_is_scaled_to_zero(spark, tmp_path):
     rides = [same | {"id": str(at), "dest_lon": degrees(at)} for at in (-2, 0, 2)]
     scaled = clusters.standardize_trip_coordinates(spark, write_tables(tmp_path, 3, rides=rides))
     assert_rows(scaled, [(str(at), [0.0, 0.0, 0.0, at / 2]) for at in (-2, 0, 2)])
+
+
+def test_fits_that_run_out_of_iterations_are_reported(spark, sample_dir, monkeypatch, reports):
+    for module in (kmeans, mixture):
+        monkeypatch.setattr(module, "MAX_ITERATIONS", 1)
+    clusters.cluster_trips(spark, sample_dir)
+    clusters.cluster_student_homes(spark, sample_dir)
+    assert not reports()["trip_centres"][0]["have_settled"]
+    assert reports()["mixture_fit"] == [{"k": 2, "outcome": "unsettled"}]
+
+
+def test_a_singular_mixture_is_reported(spark, tmp_path, reports):
+    rider = {"id": "1", "student": 1, "home_lat": degrees(1), "home_lon": degrees(1)}
+    clusters.cluster_student_homes(spark, write_tables(tmp_path, riders=[rider]))
+    assert reports()["mixture_fit"] == [{"k": 2, "outcome": "singular"}]

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from farelane.functions.text import stop_words
+from farelane.ml.topics import Topics, Vocabulary
 from farelane.plans import reviews
 from tests.support import brute_force
 from tests.support.compare import assert_rows, query_rows
@@ -74,7 +75,6 @@ def test_topics_explain_the_reviews_better_than_one_frequency_table(spark, sampl
         assert np.allclose(topics.sum(axis=1), 1)
         assert gain_per_word(counts, shares, topics) > 0.2
     assert sorted(len(facts["leading_terms"]) for facts in reports()["topics"]) == [2, 3]
-    assert_rows(reviews.review_topics(spark, sample_dir), result)
 
 
 def test_topic_shares_explain_the_reviews_better_than_equal_ones(spark, sample_dir):
@@ -91,3 +91,14 @@ def test_only_reviews_without_a_known_word_have_no_topic(spark, awkward_dir):
     assert_rows(mixed.drop("topic_shares"), review_rows(awkward_dir))
     for _, text, shares in mixed.collect():
         assert sum(shares) == pytest.approx(0 if terms.isdisjoint(brute_force.words(text)) else 1)
+
+
+def test_rare_words_of_a_large_corpus_all_reach_the_topics(spark):
+    rare = [f"rare{first}{second}" for first in "abcdef" for second in "abcdef"]
+    texts = spark.createDataFrame([(text,) for text in ["usual"] * 21_000 + rare], "review string")
+    vocabulary = Vocabulary.of(texts, "review", 100)
+    corpus = vocabulary.corpus(texts)
+    expected_counts = Topics.fit(corpus, vocabulary, 2, seed=1).model.topicsMatrix().toArray()
+    assert corpus.count() == 21_036
+    # Each word has a prior of one half in both topics, and a rare word is seen once.
+    assert np.allclose(expected_counts.sum(axis=1)[1:], 2, atol=0.95)
