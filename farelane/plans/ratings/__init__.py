@@ -3,13 +3,18 @@
 from farelane.plans.ratings.features import rating_by_feature, rating_formula_features
 from farelane.plans.ratings.five_stars import classify_high_rating, rating_score_roc
 from farelane.plans.ratings.modelling import build_rating_features
-from farelane.plans.ratings.star_forest import apply_rating_forest, train_rating_forest
+from farelane.plans.ratings.star_forest import (
+    apply_rating_forest,
+    predict_ride_ratings,
+    train_rating_forest,
+)
 from farelane.plans.ratings.tuning import tune_rating_cross_validation, tune_rating_holdout
 
 __all__ = [
     "apply_rating_forest",
     "build_rating_features",
     "classify_high_rating",
+    "predict_ride_ratings",
     "rating_by_feature",
     "rating_formula_features",
     "rating_score_roc",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farelane.ml import encoding
 from farelane.ml.cases import WEIGHT, counted
-from farelane.ml.forest import MAX_BUNDLES, ForestShape, bundled, search_shape
+from farelane.ml.forest import ForestShape, search_shape
 from farelane.ml.least_squares import PowerSums, two_sided_p_value
 from farelane.ml.linear import Penalty, search_penalty
 from farelane.ml.metrics import threshold_curves
@@ -65,17 +65,10 @@ def test_a_penalty_has_its_textbook_meaning(folded, observations, penalty):
     assert np.allclose(fitted, brute_force.elastic_net(features, labels, *penalty), atol=1e-3)
 
 
-def test_bundles_keep_the_weight_of_every_case(spark):
-    cases = from_rows(spark, enumerate([1, 64, 65, 1000, 10**12 + 7]), "id int, weight bigint")
-    bundles = bundled(cases).groupBy("id")
-    assert_rows(bundles.sum(WEIGHT), cases)
-    assert max(size for _, size in bundles.count().collect()) == MAX_BUNDLES
-
-
 def test_a_forest_grows_on_a_single_case(spark):
     case = from_rows(spark, [(2, 4, 0, 50)], "color int, label int, fold int, weight bigint")
     case = OneHotEncoder(inputCol="color", outputCol="features").fit(case).transform(case)
-    found = search_shape(case, "label", [ForestShape(5, 10, 1.0)], [1], seed=1)
+    found = search_shape(case, case, "label", [ForestShape(5, 10, 1.0)], [1], seed=1)
     assert found.scores == [None]
     assert found.model.transform(case).first().prediction == 4
 
