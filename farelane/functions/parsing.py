@@ -12,9 +12,12 @@ _MINUTE_TIME = r"^\d{4}-\d\d-\d\d \d\d:\d\d\z"
 _PLAIN_NUMBER = r"^\s*+[+-]?(\d++\.?\d*+|\.\d++)\s*+\z"
 
 
-def minute_time(text: Column) -> Column:
-    """The timestamp of text that is exactly a valid ``yyyy-MM-dd HH:mm``."""
-    return F.when(text.rlike(_MINUTE_TIME) & (text >= "0001"), text.try_cast("timestamp"))
+def minute_time(text: Column, kind: str = "timestamp") -> Column:
+    """The timestamp of text that is exactly a valid ``yyyy-MM-dd HH:mm``.
+
+    As ``kind`` "timestamp_ntz" it keeps its hour even where the session's zone skips that hour.
+    """
+    return F.when(text.rlike(_MINUTE_TIME) & (text >= "0001"), text.try_cast(kind))
 
 
 def flag(number: Column) -> Column:

@@ -53,6 +53,8 @@ def pivot(
     Listing the values fixes the schema and saves the job that would find them. Rows with any other
     value are in no column, but still make their group exist.
     """
+    if not headings:
+        return frame.select(*by).distinct()
     places = [F.when(F.col(column).eqNullSafe(value), at) for at, value in enumerate(headings)]
     cell = F.struct(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     grouped = frame.withColumn("_place", F.coalesce(*places)).groupBy(*by, "_place")

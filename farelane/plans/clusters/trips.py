@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farelane.functions.moments import StagedMoments, total
 from farelane.ml.kmeans import Point, find_centres, nearest_centre, unit_spread
 from farelane.operators.missing import is_filled
+from farelane.operators.quantiles import QUARTILES, exact_quantiles
 from farelane.reporting import report, report_table
 from farelane.sources.literal import from_rows
 from farelane.sources.schemas import TRIP_COORDINATES
@@ -60,3 +61,23 @@ def cluster_trips(
         total("cost"),
         *distance.spread_summary("distance"),
     )
+
+
+def assign_trip_clusters(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 3
+) -> DataFrame:
+    """Label every completed ride with its typical trip and that group's quartiles of distance.
+
+    The clusters are those of ``cluster_trips``. The exact quartiles tell whether a ride was long or
+    short for its kind of trip; they are null for a cluster without distances.
+    """
+    trips = _located_trips(spark, data_dir)
+    centres = _typical_trips(trips, k, output or job_folder(spark, "assign_trip_clusters", data_dir))
+    centre = F.get(F.lit(list(map(list, centres))).cast("array<array<double>>"), "cluster")
+    members = nearest_centre(trips, TRIP_COORDINATES, centres).select(
+        F.col("id").alias("ride_id"), "distance", "cluster", centre.alias("centre")
+    )
+    counts = members.where("distance IS NOT NULL").groupBy("cluster", "distance").count()
+    levels = {f"cluster_{name}": level for name, level in QUARTILES.items()}
+    one_per_cluster = F.broadcast(exact_quantiles(counts, "distance", "count", ["cluster"], levels))
+    return members.join(one_per_cluster, "cluster", "left").select(*members.columns, *levels)

@@ -1,5 +1,6 @@
 """Fit models of a ride's duration and score rides and requests with them."""
 
+from farelane.plans.durations.comparison import compare_duration_models
 from farelane.plans.durations.fitting import (
     duration_line_statistics,
     duration_quadratic_trend,
@@ -13,6 +14,7 @@ from farelane.plans.durations.scoring import (
 )
 
 __all__ = [
+    "compare_duration_models",
     "duration_line_statistics",
     "duration_quadratic_trend",
     "fit_duration_isotonic",

@@ -2,9 +2,11 @@
 
 from farelane.plans.rides.breakdowns import (
     distance_cube,
+    distance_density,
     distance_histograms,
     distance_letter_values,
     distance_rollup,
+    pivot_found_services,
     sample_ride_scatter,
     service_mix_by_rider_group,
     student_service_pivot,
@@ -32,6 +34,7 @@ from farelane.plans.rides.history import (
     running_ride_totals,
 )
 from farelane.plans.rides.load_testing import amplified_rider_statistics
+from farelane.plans.rides.questions import sql_service_summary
 from farelane.plans.rides.routes import longest_ride_route, route_progress
 
 __all__ = [
@@ -43,6 +46,7 @@ __all__ = [
     "derive_ride_columns",
     "describe_ride_measures",
     "distance_cube",
+    "distance_density",
     "distance_duration_grid",
     "distance_histograms",
     "distance_letter_values",
@@ -50,6 +54,7 @@ __all__ = [
     "distance_rollup",
     "driver_recent_ratings",
     "longest_ride_route",
+    "pivot_found_services",
     "quarterly_service_grid",
     "rank_rides_by_distance",
     "ride_correlations",
@@ -61,5 +66,6 @@ __all__ = [
     "running_ride_totals",
     "sample_ride_scatter",
     "service_mix_by_rider_group",
+    "sql_service_summary",
     "student_service_pivot",
 ]

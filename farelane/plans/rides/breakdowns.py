@@ -6,18 +6,24 @@ then enters the join as a handful of rows, and subtotals are built from riders,
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.moments import StagedMoments, total
 from farelane.operators.binning import Bins
 from farelane.operators.columns import prefixed
-from farelane.operators.grouping import pivot, subtotals, with_share
+from farelane.operators.density import density_curves
+from farelane.operators.grouping import headings_of, pivot, subtotals, with_share
 from farelane.operators.joins import look_up
 from farelane.operators.quantiles import exact_quantiles
 from farelane.operators.sampling import sample
+from farelane.sources.files import store
+from farelane.sources.literal import array_literal
 from farelane.sources.schemas import SERVICES
 from farelane.sources.tables import clean_table
+from farelane.workspace import job_folder, materialize, subfolder
 
 FACETS = ("rider_student", "rider_gender")
 LETTER_VALUES = {
@@ -30,6 +36,8 @@ LETTER_VALUES = {
     "upper_sixteenth": 15 / 16,
 }
 
+_CELL = "struct<rides: bigint, mean_distance: double>"
+
 
 def _rides_and_riders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     riders = clean_table(spark, data_dir, "riders").select("id", "student", "gender")
@@ -83,22 +91,50 @@ def distance_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.select("grouping_level", *levels.drop("grouping_level").columns)
 
 
-def student_service_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give ride counts and mean distances with a column per service, by student status.
-
-    The columns are those of the four known services; a ride with another spelling is in none.
-    """
+def _service_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     sums = [F.count("distance").alias("measured"), F.sum("distance").alias("metres")]
     parts = _per_rider(*_rides_and_riders(spark, data_dir), ["service"], *sums)
-    headings = {service: service.lower() for service in SERVICES}
+    return parts.groupBy("rider_student", "service").agg(*map(total, ("rides", "measured", "metres")))
+
+
+def _service_columns(sums: DataFrame, headings: dict[str, str]) -> DataFrame:
     cells = {
         "rides": F.sum("rides"),
         "mean_distance": F.try_divide(F.sum("metres"), F.sum("measured")),
     }
-    table = pivot(parts, ["rider_student"], "service", headings, cells)
+    table = pivot(sums, ["rider_student"], "service", headings, cells)
     return table.fillna(0, [f"{heading}_rides" for heading in headings.values()])
 
 
+def student_service_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give ride counts and mean distances with a column per service, by student status.
+
+    The columns are those of the four known services; a ride with another spelling is in none.
+    """
+    headings = {service: service.lower() for service in SERVICES}
+    return _service_columns(_service_sums(spark, data_dir), headings)
+
+
+def pivot_found_services(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store a table with columns for every service that occurs, by student status; list its cells.
+
+    The table is ``output/services_wide``. Its column names hold a service's position in text order,
+    since spellings that differ only in case or blanks would otherwise share a name.
+    """
+    sums = materialize(_service_sums(spark, data_dir))
+    headings = {
+        service: f"s{position}_{re.sub('[^a-z0-9]', '', service.lower())[:32]}"
+        for position, service in enumerate(headings_of(sums, "service"), 1)
+    }
+    root = output or job_folder(spark, "pivot_found_services", data_dir)
+    wide = store(_service_columns(sums, headings), subfolder(root, "services_wide"))
+
+    pairs = F.array(*(F.struct(f"{one}_rides", f"{one}_mean_distance").cast(_CELL) for one in headings.values()))
+    cells = wide.select("rider_student", F.posexplode(pairs.cast(f"array<{_CELL}>")))
+    service = F.get(array_literal(list(headings), "string"), "pos").alias("service")
+    return cells.select("rider_student", service, (F.col("pos") + 1).alias("position"), "col.*")
+
+
 def distance_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Bin the distances for each student status and gender, all on the same scale.
 
@@ -140,6 +176,23 @@ def distance_letter_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_quantiles(counts, "distance", "rides", by, LETTER_VALUES, also=means)
 
 
+def distance_density(spark: SparkSession, data_dir: str, points: int = 100) -> DataFrame:
+    """Estimate the smooth density of distance, overall and by student status, for violin charts.
+
+    Every ride with a distance counts; nothing is sampled or binned first.
+    """
+    rides, riders = _rides_and_riders(spark, data_dir)
+    measured = look_up(rides.where("distance IS NOT NULL"), {"rider_id": riders}, spread_by=["id"])
+    keys, by = ["rider_student", "distance"], ["is_total", "rider_student"]
+    per_group = measured.groupBy(keys).agg(F.count("*").alias("rides"))
+    counts = per_group.groupingSets([keys, ["distance"]], *keys).agg(
+        (F.grouping("rider_student") == 1).alias("is_total"), total("rides")
+    )
+    return density_curves(counts, "distance", "rides", by, points).select(
+        *by, "point", F.col("at").alias("at_distance"), "density", "rides", "bandwidth"
+    )
+
+
 def sample_ride_scatter(
     spark: SparkSession, data_dir: str, rate: float = 0.01, seed: int = 45678
 ) -> DataFrame:

@@ -17,7 +17,7 @@ STUDENTS = """
     WHERE student <> 0 AND home_lat + home_lon IS NOT NULL
 """
 TRIPS = """
-    SELECT origin_lat, origin_lon, dest_lat, dest_lon, distance::DOUBLE AS distance
+    SELECT id AS ride_id, origin_lat, origin_lon, dest_lat, dest_lon, distance::DOUBLE AS distance
     FROM rides
     WHERE cancelled = 0 AND origin_lat + origin_lon + dest_lat + dest_lon IS NOT NULL
 """
@@ -133,3 +133,16 @@ def test_a_singular_mixture_is_reported(spark, tmp_path, reports):
     rider = {"id": "1", "student": 1, "home_lat": degrees(1), "home_lon": degrees(1)}
     clusters.cluster_student_homes(spark, write_tables(tmp_path, riders=[rider]))
     assert reports()["mixture_fit"] == [{"k": 2, "outcome": "singular"}]
+
+
+def test_each_trip_has_its_nearest_centre_and_that_clusters_quartiles(spark, filled_dir):
+    assigned = clusters.assign_trip_clusters(spark, filled_dir).toPandas()
+    trips = query(filled_dir, TRIPS).merge(assigned, how="outer", validate="one_to_one")
+    points = trips[list(TRIP_COORDINATES)].to_numpy()
+    centres = np.stack(trips.groupby("cluster").centre.first())
+
+    assert (trips.cluster == ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)).all()
+    for cluster, members in trips.groupby("cluster"):
+        assert np.linalg.norm(members[list(TRIP_COORDINATES)].mean() - centres[cluster]) < 0.002
+        quartiles = members.distance.quantile([0.25, 0.5, 0.75])
+        assert np.allclose(members.filter(like="cluster_"), quartiles)

@@ -137,3 +137,17 @@ def test_requests_get_replies_and_bad_ones_a_status(spark, any_dir):
     assert_rows(answers.drop("reply"), brute_force.replies(any_dir))
     for _, status, duration, reply in answers.collect():
         assert (reply and json.loads(reply)) == ({"duration": duration} if status == "ok" else None)
+
+
+def test_trees_that_know_the_hour_beat_the_line_on_held_out_rides(spark, sample_dir, reports):
+    rides = durations.compare_duration_models(spark, sample_dir).toPandas()
+    train, test = rides[rides.split == "train"], rides[rides.split == "test"]
+    misses = test.filter(like="_duration").sub(test.duration, axis=0)
+    line, *trees = misses.abs().mean()
+
+    fitted_line = np.polyval(np.polyfit(train.distance, train.duration, 1), rides.distance)
+    assert np.allclose(rides.line_duration, fitted_line)
+    assert max(trees) < 0.9 * line
+    errors = {f"{one['model']}_duration": one["rmse"] for one in reports()["duration_models"] if one["split"] == "test"}
+    assert errors == pytest.approx(dict(np.sqrt((misses**2).mean())))
+    assert f"{reports()['best_duration_model'][0]['model']}_duration" == min(errors, key=errors.get)

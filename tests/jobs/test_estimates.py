@@ -6,6 +6,7 @@ import statistics
 import numpy as np
 import pytest
 
+from farelane.jobs import stated_sql
 from farelane.plans import people, rides, warehouse
 from tests.support.compare import assert_rows, assert_share, query, query_rows, rows_of
 
@@ -97,3 +98,14 @@ def test_approximate_distinct_counts_are_near_the_true_ones(spark, any_dir):
     assert_rows([row[:3] for row in estimates], truth)
     for row in estimates:
         assert row[3:] == pytest.approx(truth[row[:3]], rel=0.2, abs=2)
+
+
+def test_scatter_points_have_their_rides_hour_and_rider_group(spark, skewed_dir):
+    expected = f"""
+        SELECT ride.id, distance, duration, hour(date_time), student <> 0, sex
+        FROM ({stated_sql(warehouse.clean_rides)}) AS ride
+        LEFT JOIN riders ON riders.id = rider_id
+        WHERE distance IS NOT NULL AND duration IS NOT NULL AND date_time IS NOT NULL
+    """
+    points = rides.sample_ride_scatter(spark, skewed_dir, rate=1)
+    assert_rows(points, query_rows(skewed_dir, expected))

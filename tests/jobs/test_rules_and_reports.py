@@ -50,3 +50,15 @@ def test_each_drivers_current_rating_is_reported(spark, skewed_dir, reports):
 def test_audited_tables_can_be_queried_in_sql(spark, awkward_dir):
     quality.audit_keys(spark, awkward_dir)
     assert_rows(spark.sql("SELECT count(DISTINCT id) FROM rides"), [(RIDES,)])
+
+
+def test_an_analyst_can_ask_another_question(spark, awkward_dir):
+    answer = rides.sql_service_summary(spark, awkward_dir, "SELECT count(*) FROM raw_rides")
+    assert_rows(answer, [(RIDES,)])
+
+
+def test_every_spelling_of_a_service_has_columns_of_its_own(spark, awkward_dir, tmp_path):
+    cells = rides.pivot_found_services(spark, awkward_dir, str(tmp_path))
+    wide = spark.read.parquet(str(tmp_path / "services_wide"))
+    assert {"s6_noir_rides", "s7_noir_rides"} < set(wide.columns)
+    assert len(wide.columns) == 1 + 2 * cells.select("service").distinct().count()
