@@ -1,30 +1,30 @@
 """Byte-level BPE that cuts its input at forced boundaries.
 
 If two bytes are neighbours in no token of the vocabulary, no merge can ever join them. A word is
-cut at all such places, and its fragments are merged independently and concatenated. Fragments are
-shorter than words and recur more often, so their ids are mostly remembered rather than computed.
+cut at all such places, and its fragments are merged independently and concatenated. Being
+independent, all fragments of a batch take their merge steps together, as operations on one array;
+and being short, they need few steps.
 """
 
 from __future__ import annotations
 
 import functools
-import heapq
 import itertools
 import json
-from array import array
-from collections.abc import Callable
+import unicodedata
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+from tokenizers.pre_tokenizers import ByteLevel
 
 # How byte-level tokenizers split a text into words before any merge.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes that stand for themselves in a vocabulary file; the others get the code points from 256.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
-_REMEMBERED = 250_000
-_LONGEST_REMEMBERED = 64
-
 
 def _byte_by_code_point() -> dict[int, int]:
     others = (byte for byte in range(256) if byte not in _PRINTABLE)
@@ -47,19 +47,8 @@ def check_supported(definition: dict) -> None:
         raise ValueError("only plain byte-level BPE tokenizers are supported")
 
 
-class _Memory(dict):
-    """The results of a function for short arguments. It starts afresh whenever it is full."""
-
-    def __init__(self, compute: Callable) -> None:
-        self._compute = compute
-
-    def __missing__(self, argument: str | bytes) -> bytes:
-        result = self._compute(argument)
-        if len(argument) <= _LONGEST_REMEMBERED:
-            if len(self) >= _REMEMBERED:
-                self.clear()
-            self[argument] = result
-        return result
+def _offsets(lengths: np.ndarray) -> np.ndarray:
+    return np.r_[0, np.cumsum(lengths)].astype(np.int32)
 
 
 class BytePairCodec:
@@ -67,68 +56,98 @@ class BytePairCodec:
 
     def __init__(self, definition: dict) -> None:
         vocabulary, to_bytes = definition["model"]["vocab"], _byte_by_code_point()
-        self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        tokens = {number: text.translate(to_bytes).encode("latin-1") for text, number in vocabulary.items()}
-        self._id_by_byte = {token[0]: number for number, token in tokens.items() if len(token) == 1}
-        self._joinable = {pair for token in tokens.values() for pair in itertools.pairwise(token)}
-        pairs = (m.split(" ") if isinstance(m, str) else m for m in definition["model"]["merges"])
-        self._merges = {
-            (vocabulary[left], vocabulary[right]): (rank, vocabulary[left + right])
-            for rank, (left, right) in enumerate(pairs)
-        }
-        tokens |= {number: text.encode() for text, number in self._added.items()}
-        self.tokens = [tokens.get(number, b"") for number in range(max(tokens) + 1)]
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_token = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        tokens = {n: text.translate(to_bytes).encode("latin-1") for text, n in vocabulary.items()}
+        self._id_by_byte = np.array([vocabulary[chr(n)] for n in sorted(to_bytes, key=to_bytes.get)])
+        self._is_forced_cut = np.ones((256, 256), bool)
+        for pair in {pair for token in tokens.values() for pair in itertools.pairwise(token)}:
+            self._is_forced_cut[pair] = False
+
+        merges = [m.split(" ") if isinstance(m, str) else m for m in definition["model"]["merges"]]
+        self._pairs = pd.Index([vocabulary[left] << 32 | vocabulary[right] for left, right in merges])
+        self._merged = np.array([vocabulary[left + right] for left, right in merges])
+
+        added = {token["content"]: token["id"] for token in definition["added_tokens"]}
+        self._added = pa.array(added.keys(), pa.string()), pa.array(added.values(), pa.int64())
+        longest_first = "|".join(map(regex.escape, sorted(added, key=len, reverse=True)))
+        self._added_token = regex.compile(f"({longest_first or '(?!)'})")
         self._word = regex.compile(WORD_PATTERN)
-        self._by_word = _Memory(self._encode_word)
-        self._by_fragment = _Memory(self._merge)
-
-    def fragments(self, word: bytes) -> list[bytes]:
-        """The word, cut between all neighbouring bytes that no token has side by side."""
-        if self._joinable.issuperset(itertools.pairwise(word)):
-            return [word]
-        pairs = enumerate(itertools.pairwise(word), 1)
-        cuts = [0, *(at for at, pair in pairs if pair not in self._joinable), len(word)]
-        return [word[start:end] for start, end in itertools.pairwise(cuts)]
-
-    def _merge(self, fragment: bytes) -> bytes:
-        """Apply the merges by rank, the leftmost first. A heap keeps this fast for any length."""
-        merges = self._merges
-        ids = [*map(self._id_by_byte.__getitem__, fragment), None]
-        following, preceding = list(range(1, len(ids) + 1)), list(range(-1, len(ids)))
-        pairs = enumerate(itertools.pairwise(ids))
-        queue = [(merges[pair], at) for at, pair in pairs if pair in merges]
-        heapq.heapify(queue)
-        while queue:
-            merge, at = heapq.heappop(queue)
-            right = following[at]
-            if merges.get((ids[at], ids[right])) is not merge:
-                continue
-            ids[at], ids[right] = merge[1], None
-            before, after = preceding[at], following[right]
-            following[at], preceding[after] = after, at
-            if found := merges.get((ids[before], ids[at])):
-                heapq.heappush(queue, (found, before))
-            if found := merges.get((ids[at], ids[after])):
-                heapq.heappush(queue, (found, at))
-        return array("i", [number for number in ids if number is not None]).tobytes()
-
-    def _encode_word(self, word: str) -> bytes:
-        return b"".join(map(self._by_fragment.__getitem__, self.fragments(word.encode())))
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text. The string of an added token, such as an end mark, gives that token."""
-        packed = []
+        tokens |= {number: text.encode() for text, number in added.items()}
+        self.tokens = pa.array([tokens.get(number, b"") for number in range(max(tokens) + 1)])
+
+    def _split(self, text: str) -> list[str]:
+        """Whether a newly coded character is a letter depends on a library's Unicode version.
+
+        So where a text has one, the library that defines the tokenizer says where its words end.
+        """
+        if text.isascii() or "Cn" not in map(unicodedata.category, set(text)):
+            return self._word.findall(text)
+        spans = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
+        return [text[start:end] for _, (start, end) in spans]
+
+    def _words(self, text: str) -> list[str]:
+        """The words of a text. The string of an added token, such as an end mark, is one word."""
+        words = []
         for place, part in enumerate(self._added_token.split(text)):
-            if place % 2:
-                packed.append(array("i", [self._added[part]]).tobytes())
-            else:
-                packed += map(self._by_word.__getitem__, self._word.findall(part))
-        return np.frombuffer(b"".join(packed), np.int32)
+            words += [part] if place % 2 else self._split(part)
+        return words
+
+    def forced_cuts(self, content: np.ndarray) -> np.ndarray:
+        """For each of some bytes but the last: whether no token has it and the next side by side."""
+        return self._is_forced_cut[content[:-1], content[1:]]
+
+    def _merge(self, content: np.ndarray, is_last: np.ndarray) -> np.ndarray:
+        """For each byte the id of the token that begins there, else -1. ``is_last`` ends fragments.
+
+        A step merges, in every fragment, the occurrences of the pair with the lowest rank.
+        """
+        ids, places = self._id_by_byte[content], np.arange(len(content))
+        found, no_rank = np.full(len(content), -1, np.int32), len(self._pairs)
+        while len(ids):
+            ranks = self._pairs.get_indexer(ids << 32 | np.roll(ids, -1))
+            ranks[is_last | (ranks < 0)] = no_rank
+            starts = np.flatnonzero(np.roll(is_last, 1))
+            lowest = np.minimum.reduceat(ranks, starts).repeat(np.diff(starts, append=len(ids)))
+            leaves = lowest == no_rank
+            found[places[leaves]] = ids[leaves]
+            at = np.flatnonzero((ranks == lowest) & ~leaves)
+            # Where occurrences overlap, as in "aaa", every other one is merged, from the left.
+            run_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, at, 0))
+            at = at[(at - run_start) % 2 == 0]
+            ids[at], is_last[at], leaves[at + 1] = self._merged[ranks[at]], is_last[at + 1], True
+            staying = np.flatnonzero(~leaves)
+            ids, places, is_last = ids[staying], places[staying], is_last[staying]
+        return found
+
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        content = np.frombuffer("".join(words.to_numpy(False)).encode(), np.uint8)
+        bounds = _offsets(pc.binary_length(words))
+        is_last = np.r_[self.forced_cuts(content), True]
+        is_last[bounds[1:] - 1] = True
+        found = self._merge(content, is_last)
+        strings, ids = self._added
+        added = ids.take(pc.index_in(words, strings))
+        for word in np.flatnonzero(added.is_valid()):
+            found[bounds[word] : bounds[word + 1]] = -1
+            found[bounds[word]] = added[word].as_py()
+        return pa.ListArray.from_arrays(_offsets(found >= 0)[bounds], found[found >= 0])
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """The ids of each text. A word is encoded once, however often the texts have it."""
+        worded = pa.array(map(self._words, texts), pa.list_(pa.string()))
+        words = worded.flatten().dictionary_encode()
+        by_word = self._encode_words(words.dictionary).take(words.indices)
+        return pa.ListArray.from_arrays(by_word.offsets.take(worded.offsets), by_word.values)
+
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The text of each list of ids. Null and unknown ids are skipped."""
+        flat = ids.flatten().fill_null(-1).to_numpy()
+        known = pa.array(flat, mask=(flat < 0) | (flat >= len(self.tokens)))
+        offsets = _offsets(ids.value_lengths().fill_null(0))
+        spelled = pa.ListArray.from_arrays(offsets, self.tokens.take(known).fill_null(b""))
+        return [text.decode(errors="replace") for text in pc.binary_join(spelled, b"").to_pylist()]
 
 
 @functools.lru_cache(maxsize=1)
 def codec_of(definition: str) -> BytePairCodec:
-    """The codec of a JSON definition. A worker keeps it, and what it remembers, between tasks."""
+    """The codec of a JSON definition. A worker keeps it between tasks."""
     return BytePairCodec(json.loads(definition))

@@ -5,14 +5,12 @@ from __future__ import annotations
 import json
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.llm.batches import Columns, list_array, struct_function
-from farelane.llm.byte_pairs import BytePairCodec, check_supported, codec_of
+from farelane.llm.batches import Columns, struct_function
+from farelane.llm.byte_pairs import check_supported, codec_of
 from farelane.llm.columns import fields, text_or_empty, with_findings
 
 
@@ -22,15 +20,6 @@ def _read_definition(tokenizer_file: str) -> str:
     return definition
 
 
-def _decoded(codec: BytePairCodec, ids: pa.ListArray) -> list[str]:
-    tokens = pa.array([*codec.tokens, b""])
-    flat = ids.flatten().fill_null(-1).to_numpy()
-    spelled = tokens.take(np.where((flat >= 0) & (flat < len(tokens)), flat, len(tokens) - 1))
-    offsets = np.r_[0, np.cumsum(ids.value_lengths().fill_null(0))].astype(np.int32)
-    joined = pc.binary_join(pa.ListArray.from_arrays(offsets, spelled), b"")
-    return [content.decode(errors="replace") for content in joined.to_pylist()]
-
-
 def encode(
     documents: DataFrame, tokenizer_file: str, text: str = "text", and_decode: bool = False
 ) -> DataFrame:
@@ -45,8 +34,8 @@ def encode(
 
     def work(texts: pa.Array) -> Columns:
         codec = codec_of(definition)
-        ids = list_array([codec.encode(one) for one in texts.to_pylist()])
-        return {"ids": ids, "decoded": _decoded(codec, ids) if and_decode else None}
+        ids = codec.encode(texts.to_pylist())
+        return {"ids": ids, "decoded": codec.decode(ids) if and_decode else None}
 
     tokenize = struct_function(documents.sparkSession, work, ", ".join(map(" ".join, types.items())))
     return with_findings(documents, tokenize(text_or_empty(text)), fields(*types))
@@ -61,7 +50,7 @@ def decode(frame: DataFrame, tokenizer_file: str, ids: str = "ids") -> DataFrame
     definition = _read_definition(tokenizer_file)
 
     def work(lists: pa.Array) -> Columns:
-        return {"decoded": _decoded(codec_of(definition), lists)}
+        return {"decoded": codec_of(definition).decode(lists)}
 
     spell = struct_function(frame.sparkSession, work, "decoded string")
     return with_findings(frame, spell(F.col(ids)), fields("decoded"))
