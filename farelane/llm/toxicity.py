@@ -5,12 +5,14 @@ labelled sentence with an identity term is paired with copies in which the term
 squared change of the logit joins the loss (counterfactual logit pairing, Garg et al., 2019).
 
 The classifier is a logistic regression on the presence of words and word stems. Its weights are
-sparse and never negative, so no amount of harmless text can hide an abusive passage.
+never negative, so no amount of harmless text can hide an abusive passage. They are drawn towards
+each feature's own log odds, so that a rare insult counts even if it was only seen next to others.
 """
 
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -28,9 +30,9 @@ MAX_EXAMPLES = 30_000
 MAX_FEATURES = 2_000
 STEM_LENGTHS = (4, 5)
 
-# A feature needs this log-likelihood ratio statistic, which chance reaches once in 10,000 times.
-_LEAST_EVIDENCE = 15.1
-_LASSO, _RIDGE = 0.25, 0.002
+# A feature needs this log-likelihood ratio statistic, which chance reaches once in 1,000 times.
+_LEAST_EVIDENCE = 10.8
+_RIDGE = 1.0
 _STEPS, _SETTLED = 5_000, 1e-6
 
 
@@ -57,8 +59,8 @@ class ToxicityModel:
         return float(_sigmoid(self.intercept + sum(self.weights[name] for name in present)))
 
 
-def _telling_features(examples: DataFrame, toxic: int, clean: int, most: int) -> list[str]:
-    """The features that lean most clearly towards the toxic examples."""
+def _telling_features(examples: DataFrame, toxic: int, clean: int, most: int) -> dict[str, float]:
+    """The features that lean most clearly towards toxic examples, with their shrunken log odds."""
 
     def list_features(piece: pa.RecordBatch) -> Columns:
         found = [list(features_of(set(words_of(text)))) for text in piece["text"].to_pylist()]
@@ -75,9 +77,12 @@ def _telling_features(examples: DataFrame, toxic: int, clean: int, most: int) ->
     bad, good = F.sum("label_sum"), F.sum("label_count") - F.sum("label_sum")
     split = log_likelihood(bad, good) + log_likelihood(toxic - bad, clean - good)
     evidence = 2 * (split - log_likelihood(F.lit(toxic), F.lit(clean)))
-    rated = counted.groupBy("feature").agg(F.when(bad * clean > good * toxic, evidence).alias("g"))
-    best = rated.where(F.col("g") >= _LEAST_EVIDENCE).orderBy(F.desc("g"), "feature").take(most)
-    return [row.feature for row in best]
+    smoothing = 1 / (toxic + clean)
+    log_odds = F.log((bad / toxic + smoothing) / (good / clean + smoothing))
+    rated = counted.groupBy("feature").agg(evidence.alias("evidence"), log_odds.alias("log_odds"))
+    telling = rated.where((F.col("evidence") >= _LEAST_EVIDENCE) & (F.col("log_odds") > 0))
+    best = telling.orderBy(F.desc("evidence"), "feature").take(most)
+    return {row.feature: row.log_odds * (1 - _LEAST_EVIDENCE / row.evidence) for row in best}
 
 
 def _cases(examples: DataFrame, vocabulary: list[str], terms: Sequence[Sequence[str]]) -> DataFrame:
@@ -90,7 +95,10 @@ def _cases(examples: DataFrame, vocabulary: list[str], terms: Sequence[Sequence[
     def describe(piece: pa.RecordBatch) -> Columns:
         rows = []
         for text, label in zip(piece["text"].to_pylist(), piece["label"].to_pylist(), strict=True):
-            rows.append((label, sorted(numbered(set(words_of(text)))), []))
+            words = set(words_of(text))
+            rows.append((label, sorted(numbered(words)), []))
+            if all(map(words.isdisjoint, terms)):
+                continue
             swaps = (map(numbered, pair) for pair in counterfactuals(text, terms))
             changes = {(frozenset(old - new), frozenset(new - old)) for old, new in swaps}
             rows += [(None, sorted(lost), sorted(won)) for lost, won in changes if lost or won]
@@ -124,17 +132,18 @@ class _Design:
         return np.bincount(self.columns, spread[self.rows], self.shape[1])
 
 
-def _minimize(cases: pa.Table, features: int, pairing: float) -> np.ndarray:
+def _minimize(cases: pa.Table, priors: list[float], pairing: float) -> np.ndarray:
     """Accelerated projected gradient descent on the logistic loss and the penalties."""
-    design = _Design(cases, features)
+    design = _Design(cases, len(priors))
     counts, labels = cases["count"].to_numpy(), cases["label"].fill_null(-1).to_numpy()
-    is_swap, is_weight = labels < 0, np.arange(features + 1) < features
-    step = 1 / (design.curvature_bound(counts * np.where(is_swap, pairing, 0.25)) + _RIDGE)
-    weights = ahead = np.zeros(features + 1)
+    is_swap, is_weight = labels < 0, np.arange(len(priors) + 1) < len(priors)
+    ridge = _RIDGE * is_weight
+    step = 1 / (design.curvature_bound(counts * np.where(is_swap, pairing, 0.25)) + ridge)
+    weights = ahead = centre = np.array([*priors, 0.0])
     for number in range(_STEPS):
         logits = design.times(ahead)
         slopes = counts * np.where(is_swap, pairing * logits, _sigmoid(logits) - labels)
-        moved = ahead - step * (design.transposed_times(slopes) + _RIDGE * ahead + _LASSO * is_weight)
+        moved = ahead - step * (design.transposed_times(slopes) + ridge * (ahead - centre))
         previous, weights = weights, np.where(is_weight, np.maximum(moved, 0), moved)
         if np.abs(weights - previous).max() < _SETTLED:
             break
@@ -173,13 +182,13 @@ def fit_toxicity(
     with Scratch(documents.sparkSession) as scratch:
         examples = scratch.store(one_per_id.drop("id").distinct())
         toxic, clean = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-        if not toxic + clean:
-            return ToxicityModel({}, 0.0)
-        vocabulary = _telling_features(examples, toxic, clean, max_features)
-        cases = _cases(examples, vocabulary, terms)
+        if not (toxic and clean):
+            return ToxicityModel({}, math.log((toxic + 0.1) / (clean + 0.1)))
+        priors = _telling_features(examples, toxic, clean, max_features)
+        cases = _cases(examples, list(priors), terms)
         cases = cases.withColumn("order", F.xxhash64(F.to_json(F.struct("*")))).toArrow()
-    *weights, intercept = _minimize(cases.sort_by("order"), len(vocabulary), pairing).tolist()
-    used = {name: weight for name, weight in zip(vocabulary, weights, strict=True) if weight}
+    *weights, intercept = _minimize(cases.sort_by("order"), [*priors.values()], pairing).tolist()
+    used = {name: weight for name, weight in zip(priors, weights, strict=True) if weight}
     return ToxicityModel(used, intercept)
 
 
