@@ -15,9 +15,9 @@ def distinct_nodes(rows: DataFrame, key: Column, scratch: Scratch) -> DataFrame:
     The content is all columns of ``rows`` but ``id``. Copies are merged before the shuffle, so a
     content that fills a third of the table sends one row per task.
     """
-    content = [name for name in rows.columns if name != "id"]
-    merged = rows.groupBy(content).agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
-    return scratch.store(merged.withColumns({"key": key, "node": F.monotonically_increasing_id()}))
+    contents = rows.groupBy(key.alias("key"), *(name for name in rows.columns if name != "id"))
+    merged = contents.agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
+    return scratch.store(merged.withColumn("node", F.monotonically_increasing_id()))
 
 
 def link_classes(nodes: DataFrame, compared: DataFrame, scratch: Scratch) -> DataFrame:
