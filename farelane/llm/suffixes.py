@@ -27,6 +27,7 @@ from farelane.scratch import Scratch
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 # Ranks of different rounds are kept apart by the round's number in their lowest bits.
 _ROUND_BITS = 6
+_ALONE = -1
 
 
 @dataclass(frozen=True)
@@ -96,19 +97,23 @@ def _rerank(suffixes: DataFrame, by: list[str], round_number: int, scratch: Scra
         sizes = np.diff(heads, append=len(batch))
         may_be_cut = np.isin(heads, heads[[0, -1]])
         stays = may_be_cut | (sizes > 1)
-        rows = batch.filter(np.repeat(stays, sizes))
-        return dict(zip(rows.schema.names, rows.columns, strict=True)) | {
-            "place": np.repeat(batch["place"].to_numpy()[heads[stays]], sizes[stays]),
-            "cut": np.repeat(may_be_cut[stays], sizes[stays]),
-        }
-
-    schema = ", ".join([*map(" ".join, suffixes.dtypes), "place long", "cut boolean"])
-    ranked = scratch.store(map_pieces(ordered.withColumn("place", place), rank, schema))
-    cut = ranked.where("cut")
-    whole = cut.groupBy(by).agg(F.min("place").alias("place"), F.count("*").alias("size"))
-    mended = cut.drop("place").join(scratch.store(whole.where("size > 1").drop("size")), by)
-    repeated = ranked.where("NOT cut").unionByName(mended)
-    return repeated.drop("cut", *by).withColumnRenamed("place", "rank")
+        cut_sizes = np.zeros(len(batch), np.int64)
+        cut_sizes[heads[may_be_cut]] = sizes[may_be_cut]
+        columns = {name: batch[name].to_numpy() for name in batch.schema.names}
+        columns |= {"place": columns["place"][heads].repeat(sizes), "cut_size": cut_sizes}
+        rows = np.flatnonzero(stays.repeat(sizes))
+        return {name: values[rows] for name, values in columns.items()}
+
+    schema = ", ".join([*map(" ".join, suffixes.dtypes), "place long", "cut_size long"])
+    with Scratch(suffixes.sparkSession) as brief:
+        ranked = brief.store(map_pieces(ordered.withColumn("place", place), rank, schema))
+        parts = ranked.where("cut_size > 0").select(*by, "place", "cut_size")
+        first_place = F.when(F.sum("cut_size") > 1, F.min("place")).otherwise(_ALONE)
+        wholes = parts.groupBy(by).agg(first_place.alias("mended"))
+        mends = brief.store(parts.join(wholes, by).select("place", "mended"))
+        mended = ranked.drop("cut_size", *by).join(mends, "place", "left")
+        final = mended.withColumn("rank", F.coalesce("mended", "place")).drop("mended", "place")
+        return scratch.store(final.where(F.col("rank") != _ALONE))
 
 
 def rank_cores(texts: DataFrame, anchoring: Anchoring, scratch: Scratch) -> DataFrame:
