@@ -40,6 +40,12 @@ class Component(NamedTuple):
     var_y: float
     covariance: float
 
+    @property
+    def narrowest_variance(self) -> float:
+        """The variance in the direction in which it is least."""
+        radius = math.hypot((self.var_x - self.var_y) / 2, self.covariance)
+        return (self.var_x + self.var_y) / 2 - radius
+
     def log_weighted_density(self) -> Column:
         """The log of weight times density at the row's point: that of x, then of y given x."""
         var_x = max(self.var_x, 0) + VARIANCE_FLOOR
@@ -55,8 +61,8 @@ class Component(NamedTuple):
 class Mixture:
     """A mixture over the double columns ``x`` and ``y``. Fitted to nothing it has no components.
 
-    The ``outcome`` of a fit is "settled", "unsettled" if the iterations ran out, or "singular" if the
-    points are too few for the likelihood to have a maximum; the components are then all equal.
+    The ``outcome`` of a fit is "settled", "unsettled" if the iterations ran out, or "singular" if a
+    component has collapsed onto a spot or a line, so that the likelihood has no maximum.
     """
 
     components: Sequence[Component]
@@ -89,6 +95,7 @@ class Mixture:
         except IllegalArgumentException as error:
             if "singular values" not in str(error):
                 raise
+            # With next to no points MLlib gives up; equal components remain.
             return cls([Component(1 / k, *overall)] * k, "singular")
 
         def component(weight: float, gaussian: Row) -> Component:
@@ -96,8 +103,10 @@ class Mixture:
             mean = (gaussian.mean.toArray() + centre).tolist()
             return Component(weight, *mean, var_x, var_y, covariance)
 
-        components = map(component, model.weights, model.gaussiansDF.collect())
+        components = list(map(component, model.weights, model.gaussiansDF.collect()))
         outcome = "settled" if model.summary.numIter < MAX_ITERATIONS else "unsettled"
+        if any(one.narrowest_variance < resolution**2 for one in components):
+            outcome = "singular"
         return cls(sorted(components, key=lambda one: (one.mean_x, one.mean_y)), outcome)
 
     @classmethod
