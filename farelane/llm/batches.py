@@ -48,7 +48,7 @@ def map_pieces(
 def struct_function(
     spark: SparkSession, work: Callable[[pa.Array], Columns], schema: str
 ) -> Callable[[Column], Column]:
-    """A column function with a struct result; ``work`` gives its fields for a piece of the column."""
+    """A column function with a struct result; ``work`` gives the fields for each piece."""
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
 

@@ -57,13 +57,17 @@ class BytePairCodec:
     def __init__(self, definition: dict) -> None:
         vocabulary, to_bytes = definition["model"]["vocab"], _byte_by_code_point()
         tokens = {n: text.translate(to_bytes).encode("latin-1") for text, n in vocabulary.items()}
-        self._id_by_byte = np.array([vocabulary[chr(n)] for n in sorted(to_bytes, key=to_bytes.get)])
+        self._id_by_byte = np.array(
+            [vocabulary[chr(n)] for n in sorted(to_bytes, key=to_bytes.get)]
+        )
         self._is_forced_cut = np.ones((256, 256), bool)
         for pair in {pair for token in tokens.values() for pair in itertools.pairwise(token)}:
             self._is_forced_cut[pair] = False
 
         merges = [m.split(" ") if isinstance(m, str) else m for m in definition["model"]["merges"]]
-        self._pairs = pd.Index([vocabulary[left] << 32 | vocabulary[right] for left, right in merges])
+        self._pairs = pd.Index(
+            [vocabulary[left] << 32 | vocabulary[right] for left, right in merges]
+        )
         self._merged = np.array([vocabulary[left + right] for left, right in merges])
 
         added = {token["content"]: token["id"] for token in definition["added_tokens"]}
@@ -92,7 +96,7 @@ class BytePairCodec:
         return words
 
     def forced_cuts(self, content: np.ndarray) -> np.ndarray:
-        """For each of some bytes but the last: whether no token has it and the next side by side."""
+        """For each byte but the last: whether no token has it and the next side by side."""
         return self._is_forced_cut[content[:-1], content[1:]]
 
     def _merge(self, content: np.ndarray, is_last: np.ndarray) -> np.ndarray:

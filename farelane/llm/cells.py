@@ -88,11 +88,15 @@ class CellIndex:
             apart = np.sqrt(np.maximum(2 - 2 * centroids @ centroids.T, 0))
             # A partner can be at home in another cell only if the border is within a chord.
             row, rank = np.nonzero(best[:, :1] - best <= chord * apart[nearest[:, :1], nearest])
-            found = [rows["node"].take(row), rows["cell"].take(row), nearest[row, rank], best[row, rank]]
+            found = [
+                rows["node"].take(row), rows["cell"].take(row), nearest[row, rank], best[row, rank]
+            ]
             return pa.table(found, schema=pa.schema(_PLACES))
 
         salts = F.ceil(F.col("size") / _VECTORS_PER_TASK)
-        salted = members.select("cell", F.pmod(F.xxhash64("key"), salts).alias("salt"), "node", "vector")
+        salted = members.select(
+            "cell", F.pmod(F.xxhash64("key"), salts).alias("salt"), "node", "vector"
+        )
         models = fitted.select(
             F.col("cell").alias("fitted_cell"),
             F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"),

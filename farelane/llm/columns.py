@@ -29,7 +29,7 @@ def digest(content: Column) -> Column:
 
 
 def row_key(id_column: str, text_column: str) -> Column:
-    """A join key that is never null, tells apart texts with one id, and spreads copies of a text."""
+    """A join key that is never null, tells apart texts with one id, and spreads copies."""
     identity = F.coalesce(F.col(id_column).cast("string"), F.lit(""))
     return digest(F.concat(F.md5(identity), text_or_empty(text_column)))
 

@@ -41,7 +41,7 @@ def _gram_length(window: Column) -> Column:
 
 
 def _fingerprints(words: Column, window: Column) -> Column:
-    """The different smallest k-gram hashes of all runs of ``window`` words, with their positions."""
+    """The different smallest k-gram hashes of all runs of ``window`` words, with positions."""
     length = _gram_length(window)
 
     def starts(span: Column) -> Column:
@@ -52,7 +52,9 @@ def _fingerprints(words: Column, window: Column) -> Column:
 
     def winnowed(hashes: Column) -> Column:
         choices = window - length + 1
-        least = F.transform(starts(window), lambda at: F.array_min(F.slice(hashes, at + 1, choices)))
+        least = F.transform(
+            starts(window), lambda at: F.array_min(F.slice(hashes, at + 1, choices))
+        )
         return F.array_distinct(least)
 
     return F.when(F.size(words) >= window, let(F.transform(starts(length), marked_hash), winnowed))
@@ -67,7 +69,9 @@ def _benchmark_windows(benchmark: DataFrame, item_id: str, text: str, window: in
 
     run = F.explode(let(_words(text), passages)).alias("run")
     runs = benchmark.select(F.col(item_id).alias("item"), run).where(F.size("run") > 0)
-    return runs.selectExpr("item", "size(run) AS length", "array_join(run, ' ') AS passage").distinct()
+    return runs.selectExpr(
+        "item", "size(run) AS length", "array_join(run, ' ') AS passage"
+    ).distinct()
 
 
 def _seeds(texts: DataFrame, windows: DataFrame, scratch: Scratch) -> DataFrame:
@@ -122,7 +126,9 @@ def _hits_by_row(
         extended = let(_words("text"), lambda words: _windows_around(F.col("seeds"), words))
         matches = seeded.select("key", F.inline(extended)).join(windows, "passage")
         spans = F.collect_set(F.struct("start", "end"))
-        covered = F.flatten(F.transform(spans, lambda one: F.sequence(one["start"], one["end"] - 1)))
+        covered = F.flatten(
+            F.transform(spans, lambda one: F.sequence(one["start"], one["end"] - 1))
+        )
         return keep(
             matches.groupBy("key").agg(
                 F.sort_array(F.array_distinct(covered)).alias("hit_words"),

@@ -34,16 +34,16 @@ def deduplicate_embeddings(
     threshold: float = COSINE,
     index: CellIndex = CellIndex(),
 ) -> DataFrame:
-    """Link vectors that share a cell and have a cosine, in double precision, of ``threshold`` or more.
+    """Link vectors that share a cell and whose cosine in double precision reaches ``threshold``.
 
     With ``within``, only rows with equal values in that column are compared. Adds ``n_links``, the
     other rows that are linked directly; ``component_id``, the smallest id that links reach; and
     ``kept``, true for the row with that id. No link is false, but a pair that shares no cell is
     missed.
 
-    A row links with nothing if its ``within`` is null, or its vector is null, empty or zero or has a
-    null or infinite component or a NaN. Vectors of different lengths never link. Repeated rows link
-    with each other, and are kept or dropped together. A row with a null id is kept only if its
+    A row links with nothing if its ``within`` is null, or its vector is null, empty or zero or has
+    a null or infinite component or a NaN. Vectors of different lengths never link. Repeated rows
+    link with each other, and are kept or dropped together. A row with a null id is kept only if its
     whole component has no id.
     """
 
@@ -59,13 +59,17 @@ def deduplicate_embeddings(
     usable = rows.where(F.col("label").isNotNull() & _is_usable(F.col("vector")))
     with Scratch(embeddings.sparkSession) as scratch:
         nodes = distinct_nodes(usable, _key(F.col("label"), F.col("vector")), scratch)
-        roots = nodes.select("node", "key", "vector", F.xxhash64("label", F.size("vector")).alias("cell"))
+        roots = nodes.select(
+            "node", "key", "vector", F.xxhash64("label", F.size("vector")).alias("cell")
+        )
         placed = scratch.store(index.assign(roots, threshold, scratch))
         blocks = placed.groupBy(F.col("cell").alias("group")).agg(
             F.ceil(F.count("*") / VECTORS_PER_BLOCK).alias("blocks")
         )
         cells = placed.groupBy("node").agg(F.sort_array(F.collect_list("cell")).alias("cells"))
-        copies = nodes.join(cells, "node").select("*", F.posexplode("cells").alias("place", "group"))
+        copies = nodes.join(cells, "node").select(
+            "*", F.posexplode("cells").alias("place", "group")
+        )
         earlier = F.slice("cells", 1, F.col("place")).alias("earlier")
         members = copies.select("group", "node", "copies", "vector", earlier)
         compared = compare_in_tiles(members.join(scratch.store(blocks), "group"), are_linked)

@@ -31,7 +31,9 @@ def permute(digits: Column, radices: Column, key: Column, inverse: bool = False)
                 moved = F.pmod(digit + sign * step, bases[place])
                 return F.when((place + number) % 2 == 0, moved).otherwise(digit)
 
-            return let(seed, lambda secret: F.transform(state, lambda d, at: shifted(secret, d, at)))
+            return let(
+                seed, lambda secret: F.transform(state, lambda d, at: shifted(secret, d, at))
+            )
 
         numbers = F.sequence(F.lit(first), F.lit(last))
         return F.aggregate(numbers, digits.cast("array<bigint>"), one_round)

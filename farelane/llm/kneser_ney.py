@@ -99,7 +99,9 @@ class KneserNey:
         """The surprise at each n-gram's last symbol, given those before it."""
         probability = np.full(len(grams), 0.5**_SYMBOL_BITS)
         for order, (shares, leftovers) in enumerate(zip(self.shares, self.leftovers), 1):
-            endings, places = np.unique(grams >> _SYMBOL_BITS * (ORDER - order), return_inverse=True)
+            endings, places = np.unique(
+                grams >> _SYMBOL_BITS * (ORDER - order), return_inverse=True
+            )
             leftover = leftovers.get(_contexts(endings, order), 1.0)
             probability = shares.get(endings, 0.0)[places] + leftover[places] * probability
         return -np.log2(probability)

@@ -35,7 +35,7 @@ _LEAST_TOLERANCE = 2.0
 
 
 def _gram_runs(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """All n-grams of the texts in runs of bounded size: row numbers, their first places, n-grams."""
+    """All n-grams of the texts in bounded runs: row numbers, their first places, n-grams."""
     parts = [
         (row, grams[start : start + _GRAMS_AT_ONCE])
         for row, grams in enumerate(map(grams_of, texts))
@@ -148,10 +148,14 @@ def fit_languages(
     """
     labelled = documents.select(F.col(language).alias("lang"), F.col(text).alias("text")).dropna()
     folded = labelled.withColumn("held_out", F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0)
-    partial = map_pieces(folded, _count_grams, "lang string, held_out boolean, gram long, count long")
+    partial = map_pieces(
+        folded, _count_grams, "lang string, held_out boolean, gram long, count long"
+    )
     outside = F.sum(F.when(~F.col("held_out"), F.col("count"))).alias("outside")
     with Scratch(documents.sparkSession) as scratch:
-        counts = scratch.store(partial.groupBy("lang", "gram").agg(F.sum("count").alias("all"), outside))
+        counts = scratch.store(
+            partial.groupBy("lang", "gram").agg(F.sum("count").alias("all"), outside)
+        )
         trial = _estimate(counts.selectExpr("lang", "gram", "outside AS count").dropna(), max_grams)
         final = _estimate(counts.selectExpr("lang", "gram", "all AS count"), max_grams)
         held_out = folded.where("held_out")

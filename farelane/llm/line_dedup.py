@@ -47,7 +47,9 @@ def _line_hashes(text: str) -> Column:
 
 
 def _hashed(documents: DataFrame, id_column: str, text: str) -> DataFrame:
-    return documents.select(row_key(id_column, text).alias("key"), _line_hashes(text).alias("hashes"))
+    return documents.select(
+        row_key(id_column, text).alias("key"), _line_hashes(text).alias("hashes")
+    )
 
 
 def _add(index: LineIndex, frame: DataFrame, hashes: Column) -> None:

@@ -29,7 +29,7 @@ _RUN_NAME = re.compile(r"level(\d+)-batches(\d+)to(\d+)-buckets(\d+)-\w+")
 
 @dataclass(frozen=True)
 class Run:
-    """A sorted run: its folder's ``name``, and the batches from ``first`` to ``last`` that it holds."""
+    """A sorted run: its folder's ``name``, and its ``first`` and ``last`` batch."""
 
     name: str
     level: int

@@ -111,7 +111,9 @@ def _permute_between(values: Column, least: Column, most: Column, permute: Permu
     """Permute numbers that each have their own range; null if one is outside it."""
     offsets = F.zip_with(values, least, F.try_subtract)
     radices = F.zip_with(most, least, lambda high, low: high - low + 1)
-    is_valid = F.forall(F.zip_with(offsets, radices, lambda at, n: at.between(0, n - 1)), lambda ok: ok)
+    is_valid = F.forall(
+        F.zip_with(offsets, radices, lambda at, n: at.between(0, n - 1)), lambda ok: ok
+    )
     return F.when(is_valid, F.zip_with(permute(offsets, radices), least, F.try_add))
 
 
@@ -158,7 +160,9 @@ def _date(value: Column, permute: Permutation) -> Column:
 
     def by_layout(build: Callable[[str], Column]) -> Column:
         layouts = _DATE_LAYOUTS.items()
-        return F.coalesce(*(F.when(value.rlike(f"^{rule}$"), build(name)) for name, rule in layouts))
+        return F.coalesce(
+            *(F.when(value.rlike(f"^{rule}$"), build(name)) for name, rule in layouts)
+        )
 
     def rewritten(number: Column) -> Column:
         new = permute(F.array(number % rows, F.floor(number / rows)), F.lit([rows, days // rows]))
@@ -180,7 +184,9 @@ def _permute_characters(text: Column, alphabets: list[str], permute: Permutation
         def spelled(own: Column) -> Column:
             places = F.zip_with(own, characters, lambda letters, one: F.instr(letters, one) - 1)
             new = permute(places, F.transform(own, lambda letters: F.length(letters)))
-            return F.zip_with(own, new, lambda letters, at: F.substring(letters, at.cast("int") + 1, 1))
+            return F.zip_with(
+                own, new, lambda letters, at: F.substring(letters, at.cast("int") + 1, 1)
+            )
 
         return F.array_join(let(F.transform(characters, alphabet_of), spelled), "")
 
@@ -202,6 +208,10 @@ KINDS = (
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _social_security),
     Kind("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     Kind("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
-    Kind("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}", _north_american_phone),
+    Kind(
+        "phone",
+        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}",
+        _north_american_phone,
+    ),
     Kind("phone", r"\+[2-9](?:[ -]?\d){7,14}", _international_phone),
 )

@@ -45,9 +45,9 @@ def pseudonymize(
     """Rewrite the column ``text``, and add ``replaced``: each ``kind`` and ``pseudonym`` in order.
 
     Card numbers, IBANs, social security numbers, phone numbers, IPv4 addresses, dates and e-mail
-    addresses are replaced if they are valid; look-alikes stay. With ``restore`` and the same secret,
-    pseudonyms turn back into their values. Keys derived from the secret are part of the query plan,
-    so guard Spark's event logs like the secret itself.
+    addresses are replaced if they are valid; look-alikes stay. With ``restore`` and the same
+    secret, pseudonyms turn back into their values. Keys derived from the secret are part of the
+    query plan, so guard Spark's event logs like the secret itself.
 
     A null text stays null and an empty one empty; both have nothing replaced. Texts of any length
     are searched whole.
@@ -60,7 +60,9 @@ def pseudonymize(
     def rewritten(matches: Column) -> Column:
         def assembled(found: Column) -> Column:
             values = F.zip_with(found, matches, lambda new, old: F.coalesce(new["pseudonym"], old))
-            parts = F.zip_with(F.split(original, pattern), values, lambda a, b: F.concat_ws("", a, b))
+            parts = F.zip_with(
+                F.split(original, pattern), values, lambda a, b: F.concat_ws("", a, b)
+            )
             whole = F.when(F.size(matches) > 0, F.array_join(parts, "")).otherwise(original)
             replaced = F.filter(found, lambda one: one["pseudonym"].isNotNull())
             return F.struct(whole.alias("text"), replaced.alias("replaced"))
@@ -70,4 +72,6 @@ def pseudonymize(
 
     matches = F.when(original.rlike(_TELLTALE), F.regexp_extract_all(original, F.lit(pattern), 0))
     result = let(F.coalesce(matches, F.array()), rewritten)
-    return with_findings(documents, result, lambda new: {text: new["text"], "replaced": new["replaced"]})
+    return with_findings(
+        documents, result, lambda new: {text: new["text"], "replaced": new["replaced"]}
+    )

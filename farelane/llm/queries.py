@@ -54,7 +54,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every web page."""
     extracted = extract_main_text(corpus_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +67,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the vectors of each label that have a cosine of 0.93 or more, and keep one per group."""
+    """Group the vectors of each label with a cosine of 0.93 or more, and keep one per group."""
     linked = deduplicate_embeddings(corpus_table(spark, data_dir, "embeddings"), within="label")
     return linked.select("vec_id", "n_links", "component_id", "kept")
 
@@ -75,7 +77,9 @@ def tokenizer_file(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode every document, and report its number of tokens and digests of both."""
     documents = corpus_table(spark, data_dir, "documents")
     return encode(documents, tokenizer_file(tokenizer_dir), and_decode=True).select(

@@ -71,7 +71,9 @@ def _signatures(shingles: np.ndarray, parts: int) -> np.ndarray:
     return sums
 
 
-def neighbourhoods(texts: DataFrame, words: int, threshold: Fraction, scratch: Scratch) -> DataFrame:
+def neighbourhoods(
+    texts: DataFrame, words: int, threshold: Fraction, scratch: Scratch
+) -> DataFrame:
     """``node`` and ``component`` for the rows of ``node`` and ``text`` that may have a partner.
 
     Two texts whose similarity reaches ``threshold`` are always in the same component.

@@ -20,15 +20,16 @@ from farelane.shipping import ship_library
 
 _COLUMNS_PER_PRODUCT = 4096
 
-# For two blocks of members, the matrix that is true where a row of one links with a row of the other.
+# For two blocks of members, the matrix that tells which rows of one link with which of the other.
 LinkTest = Callable[[pa.Table, pa.Table], np.ndarray]
 
 
 def compare_in_tiles(members: DataFrame, are_linked: LinkTest) -> DataFrame:
     """``node``, ``n_links`` and ``root`` for each member with a link, once for each of its tiles.
 
-    ``members`` has ``group``, the number of ``blocks`` for that group, ``node``, the ``copies`` that
-    a node stands for, and what ``are_linked`` reads. A link counts once per copy of the other node.
+    ``members`` has ``group``, the number of ``blocks`` for that group, ``node``, the ``copies``
+    that a node stands for, and what ``are_linked`` reads. A link counts once per copy of the other
+    node.
     """
 
     def compare(tile: tuple, rows: pa.Table) -> pa.Table:
@@ -56,7 +57,7 @@ def compare_in_tiles(members: DataFrame, are_linked: LinkTest) -> DataFrame:
 
 
 def overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
-    """How many values each list of ``left`` shares with each of ``right``; lists hold no repeats."""
+    """How many values each list of ``left`` shares with each of ``right``; none has repeats."""
     sides = [column.combine_chunks() for column in (left, right)]
     values = [side.flatten().to_numpy() for side in sides]
     _, columns = np.unique(np.concatenate(values), return_inverse=True)

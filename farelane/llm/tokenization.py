@@ -37,7 +37,9 @@ def encode(
         ids = codec.encode(texts.to_pylist())
         return {"ids": ids, "decoded": codec.decode(ids) if and_decode else None}
 
-    tokenize = struct_function(documents.sparkSession, work, ", ".join(map(" ".join, types.items())))
+    tokenize = struct_function(
+        documents.sparkSession, work, ", ".join(map(" ".join, types.items()))
+    )
     return with_findings(documents, tokenize(text_or_empty(text)), fields(*types))
 
 

@@ -73,7 +73,9 @@ def _telling_features(examples: DataFrame, toxic: int, clean: int, most: int) ->
     def log_likelihood(*counts: Column) -> Column:
         return sum(F.when(n > 0, n * F.log(n / sum(counts))).otherwise(0) for n in counts)
 
-    counted = map_pieces(examples, list_features, "feature string, label_sum long, label_count long")
+    counted = map_pieces(
+        examples, list_features, "feature string, label_sum long, label_count long"
+    )
     bad, good = F.sum("label_sum"), F.sum("label_count") - F.sum("label_sum")
     split = log_likelihood(bad, good) + log_likelihood(toxic - bad, clean - good)
     evidence = 2 * (split - log_likelihood(F.lit(toxic), F.lit(clean)))
@@ -109,7 +111,7 @@ def _cases(examples: DataFrame, vocabulary: list[str], terms: Sequence[Sequence[
 
 
 class _Design:
-    """A sparse matrix of ones and minus ones with a row per case; the last column is the intercept."""
+    """A sparse matrix of signs with a row per case; the last column is the intercept."""
 
     def __init__(self, cases: pa.Table, features: int) -> None:
         plus, minus = (cases[name].combine_chunks() for name in ("plus", "minus"))
@@ -201,5 +203,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
 
     A null or empty text has no features, so it gets the model's lowest score.
     """
-    score = struct_function(documents.sparkSession, functools.partial(_scores, model), "score double")
+    score = struct_function(
+        documents.sparkSession, functools.partial(_scores, model), "score double"
+    )
     return with_findings(documents, score(text_or_empty(text)), fields("score"))

@@ -98,7 +98,7 @@ def _divide(members: DataFrame, level: int, reach: float, scratch: Scratch) -> D
 
 
 def voronoi_regions(sets: DataFrame, reach: float, leaf_size: int, scratch: Scratch) -> DataFrame:
-    """``region``, ``node`` and ``guest`` bits of every copy, for ``region``, ``node``, ``shingles``.
+    """Divide the regions of ``sets``, and give ``region``, ``node`` and ``guest`` of every copy.
 
     Division ends at regions of ``leaf_size`` sets, and at those that pivots can't usefully divide.
     """

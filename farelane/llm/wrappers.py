@@ -87,7 +87,9 @@ def induce_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> D
     block = "struct<filling long, slot string, chars long, in_article boolean>"
     with Scratch(pages.sparkSession) as scratch:
         templates = scratch.store(_templates(keyed))
-        filled = map_pieces(keyed.join(templates, "key"), _fillings, f"key string, blocks array<{block}>")
+        filled = map_pieces(
+            keyed.join(templates, "key"), _fillings, f"key string, blocks array<{block}>"
+        )
         different = scratch.store(filled.where(F.size("blocks") > 0).distinct())
         totals = scratch.store(different.groupBy("key").agg(F.count("*").alias("pages")))
         blocks = different.select("key", F.inline("blocks"))
@@ -99,7 +101,8 @@ def induce_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> D
         is_constant = F.when(
             F.col("in_article"), proven(ARTICLE_CONSTANT_SHARE, ARTICLE_CONSTANT_PAGES)
         ).otherwise(proven(CONSTANT_SHARE, CONSTANT_PAGES))
-        slots = counted.groupBy("key", F.regexp_extract("slot", _ALIGNED_PART, 1).alias("slot")).agg(
+        in_template = F.regexp_extract("slot", _ALIGNED_PART, 1).alias("slot")
+        slots = counted.groupBy("key", in_template).agg(
             F.collect_list(F.when(is_constant, F.col("filling"))).alias("constants"),
             F.sum(F.when(is_constant, 0).otherwise(F.col("chars") * F.col("count"))).alias("chars"),
         )

@@ -20,7 +20,7 @@ def ascii_lower(text: str | None) -> str:
 
 
 def classes(ids: list, links: set[tuple[int, int]]) -> list[tuple[int, int | None]]:
-    """For each row its number of links and the smallest id that it reaches; links join row numbers."""
+    """For each row its number of links and the smallest id that it reaches."""
     neighbours = defaultdict(set)
     for first, second in links:
         neighbours[first].add(second)
@@ -68,7 +68,9 @@ def cosine_links(vectors: list, labels: list, threshold: float) -> set[tuple[int
 def repeated_spans(texts: list[str | None], length: int) -> list[tuple[list[tuple], bytes]]:
     """For each text its removed spans and the bytes that are left."""
     bodies = [(text or "").encode() for text in texts]
-    counts = Counter(body[at : at + length] for body in bodies for at in range(len(body) - length + 1))
+    counts = Counter(
+        body[at : at + length] for body in bodies for at in range(len(body) - length + 1)
+    )
     results = []
     for body in bodies:
         mask = bytearray(len(body))

@@ -39,14 +39,16 @@ def edited(draw: random.Random, text: str, edits: int) -> str:
     return " ".join(words)
 
 
-def table(spark: SparkSession, rows: list[tuple], schema: str = "doc_id long, text string") -> DataFrame:
+def table(
+    spark: SparkSession, rows: list[tuple], schema: str = "doc_id long, text string"
+) -> DataFrame:
     """The rows, numbered in the column ``row``, with further columns of clashing names."""
     numbered = from_rows(spark, [(*row, n) for n, row in enumerate(rows)], f"{schema}, row int")
     return numbered.select("*", *(F.lit(name).alias(name) for name in CLASHING)).repartition(3)
 
 
 def in_order(result: DataFrame) -> list[Row]:
-    """The rows of an operator's result in the input's order, once the further columns are checked."""
+    """The rows of an operator's result in the input's order, with the further columns checked."""
     rows = sorted(result.collect(), key=lambda row: row["row"])
     assert len(set(result.columns)) == len(result.columns)
     assert not any(name.startswith("_") for name in result.columns)

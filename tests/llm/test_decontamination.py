@@ -21,10 +21,15 @@ def planted() -> tuple[list[tuple], list[tuple]]:
 
     def excerpt(length: int) -> str:
         start = draw.randrange(40 - length)
-        return draw.choice([" ", ",\n", "_"]).join(draw.choice(texts).split()[start : start + length])
+        return draw.choice([" ", ",\n", "_"]).join(
+            draw.choice(texts).split()[start : start + length]
+        )
 
     documents = [
-        *(f"{prose(draw, n % 7)} {excerpt(8 + n % 5).upper()} {prose(draw, n % 3)}" for n in range(90)),
+        *(
+            f"{prose(draw, n % 7)} {excerpt(8 + n % 5).upper()} {prose(draw, n % 3)}"
+            for n in range(90)
+        ),
         *(edited(draw, text, 2) for text in texts),
         *(f"{prose(draw, 3)} {text}" for text in short),
         *("la " * count for count in (9, 10, 500)),

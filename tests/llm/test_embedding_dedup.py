@@ -38,8 +38,12 @@ def test_a_deep_index_finds_nine_in_ten_pairs_just_above_the_threshold(spark, as
     base, noise = draw.normal(size=(2, 2_000, 64))
     base /= np.linalg.norm(base, axis=1, keepdims=True)
     noise -= base * (noise * base).sum(axis=1, keepdims=True)
-    partners = 0.935 * base + np.sqrt(1 - 0.935**2) * noise / np.linalg.norm(noise, axis=1, keepdims=True)
-    rows = [(number, vector, 0) for number, vector in enumerate(np.vstack([base, partners]).tolist())]
+    partners = 0.935 * base + np.sqrt(1 - 0.935**2) * noise / np.linalg.norm(
+        noise, axis=1, keepdims=True
+    )
+    rows = [
+        (number, vector, 0) for number, vector in enumerate(np.vstack([base, partners]).tolist())
+    ]
     found, expected = found_and_expected(spark, rows, index=CellIndex(cell_size=32, branches=32))
     assert all(links <= most for (links, _), (most, _) in zip(found, expected))
     assert sum(links for links, _ in found) >= 0.9 * sum(links for links, _ in expected) > 0

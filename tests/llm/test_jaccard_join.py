@@ -26,7 +26,15 @@ def corpus() -> list[tuple]:
         *(" ".join(words[start : start + 100]) for start in range(0, 600, 4)),
         *(f"{passage} {prose(draw, 40)}" for _ in range(20)),
         *(" ".join(f"t{number}" for number in range(count)) for count in (10, 11, 12, 14, 19, 22)),
-        *("two words", "TWO\t\nwords ", "two", "Été", "été", long_text, edited(draw, long_text, 300)),
+        *(
+            "two words",
+            "TWO\t\nwords ",
+            "two",
+            "Été",
+            "été",
+            long_text,
+            edited(draw, long_text, 300),
+        ),
     ]
     draw.shuffle(texts)
     return [*enumerate(texts), *ODD_ROWS, (None, article)]
@@ -43,7 +51,9 @@ def expected_classes(rows: list[tuple], words: int, similarity: str) -> list[tup
 def test_every_link_is_found_once(spark, monkeypatch, words, similarity, leaf_size):
     monkeypatch.setattr(voronoi, "SETS_PER_BLOCK", 16)
     rows = corpus()
-    joined = jaccard_join(table(spark, rows), words=words, similarity=float(similarity), leaf_size=leaf_size)
+    joined = jaccard_join(
+        table(spark, rows), words=words, similarity=float(similarity), leaf_size=leaf_size
+    )
     found = [(row.n_shingles, row.n_links, row.component_id) for row in in_order(joined)]
     assert found == expected_classes(rows, words, similarity)
 
@@ -58,7 +68,9 @@ def test_regions_shrink_and_each_close_pair_is_owned_by_one(spark):
     for row in placed:
         regions[row.region].append(row)
     pairs = (pair for members in regions.values() for pair in itertools.combinations(members, 2))
-    owned = Counter((first.node, second.node) for first, second in pairs if not first.guest & second.guest)
+    owned = Counter(
+        (first.node, second.node) for first, second in pairs if not first.guest & second.guest
+    )
 
     assert set(owned.values()) == {1}
     assert set(owned) >= brute_force.jaccard_links(sets, Fraction(9, 10))
@@ -68,7 +80,9 @@ def test_regions_shrink_and_each_close_pair_is_owned_by_one(spark):
 def test_one_row_of_each_class_stays(spark):
     draw = random.Random(15)
     article = prose(draw, 200)
-    rows = [(5, article), (3, edited(draw, article, 1)), (3, edited(draw, article, 1)), (None, article)]
+    rows = [
+        (5, article), (3, edited(draw, article, 1)), (3, edited(draw, article, 1)), (None, article)
+    ]
     rows += [*[(None, "no id twice")] * 2, *ODD_ROWS]
     kept = in_order(drop_near_duplicates(table(spark, rows)))
     assert [row.doc_id for row in kept] == [3, None, *(doc_id for doc_id, _ in ODD_ROWS[:-1])]

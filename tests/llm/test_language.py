@@ -26,7 +26,9 @@ def identifier(spark):
 
 @pytest.mark.parametrize("context", ["kal", " mi", "zzk", "qqq"])
 def test_the_chances_after_any_context_add_up_to_one(context):
-    model = KneserNey.estimate(*np.unique(grams_of(prose(random.Random(5), 500)), return_counts=True))
+    model = KneserNey.estimate(
+        *np.unique(grams_of(prose(random.Random(5), 500)), return_counts=True)
+    )
     before = int.from_bytes(context.encode("utf-16-le"), "little")
     grams = np.arange(1 << 16, dtype=np.uint64) << 48 | np.uint64(before)
     assert np.exp2(-model.bits(grams)).sum() == pytest.approx(1, abs=1e-5)
@@ -42,7 +44,9 @@ def test_lower_orders_favour_letters_that_follow_many_others():
 def test_known_languages_are_named_and_others_rejected(spark, identifier):
     draw = random.Random(6)
     known = [prose(draw, 30, own).upper() for own in SYLLABLES.values()]
-    mostly_hard = prose(draw, 2_000, SYLLABLES["soft"]) + " " + prose(draw, 300_000, SYLLABLES["hard"])
+    mostly_hard = prose(draw, 2_000, SYLLABLES["soft"]) + " " + prose(
+        draw, 300_000, SYLLABLES["hard"]
+    )
     texts = [*known, mostly_hard, prose(draw, 30, UNKNOWN), "привет мир", None, "", "12 + 3 😀"]
     documents = table(spark, list(enumerate(texts)))
     rows = in_order(identify_language(documents, identifier))
@@ -70,6 +74,8 @@ def test_without_labelled_texts_nothing_is_named_or_rejected(spark):
 
 def test_held_out_documents_are_identified(spark, sample_dir):
     judged = document_languages(spark, sample_dir).toPandas()
-    held_out = judged[judged.held_out].merge(query(sample_dir, "SELECT doc_id, lang FROM documents"))
+    held_out = judged[judged.held_out].merge(
+        query(sample_dir, "SELECT doc_id, lang FROM documents")
+    )
     assert (held_out.lang_pred == held_out.lang).mean() > 0.99
     assert held_out.rejected.mean() < 0.01

@@ -35,16 +35,23 @@ def passes_mod_97(value: str) -> bool:
 VALID = {
     "card": (passes_luhn, ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"]),
     "iban": (passes_mod_97, ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"]),
-    "ssn": (re.compile(r"(?!000|666|9)...-(?!00)..-(?!0000)").match, ["123-45-6789", "899-01-0001"]),
+    "ssn": (
+        re.compile(r"(?!000|666|9)...-(?!00)..-(?!0000)").match, ["123-45-6789", "899-01-0001"]
+    ),
     "ip_address": (ipaddress.IPv4Address, ["192.0.2.55", "10.255.100.9"]),
     "phone": (digits, ["+1 (212) 555-0142", "212-555-0142", "+12125550142", "+44 20 7946 0958"]),
     "date": (digits, ["2016-02-29", "02/29/2016", "29.02.2016", "1900-01-01", "2099-12-31"]),
-    "email": (re.compile(r".+@.+\.(com|org)$").match, ["Jo.Doe7@mail.example.com", "a@example.org"]),
+    "email": (
+        re.compile(r".+@.+\.(com|org)$").match, ["Jo.Doe7@mail.example.com", "a@example.org"]
+    ),
 }
 VALUES = [value for _, values in VALID.values() for value in values]
 SPELLED_DATES = ["29 February 2016", "February 29, 2016"]
-LOOK_ALIKES = """4111111111111112 DE88370400440532013000 666-45-6789 123-00-6789 192.0.2.256 1.2.3.4.5
-    01.2.3.4 (012) 555-0142, 2017-02-29 13/01/2016 1899-12-31 0000-00-00 x4111111111111111 a@b v2.0."""
+LOOK_ALIKES = """
+    4111111111111112 DE88370400440532013000 666-45-6789 123-00-6789 192.0.2.256 1.2.3.4.5
+    01.2.3.4 (012) 555-0142, 2017-02-29 13/01/2016 1899-12-31 0000-00-00 x4111111111111111
+    a@b v2.0.
+"""
 
 
 def pseudonyms(spark, values: list[str], secret: str = SECRET) -> list[tuple[str, str]]:
@@ -59,8 +66,12 @@ def replaced(spark) -> dict[str, tuple[str, str]]:
 
 
 def test_the_network_permutes_its_whole_domain(spark):
-    places, radices, key = F.expr("array(id % 7, id div 7 % 10, id div 70)"), F.lit([7, 10, 26]), F.lit("k")
-    images = spark.range(7 * 10 * 26).select(places.alias("old"), permute(places, radices, key).alias("new"))
+    places, radices, key = F.expr(
+        "array(id % 7, id div 7 % 10, id div 70)"
+    ), F.lit([7, 10, 26]), F.lit("k")
+    images = spark.range(7 * 10 * 26).select(
+        places.alias("old"), permute(places, radices, key).alias("new")
+    )
     rows = images.withColumn("back", permute(F.col("new"), radices, key, inverse=True)).collect()
     assert sorted(row.new for row in rows) == sorted(row.old for row in rows)
     assert all(row.back == row.old for row in rows)
@@ -82,7 +93,9 @@ def test_a_pseudonym_is_another_valid_value_of_the_same_format(replaced, kind):
 def test_a_value_stays_linked_across_its_spellings(replaced):
     layouts = ["%Y-%m-%d", "%m/%d/%Y", "%d.%m.%Y", "%d %B %Y", "%B %d, %Y"]
     spellings = zip(VALID["date"][1][:3] + SPELLED_DATES, layouts, strict=True)
-    assert len({datetime.datetime.strptime(replaced[old][1], layout) for old, layout in spellings}) == 1
+    assert len(
+        {datetime.datetime.strptime(replaced[old][1], layout) for old, layout in spellings}
+    ) == 1
     assert len({digits(replaced[old][1]) for old in VALID["card"][1][:2]}) == 1
     assert len({digits(replaced[old][1])[-10:] for old in VALID["phone"][1][:3]}) == 1
 
@@ -95,7 +108,9 @@ def test_texts_are_restored_and_all_else_is_left_alone(spark):
     crowded = " ".join([prose(random.Random(10), 200_000), *VALUES * 20, "7" * 9_999, "a" * 9_999])
     rows = [*ODD_ROWS, (1, LOOK_ALIKES), (2, crowded)]
     hidden = in_order(pseudonymize(table(spark, rows), SECRET))
-    assert [(row.text, row.replaced) for row in hidden[:-1]] == [(text, []) for _, text in rows[:-1]]
+    assert [
+        (row.text, row.replaced) for row in hidden[:-1]
+    ] == [(text, []) for _, text in rows[:-1]]
     assert len(hidden[-1].replaced) == 20 * len(VALUES)
     assert not any(value in hidden[-1].text for value in VALUES)
     (restored,) = in_order(pseudonymize(table(spark, [(2, hidden[-1].text)]), SECRET, restore=True))

@@ -35,7 +35,9 @@ def library_ids(library: Tokenizer, text: str | None) -> list[int]:
 
 def test_words_are_cut_only_where_no_token_has_the_two_bytes(codec):
     word, tokens = " informationqzé😀".encode(), codec.tokens.to_pylist()
-    unseen = [all(word[at : at + 2] not in token for token in tokens) for at in range(len(word) - 1)]
+    unseen = [
+        all(word[at : at + 2] not in token for token in tokens) for at in range(len(word) - 1)
+    ]
     assert codec.forced_cuts(np.frombuffer(word, np.uint8)).tolist() == unseen
     assert any(unseen)
 
@@ -58,7 +60,9 @@ def test_every_character_is_a_letter_digit_or_blank_as_in_the_library(library, c
 def test_odd_and_long_texts_make_the_round_trip(spark, library):
     draw = random.Random(9)
     unbroken = prose(draw, 20_000).replace(" ", "")
-    rows = [*ODD_ROWS, (1, prose(draw, 400_000)), (2, unbroken), (3, "a <|endoftext|> b" + " " * 9_999)]
+    rows = [
+        *ODD_ROWS, (1, prose(draw, 400_000)), (2, unbroken), (3, "a <|endoftext|> b" + " " * 9_999)
+    ]
     encoded = encode(table(spark, rows), tokenizer_file())
     result = in_order(decode(encoded, tokenizer_file()))
     assert [row.ids for row in result] == [library_ids(library, text) for _, text in rows]
@@ -67,7 +71,9 @@ def test_odd_and_long_texts_make_the_round_trip(spark, library):
 
 def test_broken_ids_decode_as_in_the_library(spark, library):
     cut_character = library_ids(library, "😀")[:1]
-    lists = table(spark, [(None,), ([None, -1, 64],), ([10**6, *cut_character, 65],)], "ids array<int>")
+    lists = table(
+        spark, [(None,), ([None, -1, 64],), ([10**6, *cut_character, 65],)], "ids array<int>"
+    )
     decoded = [row.decoded for row in in_order(decode(lists, tokenizer_file()))]
     assert decoded == ["", "a", library.decode([10**6, *cut_character, 65])]
 
@@ -83,5 +89,7 @@ def test_the_digests_are_those_of_the_librarys_ids(spark, sample_dir, library):
         ids = library_ids(library, text)
         return doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(text)
 
-    expected = [digests(*row) for row in query_rows(sample_dir, "SELECT doc_id, text FROM documents")]
+    expected = [
+        digests(*row) for row in query_rows(sample_dir, "SELECT doc_id, text FROM documents")
+    ]
     assert_rows(token_digests(spark, sample_dir), expected)

@@ -54,7 +54,9 @@ def test_articles_are_extracted_from_every_kind_of_host(spark, as_if_large):
         ("https://long.example", f"<p>{long_text}", long_text),
         (None, None, ""),
     ]
-    extracted = in_order(extract_main_text(table(spark, [(*page[:2], "old") for page in pages], PAGES)))
+    extracted = in_order(
+        extract_main_text(table(spark, [(*page[:2], "old") for page in pages], PAGES))
+    )
     assert [row.text for row in extracted] == [text for _, _, text in pages]
 
 
@@ -87,7 +89,9 @@ def test_matching_keeps_order_and_prefers_the_larger_subtree():
 TAGS = ["p", "div", "li", "td", "tr", "a", "b", "article", "nav", "script"]
 
 
-@given(st.lists(st.sampled_from([*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), "x", "<"])))
+@given(
+    st.lists(st.sampled_from([*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), "x", "<"]))
+)
 def test_any_tag_soup_aligns_with_its_own_shape(parts):
     root, blocks = parse("".join(parts) * 20)
     slots = slots_of(root, shape_of(root, {}))
