@@ -43,7 +43,7 @@ class LogisticModel:
 
     @property
     def has_settled(self) -> bool:
-        """Whether the fit ended because the loss stopped falling, and not for want of iterations."""
+        """Whether the fit ended because the loss stopped falling, not for want of iterations."""
         return len(self.losses) <= MAX_ITERATIONS
 
     def probability(self, numbers: Sequence[str], slot: str) -> Column:

@@ -83,8 +83,9 @@ class Mixture:
         if count == 0:
             return cls(())
         centre = overall[:2]
+        jitter = [uniform(points.columns, seed * 2 + axis) - 0.5 for axis in range(2)]
         offsets = [
-            F.col(name) - centre[axis] + (uniform(points.columns, seed * 2 + axis) - 0.5) * resolution
+            F.col(name) - centre[axis] + jitter[axis] * resolution
             for axis, name in enumerate("xy")
         ]
         features = points.select(array_to_vector(F.array(offsets)).alias("features"))

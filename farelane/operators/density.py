@@ -22,7 +22,8 @@ def density_curves(
     """Per group and ``point`` from 0: the place ``at``, ``density``, ``count`` and ``bandwidth``.
 
     ``counts`` has a row per group and different value, which isn't null. The bandwidth is Scott's,
-    the sample deviation times the count to the power -1/5. A group with a single value has no curve.
+    the sample deviation times the count to the power -1/5. A group with a single value has no
+    curve.
     """
     if points < 2:
         raise ValueError("a curve needs at least two points")

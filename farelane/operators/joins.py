@@ -44,7 +44,9 @@ class HotKeys:
 
     def including(self, values: Sequence, salts: int) -> HotKeys:
         """These keys and further ones, spread over at least ``salts`` salts."""
-        return HotKeys(self.key, tuple(dict.fromkeys([*self.values, *values])), max(self.salts, salts))
+        return HotKeys(
+            self.key, tuple(dict.fromkeys([*self.values, *values])), max(self.salts, salts)
+        )
 
     def scatter(self, frame: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
         """Salt the side that holds the hot rows.

@@ -72,7 +72,9 @@ def assign_trip_clusters(
     short for its kind of trip; they are null for a cluster without distances.
     """
     trips = _located_trips(spark, data_dir)
-    centres = _typical_trips(trips, k, output or job_folder(spark, "assign_trip_clusters", data_dir))
+    centres = _typical_trips(
+        trips, k, output or job_folder(spark, "assign_trip_clusters", data_dir)
+    )
     centre = F.get(F.lit(list(map(list, centres))).cast("array<array<double>>"), "cluster")
     members = nearest_centre(trips, TRIP_COORDINATES, centres).select(
         F.col("id").alias("ride_id"), "distance", "cluster", centre.alias("centre")

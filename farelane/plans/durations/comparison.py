@@ -1,4 +1,4 @@
-"""Whether knowing the hour and the weekday improves on the straight line of duration on distance."""
+"""Whether knowing the hour and the weekday improves on the line of duration on distance."""
 
 from __future__ import annotations
 
@@ -43,7 +43,9 @@ def _log_length() -> Column:
 def _timed_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     time = minute_time(F.col("date_time"), "timestamp_ntz")
     rides = raw_table(spark, data_dir, "rides").where("cancelled = 0")
-    timed = rides.withColumns({"ride_id": F.col("id"), "hour": F.hour(time), "weekday": F.weekday(time)})
+    timed = rides.withColumns(
+        {"ride_id": F.col("id"), "hour": F.hour(time), "weekday": F.weekday(time)}
+    )
     split = train_or_test(["ride_id"], TEST_SHARE, SPLIT_SEED)
     return timed.select("ride_id", "duration", *FEATURES, split).dropna()
 
@@ -57,7 +59,9 @@ def _with_predictions(rides: DataFrame) -> DataFrame:
     train = in_fixed_layout(part(rides, TRAIN))
     sums = PowerSums.of(train, "distance", "duration")
     if not sums.count:
-        return rides.withColumns({f"{name}_duration": F.lit(None).cast("double") for name in MODELS})
+        return rides.withColumns(
+            {f"{name}_duration": F.lit(None).cast("double") for name in MODELS}
+        )
     intercept, slope = map(float, sums.polynomial(1) or [*sums.polynomial(0), 0])
 
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")

@@ -91,5 +91,7 @@ def fit_duration_isotonic(
     root = output or job_folder(spark, "fit_duration_isotonic", data_dir)
     report(spark, root, "duration_curve_errors", **errors)
     bends = zip(*(points.tolist() for points in curve.points()))
-    report_table("duration_curve", from_rows(spark, bends, "distance double, duration double"), root)
+    report_table(
+        "duration_curve", from_rows(spark, bends, "distance double, duration double"), root
+    )
     return curve.score(rides, F.col("distance"), "predicted_duration")

@@ -94,7 +94,9 @@ def distance_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def _service_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     sums = [F.count("distance").alias("measured"), F.sum("distance").alias("metres")]
     parts = _per_rider(*_rides_and_riders(spark, data_dir), ["service"], *sums)
-    return parts.groupBy("rider_student", "service").agg(*map(total, ("rides", "measured", "metres")))
+    return parts.groupBy("rider_student", "service").agg(
+        *map(total, ("rides", "measured", "metres"))
+    )
 
 
 def _service_columns(sums: DataFrame, headings: dict[str, str]) -> DataFrame:
@@ -115,7 +117,9 @@ def student_service_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return _service_columns(_service_sums(spark, data_dir), headings)
 
 
-def pivot_found_services(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def pivot_found_services(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store a table with columns for every service that occurs, by student status; list its cells.
 
     The table is ``output/services_wide``. Its column names hold a service's position in text order,
@@ -129,7 +133,9 @@ def pivot_found_services(spark: SparkSession, data_dir: str, output: str | None
     root = output or job_folder(spark, "pivot_found_services", data_dir)
     wide = store(_service_columns(sums, headings), subfolder(root, "services_wide"))
 
-    pairs = F.array(*(F.struct(f"{one}_rides", f"{one}_mean_distance").cast(_CELL) for one in headings.values()))
+    pairs = F.array(
+        *(F.struct(f"{one}_rides", f"{one}_mean_distance").cast(_CELL) for one in headings.values())
+    )
     cells = wide.select("rider_student", F.posexplode(pairs.cast(f"array<{_CELL}>")))
     service = F.get(array_literal(list(headings), "string"), "pos").alias("service")
     return cells.select("rider_student", service, (F.col("pos") + 1).alias("position"), "col.*")

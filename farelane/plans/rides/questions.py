@@ -22,8 +22,10 @@ SERVICE_SUMMARY = """
 """
 
 
-def sql_service_summary(spark: SparkSession, data_dir: str, sql: str = SERVICE_SUMMARY) -> DataFrame:
-    """Run SQL text over the view ``raw_rides``; by default each service's count and median distance.
+def sql_service_summary(
+    spark: SparkSession, data_dir: str, sql: str = SERVICE_SUMMARY
+) -> DataFrame:
+    """Run SQL text over the view ``raw_rides``; by default, counts and medians per service.
 
     Nothing is cleaned first, so null and every spelling are services of their own.
     """

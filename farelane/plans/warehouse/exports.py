@@ -55,8 +55,8 @@ def export_riders(
 ) -> DataFrame:
     """Export the riders in six storage forms and return what each of them reads back as.
 
-    The targets are the folders ``output/riders_FORM`` and the table ``riders`` in ``database``. They
-    are replaced only if ``overwrite`` asks for it. Without ``output`` all six get new names.
+    The targets are the folders ``output/riders_FORM`` and the table ``riders`` in ``database``.
+    They are replaced only if ``overwrite`` asks for it. Without ``output`` all six get new names.
     """
     riders = raw_table(spark, data_dir, "riders")
     riders = riders.withColumnsRenamed({"start_date": "join_date", "sex": "gender"})

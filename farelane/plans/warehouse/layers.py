@@ -19,7 +19,7 @@ JOINED_FROM = ("rides", "drivers", "riders", "ride_reviews")
 
 
 def _hot_people(rides: DataFrame, reviews: DataFrame, keys: list[str]) -> dict[str, HotKeys]:
-    """Those with very many rides, or with a ride that has very many reviews; found without a join."""
+    """Those with very many rides, or a ride with very many reviews; found without a join."""
     hot = find_hot_keys(rides, keys)
     if keys and (much_reviewed := find_hot_keys(reviews, ["ride_id"]).get("ride_id")):
         their_rides = rides.where(much_reviewed.matched()).select(keys).collect()

@@ -17,7 +17,8 @@ _ARCHIVE = "farelane-modules.zip"
 def ship_library(spark: SparkSession) -> None:
     """Send the library's modules to the executors through the shared folder, once per application.
 
-    A library that was itself imported from an archive came with ``--py-files`` and is there already.
+    A library that was itself imported from an archive came with ``--py-files`` and is there
+    already.
     """
     package = Path(__file__).parent
     context = spark.sparkContext

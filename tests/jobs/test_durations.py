@@ -148,6 +148,10 @@ def test_trees_that_know_the_hour_beat_the_line_on_held_out_rides(spark, sample_
     fitted_line = np.polyval(np.polyfit(train.distance, train.duration, 1), rides.distance)
     assert np.allclose(rides.line_duration, fitted_line)
     assert max(trees) < 0.9 * line
-    errors = {f"{one['model']}_duration": one["rmse"] for one in reports()["duration_models"] if one["split"] == "test"}
+    errors = {
+        f"{one['model']}_duration": one["rmse"]
+        for one in reports()["duration_models"]
+        if one["split"] == "test"
+    }
     assert errors == pytest.approx(dict(np.sqrt((misses**2).mean())))
     assert f"{reports()['best_duration_model'][0]['model']}_duration" == min(errors, key=errors.get)

@@ -34,7 +34,7 @@ def test_context_comes_from_home_block_groups_and_the_day(spark, any_dir):
 
 
 def published_types(data_dir: str) -> list[tuple]:
-    """Table, column and Spark's name of the type that the SQL of the clean and joined tables gives."""
+    """Table, column and the type that the SQL of the clean and joined tables gives."""
     names = {"VARCHAR": "string", "INTEGER": "int", "DATE": "timestamp"}
     jobs = {name: getattr(warehouse, f"clean_{name}", warehouse.join_rides) for name in PUBLISHED}
     return [
@@ -56,7 +56,9 @@ def test_the_catalog_lists_every_column_with_its_counts(spark, filled_dir):
         expected += [(name, column, len(table), filled) for column, filled in table.count().items()]
 
     assert_rows(listed.drop("data_type"), expected)
-    assert_rows(listed.select("table_name", "column_name", "data_type"), published_types(filled_dir))
+    assert_rows(
+        listed.select("table_name", "column_name", "data_type"), published_types(filled_dir)
+    )
 
 
 def test_a_rebuild_after_a_stop_leaves_nothing_stale(spark, sample_dir, awkward_dir, tmp_path):

@@ -1,4 +1,4 @@
-"""Tables in Hive's format. They need a session of their own, with a metastore inside its process."""
+"""Tables in Hive's format. They need a session of their own, with an embedded metastore."""
 
 import multiprocessing
 import os
@@ -16,7 +16,9 @@ def publish_and_read_back(folder: str) -> tuple:
         database = Database(spark, "in_hive", table_format="hive")
         people = spark.sql(r"SELECT 'two\nlines' AS name, DATE '2017-03-01' AS born")
         publish(database, {"people": people}, folder)
-        details = {row[0]: row[1] for row in spark.sql("DESCRIBE EXTENDED in_hive.people").collect()}
+        details = {
+            row[0]: row[1] for row in spark.sql("DESCRIBE EXTENDED in_hive.people").collect()
+        }
         rows = database.read("people").selectExpr("name", "string(born)").collect()
         return details["Provider"], database.describe("people"), list(map(tuple, rows))
 

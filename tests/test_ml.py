@@ -124,7 +124,9 @@ def test_a_formula_must_name_its_label_and_terms(text):
         encoding.Formula(text)
 
 
-def assert_best_of_all_pairs(spark, asked: np.ndarray, offered: np.ndarray, block_rows: int) -> None:
+def assert_best_of_all_pairs(
+    spark, asked: np.ndarray, offered: np.ndarray, block_rows: int
+) -> None:
     schema = "id int, features array<double>"
     tables = [from_rows(spark, enumerate(side.tolist()), schema) for side in (asked, offered)]
     best = top_products(*tables, size=5, width=asked.shape[1], block_rows=block_rows)
