@@ -22,7 +22,7 @@ from farelane.operators.sampling import sample
 from farelane.sources.files import store
 from farelane.sources.literal import array_literal
 from farelane.sources.schemas import SERVICES
-from farelane.sources.tables import clean_table
+from farelane.sources.tables import clean_table, wall_clock_rides
 from farelane.workspace import job_folder, materialize, subfolder
 
 FACETS = ("rider_student", "rider_gender")
@@ -41,7 +41,7 @@ _CELL = "struct<rides: bigint, mean_distance: double>"
 
 def _rides_and_riders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     riders = clean_table(spark, data_dir, "riders").select("id", "student", "gender")
-    return clean_table(spark, data_dir, "rides"), prefixed(riders, "rider_")
+    return wall_clock_rides(spark, data_dir), prefixed(riders, "rider_")
 
 
 def _per_rider(

@@ -11,7 +11,7 @@ from farelane.functions.custom import Rule
 from farelane.operators.columns import select_once
 from farelane.operators.grouping import complete_grid
 from farelane.sources.schemas import SERVICES
-from farelane.sources.tables import clean_table
+from farelane.sources.tables import clean_table, wall_clock_rides
 
 
 def _of_time(rule: Rule, time: Column) -> Column:
@@ -21,7 +21,7 @@ def _of_time(rule: Rule, time: Column) -> Column:
     replaced by a real one for the call and its result is thrown away. The time is passed without a
     zone, as Python would otherwise shift it to that of the executor's machine.
     """
-    wall_clock = F.coalesce(time, F.timestamp_seconds(F.lit(0))).cast("timestamp_ntz")
+    wall_clock = F.coalesce(time, F.timestamp_seconds(F.lit(0)).cast("timestamp_ntz"))
     return F.when(time.isNotNull(), rule(wall_clock))
 
 
@@ -35,7 +35,7 @@ def rides_by_hour_and_weekday(
     """
     time = F.col("date_time")
     hours = (
-        clean_table(spark, data_dir, "rides")
+        wall_clock_rides(spark, data_dir)
         .withColumns({"weekday": _of_time(weekday, time), "hour_of_day": _of_time(hour, time)})
         .groupBy("weekday", "hour_of_day")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farelane.functions.draws import normal, uniform
 from farelane.functions.measures import is_high_rating, miles, minutes
 from farelane.functions.parsing import serial_number
-from farelane.sources.tables import clean_table, raw_table
+from farelane.sources.tables import raw_table, wall_clock_rides
 
 ID_DIGITS = 10
 
@@ -18,7 +18,7 @@ def derive_ride_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Miles have two places and minutes one, with exact halves rounded away from zero.
     """
-    rides = clean_table(spark, data_dir, "rides")
+    rides = wall_clock_rides(spark, data_dir)
     digits = F.col("ride_number").cast("string")
     return rides.withColumn("ride_number", serial_number(F.col("id"))).select(
         F.col("id").alias("ride_id"),

@@ -13,7 +13,7 @@ from farelane.operators.binning import Bins
 from farelane.operators.grouping import frequencies, subtotals
 from farelane.operators.profiling import describe_measures, pairwise_statistics
 from farelane.operators.quantiles import approximate_quantiles, box_plot
-from farelane.sources.tables import clean_table, raw_table
+from farelane.sources.tables import clean_table, raw_table, wall_clock_rides
 
 
 def describe_ride_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,5 +107,5 @@ def ride_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each pair uses the rides that have both of its values. What is undefined is null, never NaN.
     """
-    rides = clean_table(spark, data_dir, "rides").withColumn("hour", F.hour("date_time"))
+    rides = wall_clock_rides(spark, data_dir).withColumn("hour", F.hour("date_time"))
     return pairwise_statistics(rides, ["distance", "duration", "hour"])

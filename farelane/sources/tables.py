@@ -41,3 +41,10 @@ def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def clean_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table, cleaned as it is read; columns that a job doesn't use cost nothing."""
     return clean(raw_table(spark, data_dir, name))
+
+
+def wall_clock_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean rides with a zoneless ``date_time``, whose hours no session's zone can move."""
+    time = minute_time(F.col("date_time"), "timestamp_ntz")
+    rides = clean(raw_table(spark, data_dir, "rides").withColumn("wall_clock", time))
+    return rides.withColumn("date_time", F.col("wall_clock")).drop("wall_clock")

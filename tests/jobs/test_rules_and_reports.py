@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from farelane.functions.custom import numeric_rule, row_rule
 from farelane.jobs import stated_sql
 from farelane.plans import quality, rides
+from farelane.session import overridden
 from tests.support.awkward import RIDES
 from tests.support.compare import assert_matches_sql, assert_rows, query_rows
 
@@ -62,3 +63,9 @@ def test_every_spelling_of_a_service_has_columns_of_its_own(spark, awkward_dir,
     wide = spark.read.parquet(str(tmp_path / "services_wide"))
     assert {"s6_noir_rides", "s7_noir_rides"} < set(wide.columns)
     assert len(wide.columns) == 1 + 2 * cells.select("service").distinct().count()
+
+
+@pytest.mark.parametrize("job", [rides.derive_ride_columns, rides.rides_by_hour_and_weekday])
+def test_an_hour_that_the_sessions_zone_skips_is_kept(spark, awkward_dir, job):
+    with overridden(spark, {"spark.sql.session.timeZone": "America/Chicago"}):
+        assert_matches_sql(job(spark, awkward_dir), awkward_dir, stated_sql(job))
