@@ -48,9 +48,8 @@ def find_centres(frame: DataFrame, columns: Sequence[str], k: int, seed: int) ->
     centres, iterations = sorted(map(tuple, cases.drop(WEIGHT).take(k + 1))), 0
     if len(centres) > k:
         # Cached in blocks, the points take a fraction of the memory that single vectors do.
-        estimator = KMeans(
-            k=k, seed=seed, tol=SETTLED_MOVE, maxIter=MAX_ITERATIONS, weightCol=WEIGHT, solver="block"
-        )
+        limits = {"tol": SETTLED_MOVE, "maxIter": MAX_ITERATIONS}
+        estimator = KMeans(k=k, seed=seed, weightCol=WEIGHT, solver="block", **limits)
         model = estimator.fit(cases.withColumn("features", array_to_vector(F.array(*columns))))
         centres = sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
         iterations = model.summary.numIter

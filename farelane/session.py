@@ -40,10 +40,14 @@ def build_session(
 
 @contextlib.contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings to the actions in the block, and then restore the session's own."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply SQL settings to the actions in the block, and then restore the session's own.
+
+    Only what was changed is restored, so threads that ask for the same settings leave none behind.
+    """
+    present = {key: spark.conf.get(key, None) for key in settings}
+    before = {key: value for key, value in present.items() if value != settings[key]}
+    for key in before:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

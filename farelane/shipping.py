@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 
@@ -12,6 +13,15 @@ from farelane.sources.files import full_path, write_bytes
 from farelane.workspace import application_folder, subfolder
 
 _ARCHIVE = "farelane-modules.zip"
+_SHIPPING = threading.Lock()
+
+
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    return content.getvalue()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -22,12 +32,8 @@ def ship_library(spark: SparkSession) -> None:
     """
     package = Path(__file__).parent
     context = spark.sparkContext
-    if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = full_path(spark, subfolder(application_folder(spark), _ARCHIVE))
-    write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
+    with _SHIPPING:
+        if package.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            path = full_path(spark, subfolder(application_folder(spark), _ARCHIVE))
+            write_bytes(spark, path, _zipped(package))
+            context.addPyFile(path)
