@@ -33,5 +33,8 @@ def all_jobs() -> dict[str, Job]:
 
 def stated_sql(job: Job) -> str | None:
     """The DuckDB SQL that states a job's result, from the file beside its code, if there is one."""
-    file = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    file = resources.files(package) / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None

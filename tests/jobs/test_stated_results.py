@@ -25,3 +25,11 @@ def test_jobs_equal_their_sql(spark, subject, any_dir):
     # On small tables a job mostly waits, so a subject's jobs run side by side.
     mismatches = list(filter(None, concurrently(spark, mismatch, STATED[subject])))
     assert not mismatches, "\n".join(mismatches)
+
+
+def test_a_job_outside_any_package_states_no_sql():
+    def job(spark, data_dir):
+        return spark.range(0)
+
+    job.__module__ = "own_script"
+    assert stated_sql(job) is None
