@@ -7,12 +7,14 @@ squared change of the logit joins the loss (counterfactual logit pairing, Garg e
 The classifier is a logistic regression on the presence of words and word stems. Its weights are
 never negative, so no amount of harmless text can hide an abusive passage. They are drawn towards
 each feature's own log odds, so that a rare insult counts even if it was only seen next to others.
+The log odds of an identity term are the very bias to be removed, so its weight is drawn towards 0.
 """
 
 from __future__ import annotations
 
 import functools
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -98,16 +100,17 @@ def _cases(examples: DataFrame, vocabulary: list[str], terms: Sequence[Sequence[
         rows = []
         for text, label in zip(piece["text"].to_pylist(), piece["label"].to_pylist(), strict=True):
             words = set(words_of(text))
-            rows.append((label, sorted(numbered(words)), []))
+            rows.append((label, sorted(numbered(words)), [], 1))
             if all(map(words.isdisjoint, terms)):
                 continue
             swaps = (map(numbered, pair) for pair in counterfactuals(text, terms))
-            changes = {(frozenset(old - new), frozenset(new - old)) for old, new in swaps}
-            rows += [(None, sorted(lost), sorted(won)) for lost, won in changes if lost or won]
-        return dict(zip(("label", "plus", "minus"), zip(*rows), strict=True))
+            changes = Counter((frozenset(a - b), frozenset(b - a)) for a, b in swaps if a != b)
+            rows += [(None, sorted(lost), sorted(won), n) for (lost, won), n in changes.items()]
+        return dict(zip(("label", "plus", "minus", "count"), zip(*rows), strict=True))
 
-    described = map_pieces(examples, describe, "label int, plus array<int>, minus array<int>")
-    return described.groupBy("label", "plus", "minus").count()
+    schema = "label int, plus array<int>, minus array<int>, count long"
+    described = map_pieces(examples, describe, schema)
+    return described.groupBy("label", "plus", "minus").agg(F.sum("count").alias("count"))
 
 
 class _Design:
@@ -187,6 +190,9 @@ def fit_toxicity(
         if not (toxic and clean):
             return ToxicityModel({}, math.log((toxic + 0.1) / (clean + 0.1)))
         priors = _telling_features(examples, toxic, clean, max_features)
+        if pairing:
+            mentions = features_of({term for group in terms for term in group[:-1]})
+            priors |= dict.fromkeys(priors.keys() & mentions, 0.0)
         cases = _cases(examples, list(priors), terms)
         cases = cases.withColumn("order", F.xxhash64(F.to_json(F.struct("*")))).toArrow()
     *weights, intercept = _minimize(cases.sort_by("order"), [*priors.values()], pairing).tolist()
