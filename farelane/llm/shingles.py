@@ -11,8 +11,8 @@ so also in one of the ``h + 1`` parts that are rarest in the corpus.
 
 from __future__ import annotations
 
+import functools
 import math
-from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -21,11 +21,14 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.llm.batches import Columns, map_pieces
 from farelane.llm.components import connected_components
 from farelane.llm.hashing import mix
+from farelane.llm.recurring import recurring_records
 from farelane.scratch import Scratch
 
+_BYTES_PER_WORD = 6
+_PART = np.dtype([("signature", "<i8"), ("node", "<i8"), ("spare", "<i4")])
+
 
 def shingle_set(text: bytes, words: int) -> np.ndarray:
     """The sorted 64-bit hashes of a text's different runs of ``words`` words.
@@ -46,7 +49,8 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return [shingle_set(text, words) for text in texts.cast(pa.binary()).to_pylist()]
 
 
-def _divisions(size: int, threshold: Fraction) -> Iterator[tuple[int, int]]:
+@functools.lru_cache(maxsize=8192)
+def _divisions(size: int, threshold: Fraction) -> tuple[tuple[int, int], ...]:
     """The numbers of parts into which to deal a set, each with how many of them it can spare.
 
     The number depends on the size in steps. A pair meets in the division of its smaller set, so a
@@ -54,13 +58,13 @@ def _divisions(size: int, threshold: Fraction) -> Iterator[tuple[int, int]]:
     """
     slack = (1 - threshold) / threshold
     least, most = math.floor(math.ceil(size * threshold) * slack), math.floor(size * slack)
-    differences = 0
+    divisions, differences = [], 0
     while True:
         if differences >= least:
             parts = differences + 1 + math.ceil(differences / 4)
-            yield parts, parts - min(most, differences) - 1
+            divisions.append((parts, parts - min(most, differences) - 1))
         if differences >= most:
-            return
+            return tuple(divisions)
         differences += differences // 2 + 1
 
 
@@ -71,6 +75,12 @@ def _signatures(shingles: np.ndarray, parts: int) -> np.ndarray:
     return sums
 
 
+def _expected_parts(texts: DataFrame, threshold: Fraction) -> int:
+    """Roughly how many parts all texts are dealt into: two per allowed difference, and one more."""
+    count, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    return count + math.ceil(2 * (size or 0) / _BYTES_PER_WORD * (1 - threshold) / threshold)
+
+
 def neighbourhoods(
     texts: DataFrame, words: int, threshold: Fraction, scratch: Scratch
 ) -> DataFrame:
@@ -79,7 +89,7 @@ def neighbourhoods(
     Two texts whose similarity reaches ``threshold`` are always in the same component.
     """
 
-    def sign(piece: pa.RecordBatch) -> Columns:
+    def sign(piece: pa.RecordBatch) -> np.ndarray:
         sets = shingle_sets(piece["text"], words)
         dealt = [
             (node, spare, _signatures(shingles, parts))
@@ -88,15 +98,13 @@ def neighbourhoods(
         ]
         nodes, spares, signatures = zip(*dealt, strict=True)
         counts = list(map(len, signatures))
-        return {
-            "node": np.repeat(nodes, counts),
-            "spare": np.repeat(spares, counts),
-            "signature": np.concatenate(signatures),
-        }
+        fields = np.concatenate(signatures), np.repeat(nodes, counts), np.repeat(spares, counts)
+        return np.rec.fromarrays(fields, _PART).view(np.ndarray)
 
-    parts = map_pieces(texts.select("node", "text"), sign, "node long, spare long, signature long")
+    texts, expected = texts.select("node", "text"), _expected_parts(texts, threshold)
+    parts = scratch.store(recurring_records(texts, sign, _PART, "signature", expected))
     counted = parts.groupBy("signature").agg(F.count("*").alias("sets"), F.min("node").alias("hub"))
-    shared = scratch.store(counted.where("sets > 1"))
+    shared = scratch.store(counted)
     commonest_first = Window.partitionBy("node", "spare").orderBy(F.desc("sets"), "signature")
     ranked = parts.join(shared, "signature").withColumn("place", F.rank().over(commonest_first))
     return connected_components(ranked.where("place > spare").select("node", "hub"), scratch)
