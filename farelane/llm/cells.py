@@ -2,7 +2,10 @@
 
 Each cell that is still large is fitted on its own, in a task, from a sample of its vectors. So the
 number of cells grows with the table, and no centroid passes through the application. Every vector
-is then placed in its nearest few cells, which lets close vectors meet across a cell's border.
+is then placed in its nearest cells, which lets close vectors meet across a cell's border.
+
+How many cells that takes depends on the number and the spread of the vectors, so it is measured:
+trial pairs go through the index too, and the probes are doubled until enough of those pairs meet.
 """
 
 from __future__ import annotations
@@ -10,18 +13,21 @@ from __future__ import annotations
 import functools
 import itertools
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelane.llm.columns import digest
 from farelane.scratch import Scratch
 from farelane.shipping import ship_library
 
 _ITERATIONS = 15
 _VECTORS_PER_TASK = 4096
+# So many pairs measure a recall of 0.9 or more with a standard error below 0.01.
+_TRIAL_PAIRS = 1024
 # A cell that keeps more than this share of its parent holds near copies, which must stay together.
 _LEAST_PROGRESS = 0.75
 _PLACES = {"node": pa.int64(), "cell": pa.int64(), "child": pa.int64(), "cosine": pa.float64()}
@@ -49,19 +55,54 @@ def spherical_kmeans(points: np.ndarray, cells: int, threshold: float) -> np.nda
     return centroids
 
 
+def _trial_partners(members: DataFrame, threshold: float) -> DataFrame:
+    """For a sample of each cell, a vector at cosine ``threshold``: the hardest link to find.
+
+    A partner lies in a direction in which the cell's vectors vary, as that is where the borders
+    are. Its ``node`` is the bitwise complement of its origin's, and so negative.
+    """
+
+    def turn(sample: pa.Table) -> pa.Table:
+        sample, draw = sample.sort_by("key"), np.random.default_rng(0)
+        points = unit_rows(sample["vector"])
+        aside = draw.normal(size=(len(points), len(points))) @ (points - points.mean(axis=0))
+        aside += draw.normal(scale=1e-6, size=points.shape)
+        aside -= points * (aside * points).sum(axis=1, keepdims=True)
+        lengths = np.linalg.norm(aside, axis=1, keepdims=True)
+        aside = np.divide(aside, lengths, out=points.copy(), where=lengths > 0)
+        turned = threshold * points + math.sqrt(1 - threshold**2) * aside
+        vectors = pa.array(list(turned.astype(np.float32)))
+        return sample.select(["cell", "node", "key"]).append_column("vector", vectors)
+
+    is_drawn = F.pmod(F.xxhash64("key", F.lit("trial")), F.col("size")) < _TRIAL_PAIRS
+    samples = members.where(is_drawn).groupBy("cell")
+    partners = samples.applyInArrow(turn, "cell long, node long, key binary, vector array<float>")
+    return partners.withColumns({"node": F.bitwise_not("node"), "key": digest(F.col("key"))})
+
+
+def _recalls(partners: DataFrame, placed: DataFrame) -> DataFrame:
+    """By starting ``cell``, the share of the placed trial pairs that meet, as ``recall``."""
+    origins = partners.select(F.bitwise_not("node").alias("origin"), F.col("cell").alias("start"))
+    ends = placed.withColumn("origin", F.greatest("node", F.bitwise_not("node")))
+    pairs = ends.join(origins, "origin").groupBy("start", "origin")
+    met = pairs.agg((F.size(F.collect_set("cell")) < F.count("*")).cast("int").alias("met"))
+    return met.groupBy(F.col("start").alias("cell")).agg(F.avg("met").alias("recall"))
+
+
 @dataclass(frozen=True)
 class CellIndex:
     """The shape of the index.
 
     A cell is divided into up to ``branches`` cells of about ``cell_size`` vectors, fitted on about
-    ``sample_size`` of them. A vector enters up to ``probes`` cells per level; more give better
-    recall for more work.
+    ``sample_size`` of them. A vector at first enters up to ``probes`` cells per level. That number
+    is doubled for each starting cell until the share ``recall`` of its trial pairs meet.
     """
 
     cell_size: int = 256
     probes: int = 4
     branches: int = 128
     sample_size: int = 8192
+    recall: float = 0.98
 
     def _fit(self, members: DataFrame, level: int, threshold: float) -> DataFrame:
         def fit(sample: pa.Table) -> pa.Table:
@@ -110,13 +151,7 @@ class CellIndex:
             "node", F.col("cell").alias("parent"), F.xxhash64("cell", "child").alias("cell")
         )
 
-    def assign(self, vectors: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
-        """Rows of ``node`` and ``cell`` for every vector, made for links at cosine ``threshold``.
-
-        ``vectors`` has ``node``, a ``key`` that follows from the content, ``vector``, and the
-        ``cell`` in which it starts.
-        """
-        ship_library(vectors.sparkSession)
+    def _divide(self, vectors: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
         members, finished = vectors, []
         for level in itertools.count():
             facts = F.count("*").alias("size"), F.min(F.xxhash64("key")).alias("least_hash")
@@ -132,3 +167,26 @@ class CellIndex:
             if large.isEmpty():
                 return functools.reduce(DataFrame.union, finished)
             members = placed.join(large, "cell").drop("parent").join(vectors.drop("cell"), "node")
+
+    def assign(self, vectors: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+        """Rows of ``node`` and ``cell`` for every vector, made for links at cosine ``threshold``.
+
+        ``vectors`` has a ``node`` that is not negative, a binary ``key`` that follows from the
+        content, ``vector``, and the ``cell`` in which it starts.
+        """
+        ship_library(vectors.sparkSession)
+        # A smaller cell has no more children than probes, so none of its pairs is missed.
+        counted = vectors.groupBy("cell").agg(F.count("*").alias("size"))
+        sizes = scratch.store(counted.where(F.col("size") > self.cell_size))
+        partners = scratch.store(_trial_partners(vectors.join(sizes, "cell"), threshold))
+        index, pending, finished = self, vectors.unionByName(partners), []
+        while True:
+            placed = scratch.store(index._divide(pending, threshold, scratch))
+            measured = _recalls(partners, placed).join(sizes, "cell")
+            needs_more = (F.col("recall") < self.recall) & (F.col("size") > index.probes)
+            short = scratch.store(measured.where(needs_more).select("cell"))
+            given = placed.where(F.col("node") >= 0)
+            if short.isEmpty():
+                return functools.reduce(DataFrame.union, finished, given)
+            index, pending = replace(index, probes=2 * index.probes), pending.join(short, "cell")
+            finished.append(given.join(pending.select("node"), "node", "left_anti"))

@@ -39,7 +39,8 @@ def deduplicate_embeddings(
     With ``within``, only rows with equal values in that column are compared. Adds ``n_links``, the
     other rows that are linked directly; ``component_id``, the smallest id that links reach; and
     ``kept``, true for the row with that id. No link is false, but a pair that shares no cell is
-    missed.
+    missed; each group's index is widened until it finds ``index.recall`` of trial pairs that lie
+    right at the threshold.
 
     A row links with nothing if its ``within`` is null, or its vector is null, empty or zero or has
     a null or infinite component or a NaN. Vectors of different lengths never link. Repeated rows

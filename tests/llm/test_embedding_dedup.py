@@ -49,6 +49,21 @@ def test_a_deep_index_finds_nine_in_ten_pairs_just_above_the_threshold(spark, as
     assert sum(links for links, _ in found) >= 0.9 * sum(links for links, _ in expected) > 0
 
 
+def test_probes_grow_for_a_group_that_has_too_many_cells_for_them(spark):
+    draw = np.random.default_rng(9)
+    planes = np.linalg.qr(draw.normal(size=(1_600, 64, 2)))[0]
+    ends = [planes @ [1, 0], planes @ [0.931, np.sqrt(1 - 0.931**2)]]
+    rows = [
+        (number, vector, int(number % 1_600 < 10))
+        for number, vector in enumerate(np.vstack(ends).tolist())
+    ]
+    narrow = CellIndex(cell_size=32, probes=2, branches=32, sample_size=64)
+    found, expected = found_and_expected(spark, rows, index=narrow)
+    assert all(mine in (true, (0, row[0])) for row, mine, true in zip(rows, found, expected))
+    assert all(mine == true for row, mine, true in zip(rows, found, expected) if row[2])
+    assert sum(links for links, _ in found) >= 0.95 * sum(links for links, _ in expected) > 0
+
+
 def test_a_third_of_the_rows_as_near_copies_are_compared_in_tiles(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "VECTORS_PER_BLOCK", 64)
     draw = np.random.default_rng(8)
