@@ -30,7 +30,9 @@ _CALIBRATION_FOLDS = 10
 _GRAMS_AT_ONCE = 2_000_000
 # The cross-entropy of a text with this many symbols has twice the variance of a long text's.
 _SHORT_TEXT = 200
-# However alike the held-out texts are, a misfit of up to this many bits per symbol is accepted.
+# Fewer different held-out texts than this say too little about the rare misfits of a language.
+_ENOUGH_TEXTS = 100
+# Only with so few, a misfit of up to this many bits per symbol is accepted whatever they show.
 _LEAST_TOLERANCE = 2.0
 
 
@@ -125,10 +127,12 @@ def _calibrate(
     medians = right.groupBy("lang").agg(F.median(F.round("bits", 2)).alias("usual"))
     misfit = (F.col("bits") - F.col("usual")) / F.sqrt(1 + _SHORT_TEXT / F.col("symbols"))
     # Rounded values are few, so these exact quantiles need little memory at any size.
-    quantile = F.percentile(F.round(misfit, 2), 1 - false_rejections)
+    # Misfits are rounded up, or the texts at the quantile could lie beyond their own tolerance.
+    quantile = F.percentile(F.ceil(misfit * 100) / 100, 1 - false_rejections)
     (tolerance,) = right.join(medians, "lang").agg(quantile).first()
-    usual = dict(medians.collect())
-    return replace(identifier, usual_bits=usual, tolerance=max(tolerance or 0, _LEAST_TOLERANCE))
+    if right.select("bits").distinct().limit(_ENOUGH_TEXTS).count() < _ENOUGH_TEXTS:
+        tolerance = max(tolerance or 0, _LEAST_TOLERANCE)
+    return replace(identifier, usual_bits=dict(medians.collect()), tolerance=tolerance)
 
 
 def fit_languages(
@@ -140,8 +144,11 @@ def fit_languages(
 ) -> LanguageIdentifier:
     """Count the character n-grams of all labelled documents, and calibrate the rejection.
 
-    At most about the share ``false_rejections`` of such documents will be rejected. The models
-    together keep the ``max_grams`` most frequent n-grams, which bounds their size.
+    About the share ``false_rejections`` of such documents will be rejected. That is measured on a
+    tenth of them, and n texts can't resolve a share below 1 / n. If that tenth has fewer than 100
+    different texts, a misfit of 2 bits per symbol is always tolerated.
+
+    The models together keep the ``max_grams`` most frequent n-grams, which bounds their size.
 
     Rows without a language or without letters teach nothing; repeated rows count each time. A
     language with too few texts to hold any out is never a reason to reject.

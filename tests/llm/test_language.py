@@ -7,7 +7,7 @@ import pytest
 
 from farelane.llm.kneser_ney import KneserNey, grams_of
 from farelane.llm.language import drop_rejected, fit_languages, identify_language
-from farelane.llm.queries import document_languages
+from farelane.llm.queries import corpus_table, document_languages
 from tests.llm.corpus import ODD_ROWS, in_order, prose, table
 from tests.support.compare import query
 
@@ -79,3 +79,12 @@ def test_held_out_documents_are_identified(spark, sample_dir):
     )
     assert (held_out.lang_pred == held_out.lang).mean() > 0.99
     assert held_out.rejected.mean() < 0.01
+
+
+def test_an_unlearned_language_of_the_same_script_is_rejected(spark, large_sample_dir):
+    documents = corpus_table(spark, large_sample_dir, "documents")
+    judged = identify_language(documents, fit_languages(documents.where("lang != 'en'")))
+    flags = judged.selectExpr("lang", "int(rejected) AS rejected")
+    rejected = dict(flags.groupBy("lang").avg("rejected").collect())
+    assert rejected["en"] > 0.95
+    assert max(rejected[name] for name in ("de", "es", "fr")) < 0.01
