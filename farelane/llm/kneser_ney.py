@@ -16,8 +16,8 @@ import numpy as np
 from farelane.llm.hashing import mix
 
 ORDER = 4
+SYMBOL_BITS = 16
 
-_SYMBOL_BITS = 16
 _GAP = ord(" ")
 # Letters beyond 16 bits share the codes of the surrogates, which no text contains.
 _SPARE_CODES = range(0xD800, 0xE000)
@@ -31,7 +31,7 @@ def _alphabet() -> tuple[np.ndarray, np.ndarray]:
     is_letter = np.char.isalpha(characters)
     beyond = np.flatnonzero(is_letter)
     symbols[beyond] = _SPARE_CODES.start + beyond % len(_SPARE_CODES)
-    for point in range(1 << _SYMBOL_BITS):
+    for point in range(1 << SYMBOL_BITS):
         if unicodedata.category(chr(point))[0] in "LM":
             symbols[point] = ord(chr(point).lower()[0])
     return symbols, is_letter
@@ -58,20 +58,46 @@ class HashArray:
 
     @classmethod
     def of(cls, grams: np.ndarray, values: np.ndarray) -> HashArray:
-        """The map of one or more different n-grams."""
+        """The map of different n-grams."""
         hashes = mix(grams)
         order = np.argsort(hashes)
         return cls(hashes[order], values[order].astype(np.float32))
 
     def get(self, grams: np.ndarray, default: float) -> np.ndarray:
         """The value of each n-gram, or ``default``."""
+        if not len(self.hashes):
+            return np.full(len(grams), default)
         wanted = mix(grams)
         places = self.hashes.searchsorted(wanted).clip(max=len(self.hashes) - 1)
         return np.where(self.hashes[places] == wanted, self.values[places], default)
 
 
 def _contexts(grams: np.ndarray, order: int) -> np.ndarray:
-    return grams & np.uint64((1 << _SYMBOL_BITS * (order - 1)) - 1)
+    return grams & np.uint64((1 << SYMBOL_BITS * (order - 1)) - 1)
+
+
+@dataclass(frozen=True)
+class Tally:
+    """What smoothing must know of all n-grams of an order, whether or not they are stored.
+
+    That is how many occur ``once`` and ``twice``, the ``totals`` of their sorted ``contexts``, and
+    the ``continuations`` of their ``endings``: the number of different symbols before each.
+    """
+
+    once: int
+    twice: int
+    contexts: np.ndarray
+    totals: np.ndarray
+    endings: np.ndarray
+    continuations: np.ndarray
+
+    @classmethod
+    def of(cls, grams: np.ndarray, counts: np.ndarray, order: int) -> Tally:
+        """The tally of counted n-grams."""
+        once, twice = np.sum(counts == 1), np.sum(counts == 2)
+        contexts, context_of = np.unique(_contexts(grams, order), return_inverse=True)
+        endings, continuations = np.unique(grams >> SYMBOL_BITS, return_counts=True)
+        return cls(once, twice, contexts, np.bincount(context_of, counts), endings, continuations)
 
 
 @dataclass(frozen=True)
@@ -82,25 +108,31 @@ class KneserNey:
     leftovers: tuple[HashArray, ...]
 
     @classmethod
-    def estimate(cls, grams: np.ndarray, counts: np.ndarray) -> KneserNey:
-        """The model of counted n-grams. A lower order counts the different symbols before it."""
+    def estimate(
+        cls, grams: np.ndarray, counts: np.ndarray, whole: Tally | None = None
+    ) -> KneserNey:
+        """The model of counted n-grams. A lower order counts the different symbols before it.
+
+        If they are only a part of the ``whole``, the share of the others goes to the lower orders.
+        """
         shares, leftovers = [], []
         for order in range(ORDER, 0, -1):
-            once, twice = np.sum(counts == 1), np.sum(counts == 2)
-            discount = (once + 1) / (once + 2 * twice + 2)
+            tally = whole if whole and order == ORDER else Tally.of(grams, counts, order)
+            discount = (tally.once + 1) / (tally.once + 2 * tally.twice + 2)
             contexts, context_of = np.unique(_contexts(grams, order), return_inverse=True)
-            totals, kinds = np.bincount(context_of, counts), np.bincount(context_of)
+            totals = tally.totals[tally.contexts.searchsorted(contexts)]
+            unstored, kinds = totals - np.bincount(context_of, counts), np.bincount(context_of)
             shares.append(HashArray.of(grams, (counts - discount) / totals[context_of]))
-            leftovers.append(HashArray.of(contexts, discount * kinds / totals))
-            grams, counts = np.unique(grams >> _SYMBOL_BITS, return_counts=True)
+            leftovers.append(HashArray.of(contexts, (discount * kinds + unstored) / totals))
+            grams, counts = tally.endings, tally.continuations
         return cls(tuple(reversed(shares)), tuple(reversed(leftovers)))
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The surprise at each n-gram's last symbol, given those before it."""
-        probability = np.full(len(grams), 0.5**_SYMBOL_BITS)
+        probability = np.full(len(grams), 0.5**SYMBOL_BITS)
         for order, (shares, leftovers) in enumerate(zip(self.shares, self.leftovers), 1):
             endings, places = np.unique(
-                grams >> _SYMBOL_BITS * (ORDER - order), return_inverse=True
+                grams >> SYMBOL_BITS * (ORDER - order), return_inverse=True
             )
             leftover = leftovers.get(_contexts(endings, order), 1.0)
             probability = shares.get(endings, 0.0)[places] + leftover[places] * probability

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from farelane.llm.batches import Columns, map_pieces, struct_function
 from farelane.llm.columns import fields, text_or_empty, with_findings
-from farelane.llm.kneser_ney import KneserNey, grams_of
+from farelane.llm.kneser_ney import ORDER, SYMBOL_BITS, KneserNey, Tally, grams_of
 from farelane.scratch import Scratch
 
 UNDETERMINED = "und"
@@ -95,18 +95,43 @@ def _count_grams(piece: pa.RecordBatch) -> Columns:
     return dict(pd.concat(tables[1:] or tables).items())
 
 
+def _tallies(counts: DataFrame) -> DataFrame:
+    """Each language's ``Tally`` of all its n-grams, as a ``count`` by ``part`` and ``key``."""
+    gram, count, one = F.col("gram"), F.col("count"), F.lit(1).cast("long")
+    parts = {
+        "contexts": (gram.bitwiseAND((1 << SYMBOL_BITS * (ORDER - 1)) - 1), count),
+        "endings": (F.shiftrightunsigned(gram, SYMBOL_BITS), one),
+        "spectrum": (count, one),
+    }
+    terms = [
+        F.struct(F.lit(part).alias("part"), key.alias("key"), value.alias("count"))
+        for part, (key, value) in parts.items()
+    ]
+    spread = counts.select("lang", F.inline(F.array(*terms)))
+    return spread.groupBy("lang", "part", "key").agg(F.sum("count").alias("count"))
+
+
+def _model(rows: pd.DataFrame) -> KneserNey:
+    def part(name: str) -> tuple[np.ndarray, np.ndarray]:
+        own = rows[rows["part"] == name].sort_values("key")
+        return own["key"].to_numpy().view(np.uint64), own["count"].to_numpy()
+
+    spectrum = dict(zip(*part("spectrum"), strict=True))
+    whole = Tally(spectrum.get(1, 0), spectrum.get(2, 0), *part("contexts"), *part("endings"))
+    return KneserNey.estimate(*part("stored"), whole)
+
+
 def _estimate(counts: DataFrame, max_grams: int) -> dict[str, KneserNey]:
-    """The models of ``lang``, ``gram`` and ``count``, pruned to an equal share of ``max_grams``."""
+    """The models of ``lang``, ``gram`` and ``count``; each stores its share of ``max_grams``."""
     share = max_grams // max(counts.select("lang").distinct().count(), 1)
     spectrum = counts.groupBy("lang", "count").agg(F.count("*").alias("grams"))
     so_far = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("count")))
     fitting = spectrum.withColumn("so_far", so_far).where(F.col("so_far") <= share)
     cutoffs = fitting.groupBy("lang").agg(F.min("count").alias("cutoff"))
-    kept = counts.join(cutoffs, "lang").where("count >= cutoff").drop("cutoff").toArrow()
-    return {
-        language: KneserNey.estimate(rows["gram"].to_numpy().view(np.uint64), rows["count"].values)
-        for language, rows in kept.to_pandas().groupby("lang")
-    }
+    kept = counts.join(cutoffs, "lang").where("count >= cutoff")
+    stored = kept.selectExpr("lang", "'stored' AS part", "gram AS key", "count")
+    parts = stored.unionByName(_tallies(counts)).toArrow().to_pandas()
+    return {language: _model(rows) for language, rows in parts.groupby("lang")}
 
 
 def _judged(identifier: LanguageIdentifier, texts: pa.Array) -> Columns:
@@ -148,7 +173,8 @@ def fit_languages(
     tenth of them, and n texts can't resolve a share below 1 / n. If that tenth has fewer than 100
     different texts, a misfit of 2 bits per symbol is always tolerated.
 
-    The models together keep the ``max_grams`` most frequent n-grams, which bounds their size.
+    The models are estimated from all n-grams. Of the highest order they together store the
+    ``max_grams`` most frequent; the others leave their share to the lower orders, which are whole.
 
     Rows without a language or without letters teach nothing; repeated rows count each time. A
     language with too few texts to hold any out is never a reason to reject.

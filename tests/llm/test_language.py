@@ -59,6 +59,24 @@ def test_known_languages_are_named_and_others_rejected(spark, identifier):
     assert [row.doc_id for row in in_order(drop_rejected(documents, identifier))] == [0, 1, 2, 3]
 
 
+@pytest.mark.parametrize("max_grams", [0, 60, 100_000])
+def test_unstored_grams_still_count_and_leave_their_share_to_lower_orders(spark, max_grams):
+    text = prose(random.Random(7), 500, "ka lo mi ne su ta 語言")
+    grams, counts = np.unique(grams_of(text), return_counts=True)
+    whole = KneserNey.estimate(grams, counts)
+    fitted = fit_languages(table(spark, [("soft", text)], LABELLED), max_grams=max_grams)
+    model = fitted.models["soft"]
+
+    stored = grams[model.shares[-1].get(grams, 0.0) > 0]
+    assert min(max_grams // 2, len(grams)) <= len(stored) <= max_grams
+    assert model.shares[-1].get(stored, 0.0) == pytest.approx(whole.shares[-1].get(stored, 0.0))
+    lower, expected = (KneserNey(own.shares[:-1], own.leftovers[:-1]) for own in (model, whole))
+    assert lower.bits(grams) == pytest.approx(expected.bits(grams))
+    for context in grams[np.argsort(-counts)[::40]] << 16 >> 16:
+        following = np.arange(1 << 16, dtype=np.uint64) << 48 | context
+        assert np.exp2(-model.bits(following)).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_equal_models_go_by_name(spark):
     twins = fit_languages(table(spark, [("b", "same words"), ("a", "same words")], LABELLED))
     judged = twins.judge(["same"])
