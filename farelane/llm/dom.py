@@ -159,10 +159,24 @@ class _Builder:
                 self._open_tags[ended] -= 1
 
 
+def _collapse_textless(root: Node, blocks: list[Block]) -> None:
+    with_text = {root}
+    for block in blocks:
+        node = block.node
+        while node not in with_text:
+            with_text.add(node)
+            node = node.parent
+    for node in with_text:
+        for child in node.children:
+            if child not in with_text:
+                child.children.clear()
+
+
 def parse(markup: str) -> tuple[Node, list[Block]]:
     """The tree of a page, and its text blocks in order, without what the markup calls furniture.
 
-    Character references are decoded and white space is collapsed. A line break ends a block.
+    Character references are decoded and white space is collapsed. A line break ends a block. An
+    element without any such block, like a menu, is a leaf: nothing in it can be main text.
     """
     builder, position = _Builder(), 0
     for match in _MARKUP.finditer(markup):
@@ -176,4 +190,5 @@ def parse(markup: str) -> tuple[Node, list[Block]]:
                 builder.start(tag.lower(), match["rest"])
     builder.add_text(markup[position:])
     builder.end_block()
+    _collapse_textless(builder.root, builder.blocks)
     return builder.root, builder.blocks

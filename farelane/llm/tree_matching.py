@@ -9,17 +9,17 @@ from __future__ import annotations
 import functools
 import itertools
 import json
+import math
 from collections.abc import Iterator
 
+import numpy as np
+
 from farelane.llm.dom import REPEATING, Node, tag_of
 
 Shape = tuple[str, tuple]
 # The way from the root to a node: the number of a child at each level.
 Path = tuple[int, ...]
 
-# A template keeps this many nodes, nearest the root first, which bounds the cost of a match.
-TEMPLATE_NODES = 400
-
 
 def shape_of(node: Node, places: dict[Node, int]) -> Shape:
     """The shape of a tree. ``places`` gets the number of each node in its parent's shape."""
@@ -36,23 +36,10 @@ def shape_of(node: Node, places: dict[Node, int]) -> Shape:
     return node.label, tuple(children)
 
 
-def _breadth_first(shape: Shape) -> Iterator[Path]:
-    level = [((), shape)]
-    while level:
-        yield from (path for path, _ in level)
-        level = [((*path, n), child) for path, own in level for n, child in enumerate(own[1])]
-
-
 @functools.lru_cache(maxsize=256)
 def template_text(shape: Shape) -> str:
-    """The upper part of a shape, as JSON."""
-    kept = set(itertools.islice(_breadth_first(shape), TEMPLATE_NODES))
-
-    def pruned(own: Shape, path: Path) -> list:
-        paths = (((*path, number), child) for number, child in enumerate(own[1]))
-        return [own[0], [pruned(child, below) for below, child in paths if below in kept]]
-
-    return json.dumps(pruned(shape, ()), separators=(",", ":"))
+    """A shape as JSON."""
+    return json.dumps(shape, separators=(",", ":"))
 
 
 @functools.lru_cache(maxsize=256)
@@ -65,23 +52,65 @@ def template_shape(text: str) -> Shape:
     return frozen(json.loads(text))
 
 
+def _best_rows(mine: tuple, theirs: tuple, best: np.ndarray | None = None) -> Iterator[np.ndarray]:
+    """For each beginning of ``mine``, its largest match with each beginning of ``theirs``.
+
+    The first row is ``best``, by default that of no shapes at all.
+    """
+    kinds: dict[Shape, int] = {}
+    columns = np.array([kinds.setdefault(shape, len(kinds)) for shape in theirs], np.int64)
+    best = np.zeros(len(theirs) + 1, np.int64) if best is None else best
+    yield best
+    for shape in mine:
+        sizes = np.array([_match_size(shape, kind) for kind in kinds], np.int64)[columns]
+        best = np.maximum.accumulate(np.maximum(best, np.append(0, best[:-1] + sizes)))
+        yield best
+
+
+def _equal_start(mine: tuple, theirs: tuple) -> int:
+    """How many leading shapes are equal. No match is larger than one that pairs those."""
+    return sum(itertools.takewhile(bool, (one == other for one, other in zip(mine, theirs))))
+
+
+@functools.lru_cache(maxsize=4096)
+def _match_size(first: Shape, second: Shape) -> int:
+    if first[0] != second[0]:
+        return 0
+    equal = _equal_start(first[1], second[1])
+    mine, theirs = first[1][equal:], second[1][equal:]
+    rest = max(best[-1] for best in _best_rows(mine, theirs)) if mine and theirs else 0
+    return 1 + sum(_match_size(child, child) for child in first[1][:equal]) + int(rest)
+
+
+def _paired_children(mine: tuple, theirs: tuple) -> Iterator[tuple[int, int]]:
+    equal = _equal_start(mine, theirs)
+    yield from zip(range(equal), range(equal))
+    mine, theirs = mine[equal:], theirs[equal:]
+    if not mine or not theirs:
+        return
+    # The table of two long lists would fill the memory, so most rows are computed a second time.
+    stride, column = math.isqrt(len(mine)), len(theirs)
+    marks = list(itertools.islice(_best_rows(mine, theirs), 0, None, stride))
+    for start in reversed(range(0, len(mine), stride)):
+        best = list(_best_rows(mine[start : start + stride], theirs, marks[start // stride]))
+        row = len(best) - 1
+        while row and column:
+            if best[row][column] == best[row - 1][column]:
+                row -= 1
+            elif best[row][column] == best[row][column - 1]:
+                column -= 1
+            else:
+                row, column = row - 1, column - 1
+                yield equal + start + row, equal + column
+
+
 def _matched(first: Shape, second: Shape) -> list[tuple[Path, Path]]:
     if first[0] != second[0]:
         return []
-    below = [[_matched(mine, theirs) for theirs in second[1]] for mine in first[1]]
-    row, column = len(first[1]), len(second[1])
-    best = [[0] * (column + 1) for _ in range(row + 1)]
-    for i, j in itertools.product(range(row), range(column)):
-        best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + len(below[i][j]))
     pairs: list[tuple[Path, Path]] = [((), ())]
-    while row and column:
-        if best[row][column] == best[row - 1][column]:
-            row -= 1
-        elif best[row][column] == best[row][column - 1]:
-            column -= 1
-        else:
-            row, column = row - 1, column - 1
-            pairs += [((row, *mine), (column, *theirs)) for mine, theirs in below[row][column]]
+    for row, column in _paired_children(first[1], second[1]):
+        below = _matched(first[1][row], second[1][column])
+        pairs += [((row, *mine), (column, *theirs)) for mine, theirs in below]
     return pairs
 
 

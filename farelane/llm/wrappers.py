@@ -12,6 +12,7 @@ All that is known of a host comes from aggregates, so no task ever holds a host'
 from __future__ import annotations
 
 import functools
+from collections import Counter
 
 import pyarrow as pa
 import xxhash
@@ -117,11 +118,13 @@ def induce_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> D
 def _content_slot(template: Shape, sizes: tuple[tuple[str, int], ...], slot: str = "/") -> str:
     """The innermost container, from ``slot`` down, that holds enough of the varying text."""
     needed = CONTENT_SHARE * sum(chars for _, chars in sizes)
+    held: Counter[str] = Counter()
+    for name, chars in sizes:
+        if name.startswith(slot):
+            held[name.removeprefix(slot).partition("/")[0]] += chars
     for number, child in enumerate(template[1]):
-        below = f"{slot}{number}/"
-        held = sum(chars for name, chars in sizes if name.startswith(below))
-        if tag_of(child[0]) in CONTAINERS and held >= needed > 0:
-            return _content_slot(child, sizes, below)
+        if tag_of(child[0]) in CONTAINERS and held[str(number)] >= needed > 0:
+            return _content_slot(child, sizes, f"{slot}{number}/")
     return slot
 
 

@@ -60,6 +60,29 @@ def test_articles_are_extracted_from_every_kind_of_host(spark, as_if_large):
     assert [row.text for row in extracted] == [text for _, _, text in pages]
 
 
+def test_an_article_is_found_behind_any_number_of_other_nodes(spark):
+    draw = random.Random(4)
+    fronts = {
+        "menu": f"<nav>{'<div>Section</div>' * 500}</nav>",
+        "index": f"<div class='index'>{'<div>Section</div>' * 3_000}</div>",
+    }
+    pages = [
+        (f"https://{host}.example/{number}", front + html, text)
+        for host, front in fronts.items()
+        for number in range(6)
+        for _, html, text in [unmarked_page(draw, number)]
+    ]
+    extracted = in_order(
+        extract_main_text(table(spark, [(*page[:2], "old") for page in pages], PAGES))
+    )
+    assert sum(row.text == text for row, (_, _, text) in zip(extracted, pages)) == len(pages)
+
+
+def test_parts_without_text_are_leaves_of_the_shape():
+    root, _ = parse("<nav><ul><li>Home</ul></nav><div><div></div></div><div><p>text</div>")
+    assert shape_of(root, {}) == ("body", (("nav", ()), ("div", ()), ("div", (("p", ()),))))
+
+
 def test_no_pages_give_no_rows(spark):
     assert in_order(extract_main_text(table(spark, [], PAGES))) == []
 
