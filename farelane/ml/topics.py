@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.text import is_stop_word, words
+from farelane.ml.allocation import Allocation
 from farelane.ml.cases import singly_in_fixed_layout
 from farelane.operators.columns import select_once
 
@@ -66,22 +65,12 @@ class Topics:
     """Topics over a vocabulary."""
 
     vocabulary: Vocabulary
-    model: LDAModel
+    model: Allocation
 
     @classmethod
     def fit(cls, corpus: DataFrame, vocabulary: Vocabulary, k: int, seed: int) -> Topics:
         """Fit by variational Bayes, with the whole corpus as the batch of every iteration."""
-        estimator = LDA(
-            featuresCol=COUNTS,
-            topicDistributionCol="_shares",
-            k=k,
-            seed=seed,
-            maxIter=ITERATIONS,
-            subsamplingRate=1.0,
-            # The default of 1024 makes steps so short that the topics barely leave their start.
-            learningOffset=1.0,
-        )
-        return cls(vocabulary, estimator.fit(corpus))
+        return cls(vocabulary, Allocation.fit(corpus, COUNTS, k, seed, ITERATIONS))
 
     def term_weights(self) -> list[list[tuple[str, float]]]:
         """For each topic, all terms with their probability in it, the likeliest first."""
@@ -93,14 +82,14 @@ class Topics:
 
     def quality(self, corpus: DataFrame) -> dict[str, object]:
         """The bounds on log likelihood and log perplexity, and the learned prior of the topics."""
-        likelihood = self.model.logLikelihood(corpus)
+        likelihood = self.model.log_likelihood(corpus, COUNTS)
         return {
             "log_likelihood": likelihood,
             "log_perplexity": -likelihood / self.vocabulary.total,
-            "topic_prior": self.model.estimatedDocConcentration().toArray().tolist(),
+            "topic_prior": self.model.prior.tolist(),
         }
 
     def mix(self, texts: DataFrame, name: str) -> DataFrame:
         """Add each text's shares of the topics: all zeros if it has no word of the vocabulary."""
-        mixed = self.model.transform(self.vocabulary.count(texts))
-        return mixed.select(*texts.columns, vector_to_array("_shares").alias(name))
+        mixed = self.model.with_shares(self.vocabulary.count(texts), COUNTS, "_shares")
+        return mixed.select(*texts.columns, F.col("_shares").alias(name))

@@ -5,10 +5,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
 
 from farelane.functions.text import stop_words
-from farelane.ml.topics import Topics, Vocabulary
+from farelane.ml.topics import COUNTS, ITERATIONS, Topics, Vocabulary
 from farelane.plans import reviews
+from farelane.workspace import materialize
 from tests.support import brute_force
 from tests.support.compare import assert_rows, query_rows
 
@@ -102,3 +104,23 @@ def test_rare_words_of_a_large_corpus_all_reach_the_topics(spark):
     assert corpus.count() == 21_036
     # Each word has a prior of one half in both topics, and a rare word is seen once.
     assert np.allclose(expected_counts.sum(axis=1)[1:], 2, atol=0.95)
+
+
+def test_topics_fitted_in_batches_equal_those_that_mllib_fits_text_by_text(spark, monkeypatch):
+    # Made-up reviews on two themes, with copies and with texts that hold no word.
+    draw, themes = np.random.default_rng(3), [["seat", "door", "clean"], ["late", "slow", "clean"]]
+    rows = [" ".join(draw.choice(themes[at % 2], draw.integers(1, 6))) for at in range(200)]
+    texts = spark.createDataFrame(list(enumerate([*rows, "", None])), "id int, review string")
+    vocabulary = Vocabulary.of(texts, "review", 100)
+    corpus = materialize(vocabulary.corpus(texts).repartition(3).sortWithinPartitions(COUNTS))
+    settings = {"maxIter": ITERATIONS, "subsamplingRate": 1.0, "learningOffset": 1.0}
+    expected = LDA(featuresCol=COUNTS, k=3, seed=7, **settings).fit(corpus)
+    shares = expected.transform(vocabulary.count(texts)).orderBy("id").collect()
+
+    monkeypatch.setattr(LDA, "fit", lambda *_: pytest.fail("fitted text by text"))
+    topics = Topics.fit(corpus, vocabulary, 3, seed=7)
+    quality, mixed = topics.quality(corpus), topics.mix(texts, "shares").orderBy("id").collect()
+    assert np.allclose(topics.model.topics, expected.topicsMatrix().toArray(), rtol=1e-8)
+    assert quality["topic_prior"] == pytest.approx(list(expected.estimatedDocConcentration()))
+    assert quality["log_likelihood"] == pytest.approx(expected.logLikelihood(corpus))
+    assert np.allclose([row.shares for row in mixed], [row.topicDistribution for row in shares])
