@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 from farelane.functions.parsing import block_prefix
 from farelane.operators.columns import prefixed
 from farelane.operators.joins import HotKeys, attach_details, find_hot_keys, look_up, shuffled_keys
-from farelane.sources.files import store
+from farelane.sources.files import PARQUET, store
 from farelane.sources.schemas import RAW_LAYOUTS, RAW_SCHEMAS
 from farelane.sources.tables import clean
 from farelane.workspace import subfolder
 
 JOINED_FROM = ("rides", "drivers", "riders", "ride_reviews")
+# Every ride is stored five times, three of them in wide tables, so the tighter codec pays.
+COMPRESSION = "zstd"
+
+_TABLE_FORM = PARQUET.with_options(compression=COMPRESSION)
+_QUICK_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def _hot_people(rides: DataFrame, reviews: DataFrame, keys: list[str]) -> dict[str, HotKeys]:
@@ -85,23 +90,27 @@ class Warehouse:
         return self.spark.read.parquet(self.folder(layer, name))
 
     def land(self, name: str, raw: DataFrame) -> None:
-        """Lay a raw table out as the delimited files that its source exports."""
-        RAW_LAYOUTS[name].write(raw, self.folder("raw", name), mode="overwrite")
+        """Lay a raw table out as the delimited files that its source exports.
+
+        They are gzipped unless they hold ``one_row_per_line``: only those could be split anyway.
+        """
+        form = RAW_LAYOUTS[name].with_options(**({} if self.one_row_per_line else _QUICK_GZIP))
+        form.write(raw, self.folder("raw", name), mode="overwrite")
 
     def clean(self, name: str, raw: DataFrame | None = None) -> DataFrame:
         """Write a clean table from its raw files, or from ``raw`` if that is given."""
         if raw is None:
             form = RAW_LAYOUTS[name].with_options(multiLine=not self.one_row_per_line)
             raw = form.read(self.spark, self.folder("raw", name), RAW_SCHEMAS[name])
-        return store(clean(raw), self.folder("clean", name))
+        return store(clean(raw), self.folder("clean", name), _TABLE_FORM)
 
     def join(self) -> DataFrame:
         """Write the table "joined" from the clean layer."""
         joined = wide_rides(*(self.read("clean", name) for name in JOINED_FROM))
-        return store(joined, self.folder("joined", "joined"))
+        return store(joined, self.folder("joined", "joined"), _TABLE_FORM)
 
     def join_all(self) -> DataFrame:
         """Write the table "joined_all" from the stored "joined", so its joins don't run again."""
         context = (self.read("clean", name) for name in ("demographics", "weather"))
         joined_all = with_context(self.read("joined", "joined"), *context)
-        return store(joined_all, self.folder("joined", "joined_all"))
+        return store(joined_all, self.folder("joined", "joined_all"), _TABLE_FORM)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelane.concurrency import concurrently
 from farelane.operators.columns import widen_dates
 from farelane.operators.profiling import filled_counts
-from farelane.plans.warehouse.layers import JOINED_FROM, Warehouse, wide_rides
+from farelane.plans.warehouse.layers import COMPRESSION, JOINED_FROM, Warehouse, wide_rides
 from farelane.sources.catalog import Database
 from farelane.sources.literal import from_rows
 from farelane.sources.schemas import RAW_LAYOUTS
@@ -21,8 +21,11 @@ def publish(database: Database, tables: Mapping[str, DataFrame], root: str) -> N
     """Recreate a database so that it holds exactly ``tables``, with dates as timestamps."""
     database.drop()
     database.create(subfolder(root, "catalog"))
-    widened = {name: widen_dates(table) for name, table in tables.items()}
-    concurrently(database.spark, lambda name: database.save(name, widened[name]), widened)
+
+    def save(name: str) -> None:
+        database.save(name, widen_dates(tables[name]), compression=COMPRESSION)
+
+    concurrently(database.spark, save, tables)
 
 
 def inventory(database: Database) -> DataFrame:

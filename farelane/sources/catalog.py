@@ -46,9 +46,9 @@ class Database:
         """Drop the database with its tables, if it exists."""
         self.spark.sql(f"DROP DATABASE IF EXISTS {_identifier(self.name)} CASCADE")
 
-    def save(self, table: str, frame: DataFrame, mode: str = "error") -> None:
-        """Save a managed table, by default refusing one that exists."""
-        options = _FORMAT_OPTIONS.get(self.table_format, {})
+    def save(self, table: str, frame: DataFrame, mode: str = "error", **options: object) -> None:
+        """Save a managed table with the writer's ``options``, by default refusing one that exists."""
+        options = _FORMAT_OPTIONS.get(self.table_format, {}) | options
         frame.write.saveAsTable(self._full_name(table), self.table_format, mode, **options)
 
     def read(self, table: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import csv
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from farelane.jobs import stated_sql
@@ -125,3 +126,12 @@ def test_a_raw_file_with_a_row_per_line_is_split(spark, sample_dir, tmp_path, on
         cleaned = target.clean("riders")
     assert (len(cleaned.inputFiles()) > 1) == one_row_per_line
     assert_matches_sql(cleaned, sample_dir, stated_sql(warehouse.clean_riders))
+
+
+def test_every_layer_of_a_rebuild_is_compressed(spark, awkward_dir, tmp_path):
+    warehouse.rebuild_warehouse(spark, awkward_dir, str(tmp_path), "compressed")
+    assert {path.suffix for path in tmp_path.glob("raw/*/part-*")} == {".gz"}
+    for layer in ("clean", "joined", "catalog"):
+        stored = map(pq.read_metadata, (tmp_path / layer).rglob("part-*"))
+        codecs = {file.row_group(0).column(0).compression for file in stored if file.num_rows}
+        assert codecs == {"ZSTD"}
