@@ -3,6 +3,7 @@
 import csv
 
 from farelane.plans.quality.structure import inferred_columns
+from farelane.sources.files import CSV_WITH_HEADER
 from tests.support.compare import assert_rows
 
 
@@ -27,3 +28,11 @@ def test_the_narrowest_type_that_fits_all_fields_is_inferred(spark, tmp_path):
         csv.writer(file, lineterminator="\n").writerows([range(len(kinds)), *rows])
     inferred = inferred_columns(spark, str(tmp_path)).select("position", "inferred_type")
     assert_rows(inferred, enumerate(kinds, 1))
+
+
+def test_a_long_table_is_cut_into_small_files_that_all_decide_the_type(spark, tmp_path):
+    codes = spark.range(300_000, numPartitions=1).selectExpr("if(id < 299999, '7', 'x') AS code")
+    CSV_WITH_HEADER.write(codes, str(tmp_path), "overwrite")
+    rows = [len(path.read_text().splitlines()) - 1 for path in tmp_path.glob("part-*")]
+    assert sorted(rows) == [50_000, 250_000]
+    assert_rows(inferred_columns(spark, str(tmp_path)), [("code", 1, "string", 300_000)])
