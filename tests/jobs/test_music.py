@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 
 from farelane.jobs import stated_sql
+from farelane.ml import factorization
 from farelane.ml.factorization import REGULARIZATION
 from farelane.ml.recommender import TasteModel
 from farelane.plans import music
+from farelane.session import overridden
 from farelane.sources.literal import from_rows
 from tests.support import brute_force
 from tests.support.awkward import log_line
@@ -53,6 +55,30 @@ def test_factors_do_not_depend_on_how_the_joins_ran(spark, awkward_dir, request)
     assert np.allclose(factors(), broadcast, atol=1e-5)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        music.recommend_listeners,
+    ],
+)
+def test_one_task_sums_the_equations_of_an_ordinary_id(spark, awkward_dir, monkeypatch, job):
+    tasks_per_id, with_factors = [], factorization._Blocks.with_factors
+
+    def recording(blocks, others):
+        heard = with_factors(blocks, others)
+        placed = heard.selectExpr("id", "spark_partition_id() AS task").toPandas()
+        assert len(placed) == blocks.pairs.count()
+        assert placed.task.nunique() > 1
+        tasks_per_id.append(placed.groupby("id").task.nunique().max())
+        return heard
+
+    monkeypatch.setattr(factorization._Blocks, "with_factors", recording)
+    monkeypatch.setattr(factorization, "ITERATIONS", 1)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        job(spark, awkward_dir)
+    assert tasks_per_id == [1, 1]
+
+
 def test_factors_are_optimal_and_beat_popularity(spark, sample_dir, tmp_path):
     played = plays(sample_dir)
     best = music.recommend_artists(spark, sample_dir, str(tmp_path)).toPandas()
