@@ -58,6 +58,7 @@ def test_factors_do_not_depend_on_how_the_joins_ran(spark, awkward_dir, request)
 @pytest.mark.parametrize(
     "job",
     [
+        music.recommend_artists,
         music.recommend_listeners,
     ],
 )
