@@ -56,11 +56,7 @@ def test_factors_do_not_depend_on_how_the_joins_ran(spark, awkward_dir, request)
 
 
 @pytest.mark.parametrize(
-    "job",
-    [
-        music.recommend_artists,
-        music.recommend_listeners,
-    ],
+    "job", [music.evaluate_recommender, music.recommend_artists, music.recommend_listeners]
 )
 def test_one_task_sums_the_equations_of_an_ordinary_id(spark, awkward_dir, monkeypatch, job):
     tasks_per_id, with_factors = [], factorization._Blocks.with_factors
