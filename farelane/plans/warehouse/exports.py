@@ -8,12 +8,13 @@ from pyspark.sql.types import DecimalType
 from farelane.concurrency import concurrently
 from farelane.operators.columns import cast_by_type, empty_as_null, for_desktop, prefixed, stack
 from farelane.operators.joins import look_up
-from farelane.operators.ranges import descending, sort_orders
+from farelane.operators.ranges import descending
 from farelane.operators.ranking import with_position
 from farelane.operators.sampling import sample
 from farelane.sources.catalog import Database
 from farelane.sources.files import CSV, NAMED_FORMS, exists
 from farelane.sources.schemas import TRIP_COORDINATES
+from farelane.sources.sorted_files import write_sorted
 from farelane.sources.tables import raw_table
 from farelane.workspace import fresh_name, job_folder, subfolder
 
@@ -71,16 +72,13 @@ def sort_rides(
 ) -> DataFrame:
     """Write the raw rides sorted by driver and time, and give each ride's place in that order.
 
-    The order runs through at most ``files`` files, taken by name. One task writes each of them, so
-    the number should grow with the table.
+    The order runs through at most ``files`` files, taken by name. One task writes each of them, but
+    the sorting is spread over as many tasks as the table needs.
     """
     rides = raw_table(spark, data_dir, "rides").withColumnRenamed("id", "ride_id")
     order = [descending("driver_id"), "date_time", "ride_id"]
-    orders = sort_orders(order)
-    in_order = rides.repartitionByRange(files, *orders).sortWithinPartitions(orders)
     folder = subfolder(output or job_folder(spark, "sort_rides", data_dir), "sorted_rides")
-    one_file_per_task = CSV.with_options(maxRecordsPerFile=0)
-    one_file_per_task.write(in_order, folder, "overwrite")
+    write_sorted(rides, order, folder, CSV, files)
     placed = with_position(rides.select("ride_id", "driver_id", "date_time"), order)
     return placed.select("ride_id", "position", "driver_id", "date_time")
 

@@ -10,7 +10,9 @@ from farelane.jobs import stated_sql
 from farelane.plans import warehouse
 from farelane.plans.warehouse.layers import Warehouse
 from farelane.session import overridden
+from farelane.sources import sorted_files
 from farelane.sources.catalog import Database
+from farelane.sources.files import FileForm
 from farelane.sources.jdbc import in_process_url
 from farelane.sources.tables import raw_table
 from tests.support.compare import assert_matches_sql, assert_rows, query, query_rows
@@ -111,6 +113,26 @@ def test_sorted_files_follow_the_order_by_name_and_line(spark, awkward_dir, tmp_
     assert [row for path in written for row in ids_in(path)] == query_rows(awkward_dir, in_order)
 
 
+def test_large_sorted_files_are_copied_from_small_sorts(spark, awkward_dir, tmp_path, monkeypatch):
+    sorted_rows, write = [], FileForm.write
+
+    def recording(form, frame, *arguments):
+        if "Sort" in frame._jdf.queryExecution().optimizedPlan().toString():
+            sorted_rows.extend(frame.rdd.glom().map(len).collect())
+        write(form, frame, *arguments)
+
+    monkeypatch.setattr(FileForm, "write", recording)
+    monkeypatch.setattr(sorted_files, "ROWS_PER_SORT", 20)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        warehouse.sort_rides(spark, awkward_dir, str(tmp_path), files=2)
+    written = sorted(tmp_path.glob("sorted_rides/part-*"))
+    lines = [line for path in written for line in path.read_text().splitlines(keepends=True)]
+    in_order = f"SELECT ride_id FROM ({stated_sql(warehouse.sort_rides)}) ORDER BY position"
+    assert len(written) == 2
+    assert [(fields[0],) for fields in csv.reader(lines)] == query_rows(awkward_dir, in_order)
+    assert max(sorted_rows) <= 30
+
+
 def test_a_second_enrichment_replaces_the_first(spark, sample_dir, awkward_dir):
     url = in_process_url(spark, "given")
     warehouse.enrich_staff_database(spark, sample_dir, url)
