@@ -13,6 +13,7 @@ from farelane.sources.literal import from_rows
 from tests.support import brute_force
 from tests.support.awkward import log_line
 from tests.support.compare import assert_rows, assert_share, query
+from tests.support.shuffles import shuffled_bytes
 from tests.support.tables import write_tables
 
 
@@ -76,6 +77,48 @@ def test_one_task_sums_the_equations_of_an_ordinary_id(spark, awkward_dir, monke
     assert tasks_per_id == [1, 1]
 
 
+@pytest.fixture
+def counts() -> np.ndarray:
+    """Play counts by user and artist. Five artists are popular, and one user hears everybody."""
+    draw = np.random.default_rng(5)
+    chances = np.where(np.arange(100) < 5, 0.6, 0.002)
+    is_heard = draw.random((2000, 100)) < chances
+    is_heard[0] = is_heard[:, 0] = True
+    return is_heard * draw.integers(1, 9, is_heard.shape)
+
+
+def pairs_of(spark, counts):
+    rows = [(*map(int, pair), int(counts[tuple(pair)])) for pair in np.argwhere(counts)]
+    return from_rows(spark, rows, "user_id int, artist_id int, playcount long")
+
+
+def vectors(factors) -> np.ndarray:
+    return np.stack(factors.toPandas().sort_values("id").features).astype(float)
+
+
+def test_an_iteration_is_exact_and_moves_little_per_user(spark, counts, as_if_large, monkeypatch):
+    moved, steps, best_factors = [], [], factorization._best_factors
+
+    def recording(blocks, others):
+        best = best_factors(blocks, others)
+        moved.append(shuffled_bytes(best))
+        steps.append((vectors(best), vectors(others)))
+        return best
+
+    monkeypatch.setattr(factorization, "_best_factors", recording)
+    monkeypatch.setattr(factorization, "ITERATIONS", 1)
+    factorization.factorize(pairs_of(spark, counts), seed=1)
+
+    for (solved, others), rows in zip(steps, (counts.T, counts), strict=True):
+        for factors, row in zip(solved, rows, strict=True):
+            weighted = others.T * (1 + row)
+            ridge = REGULARIZATION * (row > 0).sum() * np.eye(len(factors))
+            optimum = np.linalg.solve(weighted @ others + ridge, weighted @ (row > 0))
+            assert np.allclose(factors, optimum)
+    # The 66 sums of a user alone would be 528 bytes.
+    assert 0 < sum(moved) / len(counts) < 250
+
+
 def test_factors_are_optimal_and_beat_popularity(spark, sample_dir, tmp_path):
     played = plays(sample_dir)
     best = music.recommend_artists(spark, sample_dir, str(tmp_path)).toPandas()
