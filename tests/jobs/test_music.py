@@ -5,9 +5,11 @@ import pytest
 
 from farelane.jobs import stated_sql
 from farelane.ml import factorization
-from farelane.ml.factorization import REGULARIZATION
+from farelane.ml.factorization import FACTOR_SCHEMA, REGULARIZATION
 from farelane.ml.recommender import TasteModel
+from farelane.operators.joins import look_up
 from farelane.plans import music
+from farelane.scratch import keep
 from farelane.session import overridden
 from farelane.sources.literal import from_rows
 from tests.support import brute_force
@@ -119,6 +121,30 @@ def test_an_iteration_is_exact_and_moves_little_per_user(spark, counts, as_if_la
     assert 0 < sum(moved) / len(counts) < 250
 
 
+@pytest.mark.parametrize("sizes", [(4000, 400), (400, 4000)])
+def test_scoring_joins_the_factors_in_the_cheaper_order(spark, sizes):
+    draw = np.random.default_rng(6)
+    users, artists = (draw.normal(size=(size, 10)).astype(np.float32) for size in sizes)
+    sides = (list(enumerate(side.tolist())) for side in (users, artists))
+    model = TasteModel(*(keep(from_rows(spark, side, FACTOR_SCHEMA)) for side in sides))
+    asked = list(map(tuple, draw.integers(sizes, size=(40_000, 2)).tolist()))
+    pairs = from_rows(spark, asked, "user_id int, artist_id int")
+    factors = [
+        ("user_id", model.users.toDF("user_id", "user")),
+        ("artist_id", model.artists.toDF("artist_id", "artist")),
+    ]
+
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scored = model.score(pairs)
+        moved, rows = shuffled_bytes(scored), scored.toPandas()
+        orders = [shuffled_bytes(look_up(pairs, dict(each))) for each in (factors, factors[::-1])]
+    assert sorted(zip(rows.user_id, rows.artist_id)) == sorted(asked)
+    products = users[rows.user_id].astype(float) * artists[rows.artist_id]
+    assert np.allclose(rows.score, products.sum(axis=1))
+    assert moved == pytest.approx(min(orders), rel=0.02)
+    assert moved < 0.9 * max(orders)
+
+
 def test_factors_are_optimal_and_beat_popularity(spark, sample_dir, tmp_path):
     played = plays(sample_dir)
     best = music.recommend_artists(spark, sample_dir, str(tmp_path)).toPandas()
